@@ -75,3 +75,15 @@ def squared_chord_to_box(point: Column, box: Column) -> Column:
     """A lower bound of ``squared_chord`` between the point and anything inside the box."""
     low, high = box["low"], box["high"]
     return squared_length(*(F.greatest(low[axis] - point[axis], point[axis] - high[axis], F.lit(0.0)) for axis in AXES))
+
+
+def least_squared_chord(a: Column, b: Column) -> Column:
+    """A lower bound of ``squared_chord`` between anything in one box and anything in another."""
+    gaps = (F.greatest(a["low"][axis] - b["high"][axis], b["low"][axis] - a["high"][axis], F.lit(0.0)) for axis in AXES)
+    return squared_length(*gaps)
+
+
+def greatest_squared_chord(a: Column, b: Column) -> Column:
+    """An upper bound of ``squared_chord`` between anything in one box and anything in another."""
+    spans = (F.greatest(a["high"][axis] - b["low"][axis], b["high"][axis] - a["low"][axis]) for axis in AXES)
+    return squared_length(*spans)

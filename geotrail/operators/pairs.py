@@ -38,6 +38,11 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     return pairs.where(in_order).drop("_tile_row", "_tile_column")
 
 
+def as_memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
+    """Checkpoint two columns, whose combinations must be distinct, as ``member, group``."""
+    return checkpoint(rows.select(F.col(member).alias("member"), F.col(group).alias("group")))
+
+
 def member_sizes(memberships: DataFrame) -> DataFrame:
     """``member, size``: how many groups each member is in."""
     return checkpoint(memberships.groupBy("member").agg(F.count("*").alias("size")))

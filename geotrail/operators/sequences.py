@@ -50,6 +50,10 @@ class Sequences:
         """Keep some rows; those that remain become each other's neighbours."""
         return replace(self, _rows=self._rows.where(condition))
 
+    def transform(self, add_columns: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a function that keeps every row and column, such as a lookup."""
+        return replace(self, _rows=add_columns(self._rows))
+
     def with_neighbours(self, *columns: str) -> Self:
         """Add the structs ``previous`` and ``following``: these columns of the adjacent rows, null at the ends."""
         value, position = F.struct(*columns), F.struct(*self._order)
@@ -83,12 +87,12 @@ class Sequences:
         """Replace nulls in ``column`` by the last value before them."""
         known_at = F.when(F.col("_known").isNotNull(), F.struct(*self._order))
         so_far = self._within.rowsBetween(Window.unboundedPreceding, 0)
-        filled = replace(self, _rows=self._rows.withColumn("_known", F.col(column)))._extend(
+        filled = self.transform(lambda rows: rows.withColumn("_known", F.col(column)))._extend(
             within={column: F.last("_known", ignorenulls=True).over(so_far)},
             across={column: F.last(F.max_by("_known", known_at), ignorenulls=True).over(self._earlier_slices)},
             combine=F.coalesce,
         )
-        return replace(self, _rows=filled._rows.drop("_known"))
+        return filled.transform(lambda rows: rows.drop("_known"))
 
     def with_trail(self, name: str, column: str, length: int) -> Self:
         """Add an array of the last ``length`` values of ``column``, or fewer, ending with the row's own."""
@@ -104,9 +108,9 @@ class Sequences:
             combine=newest,
         )
 
-    def to_arrays(self, name: str, column: str) -> DataFrame:
-        """One row per key with all of its values of ``column``, in order."""
-        entries = F.sort_array(F.collect_list(F.struct(*self._order, F.col(column).alias("_value"))))
+    def to_arrays(self, name: str, value: Column) -> DataFrame:
+        """One row per key with an array of its values, in order. Only for results that are such arrays."""
+        entries = F.sort_array(F.collect_list(F.struct(*self._order, value.alias("_value"))))
         arrays = self._rows.groupBy(*self._partition).agg(entries["_value"].alias(name))
         if not self._sliced:
             return arrays

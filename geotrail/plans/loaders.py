@@ -17,6 +17,12 @@ def read_cities(spark: SparkSession, data_dir: str) -> Cities:
     return Cities.read(spark, CITIES.path(data_dir))
 
 
-def read_located(spark: SparkSession, data_dir: str, cities: Cities | None = None) -> DataFrame:
+def read_located_and_cities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cities]:
+    """The located messages of a data folder's raw events, and the cities that they were located in."""
+    cities = read_cities(spark, data_dir)
+    return located_messages(EVENTS.read(spark, data_dir), cities), cities
+
+
+def read_located(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located messages of a data folder's raw events."""
-    return located_messages(EVENTS.read(spark, data_dir), cities or read_cities(spark, data_dir))
+    return read_located_and_cities(spark, data_dir)[0]

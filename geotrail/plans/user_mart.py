@@ -47,7 +47,8 @@ def user_mart(days: DataFrame, history: DataFrame, home_days: int = HOME_DAYS) -
 def day_paths(days: DataFrame) -> DataFrame:
     """The names of the cities that each user passed through on each date, in order of time, null first."""
     arrivals = Sequences.of(days, ["user_id", "date"], ["message_ts"]).change_points("city_id")
-    return arrivals.to_arrays("travel_array", "city_name").withColumn("travel_count", F.array_size("travel_array"))
+    paths = arrivals.to_arrays("travel_array", F.col("city_name"))
+    return paths.withColumn("travel_count", F.array_size("travel_array"))
 
 
 def _latest_city_names(history: DataFrame) -> DataFrame:
