@@ -38,6 +38,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_bucket(time, 86_400).cast("int"))
 
 
+def utc_week(time: Column | str) -> Column:
+    """The Monday of the UTC week of a time."""
+    return week_of(utc_day(time))
+
+
 def utc_hour(time: Column | str) -> Column:
     """A time cut to the whole UTC hour."""
     return F.timestamp_seconds(time_bucket(time, 3600) * 3600)
@@ -53,6 +58,11 @@ def micros_between(earlier: Column | str, later: Column | str) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def shifted(time: Column | str, seconds: int) -> Column:
+    """A time moved by a number of seconds."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
 def null_first(time: Column | str) -> Column:
     """A number that sorts like the time, with null before every real time."""
     return F.coalesce(F.unix_micros(time), F.lit(_LEAST_BIGINT))
