@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import AXES, centre_point, distance_km, millimetres, position_point
 from geotrail.functions.times import is_time_zone
 from geotrail.operators.columns import with_costly_column
-from geotrail.operators.nearest import nearest_sites
+from geotrail.operators.nearest import with_nearest_site
 from geotrail.settings import INLINE_CITIES
 from geotrail.sources import schemas
 from geotrail.sources.files import read_table
@@ -23,7 +23,7 @@ class Centres:
     """A table of ``city_id, centre`` in which the nearest centre can be looked up.
 
     A small table is compiled into one expression, so that a lookup needs neither a join nor a
-    shuffle. A larger one is searched with ``nearest_sites``.
+    shuffle. A larger one is searched with ``with_nearest_site``.
     """
 
     def __init__(self, table: DataFrame):
@@ -74,9 +74,8 @@ class Centres:
 
     def _place_by_search(self, rows: DataFrame) -> DataFrame:
         positions = rows.where(F.col("lat").isNotNull()).select("lat", "lon").distinct()
-        seekers = positions.select(F.struct("lat", "lon").alias("seeker"), position_point().alias("point"))
         sites = self.table.select(F.col("city_id").alias("site"), F.col("centre").alias("point"))
-        nearest = nearest_sites(seekers, sites).select("seeker.*", F.col("site").alias("city_id"), "distance_km")
+        nearest = with_nearest_site(positions, sites).withColumnRenamed("site", "city_id")
         closeness = F.struct(millimetres(F.col("distance_km")).alias("millimetres"), "city_id")
         return rows.join(checkpoint(nearest.withColumn("closeness", closeness)), ["lat", "lon"], "left")
 

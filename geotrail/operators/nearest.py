@@ -1,112 +1,130 @@
-"""Exact nearest neighbours on the sphere when both tables are large.
+"""The exact nearest site of every row, when the rows and the sites are both large tables.
 
-The sites are summarised in nested cells, each with the box around its sites and one of them as a
-sample. Seekers walk down these cells by one equi-join per level. At each level the samples prove how
-far the answer can be at most, and every cell whose box lies farther away is dropped. The work per
-seeker grows with the depth of the cells, not with the number of sites, however unevenly they lie.
+Space is cut into cubic *regions*, and each region keeps only the sites that can be nearest to some point
+inside it. A region with too many of those is cut again, so regions are small in cities and large at sea.
+Every row is then shuffled once, to its region, where a task searches a bounded number of sites for a
+bounded number of rows. There is no search radius, and therefore no second pass for remote rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from geotrail.functions.geo import AXES, bounding_box, distance_km, squared_chord, squared_chord_to_box
-from geotrail.settings import BROADCAST_ROWS, LEAF_SITES
-from geotrail.sources.scratch import checkpoint
+from geotrail.functions.geo import AXES, distance_km, position_point, squared_chord, squared_length
+from geotrail.operators.ranking import first_per
+from geotrail.settings import HOT_KEY_ROWS, REGION_SITES
+from geotrail.sources.scratch import checkpoint, stage
 
-# Cells per radius of the sphere at each level: from 1,600 km across down to under a metre.
-_CELLS_PER_RADIUS = [4 * 8**level for level in range(8)]
-# Sites that share even the smallest cell are divided further by a hash of their id.
-_HASH_BUCKETS = [64**level for level in range(1, 5)]
-_ROOT_CELL = 0
+_CUBE = [f"_cube_{axis}" for axis in AXES]
+_REGION = ["_level", *_CUBE]
 
+# The cube of level 0 is a little wider than the unit sphere. Each level cuts a side into this many parts.
+_ROOT_SIDE = 2.125
+_CUTS = 4
+# Cubes of this level are under a metre across and are never cut.
+_LAST_LEVEL = 12
 
-def nearest_sites(
-    seekers: DataFrame, sites: DataFrame, count: int = 1, by: Sequence[str] = (), barred: DataFrame | None = None
-) -> DataFrame:
-    """The ``count`` nearest sites of every seeker, without a distance limit; ties go to the smallest site.
+# Chords that differ by less than this, under a thousandth of a millimetre, count as equal.
+_TIE = 1e-13
 
-    ``seekers`` has ``seeker, point`` and ``sites`` has ``site, point``, one row each. Both also have
-    the ``by`` columns, and a seeker sees only the sites that agree with it on those. ``barred`` lists
-    distinct ``seeker, site`` pairs to pass over. Returns ``by`` and ``seeker, site, distance_km``.
+
+def with_nearest_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    """Add the nearest ``site`` and its ``distance_km`` to distinct rows with a valid ``lat, lon``.
+
+    ``sites`` has ``site, point``. Ties go to the smallest site. Without any site there are no rows.
     """
-    entries = checkpoint(_cell_entries(sites, by))
-    level_sizes = dict(entries.groupBy("level").count().collect())
-    seeker_keys = [*by, "seeker"]
-    frontier = seekers.select(*seeker_keys, "point").withColumns(
-        {
-            "cell": F.lit(_ROOT_CELL).cast("bigint"),
-            "entry": F.lit(None).cast(entries.schema["entry"].dataType),
-            "bound": F.lit(None).cast("double"),
-        }
-    )
-    for level in range(max(level_sizes, default=0) + 1):
-        children = entries.where(F.col("level") == level).drop("level")
-        if level_sizes.get(level, 0) <= BROADCAST_ROWS.of(sites.sparkSession):
-            children = F.broadcast(children)
-        frontier = _prune(_descend(frontier, children, by), seeker_keys, count, barred)
-    return frontier.where(F.col("is_barred").isNull()).select(
-        *seeker_keys, "site", distance_km(F.col("point"), F.col("entry.sample")).alias("distance_km")
-    )
-
-
-def _cell_entries(sites: DataFrame, by: Sequence[str]) -> DataFrame:
-    """What each cell contains: a crowded cell lists its ``child`` cells, any other its sites."""
-    point = F.col("point")
-    path = [F.lit(_ROOT_CELL).cast("bigint")]
-    path += [F.xxhash64(*(F.floor(point[axis] * cells) for axis in AXES)) for cells in _CELLS_PER_RADIUS]
-    path += [F.xxhash64(path[-1], F.pmod(F.xxhash64("site"), F.lit(buckets))) for buckets in _HASH_BUCKETS]
-    steps = (
-        sites.withColumn("path", F.array(*path))
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(len(path) - 2))))
-        .withColumns({"cell": F.get("path", "level"), "child": F.get("path", F.col("level") + 1)})
-    )
-    cell_keys = [*by, "level", "cell"]
-    crowded = checkpoint(steps.groupBy(*cell_keys).count().where(F.col("count") > LEAF_SITES.of(sites.sparkSession)))
-    divided = steps.join(crowded, cell_keys, "left_semi").select(*cell_keys, "child", "site", "point")
-    reached = divided.select(*by, (F.col("level") + 1).alias("level"), F.col("child").alias("cell"), "site", "point")
-    at_root = sites.select(*by, F.lit(0).alias("level"), path[0].alias("cell"), "site", "point")
-    in_leaves = reached.unionByName(at_root).join(crowded, cell_keys, "left_anti")
-
-    sample = F.struct(*(F.min_by(point[axis], "site").alias(axis) for axis in AXES))
-    cell_entry = F.struct(F.min("site").alias("site"), sample.alias("sample"), bounding_box(point).alias("box"))
-    site_entry = F.struct("site", point.alias("sample"), F.struct(point.alias("low"), point.alias("high")).alias("box"))
-    return (
-        divided.groupBy(*cell_keys, "child")
-        .agg(cell_entry.alias("entry"))
-        .unionByName(in_leaves.select(*cell_keys, site_entry.alias("entry")), allowMissingColumns=True)
-    )
-
-
-def _descend(frontier: DataFrame, children: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace each cell of the frontier by its entries. Rows that already are sites stay as they are."""
-    # Sites have no cell. They join on a key that matches nothing, so that they do not all meet in one task.
-    keyed = frontier.withColumns({"is_site": F.isnull("cell"), "cell": F.coalesce("cell", F.xxhash64("seeker"))})
-    opened = children.select(*by, "cell", F.isnull("cell").alias("is_site"), "child", F.col("entry").alias("inner"))
-    return (
-        keyed.join(opened, [*by, "cell", "is_site"], "left")
-        .withColumns({"cell": F.col("child"), "entry": F.coalesce("inner", "entry")})
-        .select(*by, "seeker", "point", "cell", "entry", "entry.site", "bound")
-        .withColumn("at_least", squared_chord_to_box(F.col("point"), F.col("entry.box")))
-        .where(F.col("entry").isNotNull() & (F.col("bound").isNull() | (F.col("at_least") <= F.col("bound"))))
-    )
-
-
-def _prune(frontier: DataFrame, seeker_keys: Sequence[str], count: int, barred: DataFrame | None) -> DataFrame:
-    """Drop the entries that cannot beat the seeker's ``count`` best samples."""
-    if barred is None:
-        frontier = frontier.withColumn("is_barred", F.lit(None).cast("boolean"))
-    else:
-        frontier = frontier.join(barred.select("seeker", "site", F.lit(True).alias("is_barred")), ["seeker", "site"], "left")
-    samples = Window.partitionBy(*seeker_keys).orderBy("gap", "site")
-    all_samples = samples.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    usable_sample = F.when(F.col("is_barred").isNull(), F.struct("gap", "site"))
-    # A cell's sample is its smallest site, so this pair is a lower bound for everything in the cell.
-    best_case = F.struct(F.col("at_least").alias("gap"), "site")
-    return (
-        frontier.withColumn("gap", squared_chord(F.col("point"), F.col("entry.sample")))
-        .withColumn("to_beat", F.nth_value(usable_sample, count, ignoreNulls=True).over(all_samples))
-        .where(F.col("to_beat").isNull() | (best_case <= F.col("to_beat")))
-        .withColumn("bound", F.col("to_beat.gap"))
-    )
+    levels = _regions_by_level(sites.groupBy("point").agg(F.min("site").alias("site")))
+    regions = reduce(DataFrame.unionByName, levels)
+    routed = checkpoint(_with_region(rows, regions, len(levels)))
+
+    # A busy region is salted: its rows are dealt out to several tasks, each with a copy of its sites.
+    pieces = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession))
+    loads = checkpoint(routed.groupBy(_REGION).agg(pieces.alias("_pieces")))
+    dealt = routed.join(loads, _REGION).withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    copied = regions.join(loads, _REGION).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
+
+    task = [*_REGION, "_piece"]
+    seekers = dealt.select(*task, *rows.columns, position_point().alias("_point"))
+    offered = copied.select(*(F.col(name).alias(name) for name in task), "site", F.col("point").alias("_centre"))
+    schema = StructType([*seekers.schema, offered.schema["site"], offered.schema["_centre"]])
+    found = seekers.groupBy(task).cogroup(offered.groupBy(task)).applyInArrow(_region_search(), schema)
+    return found.select(*rows.columns, "site", distance_km(F.col("_point"), F.col("_centre")).alias("distance_km"))
+
+
+def _regions_by_level(sites: DataFrame) -> list[DataFrame]:
+    """For each level, its regions with one row per site that they keep. Together they cover the sphere once."""
+    limit = REGION_SITES.of(sites.sparkSession)
+    cubes = checkpoint(sites.withColumns({name: F.lit(0).cast("bigint") for name in _REGION}))
+    finished = []
+    for level in range(_LAST_LEVEL):
+        crowded = checkpoint(cubes.groupBy(_REGION).count().where(F.col("count") > limit))
+        if crowded.isEmpty():
+            break
+        finished.append(cubes.join(crowded, _REGION, "left_anti"))
+        cubes = stage(_cut(cubes.join(crowded, _REGION, "left_semi"), level + 1))
+    return [*finished, cubes]
+
+
+def _cut(cubes: DataFrame, level: int) -> DataFrame:
+    """The parts of these cubes that the sphere passes through, each with the sites that it still needs."""
+    side = _ROOT_SIDE / _CUTS**level
+    parts = cubes.withColumn("_level", F.col("_level") + 1)
+    for name in _CUBE:
+        parts = parts.withColumn(name, F.explode(F.sequence(F.col(name) * _CUTS, (F.col(name) + 1) * _CUTS - 1)))
+    middle = [((F.col(name) + 0.5) * side - _ROOT_SIDE / 2).alias(axis) for name, axis in zip(_CUBE, AXES, strict=True)]
+    on_sphere = F.abs(F.sqrt(squared_length(*middle)) - 1) <= side * 3**0.5 / 2
+    parts = parts.where(on_sphere).withColumn("_gap", squared_chord(F.struct(*middle), F.col("point")))
+
+    # A site is not needed if the one nearest to the middle beats it even in the corner that favours it most.
+    champions = first_per(parts, _REGION, ["_gap", "site"]).select(*_REGION, F.struct("_gap", "point").alias("_best"))
+    corner_gain = side * sum(F.abs(F.col("point")[axis] - F.col("_best.point")[axis]) for axis in AXES)
+    can_win = F.col("_gap") - F.col("_best._gap") <= corner_gain + 4 * _TIE
+    return parts.join(checkpoint(champions), _REGION).where(can_win).select(cubes.columns)
+
+
+def _with_region(rows: DataFrame, regions: DataFrame, levels: int) -> DataFrame:
+    """Add the region that holds each row: of the row's cubes, one per level, the only one that was not cut."""
+    point, side = position_point(), _ROOT_SIDE / F.pow(F.lit(_CUTS), "_level")
+
+    def cube_along(axis: str) -> Column:
+        return F.floor((point[axis] + _ROOT_SIDE / 2) / side)
+
+    cubes = rows.withColumn("_level", F.explode(F.lit(list(range(levels))).cast("array<bigint>")))
+    cubes = cubes.withColumns(dict(zip(_CUBE, map(cube_along, AXES), strict=True)))
+    return cubes if levels == 1 else cubes.join(regions.select(_REGION).distinct(), _REGION, "left_semi")
+
+
+def _region_search(pairs_per_step: int = 8192) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The search inside one task. It is a closure, so executors need numpy but not this package."""
+
+    def coordinates(points: pa.ChunkedArray) -> np.ndarray:
+        return np.column_stack([axis.to_numpy() for axis in points.flatten()])
+
+    def search(seekers: pa.Table, sites: pa.Table) -> pa.Table:
+        seekers, sites = seekers if sites.num_rows else seekers.slice(0, 0), sites.sort_by("site")
+        points, centres = coordinates(seekers["_point"]), coordinates(sites["_centre"])
+        nearest = np.empty(len(points), dtype=np.int64)
+        blocks = [(np.arange(len(points)), np.arange(len(centres)))] if len(points) else []
+        while blocks:
+            # The test of ``_cut``, on the box around a block of rows that is halved until few sites remain.
+            block, rivals = blocks.pop()
+            own = points[block]
+            low, high = own.min(axis=0), own.max(axis=0)
+            offsets = centres[rivals] - (low + high) / 2
+            gaps = np.square(offsets).sum(axis=1)
+            rivals = rivals[gaps - gaps.min() <= np.abs(offsets - offsets[gaps.argmin()]) @ (high - low) + 4 * _TIE]
+            if len(block) > 1 and len(block) * len(rivals) > pairs_per_step:
+                in_order = block[np.argpartition(own[:, (high - low).argmax()], len(block) // 2)]
+                blocks += [(half, rivals) for half in np.array_split(in_order, 2)]
+            else:
+                chords = np.linalg.norm(own[:, None] - centres[rivals], axis=2)
+                nearest[block] = rivals[(chords <= chords.min(axis=1, keepdims=True) + _TIE).argmax(axis=1)]
+        chosen = sites.take(nearest)
+        return seekers.append_column("site", chosen["site"]).append_column("_centre", chosen["_centre"])
+
+    return search

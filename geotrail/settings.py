@@ -31,7 +31,10 @@ LARGE_GROUP = Limit("spark.geotrail.largeGroup", 256)
 # A city dimension up to this size is compiled into the plan; a larger one is searched by joins.
 INLINE_CITIES = Limit("spark.geotrail.inlineCities", 256)
 
-# A cell of the spatial index is divided while it holds more sites than this.
+# In a search for the nearest site, a region is cut while more sites than this can be nearest in it.
+REGION_SITES = Limit("spark.geotrail.regionSites", 50_000)
+
+# In a search for several neighbours, a cell is divided while it holds more sites than this.
 LEAF_SITES = Limit("spark.geotrail.leafSites", 24)
 
 # A counted table up to this size is broadcast; a larger one is shuffled.

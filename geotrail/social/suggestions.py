@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import distance_km, millimetres, position_point
-from geotrail.operators.nearest import nearest_sites
+from geotrail.operators.neighbours import nearest_sites
 from geotrail.operators.overlap import first_in_order, overlap_candidates
 from geotrail.operators.pairs import MEMBER_PAIR, as_memberships, common_groups, member_sizes, pairs_sharing_several
 from geotrail.operators.ranking import first_per, top_per

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import AXES, centre_point, distance_km, position_point, squared_length
 from geotrail.operators.cities import Centres, Cities
 from geotrail.operators.graph import connected_components
-from geotrail.operators.nearest import nearest_sites
+from geotrail.operators.nearest import with_nearest_site
 from geotrail.operators.proximity import within_radius
 from geotrail.sources.scratch import checkpoint
 
@@ -66,10 +66,9 @@ def hotspots(messages: DataFrame, cells_per_degree: int = 128, min_senders: int
 
 def nearest_districts(messages: DataFrame, districts: DataFrame) -> DataFrame:
     """Each distinct ``user_id, message_ts, lat, lon`` with the district whose centre is nearest, however far."""
-    distinct = messages.select(F.struct("user_id", "message_ts", "lat", "lon").alias("seeker")).distinct()
-    seekers = distinct.select("seeker", "seeker.lat", "seeker.lon").withColumn("point", position_point())
+    distinct = messages.select("user_id", "message_ts", "lat", "lon").distinct()
     sites = districts.select(F.col("district_id").alias("site"), centre_point().alias("point"))
-    return nearest_sites(seekers, sites).select("seeker.*", F.col("site").alias("district_id"), "distance_km")
+    return with_nearest_site(distinct, sites).withColumnRenamed("site", "district_id")
 
 
 def district_catchments(messages: DataFrame, districts: DataFrame, radius_km: float = 0.5) -> DataFrame:
