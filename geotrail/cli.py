@@ -12,7 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geotrail.catalog import all_queries
 from geotrail.periods import Day, parse_date
-from geotrail.plans import city_changes, feed, lake, layers, quality, recommend_mart, redelivery, standing, user_mart, zone_mart
+from geotrail.plans import (
+    city_changes,
+    feed,
+    incremental,
+    lake,
+    layers,
+    quality,
+    recommend_mart,
+    redelivery,
+    standing,
+    user_mart,
+    zone_mart,
+)
 from geotrail.session import build_session
 from geotrail.streaming.layers import FeedToEvents, LocateMessages
 from geotrail.streaming.matching import MessageReactions, NearbySubscribers
@@ -31,6 +43,7 @@ JOBS = (
     recommend_mart.catch_up_recommend_mart,
     recommend_mart.build_pair_mart_day,
     lake.build_lake,
+    incremental.advance_lake,
     lake.lake_inventory,
     redelivery.apply_deliveries,
     redelivery.reconcile_deliveries,

@@ -13,7 +13,9 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 # The files call great_circle_km(lat, lon, lat, lon), in degrees. It stands for the haversine formula.
 _ARGUMENT = r"(degrees\([\w.]+\)|[\w.]+)"
 _DISTANCE_CALL = re.compile(rf"great_circle_km\({', '.join([_ARGUMENT] * 4)}\)")
-_HAVERSINE = r"(pow(sin(radians(\3 - \1) / 2), 2) + cos(radians(\1)) * cos(radians(\3)) * pow(sin(radians(\4 - \2) / 2), 2))"
+_HAVERSINE = (
+    r"(pow(sin(radians(\3 - \1) / 2), 2) + cos(radians(\1)) * cos(radians(\3)) * pow(sin(radians(\4 - \2) / 2), 2))"
+)
 _DISTANCE = f"(2 * 6371 * atan2(sqrt({_HAVERSINE}), sqrt(abs(1 - {_HAVERSINE}))))"
 
 

@@ -43,11 +43,6 @@ def utc_week(time: Column | str) -> Column:
     return week_of(utc_day(time))
 
 
-def utc_hour(time: Column | str) -> Column:
-    """A time cut to the whole UTC hour."""
-    return F.timestamp_seconds(time_bucket(time, 3600) * 3600)
-
-
 def local_time(time: Column | str) -> Column:
     """The time on the wall clock of the row's ``timezone``, summer time included."""
     return F.from_utc_timestamp(time, F.col("timezone"))
@@ -68,6 +63,11 @@ def null_first(time: Column | str) -> Column:
     return F.coalesce(F.unix_micros(time), F.lit(_LEAST_BIGINT))
 
 
+def latest_first(time: Column | str) -> Column:
+    """A number that sorts later times first, with null after every real time."""
+    return F.bitwise_not(null_first(time))
+
+
 def week_of(date: Column | str) -> Column:
     """The Monday on or before the date."""
     return F.trunc(date, "week")

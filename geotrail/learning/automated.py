@@ -4,7 +4,7 @@ There are no labels. The model learns what is ordinary for each of a few signals
 spread over all senders, and flags the accounts that lie far above that on any of them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.functions.fields import actor
@@ -13,7 +13,7 @@ from geotrail.mobility.hops import is_impossible, with_hops
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import message_points, personal_messages, sent_messages
 from geotrail.sources.files import read_table
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import stage
 
 # Each signal with the least spread that it is given, so that a uniform population flags nobody for a trifle.
 SIGNALS = {"log_daily_messages": 0.25, "log_recipients": 0.4, "impossible_share": 0.05, "night_share": 0.1}
@@ -29,13 +29,14 @@ _MODEL = ", ".join(f"{signal} struct<median: double, spread: double>" for signal
 
 
 def account_signals(events: DataFrame, cities: Cities) -> DataFrame:
-    """Per sender: pace, number of recipients, and the shares of impossible hops and of messages in the local night."""
-    messages = sent_messages(events).select("user_id", "date", "message_ts").distinct()
-    pace = messages.groupBy("user_id", "date").count().groupBy("user_id").agg(F.log(F.avg("count")).alias("log_daily_messages"))
-    reach = personal_messages(events).groupBy("user_id").agg(F.log1p(F.count_distinct("recipient_id")).alias("log_recipients"))
+    """Per sender: pace, number of recipients, and the shares of impossible hops and of messages at night."""
+    days = sent_messages(events).select("user_id", "date", "message_ts").distinct().groupBy("user_id", "date").count()
+    pace = days.groupBy("user_id").agg(F.log(F.avg("count")).alias("log_daily_messages"))
+    recipients = F.log1p(F.count_distinct("recipient_id")).alias("log_recipients")
+    reach = personal_messages(events).groupBy("user_id").agg(recipients)
 
     points = message_points(events)
-    hops = cities.attach(with_hops(checkpoint(cities.place(points).select(*points.columns, "city_id"))), "timezone")
+    hops = cities.attach(with_hops(stage(cities.place(points).select(*points.columns, "city_id"))), "timezone")
     at_night = F.pmod(time_bucket(local_time("message_ts"), 3600), F.lit(24)).between(1, 5)
     shares = hops.groupBy("user_id").agg(
         (F.count_if(is_impossible()) / (F.count("*") + _PRIOR_MESSAGES)).alias("impossible_share"),
@@ -55,17 +56,19 @@ def fit_account_model(signals: DataFrame, model_path: str) -> None:
 
 
 def flag_accounts(signals: DataFrame, model_path: str) -> DataFrame:
-    """Add each account's ``score`` (its greatest excess, in spreads), ``is_flagged``, and the signal that is the ``reason``."""
+    """Add each account's ``score`` (its greatest excess, in spreads), ``is_flagged`` and the ``reason`` for that."""
     model = read_table(signals.sparkSession, model_path, _MODEL).first()
-    excesses = [
-        F.struct(((F.col(signal) - (model[signal].median or 0.0)) / model[signal].spread).alias("score"), F.lit(signal).alias("signal"))
-        for signal in SIGNALS
-    ]
-    worst = F.greatest(*excesses)
+
+    def excess(signal: str) -> Column:
+        spreads = (F.col(signal) - (model[signal].median or 0.0)) / model[signal].spread
+        return F.struct(spreads.alias("score"), F.lit(signal).alias("signal"))
+
+    worst = F.greatest(*map(excess, SIGNALS))
     is_flagged = worst["score"] >= FLAG_FROM
-    return signals.withColumns({"score": worst["score"], "is_flagged": is_flagged, "reason": F.when(is_flagged, worst["signal"])})
+    reason = F.when(is_flagged, worst["signal"])
+    return signals.withColumns({"score": worst["score"], "is_flagged": is_flagged, "reason": reason})
 
 
 def without_flagged(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """The raw events whose actor ``flag_accounts`` did not flag, ready for any mart."""
-    return events.join(accounts.where("is_flagged").select("user_id"), actor() == F.col("user_id"), "left_anti")
+    return events.join(stage(accounts.where("is_flagged").select("user_id")), actor() == F.col("user_id"), "left_anti")

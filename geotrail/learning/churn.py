@@ -14,6 +14,8 @@ CHURN_DAYS = 14
 
 _LOOK_BACK_DAYS = 28
 _TRAINING_WEEKS = 3
+# A user's pace is taken as if they had also been quiet for this long, so that one busy day proves little.
+_PRIOR_QUIET_DAYS = 7
 _FEATURES = ["idle_days", "log_active_days", "overdue"]
 
 
@@ -37,6 +39,7 @@ def score_churn(activity: DataFrame, last_date: dt.date, model_path: str) -> Dat
 def _snapshots(activity: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     """Per date and recently active user: the features, and whether ``activity`` shows nothing in the days after."""
     age = F.datediff("snapshot", "date")
+    pace = F.col("active_days") / (F.col("known_days") - F.col("idle_days") + _PRIOR_QUIET_DAYS)
     return (
         activity.withColumn("snapshot", F.explode(F.lit(list(dates))))
         .where(age.between(-CHURN_DAYS, _LOOK_BACK_DAYS - 1))
@@ -50,5 +53,5 @@ def _snapshots(activity: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
         .where(F.col("idle_days") < CHURN_DAYS)
         .withColumn("log_active_days", F.log("active_days"))
         # The active days that the user's own pace would have brought during the silence.
-        .withColumn("overdue", F.col("idle_days") * F.col("active_days") / (F.col("known_days") - F.col("idle_days") + 7))
+        .withColumn("overdue", F.col("idle_days") * pace)
     )

@@ -51,5 +51,6 @@ def forecast_messages(daily: DataFrame, cities: Cities, last_date: dt.date, days
         .withColumn("weekday", F.weekday("date"))
         .join(factors, "weekday", "left")
         .join(levels, "zone_id", "left")
-        .select("zone_id", "date", F.coalesce(F.col("level") * F.col("factor"), "any_day", F.lit(0.0)).alias("forecast"))
+        .withColumn("forecast", F.coalesce(F.col("level") * F.col("factor"), "any_day", F.lit(0.0)))
+        .select("zone_id", "date", "forecast")
     )

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from geotrail.learning.classifier import fit_classifier, with_score
 from geotrail.operators.columns import suffixed
-from geotrail.operators.events import both_directions
+from geotrail.operators.events import USER_PAIR, both_directions
 from geotrail.operators.pairs import MEMBER_PAIR, as_memberships, common_groups, member_sizes, pairs_sharing_several
-from geotrail.plans.candidates import USER_PAIR
 from geotrail.sources.scratch import checkpoint
 
 _FEATURES = ["shared_channels", "channel_jaccard", "contact_affinity", "log_common_contacts"]
@@ -26,7 +25,7 @@ def fit_link_model(
 
 
 def score_links(subscriptions: DataFrame, contact_pairs: DataFrame, last_date: dt.date, model_path: str) -> DataFrame:
-    """Each pair of strangers with at least two common channels up to ``last_date``, and their chance to start writing."""
+    """Each pair of strangers with at least two common channels on ``last_date``, and their chance to write."""
     pairs = _described_pairs(subscriptions, contact_pairs, last_date)
     return with_score(pairs, _FEATURES, model_path).select(*USER_PAIR, "shared_channels", "score")
 
@@ -43,7 +42,10 @@ def _described_pairs(subscriptions: DataFrame, contact_pairs: DataFrame, date: d
         common_groups(strangers, contacts)
         .join(member_sizes(contacts).toDF("group", "degree"), "group")
         .groupBy(*MEMBER_PAIR)
-        .agg(F.sqrt(F.sum(1 / F.col("degree"))).alias("contact_affinity"), F.log1p(F.count("*")).alias("log_common_contacts"))
+        .agg(
+            F.sqrt(F.sum(1 / F.col("degree"))).alias("contact_affinity"),
+            F.log1p(F.count("*")).alias("log_common_contacts"),
+        )
     )
     followed = member_sizes(channels)
     return (

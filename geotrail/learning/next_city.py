@@ -14,7 +14,7 @@ from geotrail.operators.cities import Cities
 from geotrail.operators.located import moves
 from geotrail.operators.ranking import first_per
 from geotrail.sources.files import read_table
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import checkpoint, stage
 
 _DEPARTURE = ["user_id", "from_city_id"]
 
@@ -31,8 +31,9 @@ _SHRINKAGE = 2
 def fit_next_city_model(located_history: DataFrame, cities: Cities, model_path: str) -> None:
     """Count the evidence in the located messages of the history and store it."""
     travelled = checkpoint(moves(located_history).groupBy(*_DEPARTURE, "to_city_id").count())
-    days = located_history.select("user_id", F.col("city_id").alias("to_city_id"), "date", F.lit(1).alias("count")).distinct()
-    every_city = cities.table.select(F.col("city_id").alias("to_city_id"), F.lit(1).alias("count"))
+    destination, once = F.col("city_id").alias("to_city_id"), F.lit(1).alias("count")
+    days = located_history.select("user_id", destination, "date", once).distinct()
+    every_city = cities.table.select(destination, once)
     observations = {
         "own_moves": travelled,
         "own_days": days,
@@ -46,8 +47,8 @@ def fit_next_city_model(located_history: DataFrame, cities: Cities, model_path:
         else:
             # The last resort needs only the two busiest cities: one of them is not the city being left.
             counts, total = counts.orderBy(F.desc("count"), "to_city_id").limit(2), F.col("count")
-        evidence = counts.select(*given, "to_city_id", (weight * F.col("count") / (total + _SHRINKAGE)).alias("evidence"))
-        evidence.write.mode("overwrite").parquet(f"{model_path}/{level}")
+        evidence = (weight * F.col("count") / (total + _SHRINKAGE)).alias("evidence")
+        counts.select(*given, "to_city_id", evidence).write.mode("overwrite").parquet(f"{model_path}/{level}")
 
 
 def with_predicted_city(departures: DataFrame, model_path: str) -> DataFrame:
@@ -61,7 +62,8 @@ def with_predicted_city(departures: DataFrame, model_path: str) -> DataFrame:
         if given:
             answers.append(questions.join(evidence, given))
         else:
-            answers += [questions.withColumns({name: F.lit(row[name]) for name in evidence.columns}) for row in evidence.take(2)]
+            for city_id, amount in evidence.take(2):
+                answers.append(questions.withColumns({"to_city_id": F.lit(city_id), "evidence": F.lit(amount)}))
     totals = (
         reduce(DataFrame.unionByName, answers)
         .where(F.col("to_city_id") != F.col("from_city_id"))
@@ -69,4 +71,4 @@ def with_predicted_city(departures: DataFrame, model_path: str) -> DataFrame:
         .agg(F.round(F.sum("evidence"), 12).alias("evidence"))
     )
     best = first_per(totals, _DEPARTURE, [F.desc("evidence"), "predicted_city_id"]).drop("evidence")
-    return departures.join(checkpoint(best), _DEPARTURE, "left").select(*departures.columns, "predicted_city_id")
+    return departures.join(stage(best), _DEPARTURE, "left").select(*departures.columns, "predicted_city_id")

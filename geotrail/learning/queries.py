@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.learning import automated, channels, churn, forecast, links, next_city, segments
-from geotrail.operators.events import contact_pairs, subscriptions
-from geotrail.operators.located import moves
-from geotrail.plans.candidates import USER_PAIR
+from geotrail.operators.events import USER_PAIR, contact_pairs, subscriptions
+from geotrail.operators.located import located_messages, moves
 from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities
+from geotrail.plans.zone_mart import exact_zone_mart
 from geotrail.sources.inputs import EVENTS
-from geotrail.sources.scratch import checkpoint, scratch_path
+from geotrail.sources.scratch import checkpoint, scratch_path, stage
 
 _HISTORY_END = dt.date(2022, 2, 28)
 _FORECAST_HISTORY_END = dt.date(2022, 3, 24)
@@ -53,7 +53,7 @@ def user_churn_prediction(spark: SparkSession, data_dir: str, last_date: dt.date
 def next_city_prediction(spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END) -> DataFrame:
     """Every later move between cities, with the destination that the model expected."""
     located, cities = read_located_and_cities(spark, data_dir)
-    located, model_path = checkpoint(located), scratch_path(spark, "model")
+    located, model_path = stage(located), scratch_path(spark, "model")
     next_city.fit_next_city_model(located.where(F.col("date") <= last_date), cities, model_path)
     later = moves(located).where(F.col("date") > last_date).drop("left_ts")
     return next_city.with_predicted_city(checkpoint(later), model_path)
@@ -62,7 +62,7 @@ def next_city_prediction(spark: SparkSession, data_dir: str, last_date: dt.date
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in five segments by how much they write and travel."""
     users, model_path = checkpoint(segments.user_measures(read_located(spark, data_dir))), scratch_path(spark, "model")
-    if users.isEmpty():
+    if not segments.differ(users):
         return users.withColumn("segment", F.lit(0))
     segments.fit_segments(users, model_path)
     return segments.with_segment(users, model_path)
@@ -89,6 +89,12 @@ def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame
     return automated.flag_accounts(signals, model_path)
 
 
+def zone_mart_without_automated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone mart that counts every event once, without the events of the accounts that the detection flags."""
+    events = automated.without_flagged(EVENTS.read(spark, data_dir), automated_account_detection(spark, data_dir))
+    return exact_zone_mart(events, located_messages(events, read_cities(spark, data_dir)))
+
+
 def _days_after(rows: DataFrame, last_date: dt.date, days: int) -> DataFrame:
     return rows.where((F.col("date") > last_date) & (F.col("date") <= last_date + dt.timedelta(days=days)))
 

@@ -27,6 +27,11 @@ def user_measures(located: DataFrame) -> DataFrame:
     )
 
 
+def differ(users: DataFrame) -> bool:
+    """Whether there is anything to learn: k-means needs at least two different points."""
+    return len(users.select(_MEASURES).distinct().take(2)) == 2
+
+
 def fit_segments(users: DataFrame, model_path: str, segments: int = 5) -> None:
     """Standardise the logarithms of the ``user_measures``, run k-means, and store the scaling and the centres.
 

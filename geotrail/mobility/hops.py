@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import distance_km, position_point
+from geotrail.functions.geo import distance_km, point_from_radians, position_point
 from geotrail.functions.times import MICROS_PER_HOUR, micros_between
 from geotrail.operators.cities import Cities
+from geotrail.operators.columns import with_costly_column
 from geotrail.operators.sequences import Sequences
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import stage
 
 # No traveller covers more than this distance at more than this speed.
 JUMP_KM = 100.0
@@ -17,18 +18,16 @@ TOP_SPEED_KMH = 1000.0
 def with_hops(points: DataFrame) -> DataFrame:
     """Add the way from the user's point before: ``from_ts``, ``hop_km`` and ``speed_kmh``.
 
-    ``points`` are checkpointed ``message_points``, taken in order of time, then lat, then lon. All three
+    ``points`` are stored ``message_points``, taken in order of time, then lat, then lon. All three
     columns are null for a first point, and the speed is also null for a hop that takes no time.
     """
     in_order = Sequences.of(points, ["user_id"], ["message_ts", "lat", "lon"])
-    steps = in_order.transform(lambda rows: rows.withColumn("point", position_point())).with_neighbours("message_ts", "point")
+    steps = in_order.with_neighbours("message_ts", "lat", "lon").rows
+    point_before = point_from_radians(F.radians("previous.lat"), F.radians("previous.lon"))
+    way = {"from_ts": F.col("previous.message_ts"), "hop_km": distance_km(point_before, position_point())}
+    hops = with_costly_column(steps.withColumns(way).drop("previous", "following"), "hop_km", F.col("hop_km"))
     hours = micros_between("from_ts", "message_ts") / MICROS_PER_HOUR
-    return (
-        steps.rows.withColumn("from_ts", F.col("previous.message_ts"))
-        .withColumn("hop_km", distance_km(F.col("previous.point"), F.col("point")))
-        .withColumn("speed_kmh", F.try_divide("hop_km", hours))
-        .drop("previous", "following")
-    )
+    return hops.withColumn("speed_kmh", F.try_divide("hop_km", hours))
 
 
 def is_impossible() -> Column:
@@ -38,15 +37,16 @@ def is_impossible() -> Column:
 
 def impossible_hops(points: DataFrame) -> DataFrame:
     """The hops that no traveller could make, a sign of false positions or of a shared account."""
-    hops = with_hops(checkpoint(points)).where(is_impossible())
-    return hops.select("user_id", "from_ts", F.col("message_ts").alias("to_ts"), F.col("hop_km").alias("distance_km"), "speed_kmh")
+    hops = with_hops(stage(points)).where(is_impossible())
+    reported = hops.select("user_id", "from_ts", "message_ts", "hop_km", "speed_kmh")
+    return reported.withColumnsRenamed({"message_ts": "to_ts", "hop_km": "distance_km"})
 
 
 def mobility_profiles(points: DataFrame, cities: Cities) -> DataFrame:
     """Per user: the distance covered, the main city, the spread around its centre, and the entropy over cities."""
-    placed = checkpoint(cities.place(points).select(*points.columns, "city_id"))
+    placed = stage(cities.place(points).select(*points.columns, "city_id"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("user_id"))
-    by_city = checkpoint(
+    by_city = stage(
         placed.groupBy("user_id", "city_id")
         .count()
         .withColumn("share", share)
@@ -57,7 +57,7 @@ def mobility_profiles(points: DataFrame, cities: Cities) -> DataFrame:
             F.sum(F.col("share") * F.log2(1 / F.col("share"))).alias("city_entropy"),
         )
     )
-    from_centre = distance_km(F.col("point"), F.col("centre"))
+    from_centre = distance_km(position_point(), F.col("centre"))
     return (
         cities.attach(with_hops(placed).join(by_city, "user_id"), "centre", on="main_city_id")
         .groupBy(by_city.columns)

@@ -18,6 +18,11 @@ def home_city_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return whereabouts.present_homes(*read_located_and_cities(spark, data_dir))
 
 
+def home_city_earliest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's first home, as the user mart shows it, with the run of days that made it so."""
+    return whereabouts.first_homes(*read_located_and_cities(spark, data_dir))
+
+
 def home_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's homes as validity periods, so that past dates never see later moves."""
     return whereabouts.home_periods(*read_located_and_cities(spark, data_dir))

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import distance_km
 from geotrail.functions.times import MICROS_PER_HOUR, micros_between, week_of
 from geotrail.operators.cities import Cities
-from geotrail.operators.located import HOME_DAYS, MESSAGE_KEY, latest_homes, moves, tracks
+from geotrail.operators.located import HOME_DAYS, MESSAGE_KEY, city_streaks, latest_homes, moves, tracks
 from geotrail.operators.sequences import Sequences, exact_median
-from geotrail.sources.scratch import checkpoint
+from geotrail.operators.skew import salted_join
+from geotrail.sources.scratch import stage
 
 
 def travel_paths(located: DataFrame, cities: Cities) -> DataFrame:
     """The cities that each user passed through over the whole history: A A B B A gives A, B, A."""
-    messages = checkpoint(located.select(*MESSAGE_KEY, "city_id"))
+    messages = stage(located.select(*MESSAGE_KEY, "city_id"))
     paths = (
         Sequences.of(messages, ["user_id"], ["message_ts", "date"])
         .change_points("city_id")
@@ -45,13 +46,13 @@ def stays(located: DataFrame) -> DataFrame:
 
 def trips(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS) -> DataFrame:
     """Each run of messages away from a user's present home that directly follows a message from there."""
-    located = checkpoint(located.select(*MESSAGE_KEY, "city_id"))
-    homes = checkpoint(latest_homes(located, home_days).select("user_id", F.col("city_id").alias("home_city_id")))
+    located = stage(located.select(*MESSAGE_KEY, "city_id"))
+    homes = latest_homes(city_streaks(located), home_days).select("user_id", F.col("city_id").alias("home_city_id"))
     home = F.col("home_city_id")
     sets_out, returns = F.col("previous.city_id").eqNullSafe(home), F.col("following.city_id") == home
     trip = ["user_id", "trip_no", "home_city_id"]
     visited = (
-        tracks(located.join(homes, "user_id"))
+        tracks(salted_join(located, stage(homes), ["user_id"]))
         .with_neighbours("city_id", "message_ts")
         .where(F.col("city_id") != home)
         .with_running_total("trip_no", sets_out.cast("int"))
@@ -79,7 +80,7 @@ def weekly_flows(located: DataFrame) -> DataFrame:
     """Moves per week and pair of cities: how many, by how many users, net of the way back, and how long they took."""
     flow = ["week", "from_city_id", "to_city_id"]
     timed = moves(located).withColumns({"week": week_of("date"), "micros": micros_between("left_ts", "arrived_ts")})
-    timed = checkpoint(timed.select(*flow, "user_id", "micros"))
+    timed = stage(timed.select(*flow, "user_id", "micros"))
     counts = timed.groupBy(*flow).agg(F.count("*").alias("move_count"), F.count_distinct("user_id").alias("user_count"))
     ways_back = counts.drop("user_count").toDF("week", "to_city_id", "from_city_id", "moves_back")
     return (

@@ -7,14 +7,14 @@ from geotrail.functions.fields import REACTION, SUBSCRIPTION, is_type
 from geotrail.functions.times import local_time
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import positioned_messages, typed_events
-from geotrail.operators.located import HOME_DAYS, home_streaks, last_seen_at, latest_homes
+from geotrail.operators.located import HOME_DAYS, city_streaks, earliest_homes, home_streaks, last_seen_at, latest_homes
 from geotrail.operators.ranking import first_per
 
 
 def last_messages(located: DataFrame, cities: Cities) -> DataFrame:
-    """Each user's latest message of each date, with its city and local time. A null time wins only if it is alone."""
+    """Each user's latest message of each date, with its city and local time. A null time wins only if alone."""
     last = first_per(located, ["user_id", "date"], [F.desc_nulls_last("message_ts")])
-    named = cities.attach(last.select("user_id", "date", "message_ts", "city_id"), F.col("city_name").alias("act_city"), "timezone")
+    named = cities.attach(last, F.col("city_name").alias("act_city"), "timezone")
     return named.select(
         "user_id", "date", "message_ts", "city_id", "act_city", "timezone", local_time("message_ts").alias("local_time")
     )
@@ -22,8 +22,12 @@ def last_messages(located: DataFrame, cities: Cities) -> DataFrame:
 
 def present_homes(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS) -> DataFrame:
     """Each user's most recent streak that is long enough to make a home, with the city's name."""
-    homes = cities.attach(latest_homes(located, home_days), F.col("city_name").alias("home_city"))
-    return homes.select("user_id", "city_id", "home_city", "first_date", "last_date", "days")
+    return _named_homes(latest_homes(city_streaks(located), home_days), cities)
+
+
+def first_homes(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS) -> DataFrame:
+    """The streak behind the home that the user mart shows: each user's earliest that is long enough."""
+    return _named_homes(earliest_homes(city_streaks(located), home_days), cities)
 
 
 def home_periods(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS) -> DataFrame:
@@ -33,7 +37,7 @@ def home_periods(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS)
     """
     in_order = Window.partitionBy("user_id").orderBy("valid_from")
     periods = (
-        home_streaks(located, home_days)
+        home_streaks(city_streaks(located), home_days)
         .groupBy("user_id", F.date_add("first_date", home_days - 1).alias("valid_from"))
         .agg(F.min("city_id").alias("city_id"))
         .withColumn("home_before", F.lag("city_id").over(in_order))
@@ -46,8 +50,8 @@ def home_periods(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS)
 
 def events_in_last_zone(events: DataFrame, located: DataFrame) -> DataFrame:
     """Each reaction and subscription with the zone and time of the last message that its user wrote before it."""
-    acts = typed_events(events.where(is_type(REACTION, SUBSCRIPTION))).select("date", "event_type", "user_id", "event_ts")
-    acts = acts.where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    typed = typed_events(events.where(is_type(REACTION, SUBSCRIPTION)))
+    acts = typed.select("date", "event_type", "user_id", "event_ts").dropna()
     return last_seen_at(acts, "user_id", "event_ts", located).select(
         *acts.columns, F.col("last_seen.city_id").alias("zone_id"), "last_seen.message_ts"
     )
@@ -61,9 +65,15 @@ def messages_between_zones(events: DataFrame, located: DataFrame, cities: Cities
         .select("user_id", "recipient_id", "message_ts", "lat", "lon")
         .distinct()
     )
-    sent = cities.place(messages).select("user_id", "recipient_id", "message_ts", F.col("city_id").alias("from_zone_id"))
+    from_zone = F.col("city_id").alias("from_zone_id")
+    sent = cities.place(messages).select("user_id", "recipient_id", "message_ts", from_zone)
     return (
         last_seen_at(sent, "recipient_id", "message_ts", located)
         .groupBy("from_zone_id", F.col("last_seen.city_id").alias("to_zone_id"))
         .agg(F.count("*").alias("message_count"), F.count_distinct("user_id", "recipient_id").alias("pair_count"))
     )
+
+
+def _named_homes(homes: DataFrame, cities: Cities) -> DataFrame:
+    named = cities.attach(homes, F.col("city_name").alias("home_city"))
+    return named.select("user_id", "city_id", "home_city", "first_date", "last_date", "days")

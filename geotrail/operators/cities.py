@@ -3,7 +3,7 @@
 from itertools import batched
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import AXES, centre_point, distance_km, millimetres, position_point
@@ -13,7 +13,6 @@ from geotrail.operators.nearest import with_nearest_site
 from geotrail.settings import INLINE_CITIES
 from geotrail.sources import schemas
 from geotrail.sources.files import read_table
-from geotrail.sources.scratch import checkpoint
 
 # The JVM does not compile a method that scores many more centres than this.
 _CENTRES_PER_METHOD = 24
@@ -35,8 +34,9 @@ class Centres:
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``city_id`` nearest to each row's ``lat, lon`` and its ``distance_km``.
 
-        Of equally near centres the smallest id wins. A third column, ``closeness``, sorts like distance
-        and then id; ``city_of`` turns it back into the id. All three are null where ``lat`` is.
+        Of equally near centres the smallest id wins, though rounding may decide for a row that lies right on
+        the border between two different ones. A third column, ``closeness``, sorts like distance and then
+        id; ``city_of`` turns it back into the id. All three are null where ``lat`` is.
         """
         return self._place_inline(rows) if self._rows else self._place_by_search(rows)
 
@@ -73,11 +73,13 @@ class Centres:
         )
 
     def _place_by_search(self, rows: DataFrame) -> DataFrame:
-        positions = rows.where(F.col("lat").isNotNull()).select("lat", "lon").distinct()
         sites = self.table.select(F.col("city_id").alias("site"), F.col("centre").alias("point"))
-        nearest = with_nearest_site(positions, sites).withColumnRenamed("site", "city_id")
-        closeness = F.struct(millimetres(F.col("distance_km")).alias("millimetres"), "city_id")
-        return rows.join(checkpoint(nearest.withColumn("closeness", closeness)), ["lat", "lon"], "left")
+        return (
+            with_nearest_site(rows.where(F.col("lat").isNotNull()), sites)
+            .withColumnRenamed("site", "city_id")
+            .withColumn("closeness", F.struct(millimetres(F.col("distance_km")).alias("millimetres"), "city_id"))
+            .unionByName(rows.where(F.col("lat").isNull()), allowMissingColumns=True)
+        )
 
 
 class Cities(Centres):
@@ -99,6 +101,7 @@ def _refuse_faults(dimension: DataFrame) -> None:
         F.when(F.col("city_id").isNull() | F.col("city_name").isNull(), "lacks an id or a name")
         .when(~is_time_zone(F.col("timezone")), F.format_string("has the unknown time zone '%s'", "timezone"))
         .when(~in_range.eqNullSafe(True), "has no centre on the sphere")
+        .when(F.count("*").over(Window.partitionBy("city_id")) > 1, "is listed more than once")
     )
     faulty = dimension.select("city_id", fault.alias("fault")).where(F.col("fault").isNotNull()).first()
     if faulty:

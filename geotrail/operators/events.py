@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.functions.fields import KNOWN_TYPES, MESSAGE, SUBSCRIPTION, actor, as_id, count_by_type, event_time, is_type
+from geotrail.functions.fields import (
+    KNOWN_TYPES,
+    MESSAGE,
+    SUBSCRIPTION,
+    actor,
+    as_id,
+    count_by_type,
+    event_time,
+    is_type,
+)
 from geotrail.functions.geo import has_position
 from geotrail.sources.schemas import EVENT_MEMBERS
 
+USER_PAIR = ["user_left", "user_right"]
+
 
 def flatten_event(events: DataFrame) -> DataFrame:
     """The members of ``event`` as columns. A null event has null members."""
@@ -102,7 +113,7 @@ def both_directions(pairs: DataFrame) -> DataFrame:
         F.struct(F.col("user_left").alias("user_id"), F.col("user_right").alias("contact_id")),
         F.struct(F.col("user_right").alias("user_id"), F.col("user_left").alias("contact_id")),
     )
-    return pairs.select(F.inline(F.array_distinct(ends)), "*").drop("user_left", "user_right")
+    return pairs.select(F.inline(F.array_distinct(ends)), "*").drop(*USER_PAIR)
 
 
 def contacts(events: DataFrame, with_self: bool = False) -> DataFrame:

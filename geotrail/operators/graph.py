@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.operators.ranking import first_per
-from geotrail.operators.skew import HotKeys
+from geotrail.operators.skew import HotKeys, salted_join
 from geotrail.settings import SHUFFLE_PARTITIONS
 from geotrail.sources.scratch import checkpoint, stage
 
@@ -107,7 +107,7 @@ def spread(edges: DataFrame, seeds: DataFrame, choose: Callable[[DataFrame], Dat
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component`` for both ends of every edge ``source, target``; a component is named by its least vertex.
+    """``vertex, component`` for both ends of every edge ``source, target``. The least vertex names a component.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each vertex merges into the one with the
     least hash among its neighbours and itself. The graph shrinks by a constant factor per iteration
@@ -119,7 +119,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.select(F.explode(F.array("source", "target")).alias("vertex"), "source", "target")
         source_hash, target_hash = (F.xxhash64(end, F.lit(iteration)) for end in ("source", "target"))
         better_end = F.when(source_hash <= target_hash, F.col("source")).otherwise(F.col("target"))
-        merged = stage(ends.groupBy("vertex").agg(F.min_by(better_end, F.least(source_hash, target_hash)).alias("into")))
+        best_end = F.min_by(better_end, F.least(source_hash, target_hash))
+        merged = stage(ends.groupBy("vertex").agg(best_end.alias("into")))
         contractions.append(merged)
         edges = stage(_contract(edges, merged))
         if edges.isEmpty():
@@ -130,8 +131,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         later = roots.toDF("into", "root")
         roots = merged.join(later, "into", "left").select("vertex", F.coalesce("root", "into").alias("into"))
     roots = checkpoint(roots)
-    names = checkpoint(roots.groupBy("into").agg(F.min("vertex").alias("component")))
-    return roots.join(names, "into").select("vertex", "component")
+    names = roots.groupBy("into").agg(F.min("vertex").alias("component"))
+    return stage(salted_join(roots, names, ["into"]).select("vertex", "component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:

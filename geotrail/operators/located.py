@@ -9,7 +9,7 @@ from geotrail.operators.events import positioned_messages
 from geotrail.operators.ranking import first_per
 from geotrail.operators.runs import consecutive_runs
 from geotrail.operators.sequences import Sequences
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import stage
 
 MESSAGE_KEY = ["user_id", "date", "message_ts"]
 
@@ -41,7 +41,7 @@ def first_messages(located: DataFrame) -> DataFrame:
 def tracks(located: DataFrame) -> Sequences:
     """Each user's located messages that have a time, ordered by time, then date."""
     timed = located.where(F.col("message_ts").isNotNull())
-    return Sequences.of(checkpoint(timed), ["user_id"], ["message_ts", "date"])
+    return Sequences.of(stage(timed), ["user_id"], ["message_ts", "date"])
 
 
 def moves(located: DataFrame) -> DataFrame:
@@ -66,12 +66,15 @@ def last_seen_at(rows: DataFrame, user: str, time: str, located: DataFrame) -> D
         F.col("user_id").alias("_user"),
         F.col("message_ts").alias("_time"),
         F.lit(False).alias("_asks"),
-        F.col("date").alias("_date"),
+        F.unix_date("date").alias("_tie"),
         F.struct("city_id", "message_ts").alias("last_seen"),
     )
-    questions = rows.withColumns({"_user": F.col(user), "_time": F.col(time), "_asks": F.lit(True)})
-    merged = checkpoint(questions.unionByName(sightings, allowMissingColumns=True))
-    answered = Sequences.of(merged, ["_user"], ["_time", "_asks", "_date"]).fill_forward("last_seen").rows
+    # Equal questions get an arbitrary order, so that even a flood of copies can be cut into slices.
+    questions = rows.withColumns(
+        {"_user": F.col(user), "_time": F.col(time), "_asks": F.lit(True), "_tie": F.monotonically_increasing_id()}
+    )
+    merged = stage(questions.unionByName(sightings, allowMissingColumns=True))
+    answered = Sequences.of(merged, ["_user"], ["_time", "_asks", "_tie"]).fill_forward("last_seen").rows
     return answered.where("_asks").select(*rows.columns, "last_seen")
 
 
@@ -80,20 +83,20 @@ def city_streaks(located: DataFrame) -> DataFrame:
     return consecutive_runs(located, ["user_id", "city_id"])
 
 
-def home_streaks(located: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
-    """The ``city_streaks`` that are long enough to make a home."""
-    return city_streaks(located).where(F.col("days") >= home_days)
+def home_streaks(streaks: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+    """Those of the ``city_streaks`` that are long enough to make a home."""
+    return streaks.where(F.col("days") >= home_days)
 
 
-def earliest_homes(located: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+def earliest_homes(streaks: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     """Each user's home streak with the smallest anchor, then the smallest city id."""
-    return first_per(home_streaks(located, home_days), ["user_id"], ["anchor", "city_id"]).drop("anchor")
+    return first_per(home_streaks(streaks, home_days), ["user_id"], ["anchor", "city_id"]).drop("anchor")
 
 
-def latest_homes(located: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+def latest_homes(streaks: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     """Each user's home streak that ended last; of equal ones the longest, then the smallest city id."""
     newest_first = [F.desc("last_date"), F.desc("days"), "city_id"]
-    return first_per(home_streaks(located, home_days), ["user_id"], newest_first).drop("anchor")
+    return first_per(home_streaks(streaks, home_days), ["user_id"], newest_first).drop("anchor")
 
 
 def main_cities(located: DataFrame) -> DataFrame:

@@ -1,68 +1,99 @@
-"""The exact nearest site of every row, when the rows and the sites are both large tables.
+"""The exact nearest site of every row, however many rows and sites there are.
 
-Space is cut into cubic *regions*, and each region keeps only the sites that can be nearest to some point
-inside it. A region with too many of those is cut again, so regions are small in cities and large at sea.
-Every row is then shuffled once, to its region, where a task searches a bounded number of sites for a
-bounded number of rows. There is no search radius, and therefore no second pass for remote rows.
+Sites that a count proves few are sent to every task, and the rows are searched where they lie. Beyond
+that, space is cut into cubic *regions*, and each region keeps only the sites that can be nearest to some
+point inside it. A region with too many of those is cut again, so regions are small in cities and large at
+sea. Every row is then shuffled once, to its region. There is no search radius in either case, and
+therefore no second pass for remote rows.
 """
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from geotrail.functions.geo import AXES, distance_km, position_point, squared_chord, squared_length
+from geotrail.operators import site_search
 from geotrail.operators.ranking import first_per
 from geotrail.settings import HOT_KEY_ROWS, REGION_SITES
-from geotrail.sources.scratch import checkpoint, stage
+from geotrail.sources.scratch import stage
 
-_CUBE = [f"_cube_{axis}" for axis in AXES]
+# Executors then need numpy and pyarrow, but not this package.
+cloudpickle.register_pickle_by_value(site_search)
+
+_NEAREST = "struct<site: bigint, point: struct<x: double, y: double, z: double>>"
+_CUBE = {f"_cube_{axis}": axis for axis in AXES}
 _REGION = ["_level", *_CUBE]
 
+# Narrowing down the sites costs about the same for few rows as for many, so Arrow batches are taken together.
+_BATCHES_PER_SEARCH = 24
+
 # The cube of level 0 is a little wider than the unit sphere. Each level cuts a side into this many parts.
 _ROOT_SIDE = 2.125
 _CUTS = 4
 # Cubes of this level are under a metre across and are never cut.
 _LAST_LEVEL = 12
 
-# Chords that differ by less than this, under a thousandth of a millimetre, count as equal.
-_TIE = 1e-13
-
 
 def with_nearest_site(rows: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the nearest ``site`` and its ``distance_km`` to distinct rows with a valid ``lat, lon``.
+    """Add the nearest ``site`` and its ``distance_km`` to rows with a valid ``lat, lon``.
 
-    ``sites`` has ``site, point``. Ties go to the smallest site. Without any site there are no rows.
+    ``sites`` has ``site, point``. Ties go to the smallest site. Without any site both columns are null.
     """
-    levels = _regions_by_level(sites.groupBy("point").agg(F.min("site").alias("site")))
+    limit = REGION_SITES.of(rows.sparkSession)
+    distinct = sites.groupBy("point").agg(F.min("site").alias("site")).select("site", "point")
+    head = distinct.limit(limit + 1).toArrow()
+    found = _search_in_place(rows, head) if head.num_rows <= limit else _search_by_region(rows, distinct)
+    distance = distance_km(position_point(), F.col("_nearest.point"))
+    return found.select(*rows.columns, "_nearest.site", distance.alias("distance_km"))
+
+
+def _search_in_place(rows: DataFrame, sites: pa.Table) -> DataFrame:
+    shared = rows.sparkSession.sparkContext.broadcast(sites.sort_by("site"))
+
+    @F.arrow_udf(_NEAREST)
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for several in batched(batches, _BATCHES_PER_SEARCH):
+            yield site_search.nearest_rows(pa.concat_arrays(several), shared.value)
+
+    return rows.withColumn("_nearest", search(position_point()))
+
+
+def _search_by_region(rows: DataFrame, sites: DataFrame) -> DataFrame:
+    levels = _regions_by_level(sites)
     regions = reduce(DataFrame.unionByName, levels)
-    routed = checkpoint(_with_region(rows, regions, len(levels)))
+    routed = stage(_with_region(rows, regions, len(levels)).withColumn("_row", F.monotonically_increasing_id()))
 
     # A busy region is salted: its rows are dealt out to several tasks, each with a copy of its sites.
     pieces = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession))
-    loads = checkpoint(routed.groupBy(_REGION).agg(pieces.alias("_pieces")))
-    dealt = routed.join(loads, _REGION).withColumn("_piece", F.pmod(F.xxhash64(*rows.columns), "_pieces"))
+    loads = stage(routed.groupBy(_REGION).agg(pieces.alias("_pieces")))
+    dealt = routed.join(loads, _REGION).withColumn("_piece", F.pmod(F.xxhash64("_row"), "_pieces"))
     copied = regions.join(loads, _REGION).withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)))
 
+    def search(seekers: pa.Table, offered: pa.Table) -> pa.Table:
+        in_order = offered.select(["site", "point"]).sort_by("site")
+        return seekers.append_column("_nearest", site_search.nearest_rows(seekers["_point"].combine_chunks(), in_order))
+
     task = [*_REGION, "_piece"]
-    seekers = dealt.select(*task, *rows.columns, position_point().alias("_point"))
-    offered = copied.select(*(F.col(name).alias(name) for name in task), "site", F.col("point").alias("_centre"))
-    schema = StructType([*seekers.schema, offered.schema["site"], offered.schema["_centre"]])
-    found = seekers.groupBy(task).cogroup(offered.groupBy(task)).applyInArrow(_region_search(), schema)
-    return found.select(*rows.columns, "site", distance_km(F.col("_point"), F.col("_centre")).alias("distance_km"))
+    left = dealt.select(*task, *rows.columns, position_point().alias("_point"))
+    # Both sides descend from ``loads``; fresh aliases let Spark tell their key columns apart.
+    right = copied.select(*(F.col(name).alias(name) for name in task), "site", "point")
+    schema = StructType([*left.schema, StructField("_nearest", StructType.fromDDL(_NEAREST))])
+    return left.groupBy(task).cogroup(right.groupBy(task)).applyInArrow(search, schema)
 
 
 def _regions_by_level(sites: DataFrame) -> list[DataFrame]:
     """For each level, its regions with one row per site that they keep. Together they cover the sphere once."""
     limit = REGION_SITES.of(sites.sparkSession)
-    cubes = checkpoint(sites.withColumns({name: F.lit(0).cast("bigint") for name in _REGION}))
+    cubes = stage(sites.withColumns({name: F.lit(0).cast("bigint") for name in _REGION}))
     finished = []
     for level in range(_LAST_LEVEL):
-        crowded = checkpoint(cubes.groupBy(_REGION).count().where(F.col("count") > limit))
+        crowded = stage(cubes.groupBy(_REGION).count().where(F.col("count") > limit))
         if crowded.isEmpty():
             break
         finished.append(cubes.join(crowded, _REGION, "left_anti"))
@@ -76,55 +107,22 @@ def _cut(cubes: DataFrame, level: int) -> DataFrame:
     parts = cubes.withColumn("_level", F.col("_level") + 1)
     for name in _CUBE:
         parts = parts.withColumn(name, F.explode(F.sequence(F.col(name) * _CUTS, (F.col(name) + 1) * _CUTS - 1)))
-    middle = [((F.col(name) + 0.5) * side - _ROOT_SIDE / 2).alias(axis) for name, axis in zip(_CUBE, AXES, strict=True)]
+    middle = [((F.col(name) + 0.5) * side - _ROOT_SIDE / 2).alias(axis) for name, axis in _CUBE.items()]
     on_sphere = F.abs(F.sqrt(squared_length(*middle)) - 1) <= side * 3**0.5 / 2
     parts = parts.where(on_sphere).withColumn("_gap", squared_chord(F.struct(*middle), F.col("point")))
 
     # A site is not needed if the one nearest to the middle beats it even in the corner that favours it most.
     champions = first_per(parts, _REGION, ["_gap", "site"]).select(*_REGION, F.struct("_gap", "point").alias("_best"))
     corner_gain = side * sum(F.abs(F.col("point")[axis] - F.col("_best.point")[axis]) for axis in AXES)
-    can_win = F.col("_gap") - F.col("_best._gap") <= corner_gain + 4 * _TIE
-    return parts.join(checkpoint(champions), _REGION).where(can_win).select(cubes.columns)
+    can_win = F.col("_gap") - F.col("_best._gap") <= corner_gain + 4 * site_search.TIE
+    return parts.join(stage(champions), _REGION).where(can_win).select(cubes.columns)
 
 
 def _with_region(rows: DataFrame, regions: DataFrame, levels: int) -> DataFrame:
     """Add the region that holds each row: of the row's cubes, one per level, the only one that was not cut."""
     point, side = position_point(), _ROOT_SIDE / F.pow(F.lit(_CUTS), "_level")
-
-    def cube_along(axis: str) -> Column:
-        return F.floor((point[axis] + _ROOT_SIDE / 2) / side)
-
-    cubes = rows.withColumn("_level", F.explode(F.lit(list(range(levels))).cast("array<bigint>")))
-    cubes = cubes.withColumns(dict(zip(_CUBE, map(cube_along, AXES), strict=True)))
-    return cubes if levels == 1 else cubes.join(regions.select(_REGION).distinct(), _REGION, "left_semi")
-
-
-def _region_search(pairs_per_step: int = 8192) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """The search inside one task. It is a closure, so executors need numpy but not this package."""
-
-    def coordinates(points: pa.ChunkedArray) -> np.ndarray:
-        return np.column_stack([axis.to_numpy() for axis in points.flatten()])
-
-    def search(seekers: pa.Table, sites: pa.Table) -> pa.Table:
-        seekers, sites = seekers if sites.num_rows else seekers.slice(0, 0), sites.sort_by("site")
-        points, centres = coordinates(seekers["_point"]), coordinates(sites["_centre"])
-        nearest = np.empty(len(points), dtype=np.int64)
-        blocks = [(np.arange(len(points)), np.arange(len(centres)))] if len(points) else []
-        while blocks:
-            # The test of ``_cut``, on the box around a block of rows that is halved until few sites remain.
-            block, rivals = blocks.pop()
-            own = points[block]
-            low, high = own.min(axis=0), own.max(axis=0)
-            offsets = centres[rivals] - (low + high) / 2
-            gaps = np.square(offsets).sum(axis=1)
-            rivals = rivals[gaps - gaps.min() <= np.abs(offsets - offsets[gaps.argmin()]) @ (high - low) + 4 * _TIE]
-            if len(block) > 1 and len(block) * len(rivals) > pairs_per_step:
-                in_order = block[np.argpartition(own[:, (high - low).argmax()], len(block) // 2)]
-                blocks += [(half, rivals) for half in np.array_split(in_order, 2)]
-            else:
-                chords = np.linalg.norm(own[:, None] - centres[rivals], axis=2)
-                nearest[block] = rivals[(chords <= chords.min(axis=1, keepdims=True) + _TIE).argmax(axis=1)]
-        chosen = sites.take(nearest)
-        return seekers.append_column("site", chosen["site"]).append_column("_centre", chosen["_centre"])
-
-    return search
+    return (
+        rows.withColumn("_level", F.explode(F.lit(list(range(levels))).cast("array<bigint>")))
+        .withColumns({name: F.floor((point[axis] + _ROOT_SIDE / 2) / side) for name, axis in _CUBE.items()})
+        .join(stage(regions.select(_REGION).distinct()), _REGION, "left_semi")
+    )

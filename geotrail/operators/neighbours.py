@@ -1,4 +1,4 @@
-"""Exact nearest neighbours on the sphere when both tables are large.
+"""The few nearest members of a large group, exactly, without comparing everyone with everyone.
 
 The sites are summarised in nested cells, each with the box around its sites and one of them as a
 sample. Seekers walk down these cells by one equi-join per level. At each level the samples prove how
@@ -22,9 +22,7 @@ _HASH_BUCKETS = [64**level for level in range(1, 5)]
 _ROOT_CELL = 0
 
 
-def nearest_sites(
-    seekers: DataFrame, sites: DataFrame, count: int = 1, by: Sequence[str] = (), barred: DataFrame | None = None
-) -> DataFrame:
+def nearest_sites(seekers: DataFrame, sites: DataFrame, count: int, by: Sequence[str], barred: DataFrame) -> DataFrame:
     """The ``count`` nearest sites of every seeker, without a distance limit; ties go to the smallest site.
 
     ``seekers`` has ``seeker, point`` and ``sites`` has ``site, point``, one row each. Both also have
@@ -93,12 +91,9 @@ def _descend(frontier: DataFrame, children: DataFrame, by: Sequence[str]) -> Dat
     )
 
 
-def _prune(frontier: DataFrame, seeker_keys: Sequence[str], count: int, barred: DataFrame | None) -> DataFrame:
+def _prune(frontier: DataFrame, seeker_keys: Sequence[str], count: int, barred: DataFrame) -> DataFrame:
     """Drop the entries that cannot beat the seeker's ``count`` best samples."""
-    if barred is None:
-        frontier = frontier.withColumn("is_barred", F.lit(None).cast("boolean"))
-    else:
-        frontier = frontier.join(barred.select("seeker", "site", F.lit(True).alias("is_barred")), ["seeker", "site"], "left")
+    frontier = frontier.join(barred.withColumn("is_barred", F.lit(True)), ["seeker", "site"], "left")
     samples = Window.partitionBy(*seeker_keys).orderBy("gap", "site")
     all_samples = samples.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     usable_sample = F.when(F.col("is_barred").isNull(), F.struct("gap", "site"))

@@ -35,7 +35,8 @@ def overlap_candidates(memberships: DataFrame, min_shared: int, shortlist: Short
     if not large:
         return through_small.where(F.col("shared") >= min_shared)
 
-    bit = F.get(F.lit([1 << index for index in range(len(large))]), F.array_position(F.lit(large), F.col("group")).cast("int") - 1)
+    bits = F.lit([1 << index for index in range(len(large))])
+    bit = F.map_from_arrays(F.lit(large).cast("array<bigint>"), bits)[F.col("group")]
     signatures = checkpoint(memberships.where(in_large).groupBy("member").agg(F.sum(bit).alias("signature")))
     residents = signatures.where(F.bit_count("signature") >= min_shared)
     searches = residents.join(_related_signatures(residents, len(large), min_shared), "signature")
@@ -63,7 +64,8 @@ def first_in_order(members: DataFrame, order: Sequence[str], wanted: Column) ->
     def shortlist(searches: DataFrame, residents: DataFrame) -> DataFrame:
         queue = Sequences.of(checkpoint(residents.join(members, "member")), ["signature"], order).numbered("seat").rows
         # Seats are joined by their number of binary digits, so a search reads under twice the seats it wants.
-        seats = queue.select("signature", "seat", F.length(F.bin("seat")).alias("digits"), F.col("member").alias("other"))
+        digits = F.length(F.bin("seat")).alias("digits")
+        seats = queue.select("signature", "seat", digits, F.col("member").alias("other"))
         return (
             searches.join(members.select("member", wanted.alias("wanted")), "member")
             .withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("wanted")))))

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.operators.columns import side_name, suffixed
-from geotrail.operators.skew import HotKeys
+from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions
 from geotrail.settings import LARGE_GROUP, SHUFFLE_PARTITIONS
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import checkpoint, stage
 
 MEMBER_PAIR = ["member_left", "member_right"]
-_TILES_PER_PARTITION = 8
 
 
 def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
@@ -25,19 +24,31 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
     into a square of tiles that spread over all tasks. Columns other than the keys get the endings
     ``_left`` and ``_right``. The rows are read three times, so pass stored or checkpointed ones.
     """
-    partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
-    large = HotKeys(rows, keys, LARGE_GROUP, max_pieces=math.isqrt(partitions * _TILES_PER_PARTITION))
-    left, right, on = rows, rows, list(keys)
-    if large:
-        on += ["_tile_row", "_tile_column"]
-        # A fixed number of partitions: adaptive execution would merge them by the size of the small input.
-        left = large.replicate(large.scatter(rows, "_tile_row", member), "_tile_column").repartition(partitions, *on)
+    tiles = SHUFFLE_PARTITIONS.of(rows.sparkSession) * PIECES_PER_PARTITION
+    if large := HotKeys(rows, keys, LARGE_GROUP, max_pieces=math.isqrt(tiles)):
+        on = [*keys, "_tile_row", "_tile_column"]
+        left = large.replicate(large.scatter(rows, "_tile_row", member), "_tile_column")
         right = large.replicate(large.scatter(rows, "_tile_column", member), "_tile_row")
+        pairs = join_in_all_partitions(suffixed(left, "left", keep=on), suffixed(right, "right", keep=on), on)
+    else:
+        pairs = suffixed(rows, "left", keep=keys).join(suffixed(rows, "right", keep=keys), list(keys))
     in_order = F.col(side_name(member, "left")) < F.col(side_name(member, "right"))
-    pairs = suffixed(left, "left", keep=on).join(suffixed(right, "right", keep=on), on)
     return pairs.where(in_order).drop("_tile_row", "_tile_column")
 
 
+def with_rows_of_both(pairs: DataFrame, rows: DataFrame, member: str) -> DataFrame:
+    """Join each pair to every row of its left ``member`` and every row of its right one.
+
+    A member with many rows is spread over several tasks. ``rows`` must be distinct and checkpointed.
+    """
+    busy = HotKeys(rows, [member], LARGE_GROUP)
+    for side in ("left", "right"):
+        own = side_name(member, side)
+        joined = busy.join(suffixed(rows, side, keep=[member]), pairs.withColumnRenamed(own, member))
+        pairs = joined.withColumnRenamed(member, own)
+    return pairs
+
+
 def as_memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
     """Checkpoint two columns, whose combinations must be distinct, as ``member, group``."""
     return checkpoint(rows.select(F.col(member).alias("member"), F.col(group).alias("group")))
@@ -45,7 +56,7 @@ def as_memberships(rows: DataFrame, member: str, group: str) -> DataFrame:
 
 def member_sizes(memberships: DataFrame) -> DataFrame:
     """``member, size``: how many groups each member is in."""
-    return checkpoint(memberships.groupBy("member").agg(F.count("*").alias("size")))
+    return stage(memberships.groupBy("member").agg(F.count("*").alias("size")))
 
 
 def pairs_sharing_several(memberships: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 The grid is laid over the cube around the sphere, so its cells are alike everywhere. One side of a
 join names its own cell, the other every cell that its reach overlaps; each pair meets exactly once.
+A cell is named by one 64-bit hash of its coordinates, which Spark sorts and looks up fastest.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +14,27 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import AXES, bounding_box, chord, squared_chord, squared_chord_to_box
 from geotrail.functions.times import MICROS_PER_SECOND
 from geotrail.operators.columns import suffixed
+from geotrail.operators.skew import salted_join
+from geotrail.settings import CELL_WIDTH
 
-_SPACE_CELL = [f"_cell_{axis}" for axis in AXES]
-_SPACE_TIME_CELL = [*_SPACE_CELL, "_cell_time"]
+_CELL = "_cell"
+
+
+class _Dimension(NamedTuple):
+    coordinate: Column
+    reach: float
 
 
 def within_radius(points: DataFrame, centres: DataFrame, km: float) -> DataFrame:
-    """Join rows that have a ``point`` to the rows whose ``centre`` lies at most ``km`` away."""
+    """Join rows that have a ``point`` to the rows whose ``centre`` lies at most ``km`` away.
+
+    Only the centres are copied, so they should be the smaller table.
+    """
     reach = chord(km)
     homes = _in_own_cell(points, _space(F.col("point"), reach), width=2)
     visits = _in_cells_reached(centres, _space(F.col("centre"), reach), width=2)
     close = squared_chord(F.col("point"), F.col("centre")) <= reach**2
-    return homes.join(visits, _SPACE_CELL).where(close).drop(*_SPACE_CELL)
+    return homes.join(visits, _CELL).where(close).drop(_CELL)
 
 
 def encounters(
@@ -33,43 +44,46 @@ def encounters(
 
     Columns come back with the endings ``_left`` and ``_right``. ``users`` is a condition on ``user_left``
     and ``user_right``, and both rows must agree on the ``by`` columns. Left rows first meet one summary
-    per user and cell, so an account that floods one spot is never compared with its own rows.
+    per user and cell, so an account that floods one spot is never compared with its own rows. Both
+    tables are read several times, so pass stored ones.
     """
-    reach, span = chord(km), seconds * MICROS_PER_SECOND
+    reach, span, width = chord(km), seconds * MICROS_PER_SECOND, CELL_WIDTH.of(left.sparkSession)
     point, micros = F.col("point"), F.unix_micros("message_ts")
-    dimensions = _space(point, reach) | {"_cell_time": (micros, span)}
-    cell = [*by, *_SPACE_TIME_CELL]
+    dimensions = [*_space(point, reach), _Dimension(micros, span)]
+    cell = [_CELL, *by]
 
-    homes = _in_own_cell(right, dimensions, width=4)
+    homes = _in_own_cell(right, dimensions, width)
     stays = homes.groupBy(*cell, F.col("user_id").alias("user_right")).agg(
         bounding_box(point).alias("_box"), F.min(micros).alias("_from"), F.max(micros).alias("_to")
     )
     left_point, left_micros = F.col("point_left"), F.unix_micros("message_ts_left")
-    return (
-        suffixed(_in_cells_reached(left, dimensions, width=4), "left", keep=cell)
-        .join(stays, cell)
+    in_reach = (
+        salted_join(suffixed(_in_cells_reached(left, dimensions, width), "left", keep=cell), stays, cell)
         .where(users & left_micros.between(F.col("_from") - span, F.col("_to") + span))
         .where(squared_chord_to_box(left_point, F.col("_box")) <= reach**2)
-        .join(suffixed(homes, "right", keep=cell), [*cell, "user_right"])
+        .drop("_box", "_from", "_to")
+    )
+    return (
+        salted_join(suffixed(homes, "right", keep=cell), in_reach, [*cell, "user_right"])
         .where(F.abs(left_micros - F.unix_micros("message_ts_right")) <= span)
         .where(squared_chord(left_point, F.col("point_right")) <= reach**2)
-        .drop(*_SPACE_TIME_CELL, "_box", "_from", "_to")
+        .drop(_CELL)
     )
 
 
-def _space(point: Column, reach: float) -> dict[str, tuple[Column, float]]:
-    """The three dimensions of space: for each cell column, the coordinate and the reach along it."""
-    return {name: (point[axis], reach) for name, axis in zip(_SPACE_CELL, AXES, strict=True)}
+def _space(point: Column, reach: float) -> list[_Dimension]:
+    return [_Dimension(point[axis], reach) for axis in AXES]
 
 
-def _in_own_cell(rows: DataFrame, dimensions: dict[str, tuple[Column, float]], width: int) -> DataFrame:
+def _in_own_cell(rows: DataFrame, dimensions: Sequence[_Dimension], width: int) -> DataFrame:
     """Add the cell that holds each row. Cells are ``width`` times the reach across."""
-    return rows.withColumns({name: F.floor(value / (width * reach)) for name, (value, reach) in dimensions.items()})
+    return rows.withColumn(_CELL, F.xxhash64(*(F.floor(value / (width * reach)) for value, reach in dimensions)))
 
 
-def _in_cells_reached(rows: DataFrame, dimensions: dict[str, tuple[Column, float]], width: int) -> DataFrame:
-    """Copy each row into every cell within its reach: one or two per dimension."""
-    for name, (value, reach) in dimensions.items():
+def _in_cells_reached(rows: DataFrame, dimensions: Sequence[_Dimension], width: int) -> DataFrame:
+    """Copy each row into every cell within its reach."""
+    steps = [f"_step_{number}" for number in range(len(dimensions))]
+    for step, (value, reach) in zip(steps, dimensions, strict=True):
         first, last = (F.floor((value + offset) / (width * reach)) for offset in (-reach, reach))
-        rows = rows.withColumn(name, F.explode(F.sequence(first, last)))
-    return rows
+        rows = rows.withColumn(step, F.explode(F.sequence(first, last)))
+    return rows.withColumn(_CELL, F.xxhash64(*steps)).drop(*steps)

@@ -28,6 +28,12 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def with_anchor(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Give stored runs the ``anchor`` that ``consecutive_runs`` would."""
+    earlier_dates = F.sum("days").over(Window.partitionBy(*keys).orderBy("first_date")) - F.col("days")
+    return runs.withColumn("anchor", F.date_sub("first_date", earlier_dates.cast("int")))
+
+
 def fuse_intervals(
     intervals: DataFrame, keys: Sequence[str], start: Column, end: Column, max_gap: int, summary: Sequence[Column]
 ) -> DataFrame:

@@ -8,20 +8,33 @@ from pyspark.sql import functions as F
 from geotrail.settings import HOT_KEY_ROWS, SHUFFLE_PARTITIONS, Limit
 
 PIECES = "_pieces"
+_SALT = "_salt"
+
+# Pieces land in partitions by hash, so it takes several per partition to load all of them evenly.
+PIECES_PER_PARTITION = 8
+
+# Keys are counted in a sample that holds about this many rows of a key at the limit.
+_SAMPLED_AT_LIMIT = 500
 
 
 class HotKeys:
     """The keys of a table that hold more rows than a limit, and into how many pieces to cut each.
 
     At most one key per shuffle partition is kept, which bounds what is collected and broadcast. A key
-    that misses that list holds no more than one partition's fair share of the rows.
+    that misses that list holds no more than one partition's fair share of the rows. The counts are
+    estimates: they decide how the work is spread, never which rows take part.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS, max_pieces: int | None = None):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS, max_pieces: int | None = None
+    ):
         spark = rows.sparkSession
         partitions = SHUFFLE_PARTITIONS.of(spark)
-        pieces = F.least(F.ceil(F.col("count") / limit.of(spark)), F.lit(max_pieces or partitions))
-        sizes = rows.groupBy(*keys).count().where(F.col("count") > limit.of(spark))
+        at_limit = min(limit.of(spark), _SAMPLED_AT_LIMIT)
+        sample = rows.select(*keys).sample(at_limit / limit.of(spark), seed=0)
+        sizes = sample.groupBy(*keys).count().where(F.col("count") > at_limit)
+        wanted = F.ceil(F.col("count") / at_limit)
+        pieces = F.least(wanted, F.lit(max_pieces or partitions * PIECES_PER_PARTITION))
         largest = sizes.orderBy(F.desc("count")).limit(partitions).select(*keys, pieces.alias(PIECES))
         found = largest.toArrow()
         self._keys = list(keys)
@@ -36,11 +49,33 @@ class HotKeys:
             return rows.withColumn(PIECES, F.lit(1).cast("bigint"))
         return rows.join(F.broadcast(self._table), self._keys, "left").fillna(1, [PIECES])
 
-    def scatter(self, rows: DataFrame, salt: str, by: Column | str) -> DataFrame:
+    def scatter(self, rows: DataFrame, salt: str, *by: Column | str) -> DataFrame:
         """Add a salt that sends each row of a hot key to one of the key's pieces."""
-        return self.with_pieces(rows).withColumn(salt, F.pmod(F.xxhash64(by), PIECES)).drop(PIECES)
+        return self.with_pieces(rows).withColumn(salt, F.pmod(F.xxhash64(*by), PIECES)).drop(PIECES)
 
     def replicate(self, rows: DataFrame, salt: str) -> DataFrame:
         """Copy each row of a hot key once per piece, to meet scattered rows in a join on key and salt."""
         every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
         return self.with_pieces(rows).withColumn(salt, every_piece).drop(PIECES)
+
+    def join(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """An inner join on the keys, in which the distinct ``rows`` of a hot key are spread over several tasks."""
+        if self._table is None:
+            return rows.join(other, self._keys)
+        scattered, copied = self.scatter(rows, _SALT, *rows.columns), self.replicate(other, _SALT)
+        return join_in_all_partitions(scattered, copied, [*self._keys, _SALT]).drop(_SALT)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame:
+    """``HotKeys.join`` with the hot keys of ``rows``, which are therefore read twice.
+
+    Adaptive execution is no substitute: it splits a partition only by its size on disk, and only if
+    nothing but a sort lies between the shuffle and the join.
+    """
+    return HotKeys(rows, keys, limit).join(rows, other)
+
+
+def join_in_all_partitions(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join whose result may dwarf its inputs, by whose size adaptive execution would merge its tasks."""
+    partitions = SHUFFLE_PARTITIONS.of(left.sparkSession)
+    return left.repartition(partitions, *on).join(right.repartition(partitions, *on), on)

@@ -2,26 +2,68 @@
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import chord, squared_chord
-from geotrail.operators.events import both_directions, contact_pairs, personal_messages, sent_messages, subscriptions
-from geotrail.operators.pairs import tiled_pairs
+from geotrail.functions.geo import chord, distance_km, position_point, squared_chord
+from geotrail.operators.events import USER_PAIR, both_directions, personal_messages, subscriptions
+from geotrail.operators.pairs import tiled_pairs, with_rows_of_both
 from geotrail.sources.scratch import checkpoint
 
-USER_PAIR = ["user_left", "user_right"]
-
 # Two positions are near if they lie under this far apart: at most 1,000 whole kilometres.
 NEAR_KM = 1001.0
 
 
+@dataclass(frozen=True)
+class Ties:
+    """All that recommendations need to know of the past. It comes from raw events or from the standing tables.
+
+    ``subscriptions`` has one row per ``channel_id, user_id``. ``contacts`` has ``user_id, contact_id`` from
+    either end, oneself included, and may repeat them. Each row holds from its ``first_date`` on.
+    """
+
+    subscriptions: DataFrame
+    contacts: DataFrame
+
+    @classmethod
+    def of(cls, events: DataFrame, last_date: dt.date) -> Self:
+        """The ties in the events up to a date."""
+        history = events.where(F.col("date") <= last_date)
+        return cls(subscriptions(history), both_directions(personal_messages(history).toDF("first_date", *USER_PAIR)))
+
+    def with_channels(self, active: DataFrame) -> DataFrame:
+        """One row per active user, date and ``channel_id`` that they had subscribed to by then."""
+        subscribed = self.subscriptions.select("user_id", "channel_id", "first_date")
+        return active.join(subscribed, "user_id").where(F.col("first_date") <= F.col("date")).drop("first_date")
+
+    def with_witness(self, active: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+        """Add all that the contact rule needs to know of an active user's contacts up to each of the dates.
+
+        ``witness`` is null for a user without contacts and the contact for a user with one. A user with
+        several has one besides any partner, which their own id expresses, since that is never the partner's.
+        """
+        since = F.greatest("first_date", F.lit(min(dates)))
+        extremes = self.contacts.groupBy(F.col("user_id").alias("owner"), since.alias("since")).agg(
+            F.min("contact_id").alias("least"), F.max("contact_id").alias("greatest")
+        )
+        known = (F.col("owner") == F.col("user_id")) & (F.col("since") <= F.col("date"))
+        witness = F.when(F.min("least") != F.max("greatest"), F.col("user_id")).otherwise(F.min("least"))
+        return active.join(extremes, known, "left").groupBy("date", "user_id").agg(witness.alias("witness"))
+
+
 def are_near() -> Column:
     """Whether ``point_left`` and ``point_right`` are near."""
     return squared_chord(F.col("point_left"), F.col("point_right")) < chord(NEAR_KM) ** 2
 
 
+def km_apart() -> Column:
+    """The distance between ``point_left`` and ``point_right``."""
+    return distance_km(F.col("point_left"), F.col("point_right"))
+
+
 def passes_contact_rule() -> Column:
     """Whether at least one user of a pair has a contact other than the partner. Oneself counts."""
     return (F.col("witness_left") != F.col("user_right")) | (F.col("witness_right") != F.col("user_left"))
@@ -32,40 +74,49 @@ def active_users(messages: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     return messages.where(F.col("date").isin(list(dates))).select("date", "user_id").distinct()
 
 
-def with_channels(active: DataFrame, events: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """One row per active user, date and ``channel_id`` that they had subscribed to by then."""
-    subscribed = subscriptions(events.where(F.col("date") <= max(dates)))
-    return active.join(subscribed, "user_id").where(F.col("first_date") <= F.col("date")).drop("first_date")
-
+def channel_members(messages: DataFrame, ties: Ties, dates: Sequence[dt.date]) -> DataFrame:
+    """``date, channel_id, user_id, witness`` for the senders of each of these dates, checkpointed."""
+    return checkpoint(ties.with_channels(ties.with_witness(active_users(messages, dates), dates)))
 
-def with_witness(active: DataFrame, events: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
-    """Add all that the contact rule needs to know of a user's contacts up to each date.
 
-    ``witness`` is null for a user without contacts and the contact for a user with one. A user with
-    several has one besides any partner, which their own id expresses, since that is never the partner's.
-    """
-    messages = personal_messages(events.where(F.col("date") <= max(dates)))
-    ends = both_directions(messages.toDF("date", *USER_PAIR))
-    extremes = ends.groupBy(F.col("user_id").alias("owner"), F.greatest("date", F.lit(min(dates))).alias("since")).agg(
-        F.min("contact_id").alias("least"), F.max("contact_id").alias("greatest")
-    )
-    known = (F.col("owner") == F.col("user_id")) & (F.col("since") <= F.col("date"))
-    witness = F.when(F.min("least") != F.max("greatest"), F.col("user_id")).otherwise(F.min("least"))
-    return active.join(extremes, known, "left").groupBy("date", "user_id").agg(witness.alias("witness"))
-
-
-def rule_pairs(active: DataFrame, events: DataFrame, date: dt.date) -> DataFrame:
-    """``channel_id, user_left < user_right`` for the active users who share it and pass the contact rule."""
-    members = checkpoint(with_channels(with_witness(active, events, [date]), events, [date]).drop("date"))
+def rule_pairs(messages: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
+    """``channel_id, user_left < user_right`` for the day's senders who share it and pass the contact rule."""
+    members = channel_members(messages, ties, [date]).drop("date")
     return tiled_pairs(members, ["channel_id"], "user_id").where(passes_contact_rule()).select("channel_id", *USER_PAIR)
 
 
-def stranger_pairs(events: DataFrame, date: dt.date) -> DataFrame:
+def stranger_pairs(messages: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
     """``user_left < user_right, shared_channels`` for the day's senders who had never written to each other."""
-    members = checkpoint(with_channels(active_users(sent_messages(events), [date]), events, [date]).drop("date"))
+    members = checkpoint(ties.with_channels(active_users(messages, [date])).drop("date"))
+    had_written = ties.contacts.where((F.col("first_date") <= date) & (F.col("user_id") < F.col("contact_id")))
     return (
         tiled_pairs(members, ["channel_id"], "user_id")
         .groupBy(*USER_PAIR)
         .agg(F.count("*").alias("shared_channels"))
-        .join(contact_pairs(events.where(F.col("date") <= date)), USER_PAIR, "left_anti")
+        .join(had_written.select("user_id", "contact_id").toDF(*USER_PAIR).distinct(), USER_PAIR, "left_anti")
+    )
+
+
+def spot_pairs(spots: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
+    """For each distinct pair of ``rule_pairs``, every spot of the one user beside every spot of the other.
+
+    ``spots`` are checkpointed rows ``date, user_id, point``, one for each position that a user wrote from.
+    """
+    pairs = rule_pairs(spots, ties, date).select(USER_PAIR).distinct()
+    return with_rows_of_both(pairs, spots.drop("date"), "user_id")
+
+
+def pair_distances(messages: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
+    """Per candidate pair: the pairs of their positioned messages, how many of those are near, and the least km."""
+    spots = messages.where(F.col("date") == date).groupBy("date", "user_id", "lat", "lon").count()
+    spots = checkpoint(spots.select("date", "user_id", position_point().alias("point"), "count"))
+    combinations = F.col("count_left") * F.col("count_right")
+    return (
+        spot_pairs(spots, ties, date)
+        .groupBy(*USER_PAIR)
+        .agg(
+            F.sum(combinations).alias("message_pairs"),
+            F.sum(F.when(are_near(), combinations).otherwise(0)).alias("near_pairs"),
+            F.min(km_apart()).alias("distance_km"),
+        )
     )

@@ -1,8 +1,5 @@
 """Parsing the JSON feed into events, and storing each line exactly once."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,36 +17,34 @@ _FED_EVENTS = f"{schemas.EVENTS}, line_id bigint, received_at timestamp_ntz"
 _QUARANTINE = f"{schemas.FEED_LINES}, status string, received_date date"
 _EVENT_COLUMNS = ["date", "event_type", "lat", "lon", "event"]
 
+# A text field takes any JSON value, so every object can be read in the first of these types.
+_ANY_OBJECT = "struct<date: string>"
+_EVENT_OBJECT = f"struct<date: string, event_type: string, lat: double, lon: double, event: {schemas.EVENT_STRUCT}>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and, for 'ok' lines, the columns of its event.
 
     The status is the first that applies: 'empty', 'malformed' (not one JSON object), 'bad_type' (a value
-    of the wrong kind for the event schema), 'bad_key' (no valid date or no event type), else 'ok'.
+    of the wrong kind for the event schema), 'bad_key' (no valid date or no event type), else 'ok'. Only
+    a line that does not fit the event schema is parsed a second time, to find out why.
     """
-    payload = F.col("payload")
-    # Spark's parser ignores whatever follows the first value. Inside an array that must end with the
-    # payload's own hash, anything but exactly one value shows.
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_one_object = (F.try_variant_get("_sealed", "$[1]", "bigint") == seal) & _is_object("")
-
-    fields = {
-        "date": parse_day(_value(".date", "string")),
-        "event_type": _value(".event_type", "string"),
-        "lat": _value(".lat", "double"),
-        "lon": _value(".lon", "double"),
-        "event": _value(".event", schemas.EVENT_STRUCT),
-    }
+    fits_schema, is_object = _is_intact(F.col("_typed")), _is_intact(_read_sealed(_ANY_OBJECT))
+    event = F.get("_typed.objects", 0)
+    fields = {name: event[name] for name in _EVENT_COLUMNS} | {"date": parse_day(event["date"])}
     status = (
-        F.when(payload.isNull() | (F.trim(payload) == ""), "empty")
-        .when(~is_one_object.eqNullSafe(True), "malformed")
-        .when(_has_wrong_kind(), "bad_type")
+        F.when(F.col("payload").isNull() | (F.trim("payload") == ""), "empty")
+        .when(~fits_schema, F.when(is_object, "bad_type").otherwise("malformed"))
         .when(fields["date"].isNull() | (F.coalesce(fields["event_type"], F.lit("")) == ""), "bad_key")
         .otherwise(OK)
     )
-    judged = with_costly_column(lines, "_sealed", sealed).withColumn("status", status)
-    return judged.withColumns({name: F.when(F.col("status") == OK, value) for name, value in fields.items()}).drop("_sealed")
+    return (
+        with_costly_column(lines, "_typed", _read_sealed(_EVENT_OBJECT))
+        .withColumn("status", status)
+        .withColumns({name: F.when(F.col("status") == OK, value) for name, value in fields.items()})
+        .drop("_typed")
+    )
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, events_path: str, quarantine_path: str) -> None:
@@ -88,22 +83,20 @@ def _add_unseen(table: PeriodTable, lines: DataFrame) -> None:
         table.append(lines.join(seen, "line_id", "left_anti"), dates)
 
 
-def _value(path: str, kind: str) -> Column:
-    return F.try_variant_get("_sealed", f"$[0]{path}", kind)
-
+def _read_sealed(object_type: str) -> Column:
+    """Parse the payload as the first of two ``objects``, the second being a seal that holds the payload's hash.
 
-def _is_object(path: str) -> Column:
-    return _value(path, "struct<_: string>").isNotNull()
+    On its own, Spark's parser ignores whatever follows the first value. Here that breaks the seal.
+    """
+    text = F.concat(F.lit('{"objects":['), "payload", F.lit(',{"date":"'), _seal(), F.lit('"}]}'))
+    return F.from_json(text, f"objects array<{object_type}>, unread string", _STRICT_JSON)
 
 
-def _has_wrong_kind() -> Column:
-    """True if a value cannot stand in its field. Text fields take any value, as text."""
+def _is_intact(sealed: Column) -> Column:
+    """Whether ``_read_sealed`` found exactly one object of its type."""
+    content, seal = F.get(sealed["objects"], 0), F.get(sealed["objects"], 1)
+    return sealed["unread"].isNull() & content.isNotNull() & seal["date"].eqNullSafe(_seal())
 
-    def kind(path: str) -> Column:
-        return F.substring_index(F.schema_of_variant(_value(path, "variant")), "(", 1)
 
-    ids = [name for name, member_type in schemas.EVENT_MEMBERS.items() if member_type == "bigint"]
-    wrong = [~kind(path).isin("VOID", "BIGINT", "DECIMAL", "DOUBLE") for path in (".lat", ".lon")]
-    wrong += [~_is_object(".event") & (kind(".event") != "VOID")]
-    wrong += [~kind(f".event.{name}").isin("VOID", "BIGINT") for name in ids]
-    return reduce(or_, wrong)
+def _seal() -> Column:
+    return F.xxhash64("payload").cast("string")

@@ -1,11 +1,12 @@
-"""The whole lake under one root: both layers and the three marts."""
+"""The whole lake under one root: both layers, the three marts and the standing tables."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrail.concurrency import run_together
 from geotrail.operators.cities import Cities
 from geotrail.periods import by_month, dates_in
 from geotrail.plans.layers import complete_layers
@@ -21,6 +22,10 @@ class Lake:
 
     root: str
 
+    def __post_init__(self) -> None:
+        if not self.root:
+            raise ValueError("the root of the lake is required")
+
     @property
     def events(self) -> str:
         return f"{self.root}/ods/events"
@@ -41,23 +46,36 @@ class Lake:
     def recommend_mart(self) -> str:
         return f"{self.root}/marts/recommend"
 
+    @property
+    def subscriptions(self) -> str:
+        return f"{self.root}/standing/subscriptions"
+
+    @property
+    def contacts(self) -> str:
+        return f"{self.root}/standing/contacts"
+
+    @property
+    def streaks(self) -> str:
+        return f"{self.root}/standing/streaks"
+
 
 def build_lake(spark: SparkSession, raw_path: str, cities_path: str, lake_root: str) -> None:
     """Build both layers and all three marts from the raw events. A restart skips whatever is finished.
 
     Each job reads what the jobs before it stored. Recommendations are made for the last date only.
     """
-    if not lake_root:
-        raise ValueError("the root of the lake is required")
     schemas.require_schema(spark, raw_path, schemas.EVENTS)
     schemas.require_schema(spark, cities_path, schemas.CITIES)
     cities, lake = Cities.read(spark, cities_path), Lake(lake_root)
     dates = dates_in(spark.read.schema(schemas.EVENTS).parquet(raw_path))
 
     complete_layers(spark, dates, raw_path, lake.events, cities, lake.located)
-    complete_user_mart(spark, dates, lake.located, lake.user_mart)
-    complete_zone_mart(spark, by_month(dates), lake.events, lake.located, lake.zone_mart)
-    complete_recommend_mart(spark, dates[-1:], lake.events, cities, lake.recommend_mart)
+    marts = [
+        partial(complete_user_mart, spark, dates, lake.located, lake.user_mart),
+        partial(complete_zone_mart, spark, by_month(dates), lake.events, lake.located, lake.zone_mart),
+        partial(complete_recommend_mart, spark, dates[-1:], lake.events, cities, lake.recommend_mart),
+    ]
+    run_together(spark, marts)
 
 
 def lake_inventory(spark: SparkSession, lake_root: str) -> DataFrame:

@@ -59,7 +59,7 @@ def store_events(spark: SparkSession, dates: Sequence[dt.date], raw_path: str, e
     day_folders = Folder(spark, raw_path).find("date=*")
     wanted = [name for date in dates if (name := f"date={date}") in day_folders] if day_folders else None
     raw = read_table(spark, raw_path, schemas.EVENTS, wanted)
-    event_layer(spark, events_path).replace(raw, dates, clustered=bool(day_folders))
+    event_layer(spark, events_path).replace(raw, dates, from_period_folders=bool(day_folders))
 
 
 def store_located(events: DataFrame, cities: Cities, dates: Sequence[dt.date], located_path: str) -> None:

@@ -11,9 +11,22 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.fields import actor, event_time
 from geotrail.functions.times import local_time
-from geotrail.operators.events import daily_activity, flatten_event, sent_messages, typed_events
+from geotrail.operators.events import daily_activity, flatten_event, positioned_messages, sent_messages, typed_events
 from geotrail.periods import by_month, date_range, dates_in, parse_month
-from geotrail.plans import candidates, city_changes, feed, layers, quality, recommend_mart, redelivery, standing, user_mart, zone_mart
+from geotrail.plans import (
+    candidates,
+    city_changes,
+    feed,
+    incremental,
+    layers,
+    quality,
+    recommend_mart,
+    redelivery,
+    standing,
+    user_mart,
+    zone_mart,
+)
+from geotrail.plans.candidates import Ties
 from geotrail.plans.lake import Lake, build_lake, lake_inventory
 from geotrail.plans.loaders import DEFAULT_RUN_DATE, read_cities, read_located
 from geotrail.sources import layers as stored
@@ -110,9 +123,8 @@ def feed_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON feed and list every line with its status and, if it is good, the gist of its event."""
     paths = (_new_lake(spark).events, scratch_path(spark, "quarantine"))
     feed.ingest_feed(spark, FEED_LINES.path(data_dir), *paths)
-    return feed.stored_lines(spark, *paths).select(
-        "line_id", "status", "date", "event_type", "lat", "lon", actor().alias("user_id"), event_time().alias("event_ts")
-    )
+    gist = ["date", "event_type", "lat", "lon", actor().alias("user_id"), event_time().alias("event_ts")]
+    return feed.stored_lines(spark, *paths).select("line_id", "status", *gist)
 
 
 def event_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,6 +179,11 @@ def zone_mart_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.read()
 
 
+def zone_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone mart's weighted figures for all months, with the weeks that have only messages kept."""
+    return zone_mart.weighted_totals(EVENTS.read(spark, data_dir), read_located(spark, data_dir))
+
+
 def subscriptions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing table of subscriptions, merged month by month, with the newest month offered twice."""
     return _merge_monthly(standing.SUBSCRIPTIONS, EVENTS.read(spark, data_dir))
@@ -193,9 +210,8 @@ def event_nearest_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event with its actor and time, its nearest city, the distance to it and the local time there."""
     cities = read_cities(spark, data_dir)
     placed = cities.attach(cities.place(typed_events(EVENTS.read(spark, data_dir))), "timezone")
-    return placed.select(
-        "date", "event_type", "user_id", "event_ts", "city_id", "distance_km", local_time("event_ts").alias("local_time")
-    )
+    wall_clock = local_time("event_ts").alias("local_time")
+    return placed.select("date", "event_type", "user_id", "event_ts", "city_id", "distance_km", wall_clock)
 
 
 def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,21 +222,50 @@ def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_pairs(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The day's senders who share a channel, at least one of whom has a contact other than the partner."""
     events = EVENTS.read(spark, data_dir)
-    return candidates.rule_pairs(candidates.active_users(sent_messages(events), [date]), events, date)
+    return candidates.rule_pairs(sent_messages(events), Ties.of(events, date), date)
 
 
 def candidate_pairs_never_contacted(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """The day's senders who share a channel but have never written to each other."""
-    return candidates.stranger_pairs(EVENTS.read(spark, data_dir), date)
+    events = EVENTS.read(spark, data_dir)
+    return candidates.stranger_pairs(sent_messages(events), Ties.of(events, date), date)
+
+
+def candidate_pair_distances(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """How near each pair of candidates came that day, to see whom the distance limit keeps out."""
+    events = EVENTS.read(spark, data_dir)
+    return candidates.pair_distances(positioned_messages(events), Ties.of(events, date), date)
 
 
 def recommend_mart_by_pair(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """One day's friend recommendations with a row for every nearby pair, so that shared timestamps lose nobody."""
-    mart = stored.pair_mart_table(spark, _new_lake(spark).recommend_mart)
-    mart.replace(recommend_mart.pair_mart(EVENTS.read(spark, data_dir), read_cities(spark, data_dir), date), [date])
+    events, mart = EVENTS.read(spark, data_dir), stored.pair_mart_table(spark, _new_lake(spark).recommend_mart)
+    mart.replace(recommend_mart.pair_mart(events, Ties.of(events, date), read_cities(spark, data_dir), date), [date])
     return mart.read([date]).drop("run_date")
 
 
+def user_mart_incremental(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """One day's user mart as the daily run builds it: from that day and the standing streaks, blind to later dates."""
+    lake, events, cities = _new_lake(spark), EVENTS.read(spark, data_dir), read_cities(spark, data_dir)
+    layers.store_located(events, cities, dates_in(events.where(F.col("date") < date)), lake.located)
+    standing.STREAKS.catch_up(stored.located_layer(spark, lake.located), lake.streaks)
+
+    layers.store_located(events, cities, [date], lake.located)
+    incremental.advance_user_mart(spark, [date], cities, lake)
+    return stored.user_mart_table(spark, lake.user_mart).read()
+
+
+def recommend_mart_incremental(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """One day's recommendations as the daily run builds them: from that day's messages and the standing ties."""
+    lake = _lake_with_events_up_to(spark, data_dir, [date - _ONE_DAY])
+    standing.SUBSCRIPTIONS.catch_up(stored.event_layer(spark, lake.events), lake.subscriptions)
+    standing.CONTACTS.catch_up(stored.event_layer(spark, lake.events), lake.contacts)
+
+    layers.load_events_day(spark, date, EVENTS.path(data_dir), lake.events)
+    incremental.advance_recommend_mart(spark, [date], read_cities(spark, data_dir), lake)
+    return stored.recommend_mart_table(spark, lake.recommend_mart).read().drop("run_date")
+
+
 def _new_lake(spark: SparkSession) -> Lake:
     return Lake(scratch_path(spark, "lake"))
 

@@ -4,34 +4,32 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import distance_km, position_point
-from geotrail.functions.times import local_time, null_first, utc_day
+from geotrail.functions.geo import position_point
+from geotrail.functions.times import latest_first, local_time, utc_day
 from geotrail.operators.cities import Cities
 from geotrail.operators.columns import suffixed
-from geotrail.operators.events import positioned_messages
+from geotrail.operators.events import USER_PAIR, positioned_messages
 from geotrail.operators.ranking import first_per
 from geotrail.operators.sequences import Sequences
 from geotrail.periods import Day, date_range, parse_date
-from geotrail.plans.candidates import (
-    USER_PAIR,
-    active_users,
-    are_near,
-    passes_contact_rule,
-    rule_pairs,
-    with_channels,
-    with_witness,
-)
+from geotrail.plans.candidates import Ties, are_near, channel_members, km_apart, passes_contact_rule, spot_pairs
 from geotrail.sources.layers import event_layer, pair_mart_table, recommend_mart_table
 from geotrail.sources.scratch import checkpoint
 
 # How many blocks of a channel's members one search step reads, and how much wider the next step's are.
 _SEARCH_BLOCKS = 16
 
+_CHANNEL = ["date", "channel_id"]
+_SEARCH = [*_CHANNEL, "user_left", "lat_left", "lon_left"]
+_BLOCK = [*_CHANNEL, "needs_witness", "block"]
 
-def build_recommend_mart_day(spark: SparkSession, date: Day, events_path: str, cities_path: str, mart_path: str) -> None:
+
+def build_recommend_mart_day(
+    spark: SparkSession, date: Day, events_path: str, cities_path: str, mart_path: str
+) -> None:
     """Build one day's friend recommendations, replacing everything that an earlier run for that day wrote."""
     dates = [parse_date(date)]
     _store(spark, dates, events_path, Cities.read(spark, cities_path), mart_path)
@@ -56,46 +54,39 @@ def complete_recommend_mart(
 def build_pair_mart_day(spark: SparkSession, date: Day, events_path: str, cities_path: str, mart_path: str) -> None:
     """Build one day's recommendations with a row for every nearby pair, replacing that run date."""
     day = parse_date(date)
-    rows = pair_mart(_history(spark, events_path, [day]), Cities.read(spark, cities_path), day)
+    history = _history(spark, events_path, [day])
+    rows = pair_mart(history, Ties.of(history, day), Cities.read(spark, cities_path), day)
     pair_mart_table(spark, mart_path).replace(rows, [day])
 
 
-def recommend_mart(events: DataFrame, cities: Cities, dates: Sequence[dt.date]) -> DataFrame:
+def recommend_mart(events: DataFrame, ties: Ties, cities: Cities, dates: Sequence[dt.date]) -> DataFrame:
     """One recommendation per run date and distinct time of a message that has a candidate near it.
 
     Of the matches at one time, the message closest to its city wins, then the smallest city id,
-    ``user_left`` and ``user_right``. Each run date sees only the subscriptions and contacts up to it.
+    ``user_left`` and ``user_right``. Each run date sees only its own messages and the ties up to it.
     """
     of_these_dates = positioned_messages(events).where(F.col("date").isin(list(dates)))
     messages = checkpoint(of_these_dates.select("date", "user_id", "message_ts", "lat", "lon").distinct())
-    members = checkpoint(with_channels(with_witness(active_users(messages, dates), events, dates), events, dates))
-    partners = _first_partners(members, messages.drop("message_ts").distinct())
+    partners = _first_partners(channel_members(messages, ties, dates), messages.drop("message_ts").distinct())
     matches = messages.withColumnRenamed("user_id", "user_left").join(partners, ["date", "user_left", "lat", "lon"])
     winners = first_per(cities.place(matches), ["date", "message_ts"], ["closeness", *USER_PAIR])
     return _as_mart_rows(winners, cities)
 
 
-def pair_mart(events: DataFrame, cities: Cities, date: dt.date) -> DataFrame:
+def pair_mart(events: DataFrame, ties: Ties, cities: Cities, date: dt.date) -> DataFrame:
     """One recommendation per pair of candidates with messages near each other, and their least ``distance_km``.
 
     It shows the latest such message of ``user_left``; of equal times, the one closest to its city.
     """
     messages = positioned_messages(events).where(F.col("date") == date)
-    spots = messages.groupBy("date", "user_id", "lat", "lon").agg(F.max("message_ts").alias("message_ts"))
-    spots = checkpoint(cities.place(spots).withColumn("point", position_point()))
-    shown = F.struct(F.bitwise_not(null_first("message_ts")).alias("latest_first"), "closeness", "city_id", "message_ts")
+    latest = messages.groupBy("date", "user_id", "lat", "lon").agg(F.max("message_ts").alias("message_ts"))
+    shown = F.struct(latest_first("message_ts").alias("age"), "closeness", "city_id", "message_ts").alias("shown")
+    spots = checkpoint(cities.place(latest).select("date", "user_id", position_point().alias("point"), shown))
     nearby = (
-        rule_pairs(active_users(spots, [date]), events, date)
-        .select(USER_PAIR)
-        .distinct()
-        .join(suffixed(spots.select("user_id", "point", shown.alias("shown")), "left"), "user_left")
-        .join(suffixed(spots.select("user_id", "point"), "right"), "user_right")
+        spot_pairs(spots, ties, date)
         .where(are_near())
         .groupBy(*USER_PAIR)
-        .agg(
-            F.min("shown_left").alias("shown"),
-            F.min(distance_km(F.col("point_left"), F.col("point_right"))).alias("distance_km"),
-        )
+        .agg(F.min("shown_left").alias("shown"), F.min(km_apart()).alias("distance_km"))
     )
     return _as_mart_rows(nearby.select("*", "shown.*", F.lit(date).alias("date")), cities, "distance_km")
 
@@ -107,29 +98,42 @@ def _first_partners(members: DataFrame, spots: DataFrame) -> DataFrame:
     of id, and each spot reads ever wider blocks of the seats after its own until it finds someone.
     Members who are near each other end each other's search, so the work grows linearly with a channel.
     """
-    channel = ["date", "channel_id"]
-    search = [*channel, "user_left", "lat_left", "lon_left"]
-    seated = Sequences.of(members, channel, ["user_id"]).numbered("seat").rows
+    seated = Sequences.of(members, _CHANNEL, ["user_id"]).numbered("seat").rows
     seats = checkpoint(seated.join(spots, ["date", "user_id"]).withColumn("point", position_point()))
-
-    searching, found, width = suffixed(seats, "left", keep=channel), [], 1
-    while True:
-        next_block = F.floor(F.col("seat_left") / width) + 1
-        offers = suffixed(seats, "right", keep=channel).withColumn("block", F.floor(F.col("seat_right") / width))
-        if found:
-            unanswered = searching.join(found[-1], search, "left_anti").withColumn("block", next_block)
-            searching = checkpoint(unanswered.join(offers, [*channel, "block"], "left_semi"))
-            if searching.isEmpty():
-                break
-        probes = searching.withColumn("block", F.explode(F.sequence(next_block, next_block + _SEARCH_BLOCKS - 1)))
-        matches = probes.join(offers, [*channel, "block"]).where(passes_contact_rule() & are_near())
-        found.append(checkpoint(matches.groupBy(*search).agg(F.min("user_right").alias("user_right"))))
+    last_seat = seats.agg(F.max("seat")).first()[0] or 0
+
+    # A user without contacts can match only one who has some, and is not even offered the others.
+    searches = suffixed(seats, "left", keep=_CHANNEL).withColumn("needs_witness", F.isnull("witness_left"))
+    suits = F.array_distinct(F.array(F.lit(False), F.isnotnull("witness_right")))
+    offers = suffixed(seats, "right", keep=_CHANNEL).withColumn("needs_witness", F.explode(suits))
+
+    found, width = [_search_step(searches, offers, 1)], _SEARCH_BLOCKS
+    while width < last_seat:
+        unanswered = searches.join(found[-1], _SEARCH, "left_anti")
+        searches = checkpoint(unanswered.where(F.col("seat_left") + width < last_seat))
+        found.append(_search_step(searches, offers, width))
         width *= _SEARCH_BLOCKS
 
     spot = ["date", "user_left", F.col("lat_left").alias("lat"), F.col("lon_left").alias("lon")]
     return checkpoint(reduce(DataFrame.union, found).groupBy(*spot).agg(F.min("user_right").alias("user_right")))
 
 
+def _search_step(searches: DataFrame, offers: DataFrame, width: int) -> DataFrame:
+    """Each search's smallest match in the blocks of ``width`` seats that follow its own block, if it has one."""
+
+    def block_of(seat: str) -> Column:
+        return F.floor(F.col(seat) / width)
+
+    ahead = F.sequence(block_of("seat_left") + 1, block_of("seat_left") + _SEARCH_BLOCKS)
+    return checkpoint(
+        searches.withColumn("block", F.explode(ahead))
+        .join(offers.withColumn("block", block_of("seat_right")), _BLOCK)
+        .where(passes_contact_rule() & are_near())
+        .groupBy(*_SEARCH)
+        .agg(F.min("user_right").alias("user_right"))
+    )
+
+
 def _as_mart_rows(matches: DataFrame, cities: Cities, *extra: str) -> DataFrame:
     return cities.attach(matches, "timezone").select(
         F.col("date").alias("run_date"),
@@ -148,5 +152,6 @@ def _history(spark: SparkSession, events_path: str, dates: Sequence[dt.date]) ->
 
 
 def _store(spark: SparkSession, dates: Sequence[dt.date], events_path: str, cities: Cities, mart_path: str) -> None:
-    rows = recommend_mart(_history(spark, events_path, dates), cities, dates)
+    history = _history(spark, events_path, dates)
+    rows = recommend_mart(history, Ties.of(history, max(dates)), cities, dates)
     recommend_mart_table(spark, mart_path).replace(rows, dates)

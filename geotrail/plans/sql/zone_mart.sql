@@ -1,21 +1,3 @@
--- uses: plans.zone_weeks
--- The weighted zone mart of every month: each event carries its day's total to each message of that day.
-WITH carried AS (
-    SELECT date, actor AS user_id, event_type, count(*) OVER (PARTITION BY date, actor, event_type) AS day_total
-    FROM typed
-    WHERE event_type IN ('reaction', 'subscription')
-), weighted AS (
-    SELECT city_id AS zone_id, date_trunc('week', date)::DATE AS week, date_trunc('month', date)::DATE AS month,
-        sum(if(event_type = 'reaction', day_total, 0))::BIGINT AS week_reaction,
-        sum(if(event_type = 'subscription', day_total, 0))::BIGINT AS week_subscription
-    FROM carried JOIN located USING (date, user_id)
-    GROUP BY ALL
-)
-SELECT zone_id, week, month,
-    (sum(week_reaction) OVER m)::BIGINT AS month_reaction, week_reaction,
-    (sum(week_subscription) OVER m)::BIGINT AS month_subscription, week_subscription,
-    (sum(week_message) OVER m)::BIGINT AS month_message, week_message,
-    (sum(week_user) OVER m)::BIGINT AS month_user, week_user
-FROM zone_weeks LEFT JOIN weighted USING (zone_id, week, month)
-WINDOW m AS (PARTITION BY zone_id, month)
-QUALIFY week_reaction IS NOT NULL
+-- uses: plans.zone_weekly_totals
+-- The weighted zone mart of every month.
+SELECT * FROM zone_weekly_totals WHERE week_reaction > 0 OR week_subscription > 0

@@ -12,12 +12,16 @@ from geotrail.operators.located import city_streaks
 from geotrail.operators.runs import fuse_runs
 from geotrail.periods import Day, date_range
 from geotrail.sources.layers import event_layer, located_layer
+from geotrail.sources.period_table import PeriodTable
 from geotrail.sources.standing_table import StandingTable, key_bucket
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A standing table's schema, how a batch is reduced to its rows, and how rows of one key combine."""
+    """A standing table's schema, how a batch is reduced to its rows, and how rows of one key combine.
+
+    The table's progress names each merged date, with the time at which its layer finished it, if known.
+    """
 
     schema: str
     of_batch: Callable[[DataFrame], DataFrame]
@@ -30,10 +34,23 @@ class Summary:
     def merge_days(self, rows: DataFrame, dates: Iterable[dt.date], path: str) -> None:
         """Merge in the rows of these dates. The table remembers its dates, so each counts only once."""
         table = self.table(rows.sparkSession, path)
-        merged = set(table.progress.get("dates", ()))
-        if new := [date for date in dates if str(date) not in merged]:
+        if new := [date for date in dates if str(date) not in table.progress]:
             batch = self.of_batch(rows.where(F.col("date").isin(new)))
-            table.merge(batch, self.combine, {"dates": sorted(merged.union(map(str, new)))})
+            table.merge(batch, self.combine, table.progress | dict.fromkeys(map(str, new)))
+
+    def catch_up(self, layer: PeriodTable, path: str) -> DataFrame:
+        """Make the table cover exactly the days of a layer, and return its rows. Only the new days are read.
+
+        The exception is a day that was replaced after it was merged. Its old rows cannot be taken back
+        out, so the table is built again from the whole layer.
+        """
+        table, days = self.table(layer.spark, path), layer.periods()
+        finished_at = {str(date): time for date, time in layer.finished().items()}
+        if not table.progress.items() <= finished_at.items():
+            table.replace(table.parts, self.of_batch(layer.read(days)), finished_at)
+        elif new := [date for date in days if str(date) not in table.progress]:
+            table.merge(self.of_batch(layer.read(new)), self.combine, finished_at)
+        return table.read()
 
 
 def _combine(keys: list[str], *counts: str) -> Callable[[DataFrame], DataFrame]:
@@ -77,7 +94,9 @@ STREAKS = Summary(
 )
 
 
-def merge_subscriptions(spark: SparkSession, first_date: Day, last_date: Day, events_path: str, table_path: str) -> None:
+def merge_subscriptions(
+    spark: SparkSession, first_date: Day, last_date: Day, events_path: str, table_path: str
+) -> None:
     """Merge a range of loaded days into the table of who subscribes to which channel."""
     dates = date_range(first_date, last_date)
     SUBSCRIPTIONS.merge_days(event_layer(spark, events_path).read(dates), dates, table_path)

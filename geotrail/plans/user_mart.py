@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.operators.located import HOME_DAYS, earliest_homes
+from geotrail.operators.located import HOME_DAYS, city_streaks, earliest_homes
 from geotrail.operators.ranking import first_per
 from geotrail.operators.sequences import Sequences
 from geotrail.periods import Day, date_range, parse_date
@@ -14,7 +14,10 @@ from geotrail.sources.layers import located_layer, user_mart_table
 
 
 def build_user_mart_day(spark: SparkSession, date: Day, located_path: str, mart_path: str) -> None:
-    """Build one day of the user mart from the located layer, replacing that day."""
+    """Build one day of the user mart from the located layer, replacing that day.
+
+    Homes come from every located day, also from those after the given one.
+    """
     _store(spark, [parse_date(date)], located_path, mart_path)
 
 
@@ -29,13 +32,11 @@ def complete_user_mart(spark: SparkSession, dates: Sequence[dt.date], located_pa
         _store(spark, pending, located_path, mart_path)
 
 
-def user_mart(days: DataFrame, history: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
-    """One row per user and date of ``days``. Both arguments are rows of the located layer.
+def user_mart(days: DataFrame, homes: DataFrame) -> DataFrame:
+    """One row per user and date of ``days``, which are rows of the located layer.
 
-    Each day's path starts afresh. The home is the earliest one anywhere in ``history``, also if that
-    reaches past the day; cut ``history`` off to keep later dates out.
+    Each day's path starts afresh. ``homes`` has at most one ``city_name`` per ``user_id``.
     """
-    homes = earliest_homes(history, home_days).join(_latest_city_names(history), "city_id")
     return (
         day_paths(days)
         .join(homes.select("user_id", F.col("city_name").alias("home_city")), "user_id", "left")
@@ -51,6 +52,11 @@ def day_paths(days: DataFrame) -> DataFrame:
     return paths.withColumn("travel_count", F.array_size("travel_array"))
 
 
+def homes_in(history: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
+    """Each user's earliest home anywhere in these rows of the located layer, with its ``city_name``."""
+    return earliest_homes(city_streaks(history), home_days).join(_latest_city_names(history), "city_id")
+
+
 def _latest_city_names(history: DataFrame) -> DataFrame:
     """One name per city, also for a city that was renamed between the loads of two days."""
     names = history.groupBy("city_id", "city_name").agg(F.max("date").alias("used_until"))
@@ -59,4 +65,4 @@ def _latest_city_names(history: DataFrame) -> DataFrame:
 
 def _store(spark: SparkSession, dates: Sequence[dt.date], located_path: str, mart_path: str) -> None:
     located = located_layer(spark, located_path)
-    user_mart_table(spark, mart_path).replace(user_mart(located.read(dates), located.read()), dates)
+    user_mart_table(spark, mart_path).replace(user_mart(located.read(dates), homes_in(located.read())), dates)

@@ -16,13 +16,17 @@ _MEASURES = (REACTION, SUBSCRIPTION, "message", "user")
 
 
 def zone_mart(events: DataFrame, located: DataFrame) -> DataFrame:
-    """The weighted mart, for every month in the input; only weeks with a reaction or subscription.
+    """The ``weighted_totals`` of the weeks in which a zone has a reaction or a subscription."""
+    return weighted_totals(events, located).where((F.col("week_reaction") > 0) | (F.col("week_subscription") > 0))
+
+
+def weighted_totals(events: DataFrame, located: DataFrame) -> DataFrame:
+    """One row per zone, month and week with a message, for every month in the input.
 
     A user's R reactions of one day count R·R·M in a zone where they wrote M messages that day, and
     subscriptions likewise. A user is new where and when they first write in the month.
     """
-    mart = _mart(events, located, lambda count: count * count * F.col("message"))
-    return mart.where((F.col("week_reaction") > 0) | (F.col("week_subscription") > 0))
+    return _mart(events, located, lambda count: count * count * F.col("message"))
 
 
 def exact_zone_mart(events: DataFrame, located: DataFrame) -> DataFrame:

@@ -28,15 +28,19 @@ HOT_KEY_ROWS = Limit("spark.geotrail.hotKeyRows", 50_000)
 # A group with more members than this is never paired up inside one task.
 LARGE_GROUP = Limit("spark.geotrail.largeGroup", 256)
 
-# A city dimension up to this size is compiled into the plan; a larger one is searched by joins.
+# A city dimension up to this size is compiled into the plan; a larger one is searched like any other sites.
 INLINE_CITIES = Limit("spark.geotrail.inlineCities", 256)
 
-# In a search for the nearest site, a region is cut while more sites than this can be nearest in it.
+# In a search for the nearest site, no task holds more sites than this; with more, space is cut into regions.
 REGION_SITES = Limit("spark.geotrail.regionSites", 50_000)
 
 # In a search for several neighbours, a cell is divided while it holds more sites than this.
 LEAF_SITES = Limit("spark.geotrail.leafSites", 24)
 
+# In a join on space and time, cells are this many times the reach across. Narrow cells copy each row more
+# often and compare fewer pairs, so they suit dense data.
+CELL_WIDTH = Limit("spark.geotrail.cellWidth", 8)
+
 # A counted table up to this size is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = Limit("spark.geotrail.broadcastRows", 500_000)
 

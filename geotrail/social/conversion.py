@@ -10,11 +10,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import AXES, bounding_box, chord, greatest_squared_chord, least_squared_chord, position_point
+from geotrail.functions.geo import (
+    AXES,
+    bounding_box,
+    chord,
+    greatest_squared_chord,
+    least_squared_chord,
+    position_point,
+)
 from geotrail.operators.columns import suffixed
 from geotrail.operators.events import contact_pairs, positioned_messages, sent_messages
-from geotrail.operators.pairs import MEMBER_PAIR, as_memberships, common_groups, pairs_sharing_several, tiled_pairs
-from geotrail.plans.candidates import NEAR_KM, active_users, are_near, with_channels
+from geotrail.operators.pairs import (
+    MEMBER_PAIR,
+    as_memberships,
+    common_groups,
+    pairs_sharing_several,
+    tiled_pairs,
+    with_rows_of_both,
+)
+from geotrail.plans.candidates import NEAR_KM, Ties, active_users, are_near
 from geotrail.sources.scratch import checkpoint
 
 # Users who stay within this distance all day are counted together with the others of their grid cell.
@@ -28,7 +42,7 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
     They are grouped by common channels and by ``proximity``: 'near' or 'far' by their messages of that
     day, or 'unknown' if either wrote none with a position.
     """
-    members = with_channels(active_users(sent_messages(events), [date]), events, [date])
+    members = Ties.of(events, date).with_channels(active_users(sent_messages(events), [date]))
     memberships = as_memberships(members, "user_id", "channel_id")
     positions = positioned_messages(events).where(F.col("date") == date).select("user_id", "lat", "lon").distinct()
     spots = checkpoint(positions.select(F.col("user_id").alias("member"), position_point().alias("point")))
@@ -61,9 +75,9 @@ def _exceptional_pairs(memberships: DataFrame, contacts: DataFrame) -> DataFrame
 
 
 def _with_proximity(pairs: DataFrame, spots: DataFrame) -> DataFrame:
-    compared = pairs.join(suffixed(spots, "left"), "member_left", "left").join(suffixed(spots, "right"), "member_right", "left")
-    near = F.bool_or(are_near())
-    return compared.groupBy(pairs.columns).agg(F.when(near, "near").when(~near, "far").otherwise("unknown").alias("proximity"))
+    proximity = F.when(F.bool_or(are_near()), "near").otherwise("far").alias("proximity")
+    known = with_rows_of_both(pairs.select(MEMBER_PAIR), spots, "member").groupBy(MEMBER_PAIR).agg(proximity)
+    return pairs.join(known, MEMBER_PAIR, "left").fillna("unknown", ["proximity"])
 
 
 def _pairs_per_channel(memberships: DataFrame, spots: DataFrame) -> DataFrame:
@@ -104,7 +118,8 @@ def _near_pairs(placed: DataFrame, parties: DataFrame) -> DataFrame:
     """``pairs``: terms that add up to the near pairs. Only parties at the very limit are compared user by user."""
     party_pair = ["group", "party_left", "party_right"]
     limit, boxes = chord(NEAR_KM) ** 2, (F.col("box_left"), F.col("box_right"))
-    areas = checkpoint(placed.groupBy("group", "party", "area").agg(bounding_box(F.col("point")).alias("box")).join(parties, ["group", "party"]))
+    extents = placed.groupBy("group", "party", "area").agg(bounding_box(F.col("point")).alias("box"))
+    areas = checkpoint(extents.join(parties, ["group", "party"]))
     in_reach = checkpoint(
         tiled_pairs(areas, ["group"], "party")
         .where(least_squared_chord(*boxes) < limit)

@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.geo import position_point
 from geotrail.functions.times import utc_day
+from geotrail.operators.events import USER_PAIR
 from geotrail.operators.located import moves
 from geotrail.operators.pairs import MEMBER_PAIR, as_memberships, common_groups
 from geotrail.operators.proximity import encounters
-from geotrail.plans.candidates import USER_PAIR
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import stage
 
 
 def close_pairs(points: DataFrame, contact_pairs: DataFrame, km: float = 0.1, seconds: int = 600) -> DataFrame:
     """Per pair of users, how often and when two of their ``message_points`` lay this close in space and time."""
-    points = checkpoint(points.select("user_id", "message_ts", position_point().alias("point")))
+    points = stage(points).select("user_id", "message_ts", position_point().alias("point"))
     met_at = F.greatest("message_ts_left", "message_ts_right")
     return (
         encounters(points, points, km, seconds, F.col("user_left") < F.col("user_right"))
@@ -31,7 +31,8 @@ def companions(located: DataFrame, contact_pairs: DataFrame) -> DataFrame:
     The search starts from the contacts, so the users of a busy route are never paired up.
     """
     journey = F.struct("from_city_id", "to_city_id", utc_day("arrived_ts").alias("day"))
-    journeys = as_memberships(moves(located).select("user_id", journey.alias("journey")).distinct(), "user_id", "journey")
+    travelled = moves(located).select("user_id", journey.alias("journey")).distinct()
+    journeys = as_memberships(travelled, "user_id", "journey")
     return (
         common_groups(contact_pairs.select(USER_PAIR).toDF(*MEMBER_PAIR), journeys)
         .groupBy(*MEMBER_PAIR)

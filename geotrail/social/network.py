@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from geotrail.operators import graph
 from geotrail.operators.columns import suffixed
+from geotrail.operators.events import USER_PAIR
 from geotrail.operators.pairs import tiled_pairs
-from geotrail.plans.candidates import USER_PAIR
-from geotrail.sources.scratch import checkpoint
+from geotrail.operators.skew import salted_join
+from geotrail.sources.scratch import checkpoint, stage
 
 
 def triangles(contact_pairs: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def triangles(contact_pairs: DataFrame) -> DataFrame:
     """
     pairs = checkpoint(contact_pairs.select(USER_PAIR))
     ends = pairs.select(F.explode(F.array(*USER_PAIR)).alias("user_id"))
-    degrees = checkpoint(ends.groupBy("user_id").agg(F.count("*").alias("contact_count")))
+    degrees = stage(ends.groupBy("user_id").agg(F.count("*").alias("contact_count")))
     left_is_lower = F.col("contact_count_left") <= F.col("contact_count_right")
     left, right = F.col("user_left"), F.col("user_right")
     upward = (
@@ -82,5 +83,5 @@ def _edges(contacts: DataFrame) -> DataFrame:
 
 
 def _with_group_size(members: DataFrame, group: str) -> DataFrame:
-    sizes = checkpoint(members.groupBy(f"{group}_id").agg(F.count("*").alias(f"{group}_size")))
-    return members.join(sizes, f"{group}_id").select(*members.columns, f"{group}_size")
+    sizes = members.groupBy(f"{group}_id").agg(F.count("*").alias(f"{group}_size"))
+    return salted_join(members, sizes, [f"{group}_id"]).select(*members.columns, f"{group}_size")

@@ -13,12 +13,22 @@ from geotrail.operators.events import (
     positioned_messages,
     subscriptions,
 )
-from geotrail.operators.located import latest_homes
+from geotrail.operators.located import city_streaks, latest_homes
 from geotrail.plans.loaders import DEFAULT_RUN_DATE, read_located
 from geotrail.social import conversion, meetings, network, suggestions
 from geotrail.sources.inputs import EVENTS
 
 
+def channel_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who subscribes to which channel, and since when, in one pass over the events."""
+    return subscriptions(EVENTS.read(spark, data_dir))
+
+
+def user_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who has written with whom, and since when, seen from either end. A user can be their own contact."""
+    return contacts(EVENTS.read(spark, data_dir), with_self=True)
+
+
 def friend_suggestions_top(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each of the day's senders' five best nearby strangers, by shared channels and distance."""
     history = EVENTS.read(spark, data_dir).where(F.col("date") <= date)
@@ -85,4 +95,5 @@ def channel_reach_hops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_city_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A home city for users who write too rarely to have one, inferred from their contacts' homes."""
-    return network.inferred_homes(latest_homes(read_located(spark, data_dir)), contacts(EVENTS.read(spark, data_dir)))
+    homes = latest_homes(city_streaks(read_located(spark, data_dir)))
+    return network.inferred_homes(homes, contacts(EVENTS.read(spark, data_dir)))

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import distance_km, millimetres, position_point
+from geotrail.functions.geo import millimetres, position_point
+from geotrail.operators.events import USER_PAIR
 from geotrail.operators.neighbours import nearest_sites
 from geotrail.operators.overlap import first_in_order, overlap_candidates
 from geotrail.operators.pairs import MEMBER_PAIR, as_memberships, common_groups, member_sizes, pairs_sharing_several
 from geotrail.operators.ranking import first_per, top_per
 from geotrail.operators.sequences import Sequences
-from geotrail.plans.candidates import USER_PAIR, are_near
+from geotrail.operators.skew import salted_join
+from geotrail.plans.candidates import are_near, km_apart
 from geotrail.sources.scratch import checkpoint
 
 
@@ -21,14 +23,15 @@ def nearby_strangers(messages: DataFrame, subscriptions: DataFrame, contacts: Da
     """
     latest = first_per(messages, ["user_id"], [F.desc_nulls_last("message_ts"), F.desc("lat"), F.desc("lon")])
     places = checkpoint(latest.select(F.col("user_id").alias("member"), position_point().alias("point")))
-    memberships = as_memberships(subscriptions.join(places, F.col("user_id") == F.col("member"), "left_semi"), "user_id", "channel_id")
+    of_senders = subscriptions.join(places, F.col("user_id") == F.col("member"), "left_semi")
+    memberships = as_memberships(of_senders, "user_id", "channel_id")
     acquainted = contacts.select(F.col("user_id").alias("member"), F.col("contact_id").alias("other"))
 
     def nearest(searches: DataFrame, residents: DataFrame) -> DataFrame:
         seekers = searches.join(places, "member").withColumnRenamed("member", "seeker")
-        sites = residents.join(places, "member").withColumnRenamed("member", "site")
+        sites = checkpoint(residents.join(places, "member").withColumnRenamed("member", "site"))
         barred = acquainted.join(residents, "member", "left_semi").union(residents.select("member", "member"))
-        found = nearest_sites(seekers, checkpoint(sites), count, ["signature"], checkpoint(barred.toDF("seeker", "site")))
+        found = nearest_sites(seekers, sites, count, ["signature"], checkpoint(barred.toDF("seeker", "site")))
         return found.select(F.col("seeker").alias("member"), F.col("site").alias("other"))
 
     eligible = (
@@ -37,7 +40,7 @@ def nearby_strangers(messages: DataFrame, subscriptions: DataFrame, contacts: Da
         .join(places.toDF("member", "point_left"), "member")
         .join(places.toDF("other", "point_right"), "other")
         .where(are_near())
-        .withColumn("distance_km", distance_km(F.col("point_left"), F.col("point_right")))
+        .withColumn("distance_km", km_apart())
     )
     best = top_per(eligible, ["member"], [F.desc("shared"), millimetres(F.col("distance_km")), "other"], count, "rank")
     return best.select("member", "rank", "other", "shared", "distance_km").toDF(
@@ -59,7 +62,7 @@ def strangers_by_mutual_contacts(contacts: DataFrame, count: int = 10, min_mutua
 
 
 def similar_channels(subscriptions: DataFrame, count: int = 10) -> DataFrame:
-    """For each channel, those with the most similar audience: greatest Jaccard index, most shared users, smallest id."""
+    """For each channel, the most similar ones: greatest Jaccard index, most shared users, smallest id."""
     memberships = as_memberships(subscriptions, "channel_id", "user_id")
     audiences = member_sizes(memberships)
     # With the shared users equal, the smaller audience has the greater index.
@@ -83,8 +86,8 @@ def similar_subscribers(subscriptions: DataFrame, min_jaccard: float = 0.5) -> D
     users have two in common among the first few of each. Only those are joined, and no pair is missed.
     """
     memberships = as_memberships(subscriptions, "user_id", "channel_id")
-    audiences = checkpoint(memberships.groupBy("group").agg(F.count("*").alias("audience")))
-    described = checkpoint(memberships.join(audiences, "group").join(member_sizes(memberships), "member"))
+    audiences = memberships.groupBy("group").agg(F.count("*").alias("audience"))
+    described = checkpoint(salted_join(memberships, audiences, ["group"]).join(member_sizes(memberships), "member"))
     by_rarity = Sequences.of(described, ["member"], ["audience", "group"]).numbered("place").rows
     # At best, a second common channel at this place is followed by nothing but common ones.
     best_case = (F.col("size") - F.col("place") + 2) / F.col("size")

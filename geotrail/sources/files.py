@@ -47,8 +47,12 @@ class Folder:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         draft = f"{name}.draft"
         self.write_text(draft, text)
-        if self._files.exists(self._at(name)) or not self._files.rename(self._at(draft), self._at(name)):
-            raise FileExistsError(f"{self.child(name)} was written by another job")
+        self.move(draft, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename something inside the folder. Nothing is ever replaced."""
+        if self._files.exists(self._at(new_name)) or not self._files.rename(self._at(name), self._at(new_name)):
+            raise FileExistsError(f"{self.child(new_name)} was written by another job")
 
     def _at(self, name: str):
         return self._hadoop_path(self.child(name))

@@ -3,18 +3,17 @@
 import datetime as dt
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrail.concurrency import run_together
 from geotrail.periods import parse_date
 from geotrail.sources.files import Folder, read_table
 from geotrail.sources.scratch import stage
 
 FINISHED_MARKER = "_SUCCESS"
-_CONCURRENT_PERIODS = 8
 
 
 class UnfinishedPeriodError(RuntimeError):
@@ -49,7 +48,9 @@ class PeriodTable:
         markers = self.folder.find(f"{self.column}=*/{FINISHED_MARKER}")
         return {self._period_of(name): written_at for name, written_at in markers.items()}
 
-    def pending(self, periods: Iterable[dt.date], inputs_finished: Mapping[dt.date, int] | None = None) -> list[dt.date]:
+    def pending(
+        self, periods: Iterable[dt.date], inputs_finished: Mapping[dt.date, int] | None = None
+    ) -> list[dt.date]:
         """Those of the periods that are unfinished, or were finished before their input was."""
         finished, needed = self.finished(), inputs_finished or {}
         return [period for period in periods if finished.get(period, -1) < needed.get(period, 0)]
@@ -66,29 +67,27 @@ class PeriodTable:
         """Whatever the given periods hold at the moment, finished or not."""
         return self._read(sorted(set(self.periods()).intersection(periods)))
 
-    def replace(self, rows: DataFrame, periods: Iterable[dt.date], clustered: bool = False) -> None:
+    def replace(self, rows: DataFrame, periods: Iterable[dt.date], from_period_folders: bool = False) -> None:
         """Make each of the periods hold exactly its share of ``rows``, and leave all others untouched.
 
         New periods are written together in one job. A period that exists gets an overwrite of its own
         folder, because a dynamic overwrite would keep subfolders for which there are no rows any more.
-        ``clustered`` says that each input split holds a single period, which saves a shuffle.
+        Rows that are read straight ``from_period_folders`` need neither a shuffle nor a staged copy for that.
         """
         wanted = sorted(set(periods))
         if len(wanted) == 1:
             self._overwrite(rows, wanted[0])
             return
         rows = rows.where(F.col(self.column).isin(wanted))
-        if not clustered:
-            rows = rows.hint("rebalance", self.column, *self._split_by)
         existing = set(self.periods()).intersection(wanted)
-        if existing:
-            staged = stage(rows, self.column)
-            self._for_each(existing, lambda period: self._overwrite(staged, period))
-            rows = staged.where(~F.col(self.column).isin(existing))
-        new = [period for period in wanted if period not in existing]
-        if new:
-            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy(self.column, *self._split_by).parquet(self.folder.path)
+        if not from_period_folders:
+            rows = rows.hint("rebalance", self.column, *self._split_by)
+            if existing:
+                rows = stage(rows, self.column)
+        self._for_each(existing, partial(self._overwrite, rows))
+        if new := [period for period in wanted if period not in existing]:
+            writer = rows.where(~F.col(self.column).isin(existing)).write.partitionBy(self.column, *self._split_by)
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
             self._for_each(new, self._mark_finished)
 
     def append(self, rows: DataFrame, periods: Sequence[dt.date]) -> None:
@@ -113,10 +112,7 @@ class PeriodTable:
         self.folder.write_text(f"{self.folder_name(period)}/{FINISHED_MARKER}")
 
     def _for_each(self, periods: Iterable[dt.date], action: Callable[[dt.date], None]) -> None:
-        with ThreadPoolExecutor(_CONCURRENT_PERIODS) as pool:
-            started = [pool.submit(inheritable_thread_target(self.spark)(action), period) for period in periods]
-        for task in started:
-            task.result()
+        run_together(self.spark, [partial(action, period) for period in periods])
 
     def _period_of(self, name: str) -> dt.date:
         return parse_date(name.split("/")[0].removeprefix(f"{self.column}="))

@@ -47,6 +47,11 @@ class StandingTable:
         """What the last merge recorded; empty for a new table."""
         return self._commit["progress"]
 
+    @property
+    def parts(self) -> set[str]:
+        """The parts that hold rows."""
+        return set(self._commit["parts"])
+
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts that these rows belong in. Parts are calendar periods or a fixed number of buckets."""
         return {row[0] for row in rows.select(self._part).distinct().collect()}
@@ -58,14 +63,15 @@ class StandingTable:
         for part in stored if parts is None else stored.keys() & parts:
             by_folder[stored[part]].append(f"{_PART}={part}")
         pieces = [
-            read_table(self._spark, self._folder.child(folder), self._schema, names) for folder, names in by_folder.items()
+            read_table(self._spark, self._folder.child(folder), self._schema, names)
+            for folder, names in by_folder.items()
         ]
         return reduce(DataFrame.unionByName, pieces) if pieces else no_rows(self._spark, self._schema)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: dict[str, Any]) -> None:
         """Replace the touched parts by ``combine`` of their rows and the changes together."""
         changes = checkpoint(changes)
-        touched = self.parts_of(changes) if self._commit["parts"] else set()
+        touched = self.parts_of(changes) if self.parts else set()
         self.replace(touched, combine(self.read(touched).unionByName(changes)), progress)
 
     def replace(self, parts: set[str], rows: DataFrame, progress: dict[str, Any]) -> None:

@@ -1,42 +1,49 @@
 """What all streaming jobs have in common, and replaying a stored table through one."""
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from geotrail.periods import dates_in
 from geotrail.sources import schemas
+from geotrail.sources.files import Folder
 from geotrail.sources.scratch import scratch_path
 from geotrail.sources.standing_table import StandingTable
 
+_MAX_BATCH_BYTES = 64 << 30
+
 
 class StreamJob(ABC):
     """Reads the Parquet files that arrive in a folder, and keeps its checkpoint and tables under ``root``."""
 
     source_schema = schemas.EVENTS
+    output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        """The streaming part of the job. Only what is filtered and pruned here reaches the scan."""
+        return stream
+
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one batch. After a stop Spark offers the last batch again, which must change nothing."""
+        """Store one transformed batch. After a stop Spark offers the last one again, which must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, source_path: str, interval: str | None = None, max_batch_bytes: int = 64 << 30) -> StreamingQuery:
+    def start(
+        self, source_path: str, interval: str | None = None, max_batch_bytes: int = _MAX_BATCH_BYTES
+    ) -> StreamingQuery:
         """Go on from the checkpoint: with a batch every ``interval``, or else until the present files are done."""
         reader = self.spark.readStream.schema(self.source_schema).option("maxBytesPerTrigger", max_batch_bytes)
-        writer = reader.parquet(source_path).writeStream.foreachBatch(self.process)
+        writer = self.transform(reader.parquet(source_path)).writeStream.outputMode(self.output_mode)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
+        return writer.foreachBatch(self.process).option("checkpointLocation", f"{self.root}/checkpoint").start()
 
 
 def is_new_batch(table: StandingTable, batch_id: int) -> bool:
@@ -44,23 +51,20 @@ def is_new_batch(table: StandingTable, batch_id: int) -> bool:
     return batch_id > table.progress.get("batch_id", -1)
 
 
-def merge_batch(
-    table: StandingTable, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge a batch's changes exactly once. Its id is committed together with the rows."""
-    if is_new_batch(table, batch_id):
-        table.merge(changes, combine, {"batch_id": batch_id})
+def upsert(table: StandingTable, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a batch's changes. ``combine`` must give the same rows if it meets the same changes again."""
+    table.merge(changes, combine, {"batch_id": batch_id})
 
 
-def replay(job: StreamJob, rows: DataFrame, arrival_date: Column, waves: int = 3) -> DataFrame:
-    """Run a job over stored rows and return its result.
+def replay(job: StreamJob, rows: DataFrame, wave: Column) -> DataFrame:
+    """Run a job over stored rows, as for a backfill, and return its result.
 
-    The rows arrive unchanged in waves of consecutive days. After each wave the stream stops, and for
-    the next it resumes from its checkpoint.
+    The rows arrive unchanged, in ascending order of the whole number ``wave``. After each wave the stream
+    stops, and for the next it resumes from its checkpoint.
     """
-    inbox = scratch_path(job.spark, "inbox")
-    dates = dates_in(rows.select(arrival_date.alias("date")))
-    for wave in batched(dates, max(1, math.ceil(len(dates) / waves))):
-        rows.where(arrival_date.between(wave[0], wave[-1])).write.mode("append").parquet(inbox)
-        job.start(inbox).awaitTermination()
+    spool = Folder(job.spark, scratch_path(job.spark, "replay"))
+    rows.withColumn("wave", wave).write.partitionBy("wave").parquet(spool.child("waiting"))
+    for number in sorted(int(name.split("=")[1]) for name in spool.find("waiting/wave=*")):
+        spool.move(f"waiting/wave={number}", f"arrived-{number}")
+        job.start(spool.child("arrived-*")).awaitTermination()
     return job.result()

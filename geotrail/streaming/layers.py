@@ -15,10 +15,12 @@ from geotrail.sources import schemas
 from geotrail.sources.files import Folder, read_table
 from geotrail.sources.layers import located_layer
 from geotrail.sources.period_table import PeriodTable
+from geotrail.sources.scratch import checkpoint
 from geotrail.streaming.job import StreamJob
 
 # A later batch may bring a closer copy of a message, so the stream stores the distance to beat as well.
 _RANKED_LOCATED = f"{schemas.LOCATED}, distance_mm bigint"
+_CLOSEST_FIRST = ["distance_mm", "city_id"]
 
 
 class FeedToEvents(StreamJob):
@@ -42,7 +44,10 @@ class FeedToEvents(StreamJob):
 
 
 class LocateMessages(StreamJob):
-    """Locate messages as they arrive and upsert them into a located layer that the marts can read."""
+    """Locate messages as they arrive and upsert them into a located layer that the marts can read.
+
+    A batch rewrites each day that it adds to, so on a large lake give it an interval of an hour or more.
+    """
 
     def __init__(self, spark: SparkSession, root: str, cities_path: str, located_path: str):
         super().__init__(spark, root)
@@ -50,21 +55,26 @@ class LocateMessages(StreamJob):
         self._layer = PeriodTable(spark, located_path, _RANKED_LOCATED, "date", ["event_type"])
         self._staging = Folder(spark, f"{root}/staging")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        placed = self._cities.place(positioned_messages(stream))
+        return placed.withColumn("distance_mm", millimetres(F.col("distance_km"))).select(*MESSAGE_KEY, *_CLOSEST_FIRST)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The merged days are kept aside before any is overwritten, so a stop half way through loses none.
-        marker = f"_batch-{batch_id}"
-        if not self._staging.find(marker):
-            self._merged_days(batch).write.mode("overwrite").parquet(self._staging.path)
-            self._staging.write_text(marker)
+        staged_marker = f"_batch-{batch_id}"
+        if not self._staging.find(staged_marker):
+            arrived = checkpoint(batch)
+            dates = dates_in(arrived)
+            rivals = self._layer.read_so_far(dates).select(arrived.columns).union(arrived)
+            merged = as_layer_rows(first_per(rivals, MESSAGE_KEY, _CLOSEST_FIRST), self._cities)
+            if set(dates).isdisjoint(self._layer.periods()):
+                self._layer.replace(merged, dates)
+                return
+            # Stored days are kept aside before any is overwritten, so a stop half way through loses none.
+            writer = merged.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(self._staging.path)
+            self._staging.write_text(staged_marker)
         staged = read_table(self.spark, self._staging.path, _RANKED_LOCATED)
-        self._layer.replace(staged, dates_in(staged))
+        self._layer.replace(staged, dates_in(staged), from_period_folders=True)
 
     def result(self) -> DataFrame:
         return located_layer(self.spark, self._layer.folder.path).read()
-
-    def _merged_days(self, batch: DataFrame) -> DataFrame:
-        messages = positioned_messages(batch)
-        columns = [*MESSAGE_KEY, "distance_mm", "city_id"]
-        placed = self._cities.place(messages).withColumn("distance_mm", millimetres(F.col("distance_km")))
-        rivals = self._layer.read_so_far(dates_in(messages)).select(columns).union(placed.select(columns))
-        return as_layer_rows(first_per(rivals, MESSAGE_KEY, ["distance_mm", "city_id"]), self._cities)

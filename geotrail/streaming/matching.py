@@ -6,21 +6,28 @@ from pyspark.sql import functions as F
 from geotrail.functions.fields import MESSAGE, REACTION, is_type
 from geotrail.functions.geo import distance_km, position_point
 from geotrail.functions.times import MICROS_PER_SECOND, micros_between, shifted, time_bucket, utc_week
-from geotrail.operators.events import contact_pairs, message_points, subscriptions, typed_events
+from geotrail.operators.events import USER_PAIR, contact_pairs, message_points, subscriptions, typed_events
 from geotrail.operators.proximity import encounters
-from geotrail.plans.candidates import NEAR_KM, USER_PAIR, are_near
+from geotrail.plans.candidates import NEAR_KM, are_near
 from geotrail.plans.feed import OK, parse_lines
 from geotrail.sources import schemas
 from geotrail.sources.files import read_table
 from geotrail.sources.period_table import PeriodTable
 from geotrail.sources.scratch import checkpoint, stage
 from geotrail.sources.standing_table import StandingTable, key_bucket
-from geotrail.streaming.job import StreamJob, merge_batch
+from geotrail.streaming.job import StreamJob, upsert
 
 REACTION_WINDOW_SECONDS = 3600
 SAME_MOMENT_SECONDS = 600
 
 _MATCH_KEY = ["message_id", "author_id", "message_ts", "reactor_id", "reaction_ts"]
+_MATCHES = (
+    "message_id bigint, author_id bigint, message_ts timestamp, reactor_id bigint, reaction_ts timestamp, "
+    "distance_km double"
+)
+_SEEN_EVENTS = "event_type string, message_id bigint, user_id bigint, event_ts timestamp, lat double, lon double"
+_SEEN_POINTS = "user_id bigint, message_ts timestamp, lat double, lon double"
+_PAIRS = "user_left bigint, user_right bigint, first_match_ts timestamp, shared_channels bigint"
 
 
 class _Memory:
@@ -29,17 +36,21 @@ class _Memory:
     A repeated batch is stored twice, which does no harm: matches are reduced by their minimum.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, time: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str, time: str, reach_seconds: int):
         self._table = PeriodTable(spark, path, f"{schema}, week date", "week")
         self._time = time
+        self._reach = reach_seconds
 
-    def remember(self, rows: DataFrame, reach_seconds: int) -> DataFrame:
-        """Store checkpointed rows, and return the earlier ones of all weeks within reach of them."""
-        weeks = [F.collect_set(utc_week(shifted(self._time, shift))) for shift in (-reach_seconds, 0, reach_seconds)]
+    def remember(self, rows: DataFrame) -> DataFrame:
+        """Store checkpointed rows, and return the earlier ones whose time may lie within reach of one of them."""
+        weeks = [F.collect_set(utc_week(shifted(self._time, shift))) for shift in (-self._reach, 0, self._reach)]
         before, own, after = rows.agg(*weeks).first()
         earlier = self._table.read_so_far({*before, *own, *after}).drop("week")
         self._table.append(rows.withColumn("week", utc_week(self._time)), own)
-        return earlier
+
+        span = time_bucket(self._time, self._reach)
+        reached = rows.select(F.explode(F.array(span - 1, span, span + 1)).alias("span")).distinct()
+        return earlier.join(reached, span == F.col("span"), "left_semi")
 
 
 class MessageReactions(StreamJob):
@@ -47,21 +58,18 @@ class MessageReactions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        seen = "event_type string, message_id bigint, user_id bigint, event_ts timestamp, lat double, lon double"
-        self._seen = _Memory(spark, f"{root}/seen", seen, "event_ts")
-        matches = (
-            "message_id bigint, author_id bigint, message_ts timestamp, reactor_id bigint, reaction_ts timestamp, "
-            "distance_km double"
-        )
-        self._matches = StandingTable(spark, f"{root}/matches", matches, utc_week("message_ts"))
+        self._seen = _Memory(spark, f"{root}/seen", _SEEN_EVENTS, "event_ts", REACTION_WINDOW_SECONDS)
+        self._matches = StandingTable(spark, f"{root}/matches", _MATCHES, utc_week("message_ts"))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        events = typed_events(stream.where(is_type(MESSAGE, REACTION)))
+        return events.select("event_type", "message_id", "user_id", "event_ts", "lat", "lon")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        key = ["message_id", "user_id", "event_ts"]
-        usable = typed_events(batch.where(is_type(MESSAGE, REACTION))).dropna(subset=key)
-        new = checkpoint(usable.select("event_type", *key, "lat", "lon").distinct())
-        earlier = self._seen.remember(new, REACTION_WINDOW_SECONDS)
+        new = checkpoint(batch.dropna(subset=["message_id", "user_id", "event_ts"]).distinct())
+        earlier = checkpoint(self._seen.remember(new))
         found = _reactions_to(new, earlier.union(new)).union(_reactions_to(earlier, new))
-        merge_batch(self._matches, batch_id, _least_distances(found), _least_distances)
+        upsert(self._matches, batch_id, _least_distances(found), _least_distances)
 
     def result(self) -> DataFrame:
         return self._matches.read()
@@ -80,16 +88,19 @@ class NearbySubscribers(StreamJob):
         history = read_table(spark, events_path, schemas.EVENTS)
         self._subscriptions = stage(subscriptions(history).select("channel_id", "user_id"))
         self._contacts = stage(contact_pairs(history).select(USER_PAIR))
-        self._seen = _Memory(spark, f"{root}/seen", "user_id bigint, message_ts timestamp, lat double, lon double", "message_ts")
-        pairs = "user_left bigint, user_right bigint, first_match_ts timestamp, shared_channels bigint"
-        self._pairs = StandingTable(spark, f"{root}/pairs", pairs, key_bucket("user_left"))
+        self._seen = _Memory(spark, f"{root}/seen", _SEEN_POINTS, "message_ts", SAME_MOMENT_SECONDS)
+        self._pairs = StandingTable(spark, f"{root}/pairs", _PAIRS, key_bucket("user_left"))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return stream.select("payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = checkpoint(message_points(parse_lines(batch).where(F.col("status") == OK)))
-        known = self._seen.remember(new, SAME_MOMENT_SECONDS).union(new)
+        new = checkpoint(message_points(parse_lines(batch.distinct()).where(F.col("status") == OK)))
+        arrived = self._by_channel(new)
+        known = self._by_channel(self._seen.remember(new)).union(arrived)
         different = F.col("user_left") != F.col("user_right")
         found = (
-            encounters(self._by_channel(new), self._by_channel(known), NEAR_KM, SAME_MOMENT_SECONDS, different, ["channel_id"])
+            encounters(arrived, known, NEAR_KM, SAME_MOMENT_SECONDS, different, by=["channel_id"])
             .where(are_near())
             .groupBy(F.least(*USER_PAIR).alias("user_left"), F.greatest(*USER_PAIR).alias("user_right"))
             .agg(
@@ -98,27 +109,29 @@ class NearbySubscribers(StreamJob):
             )
             .join(self._contacts, USER_PAIR, "left_anti")
         )
-        merge_batch(self._pairs, batch_id, found, _first_matches)
+        upsert(self._pairs, batch_id, found, _first_matches)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
     def _by_channel(self, points: DataFrame) -> DataFrame:
-        return points.select("user_id", "message_ts", position_point().alias("point")).join(self._subscriptions, "user_id")
+        on_sphere = points.select("user_id", "message_ts", position_point().alias("point"))
+        return checkpoint(on_sphere.join(self._subscriptions, "user_id"))
 
 
 def _reactions_to(messages_from: DataFrame, reactions_from: DataFrame) -> DataFrame:
     """Join on the id and the hour, so that an id that is used again and again does not meet all its uses."""
 
     def side(rows: DataFrame, event_type: str, *names: str) -> DataFrame:
-        return rows.where(is_type(event_type)).select("message_id", "user_id", "event_ts", position_point()).toDF("message_id", *names)
+        wanted = rows.where(is_type(event_type)).select("message_id", "user_id", "event_ts", position_point())
+        return wanted.toDF("message_id", *names)
 
-    sent_in = time_bucket("message_ts", REACTION_WINDOW_SECONDS)
+    sent_in, reacted_in = (time_bucket(time, REACTION_WINDOW_SECONDS) for time in ("message_ts", "reaction_ts"))
     messages = side(messages_from, MESSAGE, "author_id", "message_ts", "sent_at")
     reactions = side(reactions_from, REACTION, "reactor_id", "reaction_ts", "reacted_at")
     return (
-        messages.withColumn("bucket", F.explode(F.array(sent_in, sent_in + 1)))
-        .join(reactions.withColumn("bucket", time_bucket("reaction_ts", REACTION_WINDOW_SECONDS)), ["message_id", "bucket"])
+        messages.withColumn("hour", F.explode(F.array(sent_in, sent_in + 1)))
+        .join(reactions.withColumn("hour", reacted_in), ["message_id", "hour"])
         .where(micros_between("message_ts", "reaction_ts").between(0, REACTION_WINDOW_SECONDS * MICROS_PER_SECOND))
         .select(*_MATCH_KEY, distance_km(F.col("sent_at"), F.col("reacted_at")).alias("distance_km"))
     )

@@ -4,9 +4,12 @@ Each function replays a stored table through its job, in several batches with a
 and returns what the job stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geotrail.periods import dates_in
 from geotrail.sources.inputs import CITIES, EVENTS, FEED_LINES
 from geotrail.sources.scratch import scratch_path
 from geotrail.streaming.job import StreamJob, replay
@@ -15,6 +18,8 @@ from geotrail.streaming.matching import MessageReactions, NearbySubscribers
 from geotrail.streaming.users import CurrentCities, HomeStreaks, Sessions
 from geotrail.streaming.zones import HourlyCounts, ZoneAlerts
 
+_WAVES = 3
+
 
 def stream_feed_to_ods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the live JSON feed, each line exactly once, and count the stored lines by status, date and type."""
@@ -68,8 +73,15 @@ def _new_root(spark: SparkSession) -> str:
 
 
 def _replay_events(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, EVENTS.read(job.spark, data_dir), F.col("date"))
+    return _replay_by_arrival(job, EVENTS.read(job.spark, data_dir), F.col("date"))
 
 
 def _replay_feed(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, FEED_LINES.read(job.spark, data_dir), F.col("received_at").cast("date"))
+    return _replay_by_arrival(job, FEED_LINES.read(job.spark, data_dir), F.col("received_at").cast("date"))
+
+
+def _replay_by_arrival(job: StreamJob, rows: DataFrame, arrival_date: Column) -> DataFrame:
+    """Each wave holds about the same number of consecutive dates."""
+    dates = dates_in(rows.select(arrival_date.alias("date")))
+    wave_starts = dates[:: max(1, math.ceil(len(dates) / _WAVES))]
+    return replay(job, rows, sum(((arrival_date >= start).cast("int") for start in wave_starts), F.lit(0)))

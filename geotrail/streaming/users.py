@@ -1,23 +1,32 @@
 """Live tables about each user: the current city, the streaks towards a home, and sessions."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.functions.fields import MESSAGE, is_type
 from geotrail.functions.geo import millimetres
-from geotrail.functions.times import MICROS_PER_SECOND, local_time, micros_between, shifted, time_bucket, utc_week
+from geotrail.functions.times import (
+    MICROS_PER_SECOND,
+    latest_first,
+    local_time,
+    micros_between,
+    shifted,
+    time_bucket,
+    utc_week,
+)
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import known_events, positioned_messages
 from geotrail.operators.located import HOME_DAYS
-from geotrail.operators.ranking import first_per
 from geotrail.operators.runs import fuse_intervals
 from geotrail.plans.standing import STREAKS
 from geotrail.sources.scratch import checkpoint
 from geotrail.sources.standing_table import StandingTable, key_bucket
-from geotrail.streaming.job import StreamJob, is_new_batch, merge_batch
+from geotrail.streaming.job import StreamJob, is_new_batch, upsert
 
 SESSION_GAP_SECONDS = 30 * 60
 
+_SESSIONS = "user_id bigint, session_start timestamp, session_end timestamp, event_count bigint, message_count bigint"
+
 # Sessions are stored by the week in which they start, except for the few that last longer than this.
 _LONG_SESSION_SECONDS = 86_400
 _LONG_SESSIONS = "long"
@@ -26,21 +35,25 @@ _LONG_SESSIONS = "long"
 class CurrentCities(StreamJob):
     """Keep a table of where each user was last seen. A late, older message never replaces a newer one."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, cities_path: str):
         super().__init__(spark, root)
         self._cities = Cities.read(spark, cities_path)
         schema = "user_id bigint, message_ts timestamp, distance_mm bigint, city_id bigint"
         self._table = StandingTable(spark, f"{root}/users", schema, key_bucket("user_id"))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        placed = self._cities.place(positioned_messages(stream))
+        return _latest_sightings(placed.withColumn("distance_mm", millimetres(F.col("distance_km"))))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        placed = self._cities.place(positioned_messages(batch).where(F.col("message_ts").isNotNull()))
-        sightings = placed.select("user_id", "message_ts", millimetres(F.col("distance_km")).alias("distance_mm"), "city_id")
-        merge_batch(self._table, batch_id, _latest_sightings(sightings), _latest_sightings)
+        upsert(self._table, batch_id, batch.where(F.col("message_ts").isNotNull()), _latest_sightings)
 
     def result(self) -> DataFrame:
-        return self._cities.attach(self._table.read(), "city_name", "timezone").select(
-            "user_id", "message_ts", "city_id", F.col("city_name").alias("act_city"), local_time("message_ts").alias("local_time")
-        )
+        named = self._cities.attach(self._table.read(), F.col("city_name").alias("act_city"), "timezone")
+        wall_clock = local_time("message_ts").alias("local_time")
+        return named.select("user_id", "message_ts", "city_id", "act_city", wall_clock)
 
 
 class HomeStreaks(StreamJob):
@@ -51,9 +64,11 @@ class HomeStreaks(StreamJob):
         self._cities = Cities.read(spark, cities_path)
         self._table = STREAKS.table(spark, f"{root}/streaks")
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return self._cities.place(positioned_messages(stream)).select("user_id", "city_id", "date")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        runs = STREAKS.of_batch(self._cities.place(positioned_messages(batch)))
-        merge_batch(self._table, batch_id, runs, STREAKS.combine)
+        upsert(self._table, batch_id, STREAKS.of_batch(batch), STREAKS.combine)
 
     def result(self) -> DataFrame:
         return (
@@ -74,10 +89,12 @@ class Sessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        schema = "user_id bigint, session_start timestamp, session_end timestamp, event_count bigint, message_count bigint"
         is_long = micros_between("session_start", "session_end") > _LONG_SESSION_SECONDS * MICROS_PER_SECOND
         part = F.when(is_long, _LONG_SESSIONS).otherwise(utc_week("session_start").cast("string"))
-        self._table = StandingTable(spark, f"{root}/sessions", schema, part)
+        self._table = StandingTable(spark, f"{root}/sessions", _SESSIONS, part)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return known_events(stream).select("user_id", "event_type", "event_ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new_batch(self._table, batch_id):
@@ -104,14 +121,16 @@ class Sessions(StreamJob):
 
 
 def _latest_sightings(sightings: DataFrame) -> DataFrame:
-    return first_per(sightings, ["user_id"], [F.desc("message_ts"), "distance_mm", "city_id"])
+    """Each user's row with the greatest time, null lowest; then the least distance, then the smallest city id."""
+    best = F.min(F.struct(latest_first("message_ts").alias("age"), "distance_mm", "city_id", "message_ts"))
+    latest = sightings.groupBy("user_id").agg(best.alias("best"))
+    return latest.select("user_id", "best.message_ts", "best.distance_mm", "best.city_id")
 
 
 def _session_pieces(events: DataFrame) -> DataFrame:
     """One row per user and half hour. Its events share a session, and even a flooding account has few such rows."""
     return (
-        known_events(events)
-        .where(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+        events.dropna(subset=["user_id", "event_ts"])
         .groupBy("user_id", time_bucket("event_ts", SESSION_GAP_SECONDS).alias("bucket"))
         .agg(
             F.min("event_ts").alias("session_start"),
@@ -126,5 +145,6 @@ def _session_pieces(events: DataFrame) -> DataFrame:
 def _earliest_and_latest_neighbours(pieces: DataFrame) -> DataFrame:
     """Stand-ins for the first and the last start that a short session touching each piece can have."""
     earliest = shifted("session_start", -_LONG_SESSION_SECONDS - SESSION_GAP_SECONDS)
-    starts = pieces.select(F.explode(F.array(earliest, shifted("session_end", SESSION_GAP_SECONDS))).alias("session_start"))
+    latest = shifted("session_end", SESSION_GAP_SECONDS)
+    starts = pieces.select(F.explode(F.array(earliest, latest)).alias("session_start"))
     return starts.withColumn("session_end", F.col("session_start"))

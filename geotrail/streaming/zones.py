@@ -8,13 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.fields import KNOWN_TYPES, count_by_type
-from geotrail.functions.times import month_of, time_bucket, utc_day, utc_hour
+from geotrail.functions.times import month_of, time_bucket, utc_day
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import known_events
 from geotrail.sources.files import Folder, read_table
 from geotrail.sources.scratch import checkpoint
 from geotrail.sources.standing_table import StandingTable
-from geotrail.streaming.job import StreamJob, is_new_batch, merge_batch
+from geotrail.streaming.job import StreamJob, is_new_batch, upsert
 
 _COUNTS = [f"{event_type}_count" for event_type in KNOWN_TYPES]
 _ALERTS = "zone_id bigint, hour_start timestamp, event_count bigint, baseline double"
@@ -25,15 +25,20 @@ _HOURS_PER_PART = 28 * 24
 class HourlyCounts(StreamJob):
     """Keep the events of each type per zone and UTC hour. A row counts in its own hour however late it is."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, root: str, cities_path: str):
         super().__init__(spark, root)
         self._cities = Cities.read(spark, cities_path)
         schema = "zone_id bigint, hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _COUNTS)
         self._table = StandingTable(spark, f"{root}/counts", schema, month_of(utc_day("hour_start")))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        hours = _zoned_events(stream, self._cities).groupBy("zone_id", F.window("event_ts", "1 hour"))
+        return hours.agg(*count_by_type()).select("zone_id", F.col("window.start").alias("hour_start"), *_COUNTS)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        hours = _zoned_events(batch, self._cities).groupBy("zone_id", utc_hour("event_ts").alias("hour_start"))
-        merge_batch(self._table, batch_id, hours.agg(*count_by_type()), _add_counts)
+        upsert(self._table, batch_id, batch, _newest_counts)
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -73,13 +78,15 @@ class ZoneAlerts(StreamJob):
         schema = "zone_id bigint, hour bigint, event_count bigint"
         self._counts = StandingTable(spark, f"{root}/counts", schema, F.floor(F.col("hour") / _HOURS_PER_PART))
 
+    def transform(self, stream: DataFrame) -> DataFrame:
+        hour = time_bucket("event_ts", 3600).alias("hour")
+        return _zoned_events(stream, self._cities).select("date", "event_type", "user_id", "event_ts", "zone_id", hour)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if not is_new_batch(self._counts, batch_id):
             return
         progress = self._counts.progress | {"batch_id": batch_id}
-        rows = _zoned_events(batch, self._cities).withColumn("hour", time_bucket("event_ts", 3600))
-        rows = rows.withColumn("reason", self._reason_to_set_aside(progress.get("first_open_hour")))
-        rows = checkpoint(rows.select("date", "event_type", "user_id", "event_ts", "zone_id", "hour", "reason"))
+        rows = checkpoint(batch.withColumn("reason", self._reason_to_set_aside(progress.get("first_open_hour"))))
         self._write_batch(rows.where(F.col("reason").isNotNull()).drop("hour"), "set_aside", batch_id)
 
         fresh = rows.where(F.col("reason").isNull()).select("zone_id", "hour", F.lit(1).alias("event_count"))
@@ -137,8 +144,9 @@ def _zoned_events(events: DataFrame, cities: Cities) -> DataFrame:
     return cities.place(usable).withColumnRenamed("city_id", "zone_id")
 
 
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("zone_id", "hour_start").agg(*(F.sum(name).alias(name) for name in _COUNTS))
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    """Counts only ever grow, so the greatest is the newest."""
+    return counts.groupBy("zone_id", "hour_start").agg(*(F.max(name).alias(name) for name in _COUNTS))
 
 
 def _clock(per_hour: dict[int, int]) -> int:

@@ -29,7 +29,8 @@ def activity_rollup(events: DataFrame, cities: Cities) -> DataFrame:
     finest = _ROLLUP_LEVELS["zone_week"]
     per_user = (
         cities.place(known_events(events))
-        .groupBy("user_id", F.col("city_id").alias("zone_id"), month_of("date").alias("month"), week_of("date").alias("week"))
+        .withColumns({"zone_id": F.col("city_id"), "month": month_of("date"), "week": week_of("date")})
+        .groupBy("user_id", *finest)
         .agg(*count_by_type())
     )
     level = F.lit(None)
@@ -39,7 +40,11 @@ def activity_rollup(events: DataFrame, cities: Cities) -> DataFrame:
     counts = [f"{event_type}_count" for event_type in KNOWN_TYPES]
     return (
         per_user.groupingSets(list(_ROLLUP_LEVELS.values()), *finest)
-        .agg(level.alias("level"), *(F.sum(name).alias(name) for name in counts), F.count_distinct("user_id").alias("user_count"))
+        .agg(
+            level.alias("level"),
+            *(F.sum(name).alias(name) for name in counts),
+            F.count_distinct("user_id").alias("user_count"),
+        )
         .select("level", *finest, *counts, "user_count")
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.times import month_of, null_first, week_of
-from geotrail.operators.located import HOME_DAYS, first_messages, latest_homes, main_cities
+from geotrail.operators.located import HOME_DAYS, city_streaks, first_messages, latest_homes, main_cities
 from geotrail.operators.ranking import top_per
 from geotrail.sources.scratch import checkpoint
 
@@ -38,10 +38,11 @@ def retention_cohorts(located: DataFrame) -> DataFrame:
 def residents_and_visitors(located: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
     """Each zone's monthly senders by their present home: here, elsewhere or unknown, and where most visitors live."""
     presence = checkpoint(located.select("user_id", "city_id", "date").distinct())
-    homes = latest_homes(presence, home_days).select("user_id", F.col("city_id").alias("home"))
+    homes = latest_homes(city_streaks(presence), home_days).select("user_id", F.col("city_id").alias("home"))
     senders = presence.select("user_id", F.col("city_id").alias("zone_id"), month_of("date").alias("month")).distinct()
     home, users = F.col("home"), F.col("count")
-    kinds = {"residents": home == F.col("zone_id"), "visitors": home != F.col("zone_id"), "unknown_users": home.isNull()}
+    lives_here = home == F.col("zone_id")
+    kinds = {"residents": lives_here, "visitors": ~lives_here, "unknown_users": home.isNull()}
     return (
         senders.join(homes, "user_id", "left")
         .groupBy("zone_id", "month", "home")

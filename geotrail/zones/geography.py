@@ -13,7 +13,7 @@ from geotrail.operators.cities import Centres, Cities
 from geotrail.operators.graph import connected_components
 from geotrail.operators.nearest import with_nearest_site
 from geotrail.operators.proximity import within_radius
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import checkpoint, stage
 
 # A cell itself and half of those that touch it; the other half link to it from their side.
 _TOUCHING = [(0, 0), (0, 1), (1, -1), (1, 0), (1, 1)]
@@ -45,7 +45,8 @@ def hotspots(messages: DataFrame, cells_per_degree: int = 128, min_senders: int
     dense = checkpoint(senders.groupBy("vertex").count().where(F.col("count") >= min_senders).select("vertex"))
 
     cell = F.col("vertex")
-    touching = [cell - cell % row_length + up * row_length + F.pmod(cell + right, F.lit(row_length)) for up, right in _TOUCHING]
+    row_start = cell - cell % row_length
+    touching = [row_start + up * row_length + F.pmod(cell + right, F.lit(row_length)) for up, right in _TOUCHING]
     links = dense.select(cell.alias("source"), F.explode(F.array(*touching)).alias("target"))
     areas = connected_components(links.join(dense.toDF("target"), "target", "left_semi"))
 
@@ -85,7 +86,7 @@ def district_catchments(messages: DataFrame, districts: DataFrame, radius_km: fl
 
 def refit_centres(messages: DataFrame, cities: Cities, iterations: int = 10) -> DataFrame:
     """Spherical k-means from the present centres, over each sender's distinct positions."""
-    points = checkpoint(messages.select("user_id", "lat", "lon").distinct().drop("user_id"))
+    points = stage(messages.select("user_id", "lat", "lon").distinct().drop("user_id"))
     table = cities.table.select("city_id", "centre", F.col("centre").alias("start"), F.lit(0).alias("point_count"))
     for _ in range(iterations):
         table = checkpoint(_move_centres(Centres(table.drop("point_count")), points))

@@ -75,9 +75,8 @@ def shared_user_estimates(zoned: DataFrame) -> DataFrame:
     pairs = tiled_pairs(checkpoint(audiences.withColumn("world", F.lit(0))), ["world"], "zone_id")
     in_either = F.theta_sketch_estimate(F.theta_union("senders_left", "senders_right", _SKETCH_BITS))
     in_both = F.theta_sketch_estimate(F.theta_intersection("senders_left", "senders_right"))
-    return pairs.select(
-        "zone_left", "zone_right", F.least(in_both, in_either).alias("shared_estimate"), in_either.alias("union_estimate")
-    )
+    estimates = {"shared_estimate": F.least(in_both, in_either), "union_estimate": in_either}
+    return pairs.withColumns(estimates).select("zone_left", "zone_right", *estimates)
 
 
 def _sketch_table(spark: SparkSession, path: str) -> PeriodTable:
