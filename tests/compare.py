@@ -27,12 +27,30 @@ def defined_rows(name: str, data_dir: str) -> list[tuple]:
         return database.sql(definition(name)).fetchall()
 
 
+def defined_records(name: str, data_dir: str) -> list[dict]:
+    """The rows of a SQL definition, by column name."""
+    with connect(data_dir) as database:
+        relation = database.sql(definition(name))
+        return [dict(zip(relation.columns, row, strict=True)) for row in relation.fetchall()]
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """One column's values, or several columns' tuples, in ascending order with nulls first."""
+    found = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in found]
+
+
+def files_in(path: str | Path) -> dict[str, int]:
+    """The Parquet files below a folder, each with its modification time."""
+    return {str(file.relative_to(path)): file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+
+
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
     """Check column names, column types and rows; returns the number of rows."""
     with connect(data_dir) as database:
         relation = database.sql(definition(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-        assert result.dtypes == list(zip(relation.columns, types, strict=True)), (result.dtypes, relation.columns, types)
+        assert result.dtypes == list(zip(relation.columns, types, strict=True))
         expected = relation.fetchall()
     assert_same_rows(result, expected)
     return len(expected)
