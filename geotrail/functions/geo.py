@@ -63,6 +63,14 @@ def millimetres(km: Column) -> Column:
     return F.floor(km * 1e6 + 0.5)
 
 
+def grid_cell(point: Column, km: float) -> Column:
+    """The number of the cube, about ``km`` across, that holds the point. ``km`` must be at least 0.01."""
+    side = chord(km)
+    x, y, z = (F.floor((point[axis] + 1) / side) for axis in AXES)
+    per_axis = math.floor(2 / side) + 1
+    return (x * per_axis + y) * per_axis + z
+
+
 def bounding_box(point: Column) -> Column:
     """Aggregate: the smallest box around a group's points, as ``struct<low, high>``."""
     return F.struct(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.operators.columns import side_name, suffixed
-from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions
+from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions, salted_join
 from geotrail.settings import LARGE_GROUP, SHUFFLE_PARTITIONS
 from geotrail.sources.scratch import checkpoint, stage
 
@@ -76,18 +76,21 @@ def pairs_sharing_several(memberships: DataFrame) -> DataFrame:
     ordinary_pairs = meetings.groupBy(*MEMBER_PAIR).agg(shared.alias("shared"))
     if busy.isEmpty():
         return ordinary_pairs
+    return ordinary_pairs.unionByName(pairs_involving(busy, memberships).where(F.col("shared") >= 2))
 
-    busy_pairs = (
-        memberships.join(busy, "member", "left_semi")
-        .join(memberships.withColumnRenamed("member", "other"), "group")
-        .where(F.col("member") != F.col("other"))
-        .groupBy("member", "other")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= 2)
-        .select(F.least("member", "other"), F.greatest("member", "other"), "shared")
+
+def pairs_involving(few: DataFrame, memberships: DataFrame) -> DataFrame:
+    """``member_left < member_right, shared`` for the pairs with a common group and a ``member`` among the few."""
+    theirs = memberships.join(few, "member", "left_semi").withColumnRenamed("member", "chosen")
+    return (
+        salted_join(memberships, theirs, ["group"], LARGE_GROUP)
+        .where(F.col("member") != F.col("chosen"))
+        .groupBy("member", "chosen")
+        .count()
+        .select(F.least("member", "chosen"), F.greatest("member", "chosen"), "count")
         .toDF(*MEMBER_PAIR, "shared")
+        .distinct()
     )
-    return ordinary_pairs.unionByName(busy_pairs.distinct())
 
 
 def common_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import chord, distance_km, position_point, squared_chord
 from geotrail.operators.events import USER_PAIR, both_directions, personal_messages, subscriptions
 from geotrail.operators.pairs import tiled_pairs, with_rows_of_both
+from geotrail.settings import LARGE_GROUP
 from geotrail.sources.scratch import checkpoint
 
 # Two positions are near if they lie under this far apart: at most 1,000 whole kilometres.
@@ -74,6 +75,12 @@ def active_users(messages: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     return messages.where(F.col("date").isin(list(dates))).select("date", "user_id").distinct()
 
 
+def roamers_among(spots: DataFrame, user: Sequence[str]) -> DataFrame:
+    """The few users with so many distinct spots that those must not be repeated for each of their channels."""
+    has_many = F.col("count") > LARGE_GROUP.of(spots.sparkSession)
+    return checkpoint(spots.groupBy(*user).count().where(has_many).drop("count"))
+
+
 def channel_members(messages: DataFrame, ties: Ties, dates: Sequence[dt.date]) -> DataFrame:
     """``date, channel_id, user_id, witness`` for the senders of each of these dates, checkpointed."""
     return checkpoint(ties.with_channels(ties.with_witness(active_users(messages, dates), dates)))

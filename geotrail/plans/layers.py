@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from geotrail.operators.cities import Cities
 from geotrail.operators.located import as_layer_rows, located_messages
 from geotrail.periods import Day, date_range, parse_date
+from geotrail.settings import FILE_ROWS
 from geotrail.sources import schemas
 from geotrail.sources.files import Folder, read_table
 from geotrail.sources.layers import event_layer, located_layer
@@ -54,15 +55,23 @@ def complete_layers(
 def store_events(spark: SparkSession, dates: Sequence[dt.date], raw_path: str, events_path: str) -> None:
     """Replace these dates of the operational layer by their raw rows.
 
-    Of raw data in ``date=D`` folders only the wanted ones are listed, and they are copied without a shuffle.
+    Of raw data in ``date=D`` folders only the wanted ones are listed. Rows are shuffled only if copying them
+    as they lie would give many small files.
     """
     day_folders = Folder(spark, raw_path).find("date=*")
     wanted = [name for date in dates if (name := f"date={date}") in day_folders] if day_folders else None
     raw = read_table(spark, raw_path, schemas.EVENTS, wanted)
-    event_layer(spark, events_path).replace(raw, dates, from_period_folders=bool(day_folders))
+    clustered = bool(day_folders) or len(dates) == 1 or _lies_in_long_stretches(raw, dates)
+    event_layer(spark, events_path).replace(raw, dates, clustered)
 
 
 def store_located(events: DataFrame, cities: Cities, dates: Sequence[dt.date], located_path: str) -> None:
     """Replace these dates of the located layer by the located messages of ``events``."""
     located = located_messages(events.where(F.col("date").isin(list(dates))), cities)
     located_layer(events.sparkSession, located_path).replace(as_layer_rows(located, cities), dates)
+
+
+def _lies_in_long_stretches(raw: DataFrame, dates: Sequence[dt.date]) -> bool:
+    """Whether a task finds enough rows of each date that it reads to fill a file. Only the date column is read."""
+    stretches = raw.where(F.col("date").isin(list(dates))).groupBy("date", F.spark_partition_id()).count()
+    return (stretches.agg(F.avg("count")).first()[0] or 0) >= FILE_ROWS.of(raw.sparkSession)

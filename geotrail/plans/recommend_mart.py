@@ -2,30 +2,21 @@
 
 import datetime as dt
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import position_point
 from geotrail.functions.times import latest_first, local_time, utc_day
 from geotrail.operators.cities import Cities
-from geotrail.operators.columns import suffixed
 from geotrail.operators.events import USER_PAIR, positioned_messages
 from geotrail.operators.ranking import first_per
-from geotrail.operators.sequences import Sequences
 from geotrail.periods import Day, date_range, parse_date
-from geotrail.plans.candidates import Ties, are_near, channel_members, km_apart, passes_contact_rule, spot_pairs
+from geotrail.plans.candidates import Ties, are_near, channel_members, km_apart, spot_pairs
+from geotrail.plans.partners import first_partners
 from geotrail.sources.layers import event_layer, pair_mart_table, recommend_mart_table
 from geotrail.sources.scratch import checkpoint
 
-# How many blocks of a channel's members one search step reads, and how much wider the next step's are.
-_SEARCH_BLOCKS = 16
-
-_CHANNEL = ["date", "channel_id"]
-_SEARCH = [*_CHANNEL, "user_left", "lat_left", "lon_left"]
-_BLOCK = [*_CHANNEL, "needs_witness", "block"]
-
 
 def build_recommend_mart_day(
     spark: SparkSession, date: Day, events_path: str, cities_path: str, mart_path: str
@@ -67,7 +58,7 @@ def recommend_mart(events: DataFrame, ties: Ties, cities: Cities, dates: Sequenc
     """
     of_these_dates = positioned_messages(events).where(F.col("date").isin(list(dates)))
     messages = checkpoint(of_these_dates.select("date", "user_id", "message_ts", "lat", "lon").distinct())
-    partners = _first_partners(channel_members(messages, ties, dates), messages.drop("message_ts").distinct())
+    partners = first_partners(channel_members(messages, ties, dates), messages.drop("message_ts").distinct())
     matches = messages.withColumnRenamed("user_id", "user_left").join(partners, ["date", "user_left", "lat", "lon"])
     winners = first_per(cities.place(matches), ["date", "message_ts"], ["closeness", *USER_PAIR])
     return _as_mart_rows(winners, cities)
@@ -91,49 +82,6 @@ def pair_mart(events: DataFrame, ties: Ties, cities: Cities, date: dt.date) -> D
     return _as_mart_rows(nearby.select("*", "shown.*", F.lit(date).alias("date")), cities, "distance_km")
 
 
-def _first_partners(members: DataFrame, spots: DataFrame) -> DataFrame:
-    """For each spot ``date, user_left, lat, lon``, the smallest candidate ``user_right`` with a spot near it.
-
-    The mart shows no other partner, so a channel's members are not paired up. They are seated in order
-    of id, and each spot reads ever wider blocks of the seats after its own until it finds someone.
-    Members who are near each other end each other's search, so the work grows linearly with a channel.
-    """
-    seated = Sequences.of(members, _CHANNEL, ["user_id"]).numbered("seat").rows
-    seats = checkpoint(seated.join(spots, ["date", "user_id"]).withColumn("point", position_point()))
-    last_seat = seats.agg(F.max("seat")).first()[0] or 0
-
-    # A user without contacts can match only one who has some, and is not even offered the others.
-    searches = suffixed(seats, "left", keep=_CHANNEL).withColumn("needs_witness", F.isnull("witness_left"))
-    suits = F.array_distinct(F.array(F.lit(False), F.isnotnull("witness_right")))
-    offers = suffixed(seats, "right", keep=_CHANNEL).withColumn("needs_witness", F.explode(suits))
-
-    found, width = [_search_step(searches, offers, 1)], _SEARCH_BLOCKS
-    while width < last_seat:
-        unanswered = searches.join(found[-1], _SEARCH, "left_anti")
-        searches = checkpoint(unanswered.where(F.col("seat_left") + width < last_seat))
-        found.append(_search_step(searches, offers, width))
-        width *= _SEARCH_BLOCKS
-
-    spot = ["date", "user_left", F.col("lat_left").alias("lat"), F.col("lon_left").alias("lon")]
-    return checkpoint(reduce(DataFrame.union, found).groupBy(*spot).agg(F.min("user_right").alias("user_right")))
-
-
-def _search_step(searches: DataFrame, offers: DataFrame, width: int) -> DataFrame:
-    """Each search's smallest match in the blocks of ``width`` seats that follow its own block, if it has one."""
-
-    def block_of(seat: str) -> Column:
-        return F.floor(F.col(seat) / width)
-
-    ahead = F.sequence(block_of("seat_left") + 1, block_of("seat_left") + _SEARCH_BLOCKS)
-    return checkpoint(
-        searches.withColumn("block", F.explode(ahead))
-        .join(offers.withColumn("block", block_of("seat_right")), _BLOCK)
-        .where(passes_contact_rule() & are_near())
-        .groupBy(*_SEARCH)
-        .agg(F.min("user_right").alias("user_right"))
-    )
-
-
 def _as_mart_rows(matches: DataFrame, cities: Cities, *extra: str) -> DataFrame:
     return cities.attach(matches, "timezone").select(
         F.col("date").alias("run_date"),

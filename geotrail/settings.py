@@ -41,6 +41,9 @@ LEAF_SITES = Limit("spark.geotrail.leafSites", 24)
 # often and compare fewer pairs, so they suit dense data.
 CELL_WIDTH = Limit("spark.geotrail.cellWidth", 8)
 
+# Raw events are copied without a shuffle if that gives at least this many rows per task and date.
+FILE_ROWS = Limit("spark.geotrail.fileRows", 25_000)
+
 # A counted table up to this size is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = Limit("spark.geotrail.broadcastRows", 500_000)
 

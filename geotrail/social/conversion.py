@@ -1,7 +1,8 @@
 """How often the strangers who could be recommended to each other start writing later.
 
 Nearly all such pairs share exactly one channel and never write, so they are counted in bulk, channel by
-channel. Only the exceptions are listed: pairs with several common channels and pairs who ever wrote.
+channel. Only the exceptions are listed: pairs with several common channels, pairs who ever wrote, and the
+pairs of the few users who wrote from very many spots.
 """
 
 import datetime as dt
@@ -11,24 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import (
-    AXES,
     bounding_box,
     chord,
     greatest_squared_chord,
+    grid_cell,
     least_squared_chord,
     position_point,
 )
 from geotrail.operators.columns import suffixed
 from geotrail.operators.events import contact_pairs, positioned_messages, sent_messages
+from geotrail.operators.footprints import Footprints
 from geotrail.operators.pairs import (
     MEMBER_PAIR,
     as_memberships,
     common_groups,
+    pairs_involving,
     pairs_sharing_several,
     tiled_pairs,
-    with_rows_of_both,
 )
-from geotrail.plans.candidates import NEAR_KM, Ties, active_users, are_near
+from geotrail.plans.candidates import NEAR_KM, Ties, active_users, are_near, roamers_among
 from geotrail.sources.scratch import checkpoint
 
 # Users who stay within this distance all day are counted together with the others of their grid cell.
@@ -47,17 +49,22 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
     positions = positioned_messages(events).where(F.col("date") == date).select("user_id", "lat", "lon").distinct()
     spots = checkpoint(positions.select(F.col("user_id").alias("member"), position_point().alias("point")))
 
-    exceptions = _with_proximity(checkpoint(_exceptional_pairs(memberships, contact_pairs(events))), spots)
+    roamers, contacts = roamers_among(spots, ["member"]), contact_pairs(events).toDF(*MEMBER_PAIR, "first_date")
+    settled = checkpoint(memberships.join(roamers, "member", "left_anti"))
+    of_settled = _exceptional_pairs(settled, contacts).withColumn("in_bulk", F.col("shared"))
+    of_roamers = pairs_involving(roamers, memberships).join(contacts, MEMBER_PAIR, "left")
+    exceptions = _with_proximity(checkpoint(of_settled.unionByName(of_roamers.withColumn("in_bulk", F.lit(0)))), spots)
+
     converted = F.coalesce(F.col("first_date") > date, F.lit(False))
     were_strangers = F.col("first_date").isNull() | converted
-    # An exception leaves the bulk once per common channel, and comes back under its true number of them.
+    # An exception leaves the bulk as often as it was counted there, and comes back under its true channel count.
     corrections = F.stack(
         F.lit(2),
-        *(F.lit(1).cast("bigint"), -F.col("shared"), F.lit(False)),
+        *(F.lit(1).cast("bigint"), -F.col("in_bulk"), F.lit(False)),
         *(F.col("shared"), were_strangers.cast("bigint"), converted),
     )
     return (
-        _pairs_per_channel(memberships, spots)
+        _pairs_per_channel(settled, spots)
         .select("proximity", F.lit(1).alias("shared_channels"), "pairs", F.lit(False).alias("converted"))
         .union(exceptions.select("proximity", corrections))
         .groupBy("proximity", "shared_channels")
@@ -69,15 +76,21 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
 
 def _exceptional_pairs(memberships: DataFrame, contacts: DataFrame) -> DataFrame:
     """Pairs with several common channels, or with one and a message: ``shared``, and that message's ``first_date``."""
-    written = common_groups(contacts.toDF(*MEMBER_PAIR, "first_date"), memberships)
+    written = common_groups(contacts, memberships)
     written = written.groupBy(*MEMBER_PAIR, "first_date").agg(F.count("*").alias("shared"))
     return pairs_sharing_several(memberships).join(written, [*MEMBER_PAIR, "shared"], "full")
 
 
 def _with_proximity(pairs: DataFrame, spots: DataFrame) -> DataFrame:
-    proximity = F.when(F.bool_or(are_near()), "near").otherwise("far").alias("proximity")
-    known = with_rows_of_both(pairs.select(MEMBER_PAIR), spots, "member").groupBy(MEMBER_PAIR).agg(proximity)
-    return pairs.join(known, MEMBER_PAIR, "left").fillna("unknown", ["proximity"])
+    near = Footprints(spots, NEAR_KM).near_pairs(pairs.select(MEMBER_PAIR)).withColumn("proximity", F.lit("near"))
+    placed = spots.select("member", F.lit(True).alias("placed")).distinct()
+    otherwise = F.when(F.col("placed_left") & F.col("placed_right"), "far").otherwise("unknown")
+    return (
+        pairs.join(near, MEMBER_PAIR, "left")
+        .join(suffixed(placed, "left"), "member_left", "left")
+        .join(suffixed(placed, "right"), "member_right", "left")
+        .withColumn("proximity", F.coalesce("proximity", otherwise))
+    )
 
 
 def _pairs_per_channel(memberships: DataFrame, spots: DataFrame) -> DataFrame:
@@ -97,20 +110,17 @@ def _pairs_per_channel(memberships: DataFrame, spots: DataFrame) -> DataFrame:
 def _in_parties(spots: DataFrame) -> DataFrame:
     """Give each spot its user's ``party`` and an ``area`` within that party.
 
-    The local users of one cell are one party with one area. A user who roams is a party alone, with an
+    The local users of one cell are one party with one area. A user who travels is a party alone, with an
     area for each cell that they wrote from. Either way, all of a party's users wrote in each of its areas.
     """
-
-    def cell(point: Column) -> Column:
-        return F.concat_ws(",", *(F.floor(point[axis] / chord(_CELL_KM)) for axis in AXES))
-
     extents = checkpoint(spots.groupBy("member").agg(bounding_box(F.col("point")).alias("extent")))
     is_local = greatest_squared_chord(F.col("extent"), F.col("extent")) <= chord(_LOCAL_KM) ** 2
+    cell_or_user = F.when(is_local, grid_cell(F.col("extent.low"), _CELL_KM)).otherwise(F.col("member"))
     return spots.join(extents, "member").select(
         "member",
         "point",
-        F.when(is_local, cell(F.col("extent.low"))).otherwise(F.col("member").cast("string")).alias("party"),
-        F.when(~is_local, cell(F.col("point"))).alias("area"),
+        F.struct(is_local.alias("is_local"), cell_or_user.alias("number")).alias("party"),
+        F.when(~is_local, grid_cell(F.col("point"), _CELL_KM)).alias("area"),
     )
 
 

@@ -67,12 +67,13 @@ class PeriodTable:
         """Whatever the given periods hold at the moment, finished or not."""
         return self._read(sorted(set(self.periods()).intersection(periods)))
 
-    def replace(self, rows: DataFrame, periods: Iterable[dt.date], from_period_folders: bool = False) -> None:
+    def replace(self, rows: DataFrame, periods: Iterable[dt.date], clustered: bool = False) -> None:
         """Make each of the periods hold exactly its share of ``rows``, and leave all others untouched.
 
         New periods are written together in one job. A period that exists gets an overwrite of its own
         folder, because a dynamic overwrite would keep subfolders for which there are no rows any more.
-        Rows that are read straight ``from_period_folders`` need neither a shuffle nor a staged copy for that.
+        ``clustered`` says that the rows come straight from files in which each period lies together. They then
+        need neither a shuffle against small files nor a staged copy.
         """
         wanted = sorted(set(periods))
         if len(wanted) == 1:
@@ -80,7 +81,7 @@ class PeriodTable:
             return
         rows = rows.where(F.col(self.column).isin(wanted))
         existing = set(self.periods()).intersection(wanted)
-        if not from_period_folders:
+        if not clustered:
             rows = rows.hint("rebalance", self.column, *self._split_by)
             if existing:
                 rows = stage(rows, self.column)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from geotrail.sources.files import Folder
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the shared folder."""
@@ -22,6 +24,7 @@ def stage(rows: DataFrame, *partition_by: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "staged")
     rows.write.partitionBy(*partition_by).parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -74,7 +74,7 @@ class LocateMessages(StreamJob):
             writer.option("partitionOverwriteMode", "static").parquet(self._staging.path)
             self._staging.write_text(staged_marker)
         staged = read_table(self.spark, self._staging.path, _RANKED_LOCATED)
-        self._layer.replace(staged, dates_in(staged), from_period_folders=True)
+        self._layer.replace(staged, dates_in(staged), clustered=True)
 
     def result(self) -> DataFrame:
         return located_layer(self.spark, self._layer.folder.path).read()

@@ -15,15 +15,19 @@ from tests.rows import write_tables
 
 TEST_SETTINGS = {
     "spark.master": "local[*]",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     # Any join without a condition fails the test that runs it.
     "spark.sql.crossJoin.enabled": "false",
-    # Tiny jobs are over before optimised machine code could pay off.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # The suite runs thousands of tiny jobs, many of them alike.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
 }
 
+# These send even tiny inputs down the paths for hot keys and large groups.
+LOW_LIMITS = {settings.HOT_KEY_ROWS.key: 12, settings.LARGE_GROUP.key: 6, settings.LEAF_SITES.key: 3}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -80,7 +84,5 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture
 def low_limits(configure) -> None:
-    """Sends even tiny inputs down the paths for hot keys and large groups."""
-    configure(settings.HOT_KEY_ROWS.key, 12)
-    configure(settings.LARGE_GROUP.key, 6)
-    configure(settings.LEAF_SITES.key, 3)
+    for key, value in LOW_LIMITS.items():
+        configure(key, value)

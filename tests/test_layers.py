@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from geotrail import settings
 from geotrail.plans import layers, redelivery
 from geotrail.plans.lake import Lake, build_lake
 from geotrail.sources.inputs import CITIES, EVENTS, RESENT_EVENTS
@@ -61,6 +62,17 @@ def test_raw_data_in_day_folders(spark, tables, lake, tmp_path):
     assert values(event_layer(spark, lake.events).read(), "date") == [DAY, NEXT_DAY]
 
 
+def test_raw_data_in_long_stretches_is_copied_as_it_lies(spark, tables, lake, tmp_path, configure):
+    raw = str(tmp_path / "raw")
+    EVENTS.read(spark, tables(*stay(1, ALPHA, DAY, 2) * 30)).repartition(3).write.parquet(raw)
+    configure("spark.sql.files.minPartitionNum", 3)
+    for file_rows, files_per_day in ((10, 3), (11, 1)):
+        configure(settings.FILE_ROWS.key, file_rows)
+        layers.store_events(spark, [DAY, NEXT_DAY], raw, lake.events)
+        assert len(files_in(lake.events)) == 2 * files_per_day
+        assert event_layer(spark, lake.events).read().count() == 60
+
+
 def test_a_catch_up_redoes_half_written_days_and_no_others(spark, tables, lake):
     data = tables(*stay(1, ALPHA, DAY, 3))
     paths = (EVENTS.path(data), lake.events, CITIES.path(data), lake.located)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geotrail import settings
 from geotrail.functions.geo import position_point
 from geotrail.operators import site_search
+from geotrail.operators.footprints import Footprints
 from geotrail.operators.nearest import with_nearest_site
 from geotrail.operators.neighbours import nearest_sites
 from geotrail.operators.proximity import encounters, within_radius
@@ -111,6 +112,23 @@ def test_each_encounter_is_found_once(spark, configure, low_limits, cell_width):
     assert_same_rows(found.select("row_left", "row_right"), expected)
 
 
+@pytest.mark.parametrize("km", [40, 300])
+def test_footprints(spark, low_limits, km):
+    chance = random.Random(7)
+    places = {spot: (chance.uniform(-3, 3), chance.uniform(-3, 3) % 360 - 180) for spot in range(240)}
+    owner = {spot: 0 if spot < 150 else spot % 30 for spot in places}
+    given = [(a, b) for a, b in product(range(31), range(31)) if a != b and (a * b) % 4 == 0]
+    pairs = spark.createDataFrame(given, "member_left bigint, member_right bigint")
+    owners = spark.createDataFrame(owner.items(), "spot bigint, member bigint")
+    footprints = Footprints(as_points(spark, places, "spot").join(owners, "spot"), km)
+
+    near = [(a, b) for a, b in product(places, places) if great_circle_km(places[a], places[b]) < km]
+    matches = sorted((a, owner[b]) for a, b in near if (owner[a], owner[b]) in given)
+    assert_same_rows(footprints.near_pairs(pairs), {(owner[spot], partner) for spot, partner in matches})
+    first = footprints.first_near_partners(pairs.withColumn("partner", F.col("member_right")), "partner")
+    assert_same_rows(first.select("spot_left", "partner"), dict(reversed(matches)).items())
+
+
 def test_of_equally_near_cities_the_smallest_id_wins(spark, tables):
     cities = [city(8, "East", (0.0, 1.0)), city(5, "West", (0.0, -1.0)), city(6, "Also east", (0.0, 1.0))]
     data = tables(message(1, at=(3.0, 0.0)), message(2, at=(0.0, 0.5)), cities=cities)
