@@ -27,7 +27,8 @@ from geotrail.plans import (
 )
 from geotrail.session import build_session
 from geotrail.streaming.layers import FeedToEvents, LocateMessages
-from geotrail.streaming.matching import MessageReactions, NearbySubscribers
+from geotrail.streaming.nearby import NearbySubscribers
+from geotrail.streaming.reactions import MessageReactions
 from geotrail.streaming.users import CurrentCities, HomeStreaks, Sessions
 from geotrail.streaming.zones import HourlyCounts, ZoneAlerts
 

@@ -27,9 +27,14 @@ def point_from_radians(latitude: Column | str, longitude: Column | str) -> Colum
     )
 
 
+def point_from_degrees(latitude: Column | str, longitude: Column | str) -> Column:
+    """The point at a latitude and longitude in degrees."""
+    return point_from_radians(F.radians(latitude), F.radians(longitude))
+
+
 def position_point() -> Column:
     """The point of a row with ``lat`` and ``lon`` in degrees."""
-    return point_from_radians(F.radians("lat"), F.radians("lon"))
+    return point_from_degrees("lat", "lon")
 
 
 def centre_point() -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geotrail.operators.cities import Cities
 from geotrail.operators.located import moves
 from geotrail.operators.ranking import first_per
+from geotrail.operators.skew import salted_join
 from geotrail.sources.files import read_table
 from geotrail.sources.scratch import checkpoint, stage
 
@@ -71,4 +72,4 @@ def with_predicted_city(departures: DataFrame, model_path: str) -> DataFrame:
         .agg(F.round(F.sum("evidence"), 12).alias("evidence"))
     )
     best = first_per(totals, _DEPARTURE, [F.desc("evidence"), "predicted_city_id"]).drop("evidence")
-    return departures.join(stage(best), _DEPARTURE, "left").select(*departures.columns, "predicted_city_id")
+    return salted_join(departures, stage(best), _DEPARTURE, "left").select(*departures.columns, "predicted_city_id")

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import distance_km, point_from_radians, position_point
+from geotrail.functions.geo import distance_km, point_from_degrees, position_point
 from geotrail.functions.times import MICROS_PER_HOUR, micros_between
 from geotrail.operators.cities import Cities
 from geotrail.operators.columns import with_costly_column
 from geotrail.operators.sequences import Sequences
+from geotrail.operators.skew import HotKeys
 from geotrail.sources.scratch import stage
 
 # No traveller covers more than this distance at more than this speed.
@@ -23,7 +24,7 @@ def with_hops(points: DataFrame) -> DataFrame:
     """
     in_order = Sequences.of(points, ["user_id"], ["message_ts", "lat", "lon"])
     steps = in_order.with_neighbours("message_ts", "lat", "lon").rows
-    point_before = point_from_radians(F.radians("previous.lat"), F.radians("previous.lon"))
+    point_before = point_from_degrees("previous.lat", "previous.lon")
     way = {"from_ts": F.col("previous.message_ts"), "hop_km": distance_km(point_before, position_point())}
     hops = with_costly_column(steps.withColumns(way).drop("previous", "following"), "hop_km", F.col("hop_km"))
     hours = micros_between("from_ts", "message_ts") / MICROS_PER_HOUR
@@ -58,8 +59,9 @@ def mobility_profiles(points: DataFrame, cities: Cities) -> DataFrame:
         )
     )
     from_centre = distance_km(position_point(), F.col("centre"))
+    hops = with_hops(placed).select("user_id", "message_ts", "lat", "lon", "hop_km")
     return (
-        cities.attach(with_hops(placed).join(by_city, "user_id"), "centre", on="main_city_id")
+        cities.attach(HotKeys(placed, ["user_id"]).join(hops, by_city), "centre", on="main_city_id")
         .groupBy(by_city.columns)
         .agg(
             F.count("*").alias("point_count"),

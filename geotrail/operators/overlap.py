@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from geotrail.operators.pairs import MEMBER_PAIR, tiled_pairs
 from geotrail.operators.sequences import Sequences
+from geotrail.operators.skew import salted_fan_out
 from geotrail.settings import LARGE_GROUP
 from geotrail.sources.scratch import checkpoint
 
@@ -39,7 +40,7 @@ def overlap_candidates(memberships: DataFrame, min_shared: int, shortlist: Short
     bit = F.map_from_arrays(F.lit(large).cast("array<bigint>"), bits)[F.col("group")]
     signatures = checkpoint(memberships.where(in_large).groupBy("member").agg(F.sum(bit).alias("signature")))
     residents = signatures.where(F.bit_count("signature") >= min_shared)
-    searches = residents.join(_related_signatures(residents, len(large), min_shared), "signature")
+    searches = salted_fan_out(residents, _related_signatures(residents, len(large), min_shared), ["signature"])
     through_large = shortlist(searches.select("member", F.col("related").alias("signature")), residents)
 
     shared_large = F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
@@ -66,13 +67,10 @@ def first_in_order(members: DataFrame, order: Sequence[str], wanted: Column) ->
         # Seats are joined by their number of binary digits, so a search reads under twice the seats it wants.
         digits = F.length(F.bin("seat")).alias("digits")
         seats = queue.select("signature", "seat", digits, F.col("member").alias("other"))
-        return (
-            searches.join(members.select("member", wanted.alias("wanted")), "member")
-            .withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("wanted")))))
-            .join(seats, ["signature", "digits"])
-            .where(F.col("seat") <= F.col("wanted"))
-            .select("member", "other")
-        )
+        asking = checkpoint(searches.join(members.select("member", wanted.alias("wanted")), "member"))
+        probes = asking.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("wanted")))))
+        offered = salted_fan_out(probes, seats, ["signature", "digits"])
+        return offered.where(F.col("seat") <= F.col("wanted")).select("member", "other")
 
     return shortlist
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.operators.columns import side_name, suffixed
-from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions, salted_join
+from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions, salted_fan_out
 from geotrail.settings import LARGE_GROUP, SHUFFLE_PARTITIONS
 from geotrail.sources.scratch import checkpoint, stage
 
@@ -65,8 +65,7 @@ def pairs_sharing_several(memberships: DataFrame) -> DataFrame:
     Members meet on pairs of groups, so two who share only one group, however large, never meet. The
     few members with too many groups to list in pairs are matched group by group instead.
     """
-    limit = LARGE_GROUP.of(memberships.sparkSession)
-    busy = member_sizes(memberships).where(F.col("size") > limit)
+    busy = _busy_members(memberships)
     ordinary = memberships.join(busy, "member", "left_anti")
     group_pair = ["group_left", "group_right"]
     keyed = suffixed(ordinary, "left", keep=["member"]).join(suffixed(ordinary, "right", keep=["member"]), "member")
@@ -83,7 +82,7 @@ def pairs_involving(few: DataFrame, memberships: DataFrame) -> DataFrame:
     """``member_left < member_right, shared`` for the pairs with a common group and a ``member`` among the few."""
     theirs = memberships.join(few, "member", "left_semi").withColumnRenamed("member", "chosen")
     return (
-        salted_join(memberships, theirs, ["group"], LARGE_GROUP)
+        salted_fan_out(memberships, theirs, ["group"], LARGE_GROUP)
         .where(F.col("member") != F.col("chosen"))
         .groupBy("member", "chosen")
         .count()
@@ -93,6 +92,24 @@ def pairs_involving(few: DataFrame, memberships: DataFrame) -> DataFrame:
     )
 
 
+def meeting_points(memberships: DataFrame) -> DataFrame:
+    """``member, venue, role, weight``: join keys on which members with a common group meet, few for each member.
+
+    Two rows meet if their ``venue`` is equal and their ``role`` opposite. The product of their weights is
+    the number of common groups that the meeting stands for. An ordinary member goes to each of their
+    groups, in role 0. A member with very many groups instead hosts one venue, in role 1, to which
+    everyone with a common group comes, in role -1.
+    """
+    busy, one = _busy_members(memberships), F.lit(1).cast("bigint")
+    in_groups = memberships.join(busy, "member", "left_anti").select("member", "group", F.lit(0), one)
+    hosts = busy.select("member", "member", F.lit(1), one)
+    left_hosts, left, right = F.isnotnull("size_left"), F.col("member_left"), F.col("member_right")
+    guest, host = F.when(left_hosts, right).otherwise(left), F.when(left_hosts, left).otherwise(right)
+    visits = pairs_involving(busy, memberships).join(suffixed(busy, "left"), "member_left", "left")
+    guests = visits.select(guest, host, F.lit(-1), "shared")
+    return in_groups.union(hosts).union(guests).toDF("member", "venue", "role", "weight")
+
+
 def common_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """One row per given pair and ``group`` that both are in, with ``size_left`` and ``size_right``.
 
@@ -110,3 +127,7 @@ def common_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
         .join(memberships.select("member", "group"), ["member", "group"], "left_semi")
         .drop("member")
     )
+
+
+def _busy_members(memberships: DataFrame) -> DataFrame:
+    return member_sizes(memberships).where(F.col("size") > LARGE_GROUP.of(memberships.sparkSession))

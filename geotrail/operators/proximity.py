@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from geotrail.functions.geo import AXES, bounding_box, chord, squared_chord, squared_chord_to_box
 from geotrail.functions.times import MICROS_PER_SECOND
 from geotrail.operators.columns import suffixed
-from geotrail.operators.skew import salted_join
+from geotrail.operators.skew import salted_fan_out
 from geotrail.settings import CELL_WIDTH
 
 _CELL = "_cell"
@@ -58,13 +58,13 @@ def encounters(
     )
     left_point, left_micros = F.col("point_left"), F.unix_micros("message_ts_left")
     in_reach = (
-        salted_join(suffixed(_in_cells_reached(left, dimensions, width), "left", keep=cell), stays, cell)
+        salted_fan_out(suffixed(_in_cells_reached(left, dimensions, width), "left", keep=cell), stays, cell)
         .where(users & left_micros.between(F.col("_from") - span, F.col("_to") + span))
         .where(squared_chord_to_box(left_point, F.col("_box")) <= reach**2)
         .drop("_box", "_from", "_to")
     )
     return (
-        salted_join(suffixed(homes, "right", keep=cell), in_reach, [*cell, "user_right"])
+        salted_fan_out(suffixed(homes, "right", keep=cell), in_reach, [*cell, "user_right"])
         .where(F.abs(left_micros - F.unix_micros("message_ts_right")) <= span)
         .where(squared_chord(left_point, F.col("point_right")) <= reach**2)
         .drop(_CELL)

@@ -1,4 +1,8 @@
-"""Finding hot keys, and spreading them over several tasks in a join."""
+"""Finding hot keys, and spreading them over several tasks in a join.
+
+Adaptive execution does that too, but only by a partition's size on disk, and only where nothing but a sort
+lies between the shuffle and the join. Joins in which a hot key is to be expected are salted here instead.
+"""
 
 from collections.abc import Sequence
 
@@ -58,21 +62,29 @@ class HotKeys:
         every_piece = F.explode(F.sequence(F.lit(0), F.col(PIECES) - 1))
         return self.with_pieces(rows).withColumn(salt, every_piece).drop(PIECES)
 
-    def join(self, rows: DataFrame, other: DataFrame) -> DataFrame:
-        """An inner join on the keys, in which the distinct ``rows`` of a hot key are spread over several tasks."""
-        if self._table is None:
-            return rows.join(other, self._keys)
-        scattered, copied = self.scatter(rows, _SALT, *rows.columns), self.replicate(other, _SALT)
-        return join_in_all_partitions(scattered, copied, [*self._keys, _SALT]).drop(_SALT)
+    def join(self, rows: DataFrame, other: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join on the keys, in which the distinct ``rows`` of a hot key go to several tasks."""
+        scattered, copied, on = self._salted(rows, other)
+        return scattered.join(copied, on, how).drop(_SALT)
 
+    def fan_out(self, rows: DataFrame, other: DataFrame) -> DataFrame:
+        """Like an inner ``join``, for when a row of a hot key may find many matches."""
+        return join_in_all_partitions(*self._salted(rows, other)).drop(_SALT) if self else self.join(rows, other)
 
-def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame:
-    """``HotKeys.join`` with the hot keys of ``rows``, which are therefore read twice.
+    def _salted(self, rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        if not self:
+            return rows, other, self._keys
+        return self.scatter(rows, _SALT, *rows.columns), self.replicate(other, _SALT), [*self._keys, _SALT]
 
-    Adaptive execution is no substitute: it splits a partition only by its size on disk, and only if
-    nothing but a sort lies between the shuffle and the join.
-    """
-    return HotKeys(rows, keys, limit).join(rows, other)
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """``HotKeys.join`` with the hot keys of ``rows``, which are therefore read twice."""
+    return HotKeys(rows, keys).join(rows, other, how)
+
+
+def salted_fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame:
+    """``HotKeys.fan_out`` with the hot keys of ``rows``, which are therefore read twice."""
+    return HotKeys(rows, keys, limit).fan_out(rows, other)
 
 
 def join_in_all_partitions(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:

@@ -14,7 +14,8 @@ from geotrail.sources.inputs import CITIES, EVENTS, FEED_LINES
 from geotrail.sources.scratch import scratch_path
 from geotrail.streaming.job import StreamJob, replay
 from geotrail.streaming.layers import FeedToEvents, LocateMessages
-from geotrail.streaming.matching import MessageReactions, NearbySubscribers
+from geotrail.streaming.nearby import NearbySubscribers
+from geotrail.streaming.reactions import MessageReactions
 from geotrail.streaming.users import CurrentCities, HomeStreaks, Sessions
 from geotrail.streaming.zones import HourlyCounts, ZoneAlerts
 

@@ -71,7 +71,7 @@ def test_distance_from_equal_points_to_antipodes(spark):
         (90.0, 0.0, 90.0, 120.0),
         (0.0, 0.0, 0.0, 180.0),
     ]
-    ends = (geo.point_from_radians(F.radians(lat), F.radians(lon)) for lat, lon in ("ab", "cd"))
+    ends = geo.point_from_degrees("a", "b"), geo.point_from_degrees("c", "d")
     found = evaluate(spark, "a double, b double, c double, d double", pairs, geo.distance_km(*ends))
     assert found == pytest.approx([great_circle_km(pair[:2], pair[2:]) for pair in pairs], abs=1e-9)
     assert found[-1] == pytest.approx(20015.09, abs=0.01)

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrail import settings
-from geotrail.operators.pairs import common_groups, pairs_sharing_several, tiled_pairs, with_rows_of_both
+from geotrail.operators.pairs import (
+    common_groups,
+    meeting_points,
+    pairs_sharing_several,
+    tiled_pairs,
+    with_rows_of_both,
+)
 from geotrail.operators.sequences import Sequences, exact_median
 from geotrail.operators.skew import PIECES, HotKeys, salted_join
 from tests.compare import assert_same_rows, values
@@ -129,6 +135,16 @@ def test_pairs_sharing_several_groups(memberships, groups_of):
     assert_same_rows(pairs_sharing_several(memberships), [pair for pair in shared if pair[2] >= 2])
 
 
+def test_meeting_points_count_every_common_group(memberships, groups_of, configure):
+    configure(settings.LARGE_GROUP.key, 4)
+    points, met = sorted(meeting_points(memberships).collect()), Counter()
+    for one, other in combinations(points, 2):
+        if (one.venue, one.role) == (other.venue, -other.role):
+            met[one.member, other.member] += one.weight * other.weight
+    assert met == {(a, b): len(groups_of[a] & groups_of[b]) for a, b in combinations(sorted(groups_of), 2)}
+    assert [point.member for point in points].count(0) == 1
+
+
 def test_lookups_for_given_pairs(spark, memberships, groups_of):
     given = [(0, 4), (3, 9), (9, 0)]
     pairs = spark.createDataFrame([*given, (1, 99)], "member_left bigint, member_right bigint")
