@@ -6,6 +6,7 @@
 import argparse
 import datetime as dt
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,6 +78,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command. Missing or malformed arguments end the program before Spark is started."""
     options = vars(_parser().parse_args(argv))
     command, run, target = options.pop("command"), options.pop("run"), options.pop("target")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("geotrail").setLevel(logging.INFO)
     run(target, spark or build_session(f"geotrail {command}"), **options)
 
 
@@ -117,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_command(add_parser: Callable, name: str, target: Callable, run: Callable) -> argparse.ArgumentParser:
-    """A parameter without a default becomes a required option; a date with a default, an optional one."""
+    """A parameter without a default becomes a required option; a date or a path with one, an optional one."""
     description = inspect.getdoc(target)
     command = add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(run=run, target=target)
@@ -127,4 +130,6 @@ def _add_command(add_parser: Callable, name: str, target: Callable, run: Callabl
             command.add_argument(option, required=True, type=parse_date if is_date else str)
         elif is_date:
             command.add_argument(option, type=parse_date, default=parameter.default, help="default: %(default)s")
+        elif parameter.name.endswith("_path"):
+            command.add_argument(option, default=parameter.default)
     return command

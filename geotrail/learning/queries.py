@@ -1,6 +1,6 @@
 """The models as self-contained queries over a folder of input tables.
 
-Each function fits its model, stores it under the shared scratch folder and applies the stored model.
+Each function fits its model, stores it at ``model_path`` or in scratch space, and applies the stored model.
 Predictions see only the rows up to ``last_date``; what really happened afterwards is added beside them.
 """
 
@@ -21,9 +21,12 @@ _HISTORY_END = dt.date(2022, 2, 28)
 _FORECAST_HISTORY_END = dt.date(2022, 3, 24)
 
 
-def contact_link_prediction(spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END) -> DataFrame:
+def contact_link_prediction(
+    spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END, model_path: str | None = None
+) -> DataFrame:
     """The chance that strangers with several common channels start writing, and whether they did within 31 days."""
-    events, model_path = EVENTS.read(spark, data_dir), scratch_path(spark, "model")
+    events = EVENTS.read(spark, data_dir)
+    model_path = model_path or scratch_path(spark, "model")
     history = events.where(F.col("date") <= last_date)
     known = checkpoint(subscriptions(history)), checkpoint(contact_pairs(history))
     links.fit_link_model(*known, last_date, model_path)
@@ -31,9 +34,12 @@ def contact_link_prediction(spark: SparkSession, data_dir: str, last_date: dt.da
     return _with_outcome(links.score_links(*known, last_date, model_path), wrote, USER_PAIR, "became_contact")
 
 
-def channel_recommendation(spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END) -> DataFrame:
+def channel_recommendation(
+    spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END, model_path: str | None = None
+) -> DataFrame:
     """The five channels to offer each user next, and whether the user subscribed to them later."""
-    events, model_path = EVENTS.read(spark, data_dir), scratch_path(spark, "model")
+    events = EVENTS.read(spark, data_dir)
+    model_path = model_path or scratch_path(spark, "model")
     evidence = channels.Evidence.of(events.where(F.col("date") <= last_date))
     channels.fit_channel_model(evidence, last_date, model_path)
     later = subscriptions(events.where(F.col("date") > last_date))
@@ -41,27 +47,34 @@ def channel_recommendation(spark: SparkSession, data_dir: str, last_date: dt.dat
     return _with_outcome(offers, later, ["user_id", "channel_id"], "subscribed_later")
 
 
-def user_churn_prediction(spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END) -> DataFrame:
+def user_churn_prediction(
+    spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END, model_path: str | None = None
+) -> DataFrame:
     """The chance that each recently active user stays silent for the next 14 days, and whether they did."""
-    activity, model_path = checkpoint(churn.active_days(EVENTS.read(spark, data_dir))), scratch_path(spark, "model")
+    activity = checkpoint(churn.active_days(EVENTS.read(spark, data_dir)))
+    model_path = model_path or scratch_path(spark, "model")
     churn.fit_churn_model(activity, last_date, model_path)
     returned = _days_after(activity, last_date, churn.CHURN_DAYS).select("user_id").distinct()
     scored = _with_outcome(churn.score_churn(activity, last_date, model_path), returned, ["user_id"], "returned")
     return scored.withColumn("churned", ~F.col("returned")).drop("returned")
 
 
-def next_city_prediction(spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END) -> DataFrame:
+def next_city_prediction(
+    spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END, model_path: str | None = None
+) -> DataFrame:
     """Every later move between cities, with the destination that the model expected."""
     located, cities = read_located_and_cities(spark, data_dir)
-    located, model_path = stage(located), scratch_path(spark, "model")
+    located = stage(located)
+    model_path = model_path or scratch_path(spark, "model")
     next_city.fit_next_city_model(located.where(F.col("date") <= last_date), cities, model_path)
     later = moves(located).where(F.col("date") > last_date).drop("left_ts")
     return next_city.with_predicted_city(checkpoint(later), model_path)
 
 
-def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Users in five segments by how much they write and travel."""
-    users, model_path = checkpoint(segments.user_measures(read_located(spark, data_dir))), scratch_path(spark, "model")
+    users = checkpoint(segments.user_measures(read_located(spark, data_dir)))
+    model_path = model_path or scratch_path(spark, "model")
     if not segments.differ(users):
         return users.withColumn("segment", F.lit(0))
     segments.fit_segments(users, model_path)
@@ -81,10 +94,10 @@ def zone_message_forecast(spark: SparkSession, data_dir: str, last_date: dt.date
     )
 
 
-def automated_account_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def automated_account_detection(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every sender's signs of automation or faked positions, with a score, a flag and the reason for it."""
     signals = checkpoint(automated.account_signals(EVENTS.read(spark, data_dir), read_cities(spark, data_dir)))
-    model_path = scratch_path(spark, "model")
+    model_path = model_path or scratch_path(spark, "model")
     automated.fit_account_model(signals, model_path)
     return automated.flag_accounts(signals, model_path)
 

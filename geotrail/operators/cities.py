@@ -1,9 +1,9 @@
 """The city dimension, and placing rows in their nearest city."""
 
-from itertools import batched
+from itertools import batched, pairwise
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import AXES, centre_point, distance_km, millimetres, position_point
@@ -21,15 +21,17 @@ _CENTRES_PER_METHOD = 24
 class Centres:
     """A table of ``city_id, centre`` in which the nearest centre can be looked up.
 
-    A small table is compiled into one expression, so that a lookup needs neither a join nor a
-    shuffle. A larger one is searched with ``with_nearest_site``.
+    A small table is read once and compiled into one expression, so that a lookup needs neither a join
+    nor a shuffle. A larger one is searched with ``with_nearest_site``.
     """
 
     def __init__(self, table: DataFrame):
         limit = INLINE_CITIES.of(table.sparkSession)
-        head = table.limit(limit + 1).collect()
-        self.table = table
-        self._rows = sorted(head, key=lambda row: row.city_id) if 0 < len(head) <= limit else None
+        head = table.limit(limit + 1).toArrow()
+        self.table, self._rows = table, None
+        if 0 < head.num_rows <= limit:
+            self.table = table.sparkSession.createDataFrame(head.sort_by("city_id"), table.schema)
+            self._rows = self.table.select("city_id", "centre").collect()
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``city_id`` nearest to each row's ``lat, lon`` and its ``distance_km``.
@@ -86,14 +88,21 @@ class Cities(Centres):
     """The validated city dimension, with each city's ``centre`` as a point."""
 
     def __init__(self, dimension: DataFrame):
-        _refuse_faults(dimension)
         super().__init__(dimension.withColumn("centre", centre_point()))
+        _refuse_faults(self.table)
+        if repeated := self._repeated_city():
+            raise ValueError(f"city {repeated.city_id} is listed more than once")
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Self:
         """Load the dimension. Raises ``ValueError`` if a city is faulty."""
         return cls(read_table(spark, path, schemas.CITIES))
 
+    def _repeated_city(self) -> Row | None:
+        if self._rows:
+            return next((row for row, following in pairwise(self._rows) if row.city_id == following.city_id), None)
+        return self.table.groupBy("city_id").count().where(F.col("count") > 1).first()
+
 
 def _refuse_faults(dimension: DataFrame) -> None:
     in_range = (F.abs(F.degrees("rad_latitude")) <= 90.000001) & (F.abs(F.degrees("rad_longitude")) <= 180.000001)
@@ -101,7 +110,6 @@ def _refuse_faults(dimension: DataFrame) -> None:
         F.when(F.col("city_id").isNull() | F.col("city_name").isNull(), "lacks an id or a name")
         .when(~is_time_zone(F.col("timezone")), F.format_string("has the unknown time zone '%s'", "timezone"))
         .when(~in_range.eqNullSafe(True), "has no centre on the sphere")
-        .when(F.count("*").over(Window.partitionBy("city_id")) > 1, "is listed more than once")
     )
     faulty = dimension.select("city_id", fault.alias("fault")).where(F.col("fault").isNotNull()).first()
     if faulty:

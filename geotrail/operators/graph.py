@@ -16,6 +16,9 @@ from geotrail.sources.scratch import checkpoint, stage
 # Takes one row per ``vertex`` with a ``value``; returns that value once at the target of each of its edges.
 Send = Callable[[DataFrame], DataFrame]
 
+# A search stores its finished layers together once there are this many, so that its plan stays small.
+_LAYERS_IN_PLAN = 16
+
 
 @contextmanager
 def sending_along(edges: DataFrame) -> Iterator[Send]:
@@ -94,16 +97,18 @@ def label_propagation(edges: DataFrame, iterations: int) -> DataFrame:
 def spread(edges: DataFrame, seeds: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Breadth-first search from seeds ``vertex, value`` until nobody is added; returns ``vertex, value, step``.
 
-    ``edges`` holds distinct ``source, target`` in both directions. ``choose`` picks one of the values
-    that reach a vertex on the step at which it is found.
+    ``edges`` holds distinct, checkpointed ``source, target`` in both directions. ``choose`` picks one of the
+    values that reach a vertex on the step at which it is found.
     """
-    layers = [checkpoint(seeds.select("vertex", "value"))]
-    with sending_along(checkpoint(edges)) as send:
+    layers, steps = [checkpoint(seeds.select("vertex", "value", F.lit(0).alias("step")))], count(1)
+    with sending_along(edges) as send:
         while not layers[-1].isEmpty():
             # Edges run both ways, so a neighbour found earlier can only lie in the last two layers.
-            known = reduce(DataFrame.union, layers[-2:])
-            layers.append(checkpoint(choose(send(layers[-1])).join(known, "vertex", "left_anti")))
-    return reduce(DataFrame.union, (layer.withColumn("step", F.lit(step)) for step, layer in enumerate(layers)))
+            reached = choose(send(layers[-1])).join(reduce(DataFrame.union, layers[-2:]), "vertex", "left_anti")
+            layers.append(checkpoint(reached.withColumn("step", F.lit(next(steps)))))
+            if len(layers) > _LAYERS_IN_PLAN:
+                layers[:-2] = [stage(reduce(DataFrame.union, layers[:-2]))]
+    return reduce(DataFrame.union, layers)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

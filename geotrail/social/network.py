@@ -65,7 +65,7 @@ def hops_from_largest_channel(subscriptions: DataFrame, contacts: DataFrame) ->
     largest = subscriptions.groupBy("channel_id").count().orderBy(F.desc("count"), "channel_id").limit(1)
     audience = subscriptions.join(F.broadcast(largest), "channel_id", "left_semi")
     seeds = audience.select(F.col("user_id").alias("vertex"), F.col("user_id").alias("value"))
-    reached = graph.spread(_edges(contacts), seeds, graph.smallest)
+    reached = graph.spread(checkpoint(_edges(contacts)), seeds, graph.smallest)
     return reached.select("vertex", "step", "value").toDF("user_id", "hops", "source_id")
 
 

@@ -1,6 +1,7 @@
 """Layers and marts: Parquet datasets that are written and replaced one day or month at a time."""
 
 import datetime as dt
+import logging
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
@@ -15,6 +16,8 @@ from geotrail.sources.scratch import stage
 
 FINISHED_MARKER = "_SUCCESS"
 
+_log = logging.getLogger(__name__)
+
 
 class UnfinishedPeriodError(RuntimeError):
     """A job asked for a period that is missing or only half written."""
@@ -76,6 +79,9 @@ class PeriodTable:
         need neither a shuffle against small files nor a staged copy.
         """
         wanted = sorted(set(periods))
+        if not wanted:
+            return
+        _log.info("writing %d period(s) of %s, from %s to %s", len(wanted), self.folder.path, wanted[0], wanted[-1])
         if len(wanted) == 1:
             self._overwrite(rows, wanted[0])
             return
@@ -94,6 +100,7 @@ class PeriodTable:
     def append(self, rows: DataFrame, periods: Sequence[dt.date]) -> None:
         """Add rows to the given periods, which then count as finished anew."""
         if periods:
+            _log.info("adding to %d period(s) of %s", len(periods), self.folder.path)
             writer = rows.hint("rebalance", self.column, *self._split_by).write.mode("append")
             # Its own attempt number keeps the job from committing files that a killed one left behind.
             writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))

@@ -1,6 +1,7 @@
 """Tables that are kept up to date by merging batches into them."""
 
 import json
+import logging
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from functools import reduce
@@ -16,6 +17,8 @@ from geotrail.sources.scratch import checkpoint
 _PART = "part"
 _KEY_BUCKETS = 8
 
+_log = logging.getLogger(__name__)
+
 
 def key_bucket(key: str) -> Column:
     """A part for tables without a time axis: a hash bucket of the key."""
@@ -94,3 +97,4 @@ class StandingTable:
         }
         self._folder.publish_text(f"_commits/{commit['number']:012d}.json", json.dumps(commit))
         self._commit = commit
+        _log.info("version %d of %s rewrote %d part(s)", commit["number"], self._folder.path, len(written))

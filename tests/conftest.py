@@ -8,25 +8,10 @@ from itertools import count
 import pytest
 from pyspark.sql import SparkSession
 
-from geotrail import settings
 from geotrail.session import build_session
 from tests.awkward import awkward_tables
 from tests.rows import write_tables
-
-TEST_SETTINGS = {
-    "spark.master": "local[*]",
-    "spark.driver.memory": "8g",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.ui.showConsoleProgress": "false",
-    # Any join without a condition fails the test that runs it.
-    "spark.sql.crossJoin.enabled": "false",
-    # The suite runs thousands of tiny jobs, many of them alike.
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
-}
-
-# These send even tiny inputs down the paths for hot keys and large groups.
-LOW_LIMITS = {settings.HOT_KEY_ROWS.key: 12, settings.LARGE_GROUP.key: 6, settings.LEAF_SITES.key: 3}
+from tests.sessions import LOW_LIMITS, TEST_SETTINGS
 
 
 @pytest.fixture(scope="session")

@@ -75,6 +75,13 @@ def test_hops_from_the_largest_channel(spark, data, neighbours):
     assert_same_rows(queries.channel_reach_hops(spark, data), expected)
 
 
+def test_a_search_follows_a_chain_to_its_end(spark):
+    links = spark.range(20).selectExpr("id AS source", "id + 1 AS target")
+    seeds = spark.range(1).selectExpr("id AS vertex", "7 AS value")
+    found = graph.spread(links.union(links.select("target", "source")), seeds, graph.smallest)
+    assert_same_rows(found, [(vertex, 7, vertex) for vertex in range(21)])
+
+
 def test_homes_spread_to_contacts(spark, data, neighbours):
     unreached = {user: (None, None) for user in neighbours if neighbours[user]}
     found = unreached | brute_force.spread(neighbours, HOMES, brute_force.commonest)
