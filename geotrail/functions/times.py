@@ -15,7 +15,8 @@ def parse_utc(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss[.SSSSSS]`` as UTC; ``T`` and a closing ``Z`` may occur. Bad text gives null."""
     # A plain cast would also take a bare year, or a bare clock time on today's date.
     starts_with_year = (F.substring(text, 5, 1) == "-") & (text >= "0001")
-    return F.when(starts_with_year, F.concat(F.rtrim(text, F.lit("Z")), F.lit("Z")).try_cast("timestamp"))
+    with_zone = F.when(text.endswith("Z"), text).otherwise(F.concat(text, F.lit("Z")))
+    return F.when(starts_with_year, with_zone.try_cast("timestamp"))
 
 
 def parse_day(text: Column) -> Column:

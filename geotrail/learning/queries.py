@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from geotrail.learning import automated, channels, churn, forecast, links, next_city, segments
 from geotrail.operators.events import USER_PAIR, contact_pairs, subscriptions
 from geotrail.operators.located import located_messages, moves
-from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities
+from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities, stage_located_and_cities
 from geotrail.plans.zone_mart import exact_zone_mart
 from geotrail.sources.inputs import EVENTS
-from geotrail.sources.scratch import checkpoint, scratch_path, stage
+from geotrail.sources.scratch import checkpoint, scratch_path
 
 _HISTORY_END = dt.date(2022, 2, 28)
 _FORECAST_HISTORY_END = dt.date(2022, 3, 24)
@@ -63,8 +63,7 @@ def next_city_prediction(
     spark: SparkSession, data_dir: str, last_date: dt.date = _HISTORY_END, model_path: str | None = None
 ) -> DataFrame:
     """Every later move between cities, with the destination that the model expected."""
-    located, cities = read_located_and_cities(spark, data_dir)
-    located = stage(located)
+    located, cities = stage_located_and_cities(spark, data_dir)
     model_path = model_path or scratch_path(spark, "model")
     next_city.fit_next_city_model(located.where(F.col("date") <= last_date), cities, model_path)
     later = moves(located).where(F.col("date") > last_date).drop("left_ts")

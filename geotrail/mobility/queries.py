@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from geotrail.mobility import hops, travel, whereabouts
 from geotrail.operators.events import message_points
-from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities
+from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities, stage_located_and_cities
 from geotrail.sources.inputs import EVENTS
+from geotrail.sources.scratch import stage
 
 
 def last_message_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,27 +41,27 @@ def intercity_messaging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_path_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that each user passed through over the whole history."""
-    return travel.travel_paths(*read_located_and_cities(spark, data_dir))
+    return travel.travel_paths(*stage_located_and_cities(spark, data_dir))
 
 
 def city_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's history cut into stays in a city, with arrival and departure."""
-    return travel.stays(read_located(spark, data_dir))
+    return travel.stays(stage(read_located(spark, data_dir)))
 
 
 def trips_from_home(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's trips away from their home city."""
-    return travel.trips(*read_located_and_cities(spark, data_dir))
+    return travel.trips(*stage_located_and_cities(spark, data_dir))
 
 
 def city_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly matrix of travel between cities."""
-    return travel.weekly_flows(read_located(spark, data_dir))
+    return travel.weekly_flows(stage(read_located(spark, data_dir)))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes of three to five cities that at least two users travel."""
-    return travel.shared_routes(read_located(spark, data_dir))
+    return travel.shared_routes(stage(read_located(spark, data_dir)))
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:

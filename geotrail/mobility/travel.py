@@ -1,4 +1,7 @@
-"""Travel between cities: paths, stays, trips, flows and routes."""
+"""Travel between cities: paths, stays, trips, flows and routes.
+
+``located`` is read several times, so pass the stored layer or a staged copy.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +17,8 @@ from geotrail.sources.scratch import stage
 
 def travel_paths(located: DataFrame, cities: Cities) -> DataFrame:
     """The cities that each user passed through over the whole history: A A B B A gives A, B, A."""
-    messages = stage(located.select(*MESSAGE_KEY, "city_id"))
     paths = (
-        Sequences.of(messages, ["user_id"], ["message_ts", "date"])
+        Sequences.of(located.select(*MESSAGE_KEY, "city_id"), ["user_id"], ["message_ts", "date"])
         .change_points("city_id")
         .transform(lambda arrivals: cities.attach(arrivals, "city_name"))
         .to_arrays("path", F.struct("city_id", "city_name"))
@@ -46,13 +48,13 @@ def stays(located: DataFrame) -> DataFrame:
 
 def trips(located: DataFrame, cities: Cities, home_days: int = HOME_DAYS) -> DataFrame:
     """Each run of messages away from a user's present home that directly follows a message from there."""
-    located = stage(located.select(*MESSAGE_KEY, "city_id"))
     homes = latest_homes(city_streaks(located), home_days).select("user_id", F.col("city_id").alias("home_city_id"))
+    of_residents = stage(salted_join(located.select(*MESSAGE_KEY, "city_id"), stage(homes), ["user_id"]))
     home = F.col("home_city_id")
     sets_out, returns = F.col("previous.city_id").eqNullSafe(home), F.col("following.city_id") == home
     trip = ["user_id", "trip_no", "home_city_id"]
     visited = (
-        tracks(salted_join(located, stage(homes), ["user_id"]))
+        tracks(of_residents)
         .with_neighbours("city_id", "message_ts")
         .where(F.col("city_id") != home)
         .with_running_total("trip_no", sets_out.cast("int"))

@@ -39,13 +39,12 @@ def first_messages(located: DataFrame) -> DataFrame:
 
 
 def tracks(located: DataFrame) -> Sequences:
-    """Each user's located messages that have a time, ordered by time, then date."""
-    timed = located.where(F.col("message_ts").isNotNull())
-    return Sequences.of(stage(timed), ["user_id"], ["message_ts", "date"])
+    """Each user's stored located messages that have a time, ordered by time, then date."""
+    return Sequences.of(located.where(F.col("message_ts").isNotNull()), ["user_id"], ["message_ts", "date"])
 
 
 def moves(located: DataFrame) -> DataFrame:
-    """Neighbouring messages of a track in different cities. ``date`` is that of the later one."""
+    """Neighbouring messages of the ``tracks`` in different cities. ``date`` is that of the later one."""
     steps = tracks(located.select(*MESSAGE_KEY, "city_id")).with_neighbours("city_id", "message_ts").rows
     return steps.where(F.col("previous.city_id") != F.col("city_id")).select(
         "user_id",

@@ -14,15 +14,14 @@ def run_days() -> Column:
 def consecutive_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's maximal runs of consecutive dates: ``first_date``, ``last_date``, ``days`` and ``anchor``.
 
-    The anchor is a run's first date less one day for each earlier date of its key. Dates are made
-    distinct first, so the calendar bounds every window.
+    The anchor is a run's first date less one day for each earlier date of its key. The only shuffle is
+    that of each key's set of dates, which the calendar bounds however many rows the key has.
     """
-    earlier_dates = F.row_number().over(Window.partitionBy(*keys).orderBy("date")) - 1
     return (
-        rows.select(*keys, "date")
-        .distinct()
-        .withColumn("anchor", F.date_sub("date", earlier_dates))
-        .groupBy(*keys, "anchor")
+        rows.groupBy(*keys)
+        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
+        .select(*keys, F.posexplode("dates").alias("earlier_dates", "date"))
+        .groupBy(*keys, F.date_sub("date", "earlier_dates").alias("anchor"))
         .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
         .withColumn("days", run_days())
     )

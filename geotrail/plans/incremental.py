@@ -41,10 +41,10 @@ def advance_lake(
 
 
 def advance_user_mart(spark: SparkSession, dates: Sequence[dt.date], cities: Cities, lake: Lake) -> None:
-    """Build the unfinished ones of these days, with homes from the streaks of all days located so far."""
+    """Build the unfinished ones of these days, with homes from the streaks up to the last of them."""
     located, mart = located_layer(spark, lake.located), user_mart_table(spark, lake.user_mart)
     if pending := mart.pending(dates, located.finished()):
-        streaks = with_anchor(STREAKS.catch_up(located, lake.streaks), ["user_id", "city_id"])
+        streaks = with_anchor(STREAKS.catch_up(located, max(pending), lake.streaks), ["user_id", "city_id"])
         mart.replace(user_mart(located.read(pending), cities.attach(earliest_homes(streaks), "city_name")), pending)
 
 
@@ -52,5 +52,8 @@ def advance_recommend_mart(spark: SparkSession, dates: Sequence[dt.date], cities
     """Build the unfinished ones of these run dates from their own messages and the standing ties."""
     events, mart = event_layer(spark, lake.events), recommend_mart_table(spark, lake.recommend_mart)
     if pending := mart.pending(dates, events.finished()):
-        ties = Ties(SUBSCRIPTIONS.catch_up(events, lake.subscriptions), CONTACTS.catch_up(events, lake.contacts))
+        ties = Ties(
+            SUBSCRIPTIONS.catch_up(events, max(pending), lake.subscriptions),
+            CONTACTS.catch_up(events, max(pending), lake.contacts),
+        )
         mart.replace(recommend_mart(events.read(pending), ties, cities, pending), pending)

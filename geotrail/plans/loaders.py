@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from geotrail.operators.cities import Cities
 from geotrail.operators.located import located_messages
 from geotrail.sources.inputs import CITIES, EVENTS
+from geotrail.sources.scratch import stage
 
 # The day that single-day queries report on unless they are given another.
 DEFAULT_RUN_DATE = dt.date(2022, 2, 1)
@@ -26,3 +27,9 @@ def read_located_and_cities(spark: SparkSession, data_dir: str) -> tuple[DataFra
 def read_located(spark: SparkSession, data_dir: str) -> DataFrame:
     """The located messages of a data folder's raw events."""
     return read_located_and_cities(spark, data_dir)[0]
+
+
+def stage_located_and_cities(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cities]:
+    """``read_located_and_cities`` for a query that reads the messages several times."""
+    located, cities = read_located_and_cities(spark, data_dir)
+    return stage(located), cities

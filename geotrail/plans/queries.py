@@ -248,7 +248,7 @@ def user_mart_incremental(spark: SparkSession, data_dir: str, date: dt.date = DE
     """One day's user mart as the daily run builds it: from that day and the standing streaks, blind to later dates."""
     lake, events, cities = _new_lake(spark), EVENTS.read(spark, data_dir), read_cities(spark, data_dir)
     layers.store_located(events, cities, dates_in(events.where(F.col("date") < date)), lake.located)
-    standing.STREAKS.catch_up(stored.located_layer(spark, lake.located), lake.streaks)
+    standing.STREAKS.catch_up(stored.located_layer(spark, lake.located), date, lake.streaks)
 
     layers.store_located(events, cities, [date], lake.located)
     incremental.advance_user_mart(spark, [date], cities, lake)
@@ -258,8 +258,8 @@ def user_mart_incremental(spark: SparkSession, data_dir: str, date: dt.date = DE
 def recommend_mart_incremental(spark: SparkSession, data_dir: str, date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """One day's recommendations as the daily run builds them: from that day's messages and the standing ties."""
     lake = _lake_with_events_up_to(spark, data_dir, [date - _ONE_DAY])
-    standing.SUBSCRIPTIONS.catch_up(stored.event_layer(spark, lake.events), lake.subscriptions)
-    standing.CONTACTS.catch_up(stored.event_layer(spark, lake.events), lake.contacts)
+    standing.SUBSCRIPTIONS.catch_up(stored.event_layer(spark, lake.events), date, lake.subscriptions)
+    standing.CONTACTS.catch_up(stored.event_layer(spark, lake.events), date, lake.contacts)
 
     layers.load_events_day(spark, date, EVENTS.path(data_dir), lake.events)
     incremental.advance_recommend_mart(spark, [date], read_cities(spark, data_dir), lake)

@@ -38,14 +38,15 @@ class Summary:
             batch = self.of_batch(rows.where(F.col("date").isin(new)))
             table.merge(batch, self.combine, table.progress | dict.fromkeys(map(str, new)))
 
-    def catch_up(self, layer: PeriodTable, path: str) -> DataFrame:
-        """Make the table cover exactly the days of a layer, and return its rows. Only the new days are read.
+    def catch_up(self, layer: PeriodTable, last_date: dt.date, path: str) -> DataFrame:
+        """Make the table cover a layer's days up to a date, and return its rows. Only the new days are read.
 
         The exception is a day that was replaced after it was merged. Its old rows cannot be taken back
-        out, so the table is built again from the whole layer.
+        out, so the table is built again from all its days.
         """
-        table, days = self.table(layer.spark, path), layer.periods()
-        finished_at = {str(date): time for date, time in layer.finished().items()}
+        table, finished = self.table(layer.spark, path), layer.finished()
+        days = [date for date in layer.periods() if date <= last_date or str(date) in table.progress]
+        finished_at = {str(date): finished.get(date) for date in days}
         if not table.progress.items() <= finished_at.items():
             table.replace(table.parts, self.of_batch(layer.read(days)), finished_at)
         elif new := [date for date in days if str(date) not in table.progress]:

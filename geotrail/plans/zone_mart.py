@@ -6,13 +6,13 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geotrail.functions.fields import REACTION, SUBSCRIPTION, is_type
+from geotrail.functions.fields import MESSAGE, REACTION, SUBSCRIPTION, count_by_type, is_type
 from geotrail.functions.times import month_of, null_first, week_of
-from geotrail.operators.events import daily_activity
+from geotrail.operators.events import typed_events
 from geotrail.periods import Day, by_month, parse_month
 from geotrail.sources.layers import event_layer, located_layer, zone_mart_table
 
-_MEASURES = (REACTION, SUBSCRIPTION, "message", "user")
+_MEASURES = (REACTION, SUBSCRIPTION, MESSAGE, "user")
 
 
 def zone_mart(events: DataFrame, located: DataFrame) -> DataFrame:
@@ -31,8 +31,7 @@ def weighted_totals(events: DataFrame, located: DataFrame) -> DataFrame:
 
 def exact_zone_mart(events: DataFrame, located: DataFrame) -> DataFrame:
     """The mart with quiet weeks kept and each event counted once, in the zone of its user's last message that day."""
-    ends_the_day = F.col("last_time") == F.max("last_time").over(Window.partitionBy("user_id", "date"))
-    return _mart(events, located, lambda count: F.when(ends_the_day, count).otherwise(0))
+    return _mart(events, located, lambda count: F.when(F.col("ends_the_day"), count).otherwise(0))
 
 
 def build_zone_mart_month(spark: SparkSession, month: Day, events_path: str, located_path: str, mart_path: str) -> None:
@@ -72,23 +71,11 @@ def store_zone_mart(
 
 
 def _mart(events: DataFrame, located: DataFrame, credit: Callable[[Column], Column]) -> DataFrame:
-    """``credit`` turns a user's count of one day into what one zone that they wrote in receives.
-
-    Both inputs shrink to a row per user, day and zone before they meet, which also bounds each window.
-    """
-    visits = located.groupBy("user_id", "date", F.col("city_id").alias("zone_id")).agg(
-        F.count("*").alias("message"),
-        F.min(null_first("message_ts")).alias("first_time"),
-        F.max(null_first("message_ts")).alias("last_time"),
-    )
-    activity = daily_activity(events.where(is_type(REACTION, SUBSCRIPTION)))
-    credits = {kind: credit(F.coalesce(f"day_user_{kind}", F.lit(0))) for kind in (REACTION, SUBSCRIPTION)}
-    first_of_month = F.row_number().over(Window.partitionBy("user_id", "month").orderBy("first_time", "date")) == 1
+    """``credit`` turns a user's count of one day into what one of their ``_visits`` receives."""
     weeks = (
-        visits.join(activity, ["user_id", "date"], "left")
-        .withColumns(credits | {"week": week_of("date"), "month": month_of("date")})
-        .withColumn("user", first_of_month.cast("bigint"))
-        .groupBy("zone_id", "week", "month")
+        _visits(events, located)
+        .withColumns({kind: credit(F.col(kind)) for kind in (REACTION, SUBSCRIPTION)})
+        .groupBy("zone_id", week_of("date").alias("week"), month_of("date").alias("month"))
         .agg(*(F.sum(measure).alias(f"week_{measure}") for measure in _MEASURES))
     )
     zone_month = Window.partitionBy("zone_id", "month")
@@ -96,3 +83,28 @@ def _mart(events: DataFrame, located: DataFrame, credit: Callable[[Column], Colu
     for measure in _MEASURES:
         totals += [F.sum(f"week_{measure}").over(zone_month).alias(f"month_{measure}"), f"week_{measure}"]
     return weeks.select("zone_id", "week", "month", *totals)
+
+
+def _visits(events: DataFrame, located: DataFrame) -> DataFrame:
+    """One row per user, date and zone, with the messages there and the whole day's reactions and subscriptions.
+
+    ``user`` is 1 for a user's first visit of the month, and ``ends_the_day`` marks their last of the date.
+    Reactions and subscriptions are counted as a visit to no zone, so both inputs shrink in one aggregation
+    and meet in one window, which the calendar and the cities bound.
+    """
+    messages = located.select("user_id", "date", F.lit(MESSAGE), "city_id", null_first("message_ts"))
+    others = typed_events(events.where(is_type(REACTION, SUBSCRIPTION))).select("user_id", "date", "event_type")
+    visits = (
+        messages.toDF(*others.columns, "zone_id", "time")
+        .unionByName(others, allowMissingColumns=True)
+        .groupBy("user_id", "date", "zone_id")
+        .agg(*count_by_type("{}"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    )
+    by_date = Window.partitionBy("user_id", "month").orderBy("date")
+    day = by_date.rangeBetween(Window.currentRow, Window.currentRow)
+    month = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start = F.when(F.col("zone_id").isNotNull(), F.struct("first_time", "date"))
+    context = {kind: F.sum(kind).over(day) for kind in (REACTION, SUBSCRIPTION)}
+    context["user"] = (start == F.min(start).over(month)).cast("bigint")
+    context["ends_the_day"] = F.col("last_time") == F.max("last_time").over(day)
+    return visits.withColumn("month", month_of("date")).withColumns(context).where(F.col("zone_id").isNotNull())

@@ -49,11 +49,9 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
     positions = positioned_messages(events).where(F.col("date") == date).select("user_id", "lat", "lon").distinct()
     spots = checkpoint(positions.select(F.col("user_id").alias("member"), position_point().alias("point")))
 
-    roamers, contacts = roamers_among(spots, ["member"]), contact_pairs(events).toDF(*MEMBER_PAIR, "first_date")
+    roamers = roamers_among(spots, ["member"])
     settled = checkpoint(memberships.join(roamers, "member", "left_anti"))
-    of_settled = _exceptional_pairs(settled, contacts).withColumn("in_bulk", F.col("shared"))
-    of_roamers = pairs_involving(roamers, memberships).join(contacts, MEMBER_PAIR, "left")
-    exceptions = _with_proximity(checkpoint(of_settled.unionByName(of_roamers.withColumn("in_bulk", F.lit(0)))), spots)
+    exceptions = _exceptional_pairs(settled, pairs_involving(roamers, memberships), contact_pairs(events))
 
     converted = F.coalesce(F.col("first_date") > date, F.lit(False))
     were_strangers = F.col("first_date").isNull() | converted
@@ -66,7 +64,7 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
     return (
         _pairs_per_channel(settled, spots)
         .select("proximity", F.lit(1).alias("shared_channels"), "pairs", F.lit(False).alias("converted"))
-        .union(exceptions.select("proximity", corrections))
+        .union(_with_proximity(exceptions, spots).select("proximity", corrections))
         .groupBy("proximity", "shared_channels")
         .agg(F.sum("pairs").alias("pair_count"), F.count_if("converted").alias("converted_pairs"))
         .where(F.col("pair_count") > 0)
@@ -74,11 +72,13 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
     )
 
 
-def _exceptional_pairs(memberships: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Pairs with several common channels, or with one and a message: ``shared``, and that message's ``first_date``."""
-    written = common_groups(contacts, memberships)
-    written = written.groupBy(*MEMBER_PAIR, "first_date").agg(F.count("*").alias("shared"))
-    return pairs_sharing_several(memberships).join(written, [*MEMBER_PAIR, "shared"], "full")
+def _exceptional_pairs(settled: DataFrame, of_roamers: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Each with its ``shared`` channels, how often it is counted ``in_bulk``, and the ``first_date`` it wrote on."""
+    contacts = checkpoint(contacts.toDF(*MEMBER_PAIR, "first_date"))
+    written = common_groups(contacts, settled).groupBy(MEMBER_PAIR).count()
+    of_settled = pairs_sharing_several(settled).union(written).distinct()
+    listed = of_settled.withColumn("in_bulk", F.col("shared")).union(of_roamers.withColumn("in_bulk", F.lit(0)))
+    return checkpoint(listed.join(contacts, MEMBER_PAIR, "left"))
 
 
 def _with_proximity(pairs: DataFrame, spots: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from geotrail.operators.located import city_streaks, latest_homes
 from geotrail.plans.loaders import DEFAULT_RUN_DATE, read_located
 from geotrail.social import conversion, meetings, network, suggestions
 from geotrail.sources.inputs import EVENTS
+from geotrail.sources.scratch import stage
 
 
 def channel_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,7 @@ def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_companions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contacts who moved between the same cities on the same day."""
-    return meetings.companions(read_located(spark, data_dir), contact_pairs(EVENTS.read(spark, data_dir)))
+    return meetings.companions(stage(read_located(spark, data_dir)), contact_pairs(EVENTS.read(spark, data_dir)))
 
 
 def contact_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

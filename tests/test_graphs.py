@@ -61,6 +61,14 @@ def test_communities(spark, data, neighbours):
     assert_same_rows(queries.contact_communities(spark, data), expected)
 
 
+def test_a_result_outlives_the_blocks_that_executors_hold(spark):
+    edges = spark.createDataFrame([(1, 2), (2, 1)], "source bigint, target bigint")
+    labels = graph.label_propagation(edges, iterations=2)
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(labels, [(1, 1), (2, 1)])
+
+
 def test_influence(spark, data, edges):
     distinct = {(source, target) for source, target in edges if source != target}
     senders, recipients = (Counter(ends) for ends in zip(*distinct, strict=True))

@@ -94,11 +94,12 @@ def test_the_daily_run_equals_a_full_build_without_reading_earlier_days(spark, d
     assert values(homes, "date", "user_id", "home_city") == [(DAY, 1, "Alpha")]
 
 
-def test_a_standing_table_forgets_the_rows_of_a_replaced_day(spark, tables, tmp_path):
+def test_a_standing_table_forgets_a_replaced_day_and_leaves_later_days_out(spark, tables, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
+    layers.load_events_day(spark, DAY, EVENTS.path(tables(subscription(1, 9, DAY))), lake.events)
     for channel in (7, 8):
-        layers.load_events_day(spark, DAY, EVENTS.path(tables(subscription(1, channel, DAY))), lake.events)
-        followed = standing.SUBSCRIPTIONS.catch_up(stored.event_layer(spark, lake.events), lake.subscriptions)
+        layers.load_events_day(spark, EVE, EVENTS.path(tables(subscription(1, channel, EVE))), lake.events)
+        followed = standing.SUBSCRIPTIONS.catch_up(stored.event_layer(spark, lake.events), EVE, lake.subscriptions)
         assert values(followed, "channel_id") == [channel]
 
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrail.operators.events import positioned_messages, subscriptions
-from geotrail.operators.located import located_messages
+from geotrail.operators.located import city_streaks, located_messages
 from geotrail.plans import layers, zone_mart
 from geotrail.plans.loaders import read_cities, read_located
 from geotrail.sources.inputs import EVENTS
@@ -53,6 +53,12 @@ def test_jobs_on_the_layer_open_only_the_folders_of_their_event_type(spark, smal
 def test_the_zone_mart_reads_each_input_once_and_no_message_text(spark, small_lake, plan_of):
     plan = plan_of(zone_mart.zone_mart(EVENTS.read(spark, small_lake), read_located(spark, small_lake)))
     assert plan.count("FileScan") == 2 and "message:string" not in plan
+    assert shuffles(plan) == 5 and "Join" not in plan
+
+
+def test_streaks_take_one_shuffle(spark, plan_of):
+    located = spark.createDataFrame([], "user_id bigint, city_id bigint, date date")
+    assert shuffles(plan_of(city_streaks(located))) == 1
 
 
 def test_few_districts_are_searched_once_without_a_further_shuffle(spark, small_lake, plan_of):

@@ -113,6 +113,19 @@ def test_an_alert_comes_once_its_hour_is_closed_and_never_changes(spark, tables,
     assert dict(job.set_aside().groupBy("reason").count().collect()) == {"future": 1, "late": 503}
 
 
+def test_a_running_stream_takes_files_in_batches_of_limited_size(spark, tables, tmp_path):
+    data, inbox = tables(*crowd(6, "2022-02-01", "10:30:00")), str(tmp_path / "inbox")
+    EVENTS.read(spark, data).repartition(2).write.parquet(inbox)
+    job = HourlyCounts(spark, str(tmp_path / "job"), CITIES.path(data))
+    query = job.start(inbox, interval="1 second", max_batch_bytes=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [progress.numInputRows for progress in query.recentProgress][:2] == [3, 3]
+    assert values(job.result(), "zone_id", "message_count") == [(1, 6)]
+
+
 def test_replay_gives_one_batch_per_wave(spark, tables, tmp_path):
     events = EVENTS.read(spark, tables(*(message(user) for user in (2, 10, 10, -1))))
     job, batches = Sessions(spark, str(tmp_path / "job")), []
