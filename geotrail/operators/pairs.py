@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geotrail.operators.columns import side_name, suffixed
 from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions, salted_fan_out
-from geotrail.settings import LARGE_GROUP, SHUFFLE_PARTITIONS
+from geotrail.settings import BROADCAST_ROWS, LARGE_GROUP, SHUFFLE_PARTITIONS
 from geotrail.sources.scratch import checkpoint, stage
 
 MEMBER_PAIR = ["member_left", "member_right"]
@@ -39,14 +39,20 @@ def tiled_pairs(rows: DataFrame, keys: Sequence[str], member: str) -> DataFrame:
 def with_rows_of_both(pairs: DataFrame, rows: DataFrame, member: str) -> DataFrame:
     """Join each pair to every row of its left ``member`` and every row of its right one.
 
-    A member with many rows is spread over several tasks. ``rows`` must be distinct and checkpointed.
+    A member with many rows is spread over several tasks. If a count proves the rows few, those of the right
+    member are broadcast, which saves shuffling the multiplied pairs. ``rows`` must be distinct and checkpointed.
     """
     busy = HotKeys(rows, [member], LARGE_GROUP)
-    for side in ("left", "right"):
+
+    def with_rows_of(side: str, so_far: DataFrame) -> DataFrame:
         own = side_name(member, side)
-        joined = busy.join(suffixed(rows, side, keep=[member]), pairs.withColumnRenamed(own, member))
-        pairs = joined.withColumnRenamed(member, own)
-    return pairs
+        joined = busy.fan_out(suffixed(rows, side, keep=[member]), so_far.withColumnRenamed(own, member))
+        return joined.withColumnRenamed(member, own)
+
+    with_left = with_rows_of("left", pairs)
+    if rows.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+        return with_left.join(F.broadcast(suffixed(rows, "right")), side_name(member, "right"))
+    return with_rows_of("right", with_left)
 
 
 def as_memberships(rows: DataFrame, member: str, group: str) -> DataFrame:

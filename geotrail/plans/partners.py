@@ -16,14 +16,13 @@ from geotrail.operators.sequences import Sequences
 from geotrail.plans.candidates import NEAR_KM, are_near, passes_contact_rule, roamers_among
 from geotrail.sources.scratch import checkpoint, stage
 
-# How many blocks of a channel's members one search step reads, and how much wider the next step's are.
-_SEARCH_BLOCKS = 16
+# The seats in the narrowest block, the blocks that a search step reads, and how much wider the next step's are.
+_BLOCKS = 16
 
 _USER_DAY = ["date", "user_id"]
 _CHANNEL = ["date", "channel_id"]
 _SPOT = ["date", "user_left", "lat_left", "lon_left"]
 _SEARCH = [*_SPOT, "channel_id"]
-_BLOCK = [*_CHANNEL, "needs_witness", "block"]
 
 
 def first_partners(members: DataFrame, positions: DataFrame) -> DataFrame:
@@ -47,34 +46,38 @@ def _search_channels(members: DataFrame, spots: DataFrame) -> DataFrame:
     Members who are near each other end each other's search, so the work grows linearly with a channel.
     """
     seated = Sequences.of(members, _CHANNEL, ["user_id"]).numbered("seat").rows
-    seats = checkpoint(seated.join(spots, _USER_DAY))
-    last_seat = seats.agg(F.max("seat")).first()[0] or 0
+    sizes = stage(members.groupBy(_CHANNEL).agg(F.count("*").alias("size")))
+    largest = sizes.agg(F.max("size")).first()[0] or 0
+    seats = checkpoint(seated.join(sizes, _CHANNEL).join(spots, _USER_DAY))
 
-    # A user without contacts can match only one who has some, and is not even offered the others.
-    searches = suffixed(seats, "left", keep=_CHANNEL).withColumn("needs_witness", F.isnull("witness_left"))
-    suits = F.array_distinct(F.array(F.lit(False), F.isnotnull("witness_right")))
-    offers = suffixed(seats, "right", keep=_CHANNEL).withColumn("needs_witness", F.explode(suits))
+    # Most searches end within their own block or the next, so the first step copies each only twice.
+    searches, offers, width = suffixed(seats, "left", keep=_CHANNEL), suffixed(seats, "right", keep=_CHANNEL), _BLOCKS
+    found = [_search_step(searches, offers, _CHANNEL, width, blocks_ahead=range(2))]
 
-    found, width = [_search_step(searches, offers, 1)], _SEARCH_BLOCKS
-    while width < last_seat:
+    # A user without contacts can match only one who has some, and from now on is not even offered the others.
+    searches = searches.withColumn("needs_witness", F.isnull("witness_left"))
+    suits = F.array_distinct(F.array(F.lit(False), F.isnotnull("witness_right")))
+    offers = offers.withColumn("needs_witness", F.explode(suits))
+    while width < largest:
         unanswered = searches.join(found[-1], _SEARCH, "left_anti")
-        searches = checkpoint(unanswered.where(F.col("seat_left") + width < last_seat))
-        found.append(_search_step(searches, offers, width))
-        width *= _SEARCH_BLOCKS
+        searches = checkpoint(unanswered.where(F.col("seat_left") + width < F.col("size_left")))
+        offers = offers.where(F.col("seat_right") > width)
+        found.append(_search_step(searches, offers, [*_CHANNEL, "needs_witness"], width, range(1, _BLOCKS + 1)))
+        width *= _BLOCKS
     return reduce(DataFrame.union, found).select(*_SPOT, "user_right")
 
 
-def _search_step(searches: DataFrame, offers: DataFrame, width: int) -> DataFrame:
-    """Each search's smallest match in the blocks of ``width`` seats that follow its own block, if it has one."""
+def _search_step(searches: DataFrame, offers: DataFrame, on: list[str], width: int, blocks_ahead: range) -> DataFrame:
+    """Each search's smallest match, if it has one, in some blocks of ``width`` seats counted from its own block."""
 
     def block_of(seat: str) -> Column:
         return F.floor(F.col(seat) / width)
 
-    ahead = F.sequence(block_of("seat_left") + 1, block_of("seat_left") + _SEARCH_BLOCKS)
+    blocks = F.sequence(block_of("seat_left") + blocks_ahead[0], block_of("seat_left") + blocks_ahead[-1])
     return checkpoint(
-        searches.withColumn("block", F.explode(ahead))
-        .join(offers.withColumn("block", block_of("seat_right")), _BLOCK)
-        .where(passes_contact_rule() & are_near())
+        searches.withColumn("block", F.explode(blocks))
+        .join(offers.withColumn("block", block_of("seat_right")), [*on, "block"])
+        .where((F.col("seat_left") < F.col("seat_right")) & passes_contact_rule() & are_near())
         .groupBy(_SEARCH)
         .agg(F.min("user_right").alias("user_right"))
     )

@@ -11,6 +11,7 @@ from geotrail.functions.times import latest_first, local_time, utc_day
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import USER_PAIR, positioned_messages
 from geotrail.operators.ranking import first_per
+from geotrail.operators.sequences import Sequences
 from geotrail.periods import Day, date_range, parse_date
 from geotrail.plans.candidates import Ties, are_near, channel_members, km_apart, spot_pairs
 from geotrail.plans.partners import first_partners
@@ -71,15 +72,18 @@ def pair_mart(events: DataFrame, ties: Ties, cities: Cities, date: dt.date) -> D
     """
     messages = positioned_messages(events).where(F.col("date") == date)
     latest = messages.groupBy("date", "user_id", "lat", "lon").agg(F.max("message_ts").alias("message_ts"))
-    shown = F.struct(latest_first("message_ts").alias("age"), "closeness", "city_id", "message_ts").alias("shown")
-    spots = checkpoint(cities.place(latest).select("date", "user_id", position_point().alias("point"), shown))
+    placed = checkpoint(cities.place(latest).drop("distance_km").withColumn("age", latest_first("message_ts")))
+    # With a user's spots ranked beforehand, choosing among the many pairs of spots is a hash aggregation.
+    ranked = Sequences.of(placed, ["user_id"], ["age", "closeness", "lat", "lon"]).numbered("rank").rows
+    spots = checkpoint(ranked.withColumn("point", position_point()))
     nearby = (
-        spot_pairs(spots, ties, date)
+        spot_pairs(spots.select("date", "user_id", "point", "rank"), ties, date)
         .where(are_near())
         .groupBy(*USER_PAIR)
-        .agg(F.min("shown_left").alias("shown"), F.min(km_apart()).alias("distance_km"))
+        .agg(F.min("rank_left").alias("rank"), F.min(km_apart()).alias("distance_km"))
+        .join(spots.withColumnRenamed("user_id", "user_left"), ["user_left", "rank"])
     )
-    return _as_mart_rows(nearby.select("*", "shown.*", F.lit(date).alias("date")), cities, "distance_km")
+    return _as_mart_rows(nearby, cities, "distance_km")
 
 
 def _as_mart_rows(matches: DataFrame, cities: Cities, *extra: str) -> DataFrame:

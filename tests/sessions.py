@@ -14,5 +14,10 @@ TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
 }
 
-# These send even tiny inputs down the paths for hot keys and large groups.
-LOW_LIMITS = {settings.HOT_KEY_ROWS.key: 12, settings.LARGE_GROUP.key: 6, settings.LEAF_SITES.key: 3}
+# These send even tiny inputs down the paths for hot keys, large groups and tables too large to broadcast.
+LOW_LIMITS = {
+    settings.HOT_KEY_ROWS.key: 12,
+    settings.LARGE_GROUP.key: 6,
+    settings.LEAF_SITES.key: 3,
+    settings.BROADCAST_ROWS.key: 30,
+}

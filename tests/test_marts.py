@@ -114,7 +114,7 @@ def test_a_run_date_does_not_see_later_subscriptions(spark, tables):
     assert values(recommendations_of(spark, data, [DAY, next_day]), "run_date", *PAIR) == [(next_day, 1, 2)]
 
 
-@pytest.mark.parametrize("size", [18, 272, 300])
+@pytest.mark.parametrize("size", [31, 32, 271, 272])
 def test_a_partner_is_found_at_the_far_end_of_a_channel(spark, tables, size):
     between = [message(user, at=GAMMA) for user in range(2, size)]
     data = tables(*members(1, *range(1, size + 1)), message(1, "01:00:00"), *between, message(size))

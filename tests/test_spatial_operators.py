@@ -69,8 +69,7 @@ def test_search_inside_a_task_when_blocks_are_halved():
     assert site_search.nearest_rows(as_structs(points), sites).field("site").to_pylist() == expected.tolist()
 
 
-def test_several_nearest_sites_pass_over_barred_ones(spark, low_limits, configure):
-    configure(settings.BROADCAST_ROWS.key, 30)
+def test_several_nearest_sites_pass_over_barred_ones(spark, low_limits):
     places = scattered(3, 90)
     barred = {(one, other) for one, other in product(places, places) if (one + other) % 7 == 0 or one == other}
     found = nearest_sites(
