@@ -54,6 +54,10 @@ class Folder:
         if self._files.exists(self._at(new_name)) or not self._files.rename(self._at(name), self._at(new_name)):
             raise FileExistsError(f"{self.child(new_name)} was written by another job")
 
+    def remove(self) -> None:
+        """Delete the folder with all it holds. Only for scratch folders that this run made."""
+        self._files.delete(self._hadoop_path(self.path), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder go when the application ends. Only for scratch folders that this run made."""
         self._files.deleteOnExit(self._hadoop_path(self.path))
