@@ -43,7 +43,8 @@ def mix_sources(
     with temporarily_stored(rows.drop("row")) as draws:
         ranged = draws.withColumn("range", F.shiftright("draw", _RANGE_SHIFT))
         ranges = stored(ranged.groupBy("key", "range").agg(F.sum("size").alias("size")))
-        sources = _water_fill(ranges.groupBy("key").agg(F.sum("size").alias("source_size")), weights, budget, max_epochs)
+        sizes = ranges.groupBy("key").agg(F.sum("size").alias("source_size"))
+        sources = _water_fill(sizes, weights, budget, max_epochs)
         recipe = stored(sources.join(_last_draws(ranged, ranges, sources), "key", "left"))
     copies = F.col("epochs") + F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
@@ -71,9 +72,9 @@ def _water_fill(sizes: DataFrame, weights: DataFrame, budget: float, max_epochs:
     # The level is the size given per unit of weight. Clamping sources only ever raises it.
     level, clamped_before = 0.0, None
     while True:
-        is_clamped = cap <= level * weight
+        is_full = cap <= level * weight
         clamped, total, spent, open_weight = sources.agg(
-            F.count_if(is_clamped), F.sum(source_size), F.sum(F.when(is_clamped, cap)), F.sum(F.when(~is_clamped, weight))
+            F.count_if(is_full), F.sum(source_size), F.sum(F.when(is_full, cap)), F.sum(F.when(~is_full, weight))
         ).first()
         if clamped == clamped_before or not open_weight:
             break

@@ -95,10 +95,11 @@ def _pack_pass(pool: DataFrame, number: int, capacity: int, window: int, is_last
             emptiest = np.argsort(fills, kind="stable")
             again = np.empty(len(bins), bool)
             again[emptiest] = np.cumsum(counts[emptiest]) <= (0 if is_last else window // _SHRINK)
+            again &= fills < capacity
             sequence, offset = np.empty_like(order), np.empty_like(order)
             sequence[order] = np.repeat(np.arange(len(bins)), counts)
             offset[order] = before[:-1] - np.repeat(before[edges[:-1]], counts)
-            placed = {"sequence_id": next_id + sequence, "offset": offset, "again": (again & (fills < capacity))[sequence]}
+            placed = {"sequence_id": next_id + sequence, "offset": offset, "again": again[sequence]}
             yield from pa.table({"row": rows["row"], "length": lengths} | placed).to_batches()
             next_id += len(bins)
 

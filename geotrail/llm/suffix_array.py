@@ -89,5 +89,5 @@ def _first_runs(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     staying = is_first[runs[:-1]]
     owners = segment_of[runs[:-1][staying]]
     shift = segments["start"].to_numpy()[owners] - before[owners]
-    spans = {"start": (runs[:-1][staying] + shift).astype(np.int32), "stop": (runs[1:][staying] + shift).astype(np.int32)}
-    return pa.record_batch({name: segments[name].take(owners) for name in KEY} | spans)
+    start, stop = ((edges[staying] + shift).astype(np.int32) for edges in (runs[:-1], runs[1:]))
+    return pa.record_batch({name: segments[name].take(owners) for name in KEY} | {"start": start, "stop": stop})

@@ -26,7 +26,7 @@ _REMEMBERED_WORDS = 600_000
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 2048
 # A tokenizer is used word by word only if that leaves its ids for this text unchanged.
-_TRIAL_TEXT = "It's of the  3.14 Éclairs,\n\nend.\n New York (e.g. we'll pay 1 000$)!  \n\tΟΔΟΣ 東京 a  b é, x ."
+_TRIAL_TEXT = "It's of the  3.14 Éclairs,\n\nend.\n New York (e.g. we'll pay 1 000$)!  \n\tΟΔΟΣ 東京 a\xa0 b é, x ."
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

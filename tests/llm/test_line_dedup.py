@@ -37,7 +37,8 @@ def test_odd_rows_and_a_hot_host_equal_brute_force(spark, configure, low_limits,
     rows = [(page, "\n".join(chance.choices(lines, k=chance.randint(0, 9))), host) for page, host in enumerate(hosts)]
     rows += [(*row, "odd") for row in odd_texts()]
     cleaned = drop_site_boilerplate(with_clashes(frame(spark, rows, SCHEMA)), F.col("host"), 0.09, 2)
-    assert counted(cleaned.where("site = 'mine'"), "doc_id", "text", "n_lines", "n_dropped") == brute_force(rows, 0.09, 2)
+    found = counted(cleaned.where("site = 'mine'"), "doc_id", "text", "n_lines", "n_dropped")
+    assert found == brute_force(rows, 0.09, 2)
 
 
 def test_a_line_is_judged_by_its_share_of_each_host(spark):

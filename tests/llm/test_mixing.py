@@ -18,7 +18,7 @@ def plain_targets(sizes: dict, weights: dict, budget: Fraction, max_epochs: Frac
     sharing = {source for source in sizes if weights.get(source)}
     while sharing:
         targets |= {source: left * weights[source] / sum(weights[each] for each in sharing) for source in sharing}
-        over = {source: max_epochs * sizes[source] for source in sharing if targets[source] > max_epochs * sizes[source]}
+        over = {each: max_epochs * sizes[each] for each in sharing if targets[each] > max_epochs * sizes[each]}
         if not over:
             break
         targets, left, sharing = targets | over, left - sum(over.values()), sharing - set(over)
@@ -43,7 +43,8 @@ def assert_mixed(rows: list, weights: dict | None, budget: Fraction, max_epochs:
 
 def test_the_stored_documents_meet_their_targets(spark, small_lake):
     rows = queries.source_mix(spark, small_lake).collect()
-    assert {row.doc_id: row["size"] for row in rows} == {doc: len(text.encode().split()) for doc, text in stored_texts(small_lake)}
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in stored_texts(small_lake)}
+    assert {row.doc_id: row["size"] for row in rows} == sizes
     assert all(row.taken == row["size"] * row.copies <= 2 * row["size"] for row in rows)
     assert_mixed(rows, None, Fraction(3, 2), Fraction(2))
 

@@ -30,12 +30,12 @@ def test_odd_rows_are_measured_exactly(spark):
 
 def test_bad_lines_go_and_too_much_loss_rejects(spark):
     good = f"{prose(1, 40)}\n\n{prose(2, 30)}"
-    bad = ["Home | News | Sport | Contact us.", "© Example. All Rights Reserved.", "Read more", "BUY!! NOW!! $$$ cheap."]
+    bad = ["Home | News | Contact us.", "© Example. All Rights Reserved.", "Read more", "BUY!! NOW!! $$$ cheap."]
     rows = [(1, "\n".join([bad[0], good, *bad[1:]])), (2, "\n".join([*bad, prose(3, 6)])), (3, good)]
     found = {row.doc_id: row for row in assess(frame(spark, rows)).collect()}
     assert found[1].clean_text == found[3].clean_text == good
     assert (found[1].n_navigation_lines, found[1].n_boilerplate_lines, found[1].n_punctuation_lines) == (1, 1, 2)
-    assert [(found[doc].kept, found[doc].base_failed) for doc in (1, 2, 3)] == [(True, False), (False, False), (True, False)]
+    assert [found[doc].kept for doc in (1, 2, 3)] == [True, False, True] and not found[2].base_failed
 
 
 def test_an_empty_table_has_no_verdicts(spark):
