@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.llm.abuse_grammar import Symbol, Weights, abuse_grammar
@@ -32,7 +32,7 @@ ENGLISH = {
 }
 
 # An entry such as ``idio*`` stands for every word that begins so. These are the lengths that a stem can have.
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(4, 9)
 
 _TOKEN = re.compile(r"\w+(?:'\w+)?|[\"“”«»,;:.!?\n]")
 _CLAUSE = pa.struct({"text": pa.string(), "weight": pa.float64()})
@@ -49,18 +49,22 @@ def entries_for(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]
 
 
+def curve_inputs() -> list[Column]:
+    """A constant, how much evidence a text has, and how much per hundred tokens."""
+    return [F.lit(1.0), F.log1p("evidence"), F.log1p(100 * F.col("evidence") / F.greatest("n_tokens", F.lit(1)))]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the weights of the grammar, and the logistic curve that turns evidence into a score."""
+    """A lexicon, the weights of the grammar, and the coefficients of ``curve_inputs`` in a logistic score."""
 
     insults: frozenset[str] = frozenset()
     classes: Mapping[Symbol, list[str]] = field(default_factory=ENGLISH.copy)
     weights: Weights = Weights()
-    bias: float = -3.0
-    slope: float = 5.0
+    curve: tuple[float, float, float] = (-3.0, 5.0, 0.0)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, the matched ``clauses`` with their weights, their sum as ``evidence``, and a ``score`` in 0..1.
+        """``doc_id, n_tokens``, the matched ``clauses``, their total weight as ``evidence``, and a ``score`` (0..1).
 
         Only the text counts. A null or empty one has no clause and the lowest score. Every row is scored, also with
         a null or repeated id; other columns are ignored.
@@ -69,13 +73,17 @@ class ToxicityModel:
         def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = ClauseMatcher(self)
             for batch in batches:
-                clauses = pa.array([matcher.clauses(text.as_py()) for text in batch["text"]], pa.list_(_CLAUSE))
-                yield pa.record_batch({"doc_id": batch["doc_id"], "clauses": clauses})
+                texts = (tokens_of(text.as_py()) for text in batch["text"])
+                sizes, clauses = zip(*((len(tokens), matcher.clauses(tokens)) for tokens in texts), strict=True)
+                found = {"n_tokens": pa.array(sizes), "clauses": pa.array(clauses, pa.list_(_CLAUSE))}
+                yield pa.record_batch({"doc_id": batch["doc_id"]} | found)
 
         texts = docs.select(F.col("doc_id").cast("bigint"), text_of().cast("binary").alias("text"))
-        matched = texts.mapInArrow(match, "doc_id bigint, clauses array<struct<text: string, weight: double>>")
-        weighed = matched.withColumn("evidence", F.aggregate("clauses.weight", F.lit(0.0), lambda one, two: one + two))
-        return weighed.withColumn("score", 1 / (1 + F.exp(-self.bias - self.slope * F.log1p("evidence"))))
+        schema = "doc_id bigint, n_tokens bigint, clauses array<struct<text: string, weight: double>>"
+        evidence = F.aggregate("clauses.weight", F.lit(0.0), lambda total, weight: total + weight)
+        log_odds = sum(factor * value for factor, value in zip(self.curve, curve_inputs(), strict=True))
+        weighed = texts.mapInArrow(match, schema).withColumn("evidence", evidence)
+        return weighed.withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 class ClauseMatcher:
@@ -92,10 +100,9 @@ class ClauseMatcher:
         self._classify = classify
         self._arcs = abuse_grammar(model.weights)
 
-    def clauses(self, text: bytes) -> list[tuple[str, float]]:
+    def clauses(self, tokens: list[str]) -> list[tuple[str, float]]:
         """The clauses that hold an insult or a threat, each with its weight."""
-        tokens = [*tokens_of(text), "\n"]
-        symbols = list(map(self._classify, tokens[:-1])) + [Symbol.LINE]
+        symbols = [*map(self._classify, tokens), Symbol.LINE]
         if {Symbol.INSULT, Symbol.HARM}.isdisjoint(symbols):
             return []
         found, state, opened, hits = [], 0, 0, 0.0

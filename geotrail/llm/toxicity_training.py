@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from geotrail.llm.batches import by_bytes
 from geotrail.llm.corpus import text_of
 from geotrail.llm.staging import stored, temporarily_stored
-from geotrail.llm.toxicity import ToxicityModel, entries_for, tokens_of
+from geotrail.llm.toxicity import ToxicityModel, curve_inputs, entries_for, tokens_of
 
 _BATCH_BYTES = 1 << 20
-_VOTING_PASSES = 8
+_VOTING_PASSES = 2
+# A claim on a vote falls with this power of the precision, so that a clean stem beats a shorter, looser one.
+_PRECISION_POWER = 8
+# About one document's vote, which a word and its five stems divide among them.
+_LEAST_VOTES = 0.15
 # How strongly the curve is drawn towards that of the model that is being refined.
 _PRIOR_STRENGTH = 0.5
+_FITTING_STEPS = 2000
 
 
 def fit_toxicity(
@@ -25,7 +30,7 @@ def fit_toxicity(
     base: ToxicityModel = ToxicityModel(),
     max_labelled: int = 30_000,
     max_entries: int = 5_000,
-    min_precision: float = 0.7,
+    min_precision: float = 0.6,
 ) -> ToxicityModel:
     """Refine a model with ``labels``: rows ``doc_id, toxic`` in which 1 marks a toxic document and 0 a clean one.
 
@@ -53,10 +58,11 @@ def _learn_insults(sample: DataFrame, max_entries: int, min_precision: float) ->
             yield batch.drop_columns(["text"]).append_column("entries", pa.array(entries, pa.list_(pa.string())))
 
     encoded = sample.select("doc_id", "toxic", F.col("text").cast("binary"))
-    with temporarily_stored(encoded.mapInArrow(describe, "doc_id bigint, toxic boolean, entries array<string>")) as rows:
+    described = encoded.mapInArrow(describe, "doc_id bigint, toxic boolean, entries array<string>")
+    with temporarily_stored(described) as rows:
         uses = rows.select("doc_id", "toxic", F.explode("entries").alias("entry"))
         counts = uses.groupBy("entry").agg(F.count_if("toxic").alias("in_toxic"), F.count("*").alias("in_all"))
-        # One imagined clean use keeps out the entries that were seen only once or twice.
+        # One imagined clean use keeps out the entries that were seen only once.
         precise = counts.where(F.col("in_toxic") >= min_precision * (F.col("in_all") + 1))
         candidates = stored(precise.orderBy(F.desc("in_toxic"), "entry").limit(max_entries))
         found = uses.where("toxic").join(F.broadcast(candidates), "entry").orderBy("doc_id", "entry").toArrow()
@@ -67,31 +73,29 @@ def _explaining_entries(uses: pa.Table) -> frozenset[str]:
     """The candidates that are needed to explain the toxic documents.
 
     A harmless word may occur only in toxic documents, by chance or because one of them was copied. Each document
-    therefore shares one vote among its candidates, in proportion to their precision and their votes so far. After a
-    few passes, the words that merely accompany real insults have lost their votes to those.
+    therefore shares one vote among its candidates, in proportion to their precision and their votes so far. The words
+    that merely accompany real insults soon lose their votes to those.
     """
     entries, entry = np.unique(uses["entry"].to_numpy(), return_inverse=True)
     _, document = np.unique(uses["doc_id"].to_numpy(), return_inverse=True)
     precision = uses["in_toxic"].to_numpy() / (uses["in_all"].to_numpy() + 1)
     votes = np.ones(len(entries))
     for _ in range(_VOTING_PASSES):
-        claims = votes[entry] * precision
+        claims = votes[entry] * precision**_PRECISION_POWER
         votes = np.bincount(entry, claims / np.bincount(document, claims)[document])
-    # A word and its stems occur in the same documents, and so divide their votes.
-    return frozenset(entries[votes >= 0.5])
+    return frozenset(entries[votes >= _LEAST_VOTES])
 
 
 def _calibrate(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """Fit the logistic curve to the labels, from their counts at each of a few hundred levels of evidence."""
-    level = F.round(F.log1p("evidence"), 2).alias("level")
+    """Fit the logistic curve to the labels of the sample."""
     scored = model.score(sample).join(sample.select("doc_id", "toxic"), "doc_id")
-    counts = sorted(scored.groupBy(level).agg(F.count_if("toxic"), F.count("*")).collect())
-    levels, toxic, total = np.array(counts, float).reshape(-1, 3).T
-    inputs = np.column_stack([np.ones(len(levels)), levels])
-    prior = curve = np.array([model.bias, model.slope])
+    examples = scored.select("doc_id", "toxic", F.array(*curve_inputs()).alias("inputs")).toArrow().sort_by("doc_id")
+    prior = curve = np.array(model.curve)
+    inputs = examples["inputs"].combine_chunks().flatten().to_numpy().reshape(-1, len(curve))
+    toxic = examples["toxic"].to_numpy()
     # Newton steps on a fixed bound of the curvature cannot overshoot, however well the labels separate.
-    step = np.linalg.inv(inputs.T * total @ inputs / 4 + _PRIOR_STRENGTH * np.eye(2))
-    for _ in range(5000):
-        expected = total / (1 + np.exp(-inputs @ curve))
+    step = np.linalg.inv(inputs.T @ inputs / 4 + _PRIOR_STRENGTH * np.eye(len(curve)))
+    for _ in range(_FITTING_STEPS):
+        expected = 1 / (1 + np.exp(-(inputs @ curve)))
         curve = curve + step @ (inputs.T @ (toxic - expected) - _PRIOR_STRENGTH * (curve - prior))
-    return replace(model, bias=float(curve[0]), slope=float(curve[1]))
+    return replace(model, curve=tuple(curve.tolist()))
