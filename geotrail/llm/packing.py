@@ -65,8 +65,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, window: int = 8192)
         if not waiting:
             break
         # Sequences stay together, so that the next pass can go on from them.
-        pool = pool.repartition(-(-waiting // window), "sequence_id").sortWithinPartitions("sequence_id", "length")
-        is_last = waiting <= window or waiting * 2 > packed.count() and number > 0
+        dealt = pool.repartition(-(-waiting // window), "sequence_id") if waiting > window else pool.repartition(1)
+        pool = dealt.sortWithinPartitions("sequence_id", "length")
+        is_last = waiting <= window or (number > 0 and 2 * waiting > packed.count())
     return unboxed(reduce(DataFrame.union, finished), {name: F.col(name) for name in ("sequence_id", "offset")})
 
 

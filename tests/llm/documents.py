@@ -70,7 +70,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (10, "ha " * 3000),
         (11, "ha " * 40 + "ho"),
         (12, "a" * 101),
-        (13, "東京 😀 é\x00   <|endoftext|>  <|endoftext|> it's " * 12),
+        (13, "東京\xa0😀 é\x00 \u2028 <|endoftext|>  <|endoftext|> it's " * 12),
         (14, "ä" + "x" * 99 + "|" + prose(8, 20) + "Ĥ" + "x" * 99),
     ]
 

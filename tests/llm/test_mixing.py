@@ -66,7 +66,7 @@ def test_a_hot_source_mixes_alike_under_any_partitioning(spark, configure, low_l
 
 
 def test_odd_rows_are_mixed_and_repeated(spark):
-    sources = [None, "b", "😀", "￿", "B", ""]
+    sources = [None, "b", "😀", "\uffff", "B", ""]
     rows = [(*row, sources[place // 4 % 6]) for place, row in enumerate(odd_texts())] + [(99, None, "wordless")]
     docs = with_clashes(frame(spark, rows, "doc_id bigint, text string, source string"))
     mixed = mix_sources(docs, cycling_weights(docs, (3, 1, 2)), word_count(text_of()), 1.5, 2)
