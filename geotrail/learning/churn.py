@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from geotrail.learning.classifier import fit_classifier, with_score
 from geotrail.operators.events import known_events
+from geotrail.periods import date_range
 
 # Users active within this many days are scored; they churn by staying silent for as many days after.
 CHURN_DAYS = 14
 
-_LOOK_BACK_DAYS = 28
-_TRAINING_WEEKS = 3
+# Every active day of the history counts, by half as much for each of these spans that it lies back.
+_HALF_LIFE_DAYS = 14
 # A user's pace is taken as if they had also been quiet for this long, so that one busy day proves little.
 _PRIOR_QUIET_DAYS = 7
 _FEATURES = ["idle_days", "log_active_days", "overdue"]
@@ -25,8 +26,10 @@ def active_days(events: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(activity: DataFrame, last_date: dt.date, model_path: str) -> None:
-    """Learn from weekly snapshots of ``active_days`` whose outcome is complete by ``last_date``."""
-    snapshots = [last_date - dt.timedelta(days=CHURN_DAYS, weeks=week) for week in range(_TRAINING_WEEKS)]
+    """Learn from all weekly snapshots of ``active_days`` whose outcome is complete by ``last_date``."""
+    newest = last_date - dt.timedelta(days=CHURN_DAYS)
+    first_date = activity.agg(F.least(F.min("date"), F.lit(newest))).first()[0]
+    snapshots = date_range(first_date, newest)[::-7]
     fit_classifier(_snapshots(activity.where(F.col("date") <= last_date), snapshots), _FEATURES, "churned", model_path)
 
 
@@ -42,16 +45,16 @@ def _snapshots(activity: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
     pace = F.col("active_days") / (F.col("known_days") - F.col("idle_days") + _PRIOR_QUIET_DAYS)
     return (
         activity.withColumn("snapshot", F.explode(F.lit(list(dates))))
-        .where(age.between(-CHURN_DAYS, _LOOK_BACK_DAYS - 1))
+        .where(age >= -CHURN_DAYS)
         .groupBy("user_id", "snapshot")
         .agg(
             F.min(F.when(age >= 0, age)).alias("idle_days"),
             F.max(age).alias("known_days"),
             F.count_if(age >= 0).alias("active_days"),
+            F.log(F.sum(F.when(age >= 0, F.pow(0.5, age / _HALF_LIFE_DAYS)))).alias("log_active_days"),
             (F.count_if(age < 0) == 0).alias("churned"),
         )
         .where(F.col("idle_days") < CHURN_DAYS)
-        .withColumn("log_active_days", F.log("active_days"))
         # The active days that the user's own pace would have brought during the silence.
         .withColumn("overdue", F.col("idle_days") * pace)
     )

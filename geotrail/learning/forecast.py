@@ -9,7 +9,6 @@ from geotrail.operators.cities import Cities
 from geotrail.sources.scratch import checkpoint
 from geotrail.zones.activity import zone_calendar
 
-_TRAINING_DAYS = 56
 _HALF_LIFE_DAYS = 14
 # Counts more than this many standard deviations of chance above a zone's median are one-off spikes.
 _SPIKE_DEVIATIONS = 4
@@ -26,7 +25,7 @@ def forecast_messages(daily: DataFrame, cities: Cities, last_date: dt.date, days
     Weekday factors are pooled over all zones, because one zone's weeks are too noisy. A zone's level is
     its exponentially weighted mean with those factors taken out. Spikes are cut off before either is learned.
     """
-    known = daily.where(F.col("date").between(last_date - dt.timedelta(days=_TRAINING_DAYS - 1), last_date))
+    known = daily.where(F.col("date") <= last_date)
     first_date = known.agg(F.min("date")).first()[0]
     typical = F.median("messages").over(Window.partitionBy("zone_id"))
     training = checkpoint(

@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from geotrail.learning import queries
+from geotrail.learning.channels import Evidence, candidate_offers
 from geotrail.operators.located import moves
 from geotrail.periods import date_range
 from geotrail.plans.loaders import read_located
 from geotrail.plans.queries import zone_mart_exact
+from geotrail.sources.inputs import EVENTS
 from tests.awkward import awkward_tables
 from tests.brute_force import commonest
 from tests.compare import assert_same_rows, defined_records, values
@@ -77,6 +79,20 @@ def test_a_user_is_offered_all_channels_if_there_are_fewer_than_five(spark, tabl
     assert values(queries.channel_recommendation(spark, data), "user_id", "channel_id") == [(2, 7), (2, 9)]
 
 
+def test_a_contact_with_very_many_channels_still_votes(spark, tables):
+    follows = [subscription(1, channel) for channel in range(1001)]
+    evidence = Evidence.of(EVENTS.read(spark, tables(*follows, subscription(2, 0), letter(1, 2))))
+    offers = candidate_offers(evidence, 5).where("contact_affinity > 0")
+    assert values(offers, "user_id", "channel_id") == [(2, channel) for channel in range(1, 1001)]
+
+
+def test_the_earliest_days_count_for_the_forecast_and_for_churn(spark, tables):
+    later = [*stay(1, ALPHA, "2022-02-01", 52), *stay(2, ALPHA, "2022-02-01", 52), *stay(3, ALPHA, "2022-02-01", 9)]
+    data = tables(*later, *stay(1, BETA, "2022-01-02", 4))
+    assert queries.zone_message_forecast(spark, data).where("zone_id = 2 AND forecast > 0").count() == 7
+    assert len(set(values(queries.user_churn_prediction(spark, data), "score"))) == 2
+
+
 def test_churn_scores_rank_well_and_are_calibrated(spark, medium_lake):
     users = queries.user_churn_prediction(spark, medium_lake).toPandas()
     assert users.user_id.is_unique and users.score.between(0, 1).all()
