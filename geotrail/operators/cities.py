@@ -6,10 +6,11 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.functions.geo import AXES, centre_point, distance_km, millimetres, position_point
+from geotrail.functions.geo import AXES, centre_point, distance_km, millimetres, position_point, squared_chord
 from geotrail.functions.times import is_time_zone
 from geotrail.operators.columns import with_costly_column
 from geotrail.operators.nearest import with_nearest_site
+from geotrail.operators.site_search import TIE
 from geotrail.settings import INLINE_CITIES
 from geotrail.sources import schemas
 from geotrail.sources.files import read_table
@@ -36,9 +37,9 @@ class Centres:
     def place(self, rows: DataFrame) -> DataFrame:
         """Add the ``city_id`` nearest to each row's ``lat, lon`` and its ``distance_km``.
 
-        Of equally near centres the smallest id wins, though rounding may decide for a row that lies right on
-        the border between two different ones. A third column, ``closeness``, sorts like distance and then
-        id; ``city_of`` turns it back into the id. All three are null where ``lat`` is.
+        Of centres that are equally near, to within ``site_search.TIE``, the smallest id wins. A third column,
+        ``closeness``, sorts like distance and then id; ``city_of`` and ``millimetres_of`` take it apart again.
+        All three are null where ``lat`` is.
         """
         return self._place_inline(rows) if self._rows else self._place_by_search(rows)
 
@@ -49,6 +50,10 @@ class Centres:
         ids = F.expr("array(" + ", ".join(f"{row.city_id}L" for row in self._rows) + ")")
         return F.get(ids, (closeness % len(self._rows)).cast("int"))
 
+    def millimetres_of(self, closeness: Column) -> Column:
+        """The distance that a ``closeness`` value stands for."""
+        return F.call_function("div", closeness, F.lit(len(self._rows))) if self._rows else closeness["millimetres"]
+
     def attach(self, rows: DataFrame, *columns: Column | str, on: str = "city_id") -> DataFrame:
         """Add columns of the table to rows that name a city in the column ``on``."""
         lookup = self.table.select(F.col("city_id").alias(on), *columns)
@@ -56,17 +61,14 @@ class Centres:
 
     def _place_inline(self, rows: DataFrame) -> DataFrame:
         centres = [row.centre for row in self._rows]
-        # Each array of cosines is named twice below, so Spark generates it once, as a method of its own.
-        cosines = ["array(" + ", ".join(map(_cosine_sql, some)) + ")" for some in batched(centres, _CENTRES_PER_METHOD)]
-        greatest = "array_max(array(" + ", ".join(f"array_max({some})" for some in cosines) + "))"
-        index = F.expr(f"int(array_position(concat({', '.join(cosines)}), {greatest})) - 1")
-        centre = F.get(F.expr("array(" + ", ".join(map(_point_sql, centres)) + ")"), "_index")
-
+        points = F.expr("array(" + ", ".join(map(_point_sql, centres)) + ")")
         axes = {f"_{axis}": F.coalesce(position_point()[axis], F.lit(0.0)) for axis in AXES}
         point = F.struct(*(F.col(f"_{axis}").alias(axis) for axis in AXES))
+        searched = _with_clear_winner(rows.withColumns(axes), centres)
+        index = F.coalesce("_index", F.when(F.col("lat").isNotNull(), _first_nearest(points, point)))
         return (
-            with_costly_column(rows.withColumns(axes), "_index", index)
-            .withColumn("_centre", centre)
+            with_costly_column(searched, "_index", index)
+            .withColumn("_centre", F.get(points, "_index"))
             .withColumn("distance_km", F.when(F.col("lat").isNotNull(), distance_km(point, F.col("_centre"))))
             # One number instead of a struct keeps ``min(closeness)`` a hash aggregation.
             .withColumn("closeness", millimetres(F.col("distance_km")) * len(centres) + F.col("_index"))
@@ -116,6 +118,31 @@ def _refuse_faults(dimension: DataFrame) -> None:
         raise ValueError(f"city {faulty.city_id} {faulty.fault}")
 
 
+def _with_clear_winner(rows: DataFrame, centres: list[Row]) -> DataFrame:
+    """Add the ``_index`` of the centre with the greatest cosine; null if another is so close that they may tie."""
+    # A centre that an earlier city has too can never win.
+    scores = [_cosine_sql(centre) if centres.index(centre) == at else "-2D" for at, centre in enumerate(centres)]
+    # Each array of cosines is named twice below, so Spark generates it once, as a method of its own.
+    arrays = ["array(" + ", ".join(some) + ")" for some in batched(scores, _CENTRES_PER_METHOD)]
+    greatest = "array_max(array(" + ", ".join(f"array_max({some})" for some in arrays) + "))"
+    scored = rows.withColumns({"_cosines": F.expr(f"concat({', '.join(arrays)})"), "_greatest": F.expr(greatest)})
+
+    others = F.array_remove("_cosines", F.col("_greatest"))
+    is_clear = (F.size(others) == len(centres) - 1) & (F.array_max(others) < F.col("_greatest") - 4 * TIE)
+    index = F.when(is_clear, F.array_position("_cosines", F.col("_greatest")).cast("int") - 1)
+    return with_costly_column(scored, "_index", index).drop("_cosines", "_greatest")
+
+
+def _first_nearest(centres: Column, point: Column) -> Column:
+    """The rule of ``site_search``: the index of the first centre whose chord is within a tie of the shortest."""
+
+    def first_tie(gaps: Column) -> Column:
+        still_equal = F.pow(F.sqrt(F.array_min(gaps)) + TIE, 2)
+        return F.array_position(F.transform(gaps, lambda gap: gap <= still_equal), True).cast("int") - 1
+
+    return F.transform(F.array(F.transform(centres, lambda centre: squared_chord(point, centre))), first_tie)[0]
+
+
 def _cosine_sql(centre: Row) -> str:
     return " + ".join(f"_{axis} * {centre[axis]!r}D" for axis in AXES)
 

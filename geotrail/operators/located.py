@@ -23,8 +23,15 @@ def located_messages(events: DataFrame, cities: Centres) -> DataFrame:
     There is one row per ``user_id, date, message_ts``, null times counting as equal. Among the rows of
     one key the least distance wins, then the smallest id.
     """
-    placed = cities.place(positioned_messages(events))
-    located = placed.groupBy(*MESSAGE_KEY).agg(cities.city_of(F.min("closeness")).alias("city_id"))
+    return closest_messages(events, cities).drop("distance_mm")
+
+
+def closest_messages(events: DataFrame, cities: Centres) -> DataFrame:
+    """``located_messages`` with the winning ``distance_mm``, which a copy that arrives later has to beat."""
+    placed, closeness = cities.place(positioned_messages(events)), F.min("closeness")
+    located = placed.groupBy(*MESSAGE_KEY).agg(
+        cities.city_of(closeness).alias("city_id"), cities.millimetres_of(closeness).alias("distance_mm")
+    )
     return located.where(F.col("city_id").isNotNull())
 
 
