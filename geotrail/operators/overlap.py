@@ -1,27 +1,30 @@
 """Candidates for "the few others with whom I share most groups", without pairing up the large groups.
 
-Small groups are paired up directly. Each large group becomes one bit of a member's *signature*. To a
-given member, all those with one signature look alike as far as the large groups go, so only the best
-few of each signature can reach a top list that way. The caller says what "best" means.
+Small groups are paired up directly. For the large ones, a member joins one queue for each subset of their large
+groups, called a *signature*. Whoever shares exactly those groups with the member and is not among the best of that
+queue is beaten by the others there, who share at least as many. The caller says what "best" means.
+
+A member with many large groups has too many subsets. They search their rarest groups directly instead, each as long
+as it has fewer members than it would add subsets. So no member costs more than the cheaper of the two ways.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geotrail.operators.pairs import MEMBER_PAIR, tiled_pairs
+from geotrail.operators.pairs import MEMBER_PAIR, common_groups, tiled_pairs
+from geotrail.operators.ranking import top_per
 from geotrail.operators.sequences import Sequences
-from geotrail.operators.skew import salted_fan_out
+from geotrail.operators.skew import salted_fan_out, salted_join
 from geotrail.settings import LARGE_GROUP
-from geotrail.sources.scratch import checkpoint
+from geotrail.sources.scratch import checkpoint, stage
 
-# Large groups beyond this number are paired up in tiles, like the small ones.
-_SIGNATURE_BITS = 63
+# No group has two to this power members.
+_MOST_QUEUED_GROUPS = 48
 
-# Takes searches and residents, both ``member, signature``. Returns ``member, other``: for each search,
-# the best residents with that signature.
-Shortlist = Callable[[DataFrame, DataFrame], DataFrame]
+# Takes the ``member, signature`` of all queues. Returns ``member, other``: for each of them, the best of that queue.
+Shortlist = Callable[[DataFrame], DataFrame]
 
 
 def overlap_candidates(memberships: DataFrame, min_shared: int, shortlist: Shortlist) -> DataFrame:
@@ -29,31 +32,22 @@ def overlap_candidates(memberships: DataFrame, min_shared: int, shortlist: Short
 
     ``memberships`` holds distinct ``member, group`` and is read several times.
     """
-    sizes = memberships.groupBy("group").count().where(F.col("count") > LARGE_GROUP.of(memberships.sparkSession))
-    large = [row.group for row in sizes.orderBy(F.desc("count")).limit(_SIGNATURE_BITS).collect()]
-    in_large = F.col("group").isin(large)
-    through_small = _counts_from_either_end(memberships.where(~in_large))
-    if not large:
-        return through_small.where(F.col("shared") >= min_shared)
-
-    bits = F.lit([1 << index for index in range(len(large))])
-    bit = F.map_from_arrays(F.lit(large).cast("array<bigint>"), bits)[F.col("group")]
-    signatures = checkpoint(memberships.where(in_large).groupBy("member").agg(F.sum(bit).alias("signature")))
-    residents = signatures.where(F.bit_count("signature") >= min_shared)
-    searches = salted_fan_out(residents, _related_signatures(residents, len(large), min_shared), ["signature"])
-    through_large = shortlist(searches.select("member", F.col("related").alias("signature")), residents)
-
-    shared_large = F.bit_count(F.col("signature").bitwiseAND(F.col("other_signature")))
-    return (
-        through_small.unionByName(through_large.withColumn("shared", F.lit(0)))
-        .where(F.col("member") != F.col("other"))
-        .groupBy("member", "other")
-        .agg(F.max("shared").alias("shared"))
-        .join(signatures, "member", "left")
-        .join(signatures.toDF("other", "other_signature"), "other", "left")
-        .select("member", "other", (F.col("shared") + F.coalesce(shared_large, F.lit(0))).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-    )
+    sizes = stage(memberships.groupBy("group").count().where(F.col("count") > LARGE_GROUP.of(memberships.sparkSession)))
+    if sizes.isEmpty():
+        return _from_either_end(_pair_counts(memberships), min_shared)
+    sized = checkpoint(salted_join(memberships, sizes, ["group"], "left"))
+    small, large = sized.where(F.isnull("count")).drop("count"), sized.dropna()
+
+    queued = checkpoint(_queued_groups(large))
+    searchers = large.join(queued, ["member", "group"], "left_anti").select("group", F.col("member").alias("other"))
+    searched = salted_fan_out(large, searchers, ["group"], LARGE_GROUP).select("member", "other")
+    met = shortlist(_queues(queued, min_shared)).union(searched).where(F.col("member") != F.col("other"))
+    through_large = met.select(F.least("member", "other"), F.greatest("member", "other"), F.lit(0))
+    total = F.sum("shared").alias("shared")
+    pairs = checkpoint(_pair_counts(small).union(through_large).groupBy(MEMBER_PAIR).agg(total))
+
+    in_large = common_groups(pairs.select(MEMBER_PAIR), large.drop("count")).select(*MEMBER_PAIR, F.lit(1))
+    return _from_either_end(pairs.union(in_large).groupBy(MEMBER_PAIR).agg(total), min_shared)
 
 
 def first_in_order(members: DataFrame, order: Sequence[str], wanted: Column) -> Shortlist:
@@ -62,12 +56,12 @@ def first_in_order(members: DataFrame, order: Sequence[str], wanted: Column) ->
     ``order`` and ``wanted`` are over the columns of ``members``, which has one row per ``member``.
     """
 
-    def shortlist(searches: DataFrame, residents: DataFrame) -> DataFrame:
+    def shortlist(residents: DataFrame) -> DataFrame:
         queue = Sequences.of(checkpoint(residents.join(members, "member")), ["signature"], order).numbered("seat").rows
         # Seats are joined by their number of binary digits, so a search reads under twice the seats it wants.
         digits = F.length(F.bin("seat")).alias("digits")
         seats = queue.select("signature", "seat", digits, F.col("member").alias("other"))
-        asking = checkpoint(searches.join(members.select("member", wanted.alias("wanted")), "member"))
+        asking = checkpoint(residents.join(members.select("member", wanted.alias("wanted")), "member"))
         probes = asking.withColumn("digits", F.explode(F.sequence(F.lit(1), F.length(F.bin("wanted")))))
         offered = salted_fan_out(probes, seats, ["signature", "digits"])
         return offered.where(F.col("seat") <= F.col("wanted")).select("member", "other")
@@ -75,17 +69,29 @@ def first_in_order(members: DataFrame, order: Sequence[str], wanted: Column) ->
     return shortlist
 
 
-def _counts_from_either_end(memberships: DataFrame) -> DataFrame:
-    counts = tiled_pairs(memberships, ["group"], "member").groupBy(*MEMBER_PAIR).agg(F.count("*").alias("shared"))
-    ends = F.stack(F.lit(2), *MEMBER_PAIR, *reversed(MEMBER_PAIR))
-    return counts.select(ends.alias("member", "other"), "shared")
+def _queued_groups(large: DataFrame) -> DataFrame:
+    """``member, group, larger``: the groups through which a member queues, each with their larger groups."""
+    largest_first = [F.desc("count"), "group"]
+    before = Window.partitionBy("member").orderBy(*largest_first).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = top_per(large, ["member"], largest_first, _MOST_QUEUED_GROUPS, "place")
+    cheap = ranked.where(F.pow(2, "place") <= F.col("count"))
+    return cheap.select("member", "group", F.collect_list("group").over(before).alias("larger"))
+
 
+def _queues(queued: DataFrame, min_shared: int) -> DataFrame:
+    """``member, signature`` for each group with every subset of the larger ones, unless nobody else has that."""
+    subsets = F.sequence(F.lit(0), F.pow(2, F.size("larger")).cast("bigint") - 1)
+    groups = F.array_append(F.filter("larger", lambda _, place: F.getbit("subset", place) == 1), F.col("group"))
+    chosen = queued.withColumn("subset", F.explode(subsets)).where(F.bit_count("subset") + 1 >= min_shared)
+    entries = checkpoint(chosen.select("member", groups.cast("string").alias("signature")))
+    shared = entries.groupBy("signature").count().where(F.col("count") > 1).drop("count")
+    return checkpoint(salted_join(entries, shared, ["signature"]))
 
-def _related_signatures(residents: DataFrame, bits: int, min_shared: int) -> DataFrame:
-    """``signature, related``: the signatures with enough bits in common, each one itself included."""
-    signatures = checkpoint(residents.select("signature").distinct())
-    by_bit = signatures.select(
-        F.col("signature").alias("member"), F.explode(F.sequence(F.lit(0), F.lit(bits - 1))).alias("group")
-    ).where(F.getbit("member", "group") == 1)
-    different = _counts_from_either_end(by_bit).where(F.col("shared") >= min_shared).select("member", "other")
-    return signatures.select("signature", F.col("signature").alias("related")).union(different)
+
+def _pair_counts(memberships: DataFrame) -> DataFrame:
+    return tiled_pairs(memberships, ["group"], "member").groupBy(*MEMBER_PAIR).agg(F.count("*").alias("shared"))
+
+
+def _from_either_end(counts: DataFrame, min_shared: int) -> DataFrame:
+    ends = F.stack(F.lit(2), *MEMBER_PAIR, *reversed(MEMBER_PAIR))
+    return counts.where(F.col("shared") >= min_shared).select(ends.alias("member", "other"), "shared")

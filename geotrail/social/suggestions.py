@@ -27,10 +27,10 @@ def nearby_strangers(messages: DataFrame, subscriptions: DataFrame, contacts: Da
     memberships = as_memberships(of_senders, "user_id", "channel_id")
     acquainted = contacts.select(F.col("user_id").alias("member"), F.col("contact_id").alias("other"))
 
-    def nearest(searches: DataFrame, residents: DataFrame) -> DataFrame:
-        seekers = searches.join(places, "member").withColumnRenamed("member", "seeker")
+    def nearest(residents: DataFrame) -> DataFrame:
         sites = checkpoint(residents.join(places, "member").withColumnRenamed("member", "site"))
-        barred = acquainted.join(residents, "member", "left_semi").union(residents.select("member", "member"))
+        seekers, users = sites.withColumnRenamed("site", "seeker"), residents.select("member").distinct()
+        barred = acquainted.join(users, "member", "left_semi").union(users.select("member", "member"))
         found = nearest_sites(seekers, sites, count, ["signature"], checkpoint(barred.toDF("seeker", "site")))
         return found.select(F.col("seeker").alias("member"), F.col("site").alias("other"))
 
