@@ -15,7 +15,7 @@ from geotrail.functions.geo import AXES, bounding_box, chord, squared_chord, squ
 from geotrail.functions.times import MICROS_PER_SECOND
 from geotrail.operators.columns import suffixed
 from geotrail.operators.skew import salted_fan_out
-from geotrail.settings import CELL_WIDTH
+from geotrail.settings import CELL_WIDTH, LARGE_GROUP
 
 _CELL = "_cell"
 
@@ -28,13 +28,14 @@ class _Dimension(NamedTuple):
 def within_radius(points: DataFrame, centres: DataFrame, km: float) -> DataFrame:
     """Join rows that have a ``point`` to the rows whose ``centre`` lies at most ``km`` away.
 
-    Only the centres are copied, so they should be the smaller table.
+    Only the centres are copied, so they should be the smaller table. The points of a crowded cell are spread over
+    several tasks; they are read twice, so pass stored ones.
     """
     reach = chord(km)
     homes = _in_own_cell(points, _space(F.col("point"), reach), width=2)
     visits = _in_cells_reached(centres, _space(F.col("centre"), reach), width=2)
     close = squared_chord(F.col("point"), F.col("centre")) <= reach**2
-    return homes.join(visits, _CELL).where(close).drop(_CELL)
+    return salted_fan_out(homes, visits, [_CELL], LARGE_GROUP).where(close).drop(_CELL)
 
 
 def encounters(

@@ -6,9 +6,10 @@ pairs of the few users who wrote from very many spots.
 """
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import (
@@ -30,12 +31,13 @@ from geotrail.operators.pairs import (
     pairs_sharing_several,
     tiled_pairs,
 )
+from geotrail.operators.skew import salted_fan_out
 from geotrail.plans.candidates import NEAR_KM, Ties, active_users, are_near, roamers_among
+from geotrail.settings import LARGE_GROUP
 from geotrail.sources.scratch import checkpoint
 
-# Users who stay within this distance all day are counted together with the others of their grid cell.
-_LOCAL_KM = 60.0
-_CELL_KM = 40.0
+# Users who wrote from the same set of grid cells of this size are counted together.
+_CELL_KM = 150.0
 
 
 def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
@@ -62,7 +64,7 @@ def conversion_rates(events: DataFrame, date: dt.date) -> DataFrame:
         *(F.col("shared"), were_strangers.cast("bigint"), converted),
     )
     return (
-        _pairs_per_channel(settled, spots)
+        _pairs_per_channel(settled, spots.join(roamers, "member", "left_anti"))
         .select("proximity", F.lit(1).alias("shared_channels"), "pairs", F.lit(False).alias("converted"))
         .union(_with_proximity(exceptions, spots).select("proximity", corrections))
         .groupBy("proximity", "shared_channels")
@@ -108,42 +110,41 @@ def _pairs_per_channel(memberships: DataFrame, spots: DataFrame) -> DataFrame:
 
 
 def _in_parties(spots: DataFrame) -> DataFrame:
-    """Give each spot its user's ``party`` and an ``area`` within that party.
+    """Give each spot its grid cell as ``area``, and as ``party`` the set of all areas that its user wrote from."""
+    in_areas = spots.withColumn("area", grid_cell(F.col("point"), _CELL_KM))
+    return in_areas.withColumn("party", F.sort_array(F.collect_set("area").over(Window.partitionBy("member"))))
 
-    The local users of one cell are one party with one area. A user who travels is a party alone, with an
-    area for each cell that they wrote from. Either way, all of a party's users wrote in each of its areas.
+
+def _near_pairs(placed: DataFrame, parties: DataFrame) -> DataFrame:
+    """``pairs``: terms that add up to the near pairs.
+
+    All users of a party wrote in each of its areas, so one pair of wholly near areas settles two parties. Such
+    pairs are summed as they are found. Only parties at the very limit are kept, and compared user by user.
     """
-    extents = checkpoint(spots.groupBy("member").agg(bounding_box(F.col("point")).alias("extent")))
-    is_local = greatest_squared_chord(F.col("extent"), F.col("extent")) <= chord(_LOCAL_KM) ** 2
-    cell_or_user = F.when(is_local, grid_cell(F.col("extent.low"), _CELL_KM)).otherwise(F.col("member"))
-    return spots.join(extents, "member").select(
-        "member",
-        "point",
-        F.struct(is_local.alias("is_local"), cell_or_user.alias("number")).alias("party"),
-        F.when(~is_local, grid_cell(F.col("point"), _CELL_KM)).alias("area"),
-    )
+    party = ["group", "party"]
+    extents = placed.groupBy(*party, "area").agg(bounding_box(F.col("point")).alias("box"))
+    boxed = checkpoint(extents.groupBy(party).agg(F.collect_list("box").alias("boxes")).join(parties, party))
 
+    def some_boxes_near(gap: Callable[[Column, Column], Column]) -> Column:
+        limit = chord(NEAR_KM) ** 2
+        return F.exists("boxes_left", lambda one: F.exists("boxes_right", lambda other: gap(one, other) < limit))
 
-def _near_pairs(placed: DataFrame, parties: DataFrame) -> DataFrame:
-    """``pairs``: terms that add up to the near pairs. Only parties at the very limit are compared user by user."""
-    party_pair = ["group", "party_left", "party_right"]
-    limit, boxes = chord(NEAR_KM) ** 2, (F.col("box_left"), F.col("box_right"))
-    extents = placed.groupBy("group", "party", "area").agg(bounding_box(F.col("point")).alias("box"))
-    areas = checkpoint(extents.join(parties, ["group", "party"]))
+    undecided = F.when(~some_boxes_near(greatest_squared_chord), F.struct("group", "party_left", "party_right"))
     in_reach = checkpoint(
-        tiled_pairs(areas, ["group"], "party")
-        .where(least_squared_chord(*boxes) < limit)
-        .groupBy(*party_pair, (F.col("users_left") * F.col("users_right")).alias("pairs"))
-        .agg(F.bool_or(greatest_squared_chord(*boxes) < limit).alias("all_near"))
-    )
-    at_the_limit = (
-        in_reach.where(~F.col("all_near"))
-        .join(suffixed(placed, "left", keep=["group"]), ["group", "party_left"])
-        .join(suffixed(placed, "right", keep=["group"]), ["group", "party_right"])
-        .where(are_near())
-        .agg(F.count_distinct("group", *MEMBER_PAIR))
+        tiled_pairs(boxed, ["group"], "party")
+        .where(some_boxes_near(least_squared_chord))
+        .groupBy(undecided.alias("undecided"))
+        .agg(F.sum(F.col("users_left") * F.col("users_right")).alias("pairs"))
     )
-    terms = [in_reach.where("all_near").select("pairs"), parties.select(_pairs_among(F.col("users"))), at_the_limit]
+    at_the_limit = in_reach.where(F.col("undecided").isNotNull()).select("undecided.*")
+    for side in ("left", "right"):
+        own = suffixed(placed.drop("area"), side, keep=["group"])
+        at_the_limit = salted_fan_out(own, at_the_limit, ["group", f"party_{side}"], LARGE_GROUP)
+    terms = [
+        in_reach.where(F.isnull("undecided")).select("pairs"),
+        parties.select(_pairs_among(F.col("users"))),
+        at_the_limit.where(are_near()).agg(F.count_distinct("group", *MEMBER_PAIR)),
+    ]
     return reduce(DataFrame.union, terms)
 
 

@@ -74,12 +74,18 @@ def nearest_districts(messages: DataFrame, districts: DataFrame) -> DataFrame:
 
 def district_catchments(messages: DataFrame, districts: DataFrame, radius_km: float = 0.5) -> DataFrame:
     """The messages, senders and dates within reach of every district's centre. Catchments may overlap."""
-    spots = messages.groupBy("lat", "lon", "user_id", "date").count().withColumn("point", position_point())
-    reached = within_radius(spots, districts.select("district_id", centre_point().alias("centre")), radius_km)
+    # A set of dates is a few words with one bit per date, so only the senders need a distinct count.
+    day = F.unix_date("date")
+    word, bit = F.shiftright(day, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(day, F.lit(64)))
+    words = {f"dates_{place}": row[0] for place, row in enumerate(messages.select(word).distinct().collect())}
+    dates = [F.bit_or(F.when(word == number, bit).otherwise(0)).alias(name) for name, number in words.items()]
+    spots = stage(messages.groupBy("lat", "lon", "user_id").agg(F.count("*").alias("count"), *dates))
+    centres = districts.select("district_id", centre_point().alias("centre"))
+    reached = within_radius(spots.withColumn("point", position_point()), centres, radius_km)
     totals = reached.groupBy("district_id").agg(
         F.sum("count").alias("message_count"),
         F.count_distinct("user_id").alias("user_count"),
-        F.count_distinct("date").cast("int").alias("active_days"),
+        sum((F.bit_count(F.bit_or(name)) for name in words), F.lit(0)).alias("active_days"),
     )
     return districts.select("district_id").join(totals, "district_id", "left").fillna(0)
 
