@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.geo import chord, distance_km, position_point, squared_chord
 from geotrail.operators.events import USER_PAIR, both_directions, personal_messages, subscriptions
-from geotrail.operators.pairs import tiled_pairs, with_rows_of_both
+from geotrail.operators.pairs import MEMBER_PAIR, tiled_pairs, with_rows_of_both
+from geotrail.operators.spot_trees import SpotTrees
 from geotrail.settings import LARGE_GROUP
 from geotrail.sources.scratch import checkpoint
 
@@ -104,26 +105,24 @@ def stranger_pairs(messages: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
     )
 
 
-def spot_pairs(spots: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
-    """For each distinct pair of ``rule_pairs``, every spot of the one user beside every spot of the other.
+def compare_candidates(spots: DataFrame, ties: Ties, date: dt.date, only_near: bool = False) -> DataFrame:
+    """``SpotTrees.compare`` for each distinct pair of ``rule_pairs``.
 
-    ``spots`` are checkpointed rows ``date, user_id, point``, one for each position that a user wrote from.
+    ``spots`` are checkpointed rows ``date, user_id, point, weight, rank``, one per position that a user wrote from.
     """
-    pairs = rule_pairs(spots, ties, date).select(USER_PAIR).distinct()
-    return with_rows_of_both(pairs, spots.drop("date"), "user_id")
+    pairs = rule_pairs(spots, ties, date).select(USER_PAIR).distinct().toDF(*MEMBER_PAIR)
+    trees = SpotTrees(spots.select(F.col("user_id").alias("member"), "point", "weight", "rank"), NEAR_KM)
+    return trees.compare(pairs, only_near).withColumnsRenamed(dict(zip(MEMBER_PAIR, USER_PAIR, strict=True)))
 
 
 def pair_distances(messages: DataFrame, ties: Ties, date: dt.date) -> DataFrame:
     """Per candidate pair: the pairs of their positioned messages, how many of those are near, and the least km."""
-    spots = messages.where(F.col("date") == date).groupBy("date", "user_id", "lat", "lon").count()
-    spots = checkpoint(spots.select("date", "user_id", position_point().alias("point"), "count"))
-    combinations = F.col("count_left") * F.col("count_right")
-    return (
-        spot_pairs(spots, ties, date)
-        .groupBy(*USER_PAIR)
-        .agg(
-            F.sum(combinations).alias("message_pairs"),
-            F.sum(F.when(are_near(), combinations).otherwise(0)).alias("near_pairs"),
-            F.min(km_apart()).alias("distance_km"),
-        )
+    counts = messages.where(F.col("date") == date).groupBy("date", "user_id", "lat", "lon").count()
+    spots = checkpoint(counts.withColumns({"point": position_point(), "weight": F.col("count"), "rank": F.lit(0)}))
+    totals = checkpoint(spots.groupBy("user_id").agg(F.sum("count").alias("messages")))
+    return with_rows_of_both(compare_candidates(spots, ties, date), totals, "user_id").select(
+        *USER_PAIR,
+        (F.col("messages_left") * F.col("messages_right")).alias("message_pairs"),
+        F.col("near_weight").alias("near_pairs"),
+        "distance_km",
     )

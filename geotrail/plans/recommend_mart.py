@@ -13,7 +13,7 @@ from geotrail.operators.events import USER_PAIR, positioned_messages
 from geotrail.operators.ranking import first_per
 from geotrail.operators.sequences import Sequences
 from geotrail.periods import Day, date_range, parse_date
-from geotrail.plans.candidates import Ties, are_near, channel_members, km_apart, spot_pairs
+from geotrail.plans.candidates import Ties, channel_members, compare_candidates
 from geotrail.plans.partners import first_partners
 from geotrail.sources.layers import event_layer, pair_mart_table, recommend_mart_table
 from geotrail.sources.scratch import checkpoint
@@ -24,7 +24,7 @@ def build_recommend_mart_day(
 ) -> None:
     """Build one day's friend recommendations, replacing everything that an earlier run for that day wrote."""
     dates = [parse_date(date)]
-    _store(spark, dates, events_path, Cities.read(spark, cities_path), mart_path)
+    store_recommend_mart(spark, dates, events_path, Cities.read(spark, cities_path), mart_path)
 
 
 def catch_up_recommend_mart(
@@ -40,7 +40,16 @@ def complete_recommend_mart(
 ) -> None:
     """Bring the mart up to date for the given run dates, reading the history once for all of them."""
     if pending := recommend_mart_table(spark, mart_path).pending(dates, event_layer(spark, events_path).finished()):
-        _store(spark, pending, events_path, cities, mart_path)
+        store_recommend_mart(spark, pending, events_path, cities, mart_path)
+
+
+def store_recommend_mart(
+    spark: SparkSession, dates: Sequence[dt.date], events_path: str, cities: Cities, mart_path: str
+) -> None:
+    """Replace these run dates."""
+    history = _history(spark, events_path, dates)
+    rows = recommend_mart(history, Ties.of(history, max(dates)), cities, dates)
+    recommend_mart_table(spark, mart_path).replace(rows, dates)
 
 
 def build_pair_mart_day(spark: SparkSession, date: Day, events_path: str, cities_path: str, mart_path: str) -> None:
@@ -75,15 +84,10 @@ def pair_mart(events: DataFrame, ties: Ties, cities: Cities, date: dt.date) -> D
     placed = checkpoint(cities.place(latest).drop("distance_km").withColumn("age", latest_first("message_ts")))
     # With a user's spots ranked beforehand, choosing among the many pairs of spots is a hash aggregation.
     ranked = Sequences.of(placed, ["user_id"], ["age", "closeness", "lat", "lon"]).numbered("rank").rows
-    spots = checkpoint(ranked.withColumn("point", position_point()))
-    nearby = (
-        spot_pairs(spots.select("date", "user_id", "point", "rank"), ties, date)
-        .where(are_near())
-        .groupBy(*USER_PAIR)
-        .agg(F.min("rank_left").alias("rank"), F.min(km_apart()).alias("distance_km"))
-        .join(spots.withColumnRenamed("user_id", "user_left"), ["user_left", "rank"])
-    )
-    return _as_mart_rows(nearby, cities, "distance_km")
+    spots = checkpoint(ranked.withColumns({"point": position_point(), "weight": F.lit(1)}))
+    nearby = compare_candidates(spots, ties, date, only_near=True)
+    shown = nearby.join(spots.withColumnRenamed("user_id", "user_left"), ["user_left", "rank"])
+    return _as_mart_rows(shown, cities, "distance_km")
 
 
 def _as_mart_rows(matches: DataFrame, cities: Cities, *extra: str) -> DataFrame:
@@ -101,9 +105,3 @@ def _history(spark: SparkSession, events_path: str, dates: Sequence[dt.date]) ->
     """The operational layer up to the last of the dates, each of which must be loaded."""
     events = event_layer(spark, events_path)
     return events.read([*dates, *(date for date in events.periods() if date <= max(dates))])
-
-
-def _store(spark: SparkSession, dates: Sequence[dt.date], events_path: str, cities: Cities, mart_path: str) -> None:
-    history = _history(spark, events_path, dates)
-    rows = recommend_mart(history, Ties.of(history, max(dates)), cities, dates)
-    recommend_mart_table(spark, mart_path).replace(rows, dates)

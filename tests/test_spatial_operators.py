@@ -17,7 +17,9 @@ from geotrail.operators.footprints import Footprints
 from geotrail.operators.nearest import with_nearest_site
 from geotrail.operators.neighbours import nearest_sites
 from geotrail.operators.proximity import encounters, within_radius
+from geotrail.operators.spot_trees import SpotTrees
 from geotrail.plans.loaders import read_cities, read_located
+from geotrail.sources.scratch import checkpoint
 from tests.brute_force import great_circle_km, nearest
 from tests.compare import assert_same_rows, values
 from tests.rows import ALPHA, BETA, NOWHERE, city, east_of, message
@@ -128,12 +130,49 @@ def test_footprints(spark, low_limits, km):
     assert_same_rows(first.select("spot_left", "partner"), dict(reversed(matches)).items())
 
 
+@pytest.mark.parametrize("degrees_apart", [0, 9], ids=["one_town", "at_the_limit"])
+def test_members_with_thousands_of_spots_compare_few_of_them(spark, degrees_apart):
+    chance, size = random.Random(0), 5000
+    places = {spot: (chance.random(), chance.random() + spot // size * degrees_apart) for spot in range(2 * size)}
+    points = as_points(spark, places, "rank")
+    spots = checkpoint(points.selectExpr(f"rank div {size} member", "point", "2 weight", "rank"))
+    trees, pairs = SpotTrees(spots, 1001), spark.range(1).selectExpr("id member_left", "id + 1 member_right")
+
+    left, right = np.array([row.point for row in spots.orderBy("rank").collect()]).reshape(2, size, 3)
+    km = np.array([2 * 6371 * np.arcsin(np.linalg.norm(right - point, axis=1) / 2) for point in left])
+    expected = (0, 1, float(km.min()), 4 * int((km < 1001).sum()), int((km < 1001).any(axis=1).argmax()))
+    assert_same_rows(trees.compare(pairs), [expected])
+    _, leaves = trees.descend(pairs, only_near=False)
+    comparisons = leaves.agg(F.sum(F.size("spots_left") * F.size("spots_right"))).first()[0]
+    assert comparisons < size**2 / (3 if degrees_apart else 15)
+
+
+def test_a_dense_cell_is_spread_over_several_tasks(spark):
+    points = as_points(spark, {number: east_of(ALPHA, number * 1e-6) for number in range(3000)}, "row")
+    centres = as_points(spark, {1: ALPHA}, "district").select(F.col("point").alias("centre"))
+    loads = within_radius(checkpoint(points.coalesce(1)), centres, 0.5).groupBy(F.spark_partition_id()).count()
+    assert sum(values(loads, "count")) == 3000 and max(values(loads, "count")) < 1500
+
+
 def test_of_equally_near_cities_the_smallest_id_wins(spark, tables):
     cities = [city(8, "East", (0.0, 1.0)), city(5, "West", (0.0, -1.0)), city(6, "Also east", (0.0, 1.0))]
     data = tables(message(1, at=(3.0, 0.0)), message(2, at=(0.0, 0.5)), cities=cities)
     assert values(read_located(spark, data), "user_id", "city_id") == [(1, 5), (2, 6)]
 
 
+@pytest.mark.parametrize("inline_cities", [256, 2], ids=["compiled", "searched"])
+def test_on_the_border_between_mirrored_cities_the_smaller_id_wins(spark, tables, configure, inline_cities):
+    configure(settings.INLINE_CITIES.key, inline_cities)
+    meridians = {number: 3.5 * number - 173 for number in range(100)}
+    cities = [
+        city(2 * number + (number + side) % 2, "Mirrored", (10.0, lon + 2 * side - 1))
+        for number, lon in meridians.items()
+        for side in (0, 1)
+    ]
+    data = tables(*(message(number, at=(10.3, lon)) for number, lon in meridians.items()), cities=cities)
+    assert values(read_located(spark, data), "user_id", "city_id") == [(number, 2 * number) for number in meridians]
+
+
 @pytest.mark.parametrize("eastward", [False, True])
 def test_a_millimetre_decides_between_cities_on_either_side(spark, tables, eastward):
     cities = [city(number, "Row", (20.0, 3.0 * number)) for number in range(51)]
