@@ -9,9 +9,8 @@ from pyspark.sql import SparkSession
 _AT_ONCE = 8
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Wait until every action has ended, then raise the first failure, if there was one."""
+def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Wait until every action has ended, then return their results or raise the first failure."""
     with ThreadPoolExecutor(_AT_ONCE) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for task in started:
-        task.result()
+    return [task.result() for task in started]

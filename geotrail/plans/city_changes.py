@@ -43,7 +43,9 @@ def relocate_history(
     placed = new.place(placed_before.drop("city_id", "distance_km"))
     both = checkpoint(
         placed.groupBy(*MESSAGE_KEY).agg(
-            old.city_of(F.min("old_closeness")).alias("old_city_id"), new.city_of(F.min("closeness")).alias("city_id")
+            old.city_of(F.min("old_closeness")).alias("old_city_id"),
+            new.city_of(F.min("closeness")).alias("city_id"),
+            new.millimetres_of(F.min("closeness")).alias("distance_mm"),
         )
     )
     relocated = both.where(F.col("city_id").isNotNull()).drop("old_city_id")

@@ -1,4 +1,7 @@
-"""Parsing the JSON feed into events, and storing each line exactly once."""
+"""Parsing the JSON feed into events, and storing each line exactly once.
+
+Fed rows never stand in for a day's raw load. That load replaces the whole day, the rows fed so far included.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from geotrail.functions.times import parse_day
 from geotrail.operators.columns import with_costly_column
 from geotrail.sources import schemas
 from geotrail.sources.files import read_table
+from geotrail.sources.layers import event_layer
 from geotrail.sources.period_table import PeriodTable
 from geotrail.sources.scratch import checkpoint
 
@@ -64,13 +68,13 @@ def store_lines(lines: DataFrame, events_path: str, quarantine_path: str) -> Non
 def stored_lines(spark: SparkSession, events_path: str, quarantine_path: str) -> DataFrame:
     """Every stored line with its status: good ones with their event, the others with their payload."""
     events, quarantine = _tables(spark, events_path, quarantine_path)
-    good = events.read().where(F.col("line_id").isNotNull()).withColumn("status", F.lit(OK))
-    return good.unionByName(quarantine.read(), allowMissingColumns=True)
+    good = events.read_so_far().where(F.col("line_id").isNotNull()).withColumn("status", F.lit(OK))
+    return good.unionByName(quarantine.read_so_far(), allowMissingColumns=True)
 
 
 def _tables(spark: SparkSession, events_path: str, quarantine_path: str) -> tuple[PeriodTable, PeriodTable]:
     return (
-        PeriodTable(spark, events_path, _FED_EVENTS, "date", ["event_type"]),
+        event_layer(spark, events_path, _FED_EVENTS),
         PeriodTable(spark, quarantine_path, _QUARANTINE, "received_date"),
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.operators.cities import Cities
-from geotrail.operators.located import as_layer_rows, located_messages
+from geotrail.operators.located import as_layer_rows, closest_messages
 from geotrail.periods import Day, date_range, parse_date
 from geotrail.settings import FILE_ROWS
 from geotrail.sources import schemas
@@ -67,7 +67,7 @@ def store_events(spark: SparkSession, dates: Sequence[dt.date], raw_path: str, e
 
 def store_located(events: DataFrame, cities: Cities, dates: Sequence[dt.date], located_path: str) -> None:
     """Replace these dates of the located layer by the located messages of ``events``."""
-    located = located_messages(events.where(F.col("date").isin(list(dates))), cities)
+    located = closest_messages(events.where(F.col("date").isin(list(dates))), cities)
     located_layer(events.sparkSession, located_path).replace(as_layer_rows(located, cities), dates)
 
 

@@ -27,6 +27,10 @@ class Folder:
             for status in self._files.globStatus(self._at(pattern)) or ()
         }
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._at(name))

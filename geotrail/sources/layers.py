@@ -1,14 +1,51 @@
 """The folder layout of each stored dataset of the lake."""
 
-from pyspark.sql import SparkSession
+import datetime as dt
+from collections.abc import Iterable
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from geotrail.functions.fields import KNOWN_TYPES, is_type
 from geotrail.sources import schemas
 from geotrail.sources.period_table import PeriodTable
 
+# Short, printable ASCII makes a folder name anywhere, unless it is Spark's name for null or looks like a stand-in.
+_FOLDER_NAME = r"^(?!~|__HIVE_DEFAULT_PARTITION__)[ -~]{1,64}\z"
+_STAND_IN = "~"
+
+
+class _EventLayer(PeriodTable):
+    """An event type that cannot be a folder's name is filed under its hash, and kept whole inside the files."""
+
+    def _to_files(self, rows: DataFrame) -> DataFrame:
+        kind = F.col("event_type")
+        is_odd = ~is_type(*KNOWN_TYPES) & ~kind.rlike(_FOLDER_NAME)
+        folder = F.when(is_odd, F.concat(F.lit(_STAND_IN), F.sha2(kind.cast("binary"), 224))).otherwise(kind)
+        return rows.withColumns({"full_event_type": F.when(is_odd, kind), "event_type": folder})
 
-def event_layer(spark: SparkSession, path: str) -> PeriodTable:
+    def _read(self, periods: Iterable[dt.date]) -> DataFrame:
+        rows = event_files(self.spark, self.folder.path)._read(periods)
+        if self.folder.find(f"{self.column}=*/event_type={_STAND_IN}*"):
+            # Read apart, the ordinary folders can still be pruned by their type.
+            is_odd = F.col("event_type").startswith(_STAND_IN)
+            rows = rows.where(~is_odd).union(with_full_type(rows.where(is_odd)))
+        return rows.select(self.columns)
+
+
+def event_layer(spark: SparkSession, path: str, schema: str = schemas.EVENTS) -> PeriodTable:
     """The operational layer: raw events, unchanged, under ``date=D/event_type=T``."""
-    return PeriodTable(spark, path, schemas.EVENTS, "date", ["event_type"])
+    return _EventLayer(spark, path, schema, "date", ["event_type"])
+
+
+def event_files(spark: SparkSession, path: str) -> PeriodTable:
+    """The operational layer exactly as its folders and files have it, for jobs that rewrite those."""
+    return PeriodTable(spark, path, schemas.EVENT_FILES, "date", ["event_type"])
+
+
+def with_full_type(rows: DataFrame) -> DataFrame:
+    """Rows of ``event_files`` with their true ``event_type``."""
+    return rows.withColumn("event_type", F.coalesce("full_event_type", "event_type"))
 
 
 def located_layer(spark: SparkSession, path: str) -> PeriodTable:
@@ -16,6 +53,11 @@ def located_layer(spark: SparkSession, path: str) -> PeriodTable:
     return PeriodTable(spark, path, schemas.LOCATED, "date", ["event_type"])
 
 
+def located_files(spark: SparkSession, path: str) -> PeriodTable:
+    """The located layer with all that its files hold, for jobs that rewrite those."""
+    return PeriodTable(spark, path, schemas.LOCATED_FILES, "date", ["event_type"])
+
+
 def user_mart_table(spark: SparkSession, path: str) -> PeriodTable:
     """The user mart, under ``date=D``."""
     return PeriodTable(spark, path, schemas.USER_MART, "date")
@@ -37,3 +79,8 @@ def recommend_mart_table(spark: SparkSession, path: str) -> PeriodTable:
 def pair_mart_table(spark: SparkSession, path: str) -> PeriodTable:
     """The recommendation mart with a row for every pair, under ``run_date=D``."""
     return PeriodTable(spark, path, schemas.PAIR_MART, "run_date")
+
+
+def channel_mart_table(spark: SparkSession, path: str) -> PeriodTable:
+    """The channel mart, under ``week=W``."""
+    return PeriodTable(spark, path, schemas.CHANNEL_MART, "week")

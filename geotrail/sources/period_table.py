@@ -1,6 +1,7 @@
 """Layers and marts: Parquet datasets that are written and replaced one day or month at a time."""
 
 import datetime as dt
+import json
 import logging
 import secrets
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -8,13 +9,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from geotrail.concurrency import run_together
 from geotrail.periods import parse_date
-from geotrail.sources.files import Folder, read_table
+from geotrail.sources.files import Folder, no_rows, read_table
 from geotrail.sources.scratch import stage
 
 FINISHED_MARKER = "_SUCCESS"
+_OPENED_MARKER = "_OPENED"
+
+# The column that tells ``refile`` which of a folder's new files a row goes to.
+FILE_NUMBER = "_file_number"
+
+# Rows that are to replace their own source wait here, and the plan says that all of them have arrived.
+_STAGING, _STAGED_ROWS, _PLAN = "_rewrite", "_rewrite/rows", "_rewrite/plan.json"
 
 _log = logging.getLogger(__name__)
 
@@ -28,7 +37,8 @@ class PeriodTable:
 
     A period is *finished* once its folder holds a marker, which is written after its last file and
     goes when the folder is overwritten. Only finished periods can be read. An empty period is a
-    folder with just the marker.
+    folder with just the marker. A period that has only been appended to is *opened*: its rows do not stand in
+    for the whole period, and only ``read_so_far`` sees them.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str, split_by: Sequence[str] = ()):
@@ -38,14 +48,23 @@ class PeriodTable:
         self.column = column
         self._split_by = list(split_by)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that a reader gets."""
+        return StructType.fromDDL(self._schema).fieldNames()
+
     def folder_name(self, period: dt.date) -> str:
         """The name of a period's folder."""
         return f"{self.column}={period}"
 
-    def periods(self) -> list[dt.date]:
-        """Every period that has a folder, finished or not, oldest first."""
+    def started(self) -> list[dt.date]:
+        """Every period that has a folder, oldest first."""
         return sorted(self._period_of(name) for name in self.folder.find(f"{self.column}=*"))
 
+    def periods(self) -> list[dt.date]:
+        """The periods that are finished or half written, oldest first."""
+        return sorted(set(self.started()) - self._opened())
+
     def finished(self) -> dict[dt.date, int]:
         """The finished periods, each with the time at which it was finished."""
         markers = self.folder.find(f"{self.column}=*/{FINISHED_MARKER}")
@@ -64,11 +83,14 @@ class PeriodTable:
         unfinished = self.pending(wanted)
         if unfinished:
             raise UnfinishedPeriodError(f"{self.folder.path} is not finished for {', '.join(map(str, unfinished))}")
+        if self.folder.find(_PLAN):
+            raise UnfinishedPeriodError(f"a job stopped while rewriting {self.folder.path}; run it again")
         return self._read(wanted)
 
-    def read_so_far(self, periods: Iterable[dt.date]) -> DataFrame:
-        """Whatever the given periods hold at the moment, finished or not."""
-        return self._read(sorted(set(self.periods()).intersection(periods)))
+    def read_so_far(self, periods: Iterable[dt.date] | None = None) -> DataFrame:
+        """For the job that writes to the table: whatever the given periods, or all, hold at the moment."""
+        self._finish_rewrite()
+        return self._read(self.started() if periods is None else sorted(set(self.started()).intersection(periods)))
 
     def replace(self, rows: DataFrame, periods: Iterable[dt.date], clustered: bool = False) -> None:
         """Make each of the periods hold exactly its share of ``rows``, and leave all others untouched.
@@ -81,12 +103,14 @@ class PeriodTable:
         wanted = sorted(set(periods))
         if not wanted:
             return
+        self._finish_rewrite()
+        rows = self._to_files(rows)
         _log.info("writing %d period(s) of %s, from %s to %s", len(wanted), self.folder.path, wanted[0], wanted[-1])
         if len(wanted) == 1:
             self._overwrite(rows, wanted[0])
             return
         rows = rows.where(F.col(self.column).isin(wanted))
-        existing = set(self.periods()).intersection(wanted)
+        existing = set(self.started()).intersection(wanted)
         if not clustered:
             rows = rows.hint("rebalance", self.column, *self._split_by)
             if existing:
@@ -95,17 +119,86 @@ class PeriodTable:
         if new := [period for period in wanted if period not in existing]:
             writer = rows.where(~F.col(self.column).isin(existing)).write.partitionBy(self.column, *self._split_by)
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.folder.path)
-            self._for_each(new, self._mark_finished)
-
-    def append(self, rows: DataFrame, periods: Sequence[dt.date]) -> None:
-        """Add rows to the given periods, which then count as finished anew."""
-        if periods:
-            _log.info("adding to %d period(s) of %s", len(periods), self.folder.path)
-            writer = rows.hint("rebalance", self.column, *self._split_by).write.mode("append")
-            # Its own attempt number keeps the job from committing files that a killed one left behind.
-            writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
-            writer.partitionBy(self.column, *self._split_by).parquet(self.folder.path)
-            self._for_each(periods, self._mark_finished)
+            self._for_each(new, self._mark)
+
+    def append(self, rows: DataFrame, periods: Sequence[dt.date], clustered: bool = False) -> None:
+        """Add rows to the given periods. Finished ones count as finished anew, and no other becomes finished."""
+        if not periods:
+            return
+        self._finish_rewrite()
+        _log.info("adding to %d period(s) of %s", len(periods), self.folder.path)
+        self._for_each(set(periods).difference(self.started()), partial(self._mark, marker=_OPENED_MARKER))
+        rows = self._to_files(rows)
+        writer = (rows if clustered else rows.hint("rebalance", self.column, *self._split_by)).write.mode("append")
+        # Its own attempt number keeps the job from committing files that a killed one left behind.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+        writer.partitionBy(self.column, *self._split_by).parquet(self.folder.path)
+        self._for_each(self.finished().keys() & periods, self._mark)
+
+    def finish_opened(self, periods: Iterable[dt.date]) -> None:
+        """For a job whose appends are all that these periods will get: let the opened ones count as finished."""
+        self._for_each(self._opened().intersection(periods), self._mark)
+
+    def rewrite(self, rows: DataFrame, periods: Sequence[dt.date]) -> None:
+        """Like ``replace``, for rows that come from these very periods. Each stays finished, anew, or unfinished.
+
+        The rows are staged inside the table first. After a stop, the next job that writes to the table puts them in
+        place, and readers are refused until then, so no row is lost or doubled.
+        """
+        self._stage(rows.hint("rebalance", self.column, *self._split_by))
+        self._put_in_place({"periods": list(map(str, periods)), "rows_per_file": 0})
+
+    def refile(self, rows: DataFrame, row_count: int, rows_per_file: int) -> None:
+        """Give folders new files for the ``row_count`` rows that they hold, one file per ``FILE_NUMBER``.
+
+        It is as safe as ``rewrite``, and since no row changes, it leaves the markers alone.
+        """
+        self._stage(rows.repartition(self.column, *self._split_by, FILE_NUMBER))
+        if (staged := self._staged_rows().count()) != row_count:
+            raise RuntimeError(f"the new files for {self.folder.path} hold {staged} rows instead of {row_count}")
+        self._put_in_place({"periods": [], "rows_per_file": rows_per_file})
+
+    def _opened(self) -> set[dt.date]:
+        marked = {self._period_of(name) for name in self.folder.find(f"{self.column}=*/{_OPENED_MARKER}")}
+        return marked and marked - self.finished().keys()
+
+    def _stage(self, rows: DataFrame) -> None:
+        writer = self._to_files(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(self.column, *self._split_by).parquet(self.folder.child(_STAGED_ROWS))
+
+    def _staged_rows(self) -> DataFrame:
+        keys = ", ".join([f"{self.column} date", *(f"{name} string" for name in self._split_by)])
+        path = self.folder.child(_STAGED_ROWS)
+        in_files = self.spark.read.parquet(path).drop(self.column, *self._split_by).schema
+        return self.spark.read.schema(StructType([*in_files, *StructType.fromDDL(keys)])).parquet(path)
+
+    def _put_in_place(self, plan: dict) -> None:
+        self.folder.publish_text(_PLAN, json.dumps(plan | {"finished": list(map(str, self.finished()))}))
+        self._finish_rewrite()
+
+    def _finish_rewrite(self) -> None:
+        if not self.folder.find(_PLAN):
+            return
+        plan, keys = json.loads(self.folder.read_text(_PLAN)), [self.column, *self._split_by]
+        nothing = no_rows(self.spark, self._schema).drop(*keys).write.mode("overwrite")
+        nothing = nothing.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        leaves = "/".join(f"{key}=*" for key in keys)
+        if staged := Folder(self.spark, self.folder.child(_STAGED_ROWS)).find(leaves):
+            rows = self._staged_rows()
+            rows = rows.repartition(*keys, FILE_NUMBER).drop(FILE_NUMBER) if plan["rows_per_file"] else rows
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.option("maxRecordsPerFile", plan["rows_per_file"]).partitionBy(*keys).parquet(self.folder.path)
+        for leaf in self.folder.find(leaves).keys() - staged:
+            if str(self._period_of(leaf)) in plan["periods"]:
+                nothing.parquet(self.folder.child(leaf))
+        self._for_each(map(parse_date, set(plan["periods"]).intersection(plan["finished"])), self._mark)
+        # The plan goes in one step, before any staged row does.
+        self.folder.move(_PLAN, f"{_PLAN}.done-{secrets.token_hex(8)}")
+        nothing.parquet(self.folder.child(_STAGING))
+
+    def _to_files(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are written."""
+        return rows
 
     def _read(self, periods: Iterable[dt.date]) -> DataFrame:
         return read_table(self.spark, self.folder.path, self._schema, [self.folder_name(period) for period in periods])
@@ -114,10 +207,10 @@ class PeriodTable:
         share = rows.where(F.col(self.column) == period).drop(self.column)
         writer = share.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self._split_by).parquet(self.folder.child(self.folder_name(period)))
-        self._mark_finished(period)
+        self._mark(period)
 
-    def _mark_finished(self, period: dt.date) -> None:
-        self.folder.write_text(f"{self.folder_name(period)}/{FINISHED_MARKER}")
+    def _mark(self, period: dt.date, marker: str = FINISHED_MARKER) -> None:
+        self.folder.write_text(f"{self.folder_name(period)}/{marker}")
 
     def _for_each(self, periods: Iterable[dt.date], action: Callable[[dt.date], None]) -> None:
         run_together(self.spark, [partial(action, period) for period in periods])

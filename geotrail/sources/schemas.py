@@ -19,6 +19,8 @@ EVENT_MEMBERS = {
 EVENT_STRUCT = "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in EVENT_MEMBERS.items()) + ">"
 
 EVENTS = f"date date, event_type string, lat double, lon double, event {EVENT_STRUCT}"
+# Files of the operational layer also hold the feed line that an event came from, and a type that no folder can name.
+EVENT_FILES = f"{EVENTS}, line_id bigint, received_at timestamp_ntz, full_event_type string"
 RESENT_EVENTS = f"{EVENTS}, delivery int"
 FEED_LINES = "line_id bigint, received_at timestamp_ntz, payload string"
 CITIES = "city_id bigint, city_name string, timezone string, rad_latitude double, rad_longitude double"
@@ -32,6 +34,8 @@ LOCATED = (
     "user_id bigint, message_ts timestamp, city_name string, timezone string, city_id bigint, "
     "date date, event_type string"
 )
+# Files of the located layer also hold the distance that a later copy of a message has to beat.
+LOCATED_FILES = f"{LOCATED}, distance_mm bigint"
 USER_MART = "user_id bigint, act_city string, travel_array array<string>, travel_count int, date date, home_city string"
 ZONE_MART = (
     "zone_id bigint, week date, month date, month_reaction bigint, week_reaction bigint, "
@@ -42,6 +46,10 @@ RECOMMEND_MART = (
     "run_date date, user_left bigint, user_right bigint, processed_dttm date, zone_id bigint, local_time timestamp"
 )
 PAIR_MART = f"{RECOMMEND_MART}, distance_km double"
+CHANNEL_MART = (
+    "channel_id bigint, week date, new_subscribers bigint, total_subscribers bigint, post_count bigint, "
+    "reaction_count bigint, reacting_users bigint, engaged_subscribers bigint, engagement double"
+)
 
 
 def require_schema(spark: SparkSession, path: str, schema: str) -> None:

@@ -28,13 +28,13 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def small_lake() -> str:
     """About 30,000 events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_lake() -> str:
     """About 300,000 events: enough to measure the accuracy of models and estimates."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +71,9 @@ def configure(spark) -> Iterator[Callable[[str, object], None]]:
 def low_limits(configure) -> None:
     for key, value in LOW_LIMITS.items():
         configure(key, value)
+
+
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

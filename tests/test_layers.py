@@ -6,13 +6,13 @@ from pathlib import Path
 import pytest
 
 from geotrail import settings
-from geotrail.plans import layers, redelivery
+from geotrail.plans import feed, layers, redelivery
 from geotrail.plans.lake import Lake, build_lake
-from geotrail.sources.inputs import CITIES, EVENTS, RESENT_EVENTS
+from geotrail.sources.inputs import CITIES, EVENTS, FEED_LINES, RESENT_EVENTS
 from geotrail.sources.layers import event_layer, located_layer, zone_mart_table
 from geotrail.sources.period_table import UnfinishedPeriodError
 from tests.compare import files_in, values
-from tests.rows import ALPHA, BETA, DAY, event, message, reaction, stay
+from tests.rows import ALPHA, BETA, DAY, event, feed_line, message, reaction, stay
 
 NEXT_DAY = dt.date(2022, 2, 2)
 
@@ -88,6 +88,26 @@ def test_a_catch_up_redoes_half_written_days_and_no_others(spark, tables, lake):
     assert values(located_layer(spark, lake.located).read(), "user_id") == [1, 1, 1]
 
 
+def test_fed_rows_never_stand_in_for_a_raw_day(spark, tables, lake, tmp_path):
+    lines = [feed_line(1, message(99)), feed_line(2, message(99, date=NEXT_DAY))]
+    data = tables(*(message(user) for user in range(50)), feed_lines=lines)
+    feed.ingest_feed(spark, FEED_LINES.path(data), lake.events, str(tmp_path / "quarantine"))
+    build_lake(spark, EVENTS.path(data), CITIES.path(data), lake.root)
+    assert values(located_layer(spark, lake.located).read(), "user_id") == list(range(50))
+    assert values(event_layer(spark, lake.events).read_so_far(), "date") == [DAY] * 50 + [NEXT_DAY]
+
+
+def test_any_event_type_is_stored_and_read_back_whole(spark, tables, lake, tmp_path):
+    types = sorted(["x" * 300, "x" * 301, "%" * 64, "007", "__HIVE_DEFAULT_PARTITION__", "~a", "a\0b", "é/.."])
+    lines = [feed_line(number, event(kind, NEXT_DAY)) for number, kind in enumerate(types)]
+    data, paths = tables(*map(event, types), feed_lines=lines), (lake.events, str(tmp_path / "quarantine"))
+    layers.load_events_day(spark, DAY, EVENTS.path(data), lake.events)
+    for _ in range(2):
+        feed.ingest_feed(spark, FEED_LINES.path(data), *paths)
+    assert values(event_layer(spark, lake.events).read(), "event_type") == types
+    assert values(feed.stored_lines(spark, *paths), "event_type") == types
+
+
 @pytest.mark.parametrize("order", [(2, 5, 5), (5, 2)])
 def test_the_newest_delivery_wins_in_any_order(spark, tables, lake, order):
     raw = EVENTS.path(tables(message(1), reaction(1), message(1, date=NEXT_DAY)))
