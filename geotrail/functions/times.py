@@ -39,11 +39,6 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(time_bucket(time, 86_400).cast("int"))
 
 
-def utc_week(time: Column | str) -> Column:
-    """The Monday of the UTC week of a time."""
-    return week_of(utc_day(time))
-
-
 def local_time(time: Column | str) -> Column:
     """The time on the wall clock of the row's ``timezone``, summer time included."""
     return F.from_utc_timestamp(time, F.col("timezone"))

@@ -13,12 +13,12 @@ from geotrail.operators.runs import fuse_runs
 from geotrail.periods import Day, date_range
 from geotrail.sources.layers import event_layer, located_layer
 from geotrail.sources.period_table import PeriodTable
-from geotrail.sources.standing_table import StandingTable, key_bucket
+from geotrail.sources.standing_table import StandingTable
 
 
 @dataclass(frozen=True)
 class Summary:
-    """A standing table's schema, how a batch is reduced to its rows, and how rows of one key combine.
+    """A standing table's schema, how a batch becomes such rows, and how rows of one key combine.
 
     The table's progress names each merged date, with the time at which its layer finished it, if known.
     """
@@ -29,14 +29,14 @@ class Summary:
 
     def table(self, spark: SparkSession, path: str) -> StandingTable:
         """The stored table."""
-        return StandingTable(spark, path, self.schema, key_bucket("user_id"))
+        return StandingTable(spark, path, self.schema, self.combine)
 
     def merge_days(self, rows: DataFrame, dates: Iterable[dt.date], path: str) -> None:
         """Merge in the rows of these dates. The table remembers its dates, so each counts only once."""
         table = self.table(rows.sparkSession, path)
         if new := [date for date in dates if str(date) not in table.progress]:
             batch = self.of_batch(rows.where(F.col("date").isin(new)))
-            table.merge(batch, self.combine, table.progress | dict.fromkeys(map(str, new)))
+            table.merge(batch, table.progress | dict.fromkeys(map(str, new)))
 
     def catch_up(self, layer: PeriodTable, last_date: dt.date, path: str) -> DataFrame:
         """Make the table cover a layer's days up to a date, and return its rows. Only the new days are read.
@@ -48,9 +48,9 @@ class Summary:
         days = [date for date in layer.periods() if date <= last_date or str(date) in table.progress]
         finished_at = {str(date): finished.get(date) for date in days}
         if not table.progress.items() <= finished_at.items():
-            table.replace(table.parts, self.of_batch(layer.read(days)), finished_at)
+            table.replace(self.of_batch(layer.read(days)), finished_at)
         elif new := [date for date in days if str(date) not in table.progress]:
-            table.merge(self.of_batch(layer.read(new)), self.combine, finished_at)
+            table.merge(self.of_batch(layer.read(new)), finished_at)
         return table.read()
 
 
@@ -64,18 +64,18 @@ def _combine(keys: list[str], *counts: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def _as_one_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"first_date": F.col("date"), "last_date": F.col("date")})
+    return rows.withColumns({"first_date": F.col("date"), "last_date": F.col("date")}).drop("date")
 
 
 def _subscription_batch(events: DataFrame) -> DataFrame:
-    return SUBSCRIPTIONS.combine(_as_one_day(subscription_rows(events)).withColumn("event_count", F.lit(1)))
+    return _as_one_day(subscription_rows(events)).withColumn("event_count", F.lit(1))
 
 
 def _contact_batch(events: DataFrame) -> DataFrame:
     one, none = F.lit(1), F.lit(0)
     ends = F.stack(F.lit(2), "user_id", "recipient_id", one, none, "recipient_id", "user_id", none, one)
     rows = personal_messages(events).select("date", ends.alias("user_id", "contact_id", "sent_count", "received_count"))
-    return CONTACTS.combine(_as_one_day(rows))
+    return _as_one_day(rows)
 
 
 SUBSCRIPTIONS = Summary(

@@ -2,45 +2,38 @@
 
 import json
 import logging
-from collections import defaultdict
-from collections.abc import Callable, Iterable
-from functools import reduce
+from collections.abc import Callable, Sequence
 from itertools import count
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from geotrail.sources.files import Folder, no_rows, read_table
-from geotrail.sources.scratch import checkpoint
 
-_PART = "part"
-_KEY_BUCKETS = 8
+# A table with this many segments folds its newest ones into the next batch.
+MAX_SEGMENTS = 8
 
 _log = logging.getLogger(__name__)
 
 
-def key_bucket(key: str) -> Column:
-    """A part for tables without a time axis: a hash bucket of the key."""
-    return F.pmod(F.xxhash64(key), F.lit(_KEY_BUCKETS))
-
-
 class StandingTable:
-    """Parquet rows divided into parts by an expression; a merge rewrites only the parts it touches.
+    """Parquet rows in a few *segments*, which ``combine`` makes into one table when they are read.
+
+    A merge writes only its own batch, as a new segment, so it costs what the batch costs. Now and then the newest
+    segments are folded into one; an old, large one is rewritten only once the newer ones have grown comparable.
 
-    New parts go to a folder that no reader uses, and one small commit file then names the folder of
-    every part. A stop before that file appears leaves the table as it was. The commit also holds the
-    caller's ``progress``, so that rows and the record of what has been merged never disagree. Folders
-    that have fallen out of use are written again, which keeps the table from growing with its age.
-    One job writes to a table at a time.
+    A segment goes to a folder that no reader uses, and one small commit file then lists the table's segments. A
+    stop before that file appears leaves the table as it was. The commit also holds the caller's ``progress``, so
+    that rows and the record of what has been merged never disagree. Folders that have fallen out of use are written
+    again, which keeps the table from growing with its age. One job writes to a table at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._part = part.cast("string")
-        self._commit = {"number": 0, "parts": {}, "previous_folders": [], "progress": {}}
+        self._combine = combine
+        self._commit = {"number": 0, "segments": [], "previous_segments": [], "progress": {}}
         newest = max(self._folder.find("_commits/*.json"), default=None)
         if newest:
             self._commit = json.loads(self._folder.read_text(newest))
@@ -50,51 +43,45 @@ class StandingTable:
         """What the last merge recorded; empty for a new table."""
         return self._commit["progress"]
 
-    @property
-    def parts(self) -> set[str]:
-        """The parts that hold rows."""
-        return set(self._commit["parts"])
-
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that these rows belong in. Parts are calendar periods or a fixed number of buckets."""
-        return {row[0] for row in rows.select(self._part).distinct().collect()}
-
-    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given parts, or of all."""
-        stored = self._commit["parts"]
-        by_folder = defaultdict(list)
-        for part in stored if parts is None else stored.keys() & parts:
-            by_folder[stored[part]].append(f"{_PART}={part}")
-        pieces = [
-            read_table(self._spark, self._folder.child(folder), self._schema, names)
-            for folder, names in by_folder.items()
-        ]
-        return reduce(DataFrame.unionByName, pieces) if pieces else no_rows(self._spark, self._schema)
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: dict[str, Any]) -> None:
-        """Replace the touched parts by ``combine`` of their rows and the changes together."""
-        changes = checkpoint(changes)
-        touched = self.parts_of(changes) if self.parts else set()
-        self.replace(touched, combine(self.read(touched).unionByName(changes)), progress)
-
-    def replace(self, parts: set[str], rows: DataFrame, progress: dict[str, Any]) -> None:
-        """Swap the given parts for ``rows``, which may also open parts that the table lacks."""
-        stored = self._commit["parts"]
-        in_use = {*stored.values(), *self._commit["previous_folders"]}
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        segments = self._commit["segments"]
+        return self._combine(self._read(segments)) if len(segments) > 1 else self._read(segments)
+
+    def merge(self, changes: DataFrame, progress: dict[str, Any]) -> None:
+        """Make the table ``combine`` of its rows and the changes together."""
+        kept = list(self._commit["segments"])
+        if len(kept) >= MAX_SEGMENTS:
+            folded = [kept.pop(), kept.pop()]
+            while kept and self._folder.size(kept[-1]) <= 2 * sum(map(self._folder.size, folded)):
+                folded.append(kept.pop())
+            changes = self._read(folded).unionByName(changes)
+        self._add_segment(kept, changes, progress)
+
+    def replace(self, rows: DataFrame, progress: dict[str, Any]) -> None:
+        """Make the table ``combine`` of these rows alone."""
+        self._add_segment([], rows, progress)
+
+    def forget_old_versions(self) -> None:
+        """Empty the folders that the present version does not use."""
+        for folder in self._folder.find("data-*").keys() - self._commit["segments"]:
+            if not self._folder.find(f"{folder}/_EMPTIED"):
+                no_rows(self._spark, self._schema).write.mode("overwrite").parquet(self._folder.child(folder))
+                self._folder.write_text(f"{folder}/_EMPTIED")
+
+    def _read(self, segments: Sequence[str]) -> DataFrame:
+        return read_table(self._spark, self._folder.path, self._schema, list(segments))
+
+    def _add_segment(self, kept: list[str], rows: DataFrame, progress: dict[str, Any]) -> None:
+        in_use = {*self._commit["segments"], *self._commit["previous_segments"]}
         folder = next(name for number in count() if (name := f"data-{number}") not in in_use)
-        writer = rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder.child(folder))
-
-        written = {name.split("=", 1)[1]: folder for name in self._folder.find(f"{folder}/{_PART}=*")}
-        kept = {part: home for part, home in stored.items() if part not in parts}
-        if kept.keys() & written:
-            raise ValueError(f"the rows reach into parts that are not being replaced: {sorted(kept.keys() & written)}")
+        self._combine(rows).write.mode("overwrite").parquet(self._folder.child(folder))
         commit = {
             "number": self._commit["number"] + 1,
-            "parts": kept | written,
-            "previous_folders": sorted(set(stored.values())),
+            "segments": [*kept, folder],
+            "previous_segments": self._commit["segments"],
             "progress": progress,
         }
         self._folder.publish_text(f"_commits/{commit['number']:012d}.json", json.dumps(commit))
         self._commit = commit
-        _log.info("version %d of %s rewrote %d part(s)", commit["number"], self._folder.path, len(written))
+        _log.info("version %d of %s has %d segment(s)", commit["number"], self._folder.path, len(kept) + 1)

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep stored tables up to date.
 
-Apart from the alerts, each accepts rows however late and in whatever order, so no watermark can ever
-clear their state. State that grows only with zones, hours or users is kept by Spark's own aggregations.
-State that grows with the events lives in the job's Parquet tables, of which a batch reads only the parts
-that it touches.
+Apart from the alerts, each accepts rows however late and in whatever order, so no watermark could ever clear
+their state. They therefore keep none in Spark's state store. It lives in the job's Parquet tables, to which a
+batch adds its own reduced rows.
 """

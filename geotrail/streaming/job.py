@@ -1,7 +1,6 @@
 """What all streaming jobs have in common, and replaying a stored table through one."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -51,9 +50,10 @@ def is_new_batch(table: StandingTable, batch_id: int) -> bool:
     return batch_id > table.progress.get("batch_id", -1)
 
 
-def upsert(table: StandingTable, batch_id: int, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge a batch's changes. ``combine`` must give the same rows if it meets the same changes again."""
-    table.merge(changes, combine, {"batch_id": batch_id})
+def upsert(table: StandingTable, batch_id: int, changes: DataFrame) -> None:
+    """Merge a batch's changes, unless the table has them already."""
+    if is_new_batch(table, batch_id):
+        table.merge(changes, {"batch_id": batch_id})
 
 
 def replay(job: StreamJob, rows: DataFrame, wave: Column) -> DataFrame:

@@ -12,14 +12,10 @@ from geotrail.operators.ranking import first_per
 from geotrail.periods import dates_in
 from geotrail.plans.feed import store_lines, stored_lines
 from geotrail.sources import schemas
-from geotrail.sources.files import Folder, read_table
-from geotrail.sources.layers import located_layer
-from geotrail.sources.period_table import PeriodTable
+from geotrail.sources.layers import located_files, located_layer
 from geotrail.sources.scratch import checkpoint
 from geotrail.streaming.job import StreamJob
 
-# A later batch may bring a closer copy of a message, so the stream stores the distance to beat as well.
-_RANKED_LOCATED = f"{schemas.LOCATED}, distance_mm bigint"
 _CLOSEST_FIRST = ["distance_mm", "city_id"]
 
 
@@ -46,35 +42,35 @@ class FeedToEvents(StreamJob):
 class LocateMessages(StreamJob):
     """Locate messages as they arrive and upsert them into a located layer that the marts can read.
 
-    A batch rewrites each day that it adds to, so on a large lake give it an interval of an hour or more.
+    New messages are appended to their day. Only a closer copy of a stored message makes a batch rewrite that day.
     """
 
     def __init__(self, spark: SparkSession, root: str, cities_path: str, located_path: str):
         super().__init__(spark, root)
         self._cities = Cities.read(spark, cities_path)
-        self._layer = PeriodTable(spark, located_path, _RANKED_LOCATED, "date", ["event_type"])
-        self._staging = Folder(spark, f"{root}/staging")
+        self._layer = located_files(spark, located_path)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         placed = self._cities.place(positioned_messages(stream))
         return placed.withColumn("distance_mm", millimetres(F.col("distance_km"))).select(*MESSAGE_KEY, *_CLOSEST_FIRST)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        staged_marker = f"_batch-{batch_id}"
-        if not self._staging.find(staged_marker):
-            arrived = checkpoint(batch)
-            dates = dates_in(arrived)
-            rivals = self._layer.read_so_far(dates).select(arrived.columns).union(arrived)
-            merged = as_layer_rows(first_per(rivals, MESSAGE_KEY, _CLOSEST_FIRST), self._cities)
-            if set(dates).isdisjoint(self._layer.periods()):
-                self._layer.replace(merged, dates)
-                return
-            # Stored days are kept aside before any is overwritten, so a stop half way through loses none.
-            writer = merged.hint("rebalance", "date").write.partitionBy("date").mode("overwrite")
-            writer.option("partitionOverwriteMode", "static").parquet(self._staging.path)
-            self._staging.write_text(staged_marker)
-        staged = read_table(self.spark, self._staging.path, _RANKED_LOCATED)
-        self._layer.replace(staged, dates_in(staged), clustered=True)
+        arrived = checkpoint(first_per(batch, MESSAGE_KEY, _CLOSEST_FIRST))
+        dates = dates_in(arrived)
+        # The time is part of a struct, so that null times count as equal.
+        key, closeness = F.struct(*MESSAGE_KEY).alias("key"), F.struct(*_CLOSEST_FIRST)
+        stored = self._layer.read_so_far(dates).select(key, closeness.alias("to_beat"))
+        rivals = arrived.select("*", key).join(stored, "key", "left")
+        winners = checkpoint(rivals.where(F.isnull("to_beat") | (closeness < F.col("to_beat"))))
+
+        changed = dates_in(winners.where(F.col("to_beat").isNotNull()))
+        is_changed, winners = F.col("date").isin(changed), winners.select(arrived.columns)
+        if changed:
+            both = self._layer.read_so_far(changed).select(arrived.columns).union(winners.where(is_changed))
+            self._layer.rewrite(as_layer_rows(first_per(both, MESSAGE_KEY, _CLOSEST_FIRST), self._cities), changed)
+        others = [date for date in dates if date not in changed]
+        self._layer.append(as_layer_rows(winners.where(~is_changed), self._cities), others)
+        self._layer.finish_opened(dates)
 
     def result(self) -> DataFrame:
         return located_layer(self.spark, self._layer.folder.path).read()

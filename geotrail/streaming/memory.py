@@ -3,27 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.functions.times import shifted, time_bucket, utc_week
+from geotrail.functions.times import shifted, time_bucket, utc_day
 from geotrail.sources.period_table import PeriodTable
 
 
 class Memory:
-    """The rows of earlier batches, only ever added to and filed by the week of their time.
+    """The rows of earlier batches, only ever added to and filed by the day of their time.
 
     A repeated batch is stored twice, which does no harm: matches are reduced by their minimum.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str, reach_seconds: int):
-        self._table = PeriodTable(spark, path, f"{schema}, week date", "week")
+        self._table = PeriodTable(spark, path, f"{schema}, day date", "day")
         self._time = time
         self._reach = reach_seconds
 
     def remember(self, rows: DataFrame) -> DataFrame:
         """Store checkpointed rows, and return the earlier ones whose time may lie within reach of one of them."""
-        weeks = [F.collect_set(utc_week(shifted(self._time, shift))) for shift in (-self._reach, 0, self._reach)]
-        before, own, after = rows.agg(*weeks).first()
-        earlier = self._table.read_so_far({*before, *own, *after}).drop("week")
-        self._table.append(rows.withColumn("week", utc_week(self._time)), own)
+        days = [F.collect_set(utc_day(shifted(self._time, shift))) for shift in (-self._reach, 0, self._reach)]
+        before, own, after = rows.agg(*days).first()
+        earlier = self._table.read_so_far({*before, *own, *after}).drop("day")
+        self._table.append(rows.withColumn("day", utc_day(self._time)), own)
 
         span = time_bucket(self._time, self._reach)
         reached = rows.select(F.explode(F.array(span - 1, span, span + 1)).alias("span")).distinct()

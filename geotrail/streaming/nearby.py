@@ -13,7 +13,7 @@ from geotrail.plans.feed import parse_lines
 from geotrail.sources import schemas
 from geotrail.sources.files import read_table
 from geotrail.sources.scratch import checkpoint, stage
-from geotrail.sources.standing_table import StandingTable, key_bucket
+from geotrail.sources.standing_table import StandingTable
 from geotrail.streaming.job import StreamJob, upsert
 from geotrail.streaming.memory import Memory
 
@@ -38,7 +38,7 @@ class NearbySubscribers(StreamJob):
         self._venues = stage(venues.withColumnRenamed("member", "user_id"))
         self._contacts = stage(contact_pairs(history).select(USER_PAIR))
         self._seen = Memory(spark, f"{root}/seen", _SEEN, "message_ts", SAME_MOMENT_SECONDS)
-        self._pairs = StandingTable(spark, f"{root}/pairs", _PAIRS, key_bucket("user_left"))
+        self._pairs = StandingTable(spark, f"{root}/pairs", _PAIRS, _first_matches)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("payload")
@@ -48,7 +48,7 @@ class NearbySubscribers(StreamJob):
         arrived = self._at_venues(new)
         known = self._at_venues(self._seen.remember(new)).union(arrived)
         strangers = _matching_pairs(arrived, known).join(self._contacts, USER_PAIR, "left_anti")
-        upsert(self._pairs, batch_id, strangers, _first_matches)
+        upsert(self._pairs, batch_id, strangers)
 
     def result(self) -> DataFrame:
         return self._pairs.read()

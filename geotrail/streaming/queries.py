@@ -39,9 +39,12 @@ def stream_zone_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_events(HourlyCounts(spark, _new_root(spark), CITIES.path(data_dir)), data_dir)
 
 
-def stream_zone_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_alerts(spark: SparkSession, data_dir: str, days_per_batch: int = 7) -> DataFrame:
     """Irrevocable alerts for the hours in which a zone's traffic jumped above that of the days before."""
-    return _replay_events(ZoneAlerts(spark, _new_root(spark), CITIES.path(data_dir)), data_dir)
+    job, events = ZoneAlerts(spark, _new_root(spark), CITIES.path(data_dir)), EVENTS.read(spark, data_dir)
+    replay(job, events, F.floor(F.unix_date("date") / days_per_batch))
+    job.close()
+    return job.result()
 
 
 def stream_user_current_city(spark: SparkSession, data_dir: str) -> DataFrame:

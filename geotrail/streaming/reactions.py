@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.fields import MESSAGE, REACTION, is_type
 from geotrail.functions.geo import distance_km, point_from_degrees
-from geotrail.functions.times import MICROS_PER_SECOND, micros_between, time_bucket, utc_week
+from geotrail.functions.times import MICROS_PER_SECOND, micros_between, time_bucket
 from geotrail.operators.events import typed_events
 from geotrail.operators.skew import salted_join
 from geotrail.sources.scratch import checkpoint
@@ -29,7 +29,7 @@ class MessageReactions(StreamJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._seen = Memory(spark, f"{root}/seen", _SEEN, "event_ts", REACTION_WINDOW_SECONDS)
-        self._matches = StandingTable(spark, f"{root}/matches", _MATCHES, utc_week("message_ts"))
+        self._matches = StandingTable(spark, f"{root}/matches", _MATCHES, _least_distances)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = typed_events(stream.where(is_type(MESSAGE, REACTION)))
@@ -39,7 +39,7 @@ class MessageReactions(StreamJob):
         new = checkpoint(batch.dropna(subset=["message_id", "user_id", "event_ts"]).distinct())
         earlier = checkpoint(self._seen.remember(new))
         known = earlier.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        upsert(self._matches, batch_id, _matches_among(known), _least_distances)
+        upsert(self._matches, batch_id, _matches_among(known))
 
     def result(self) -> DataFrame:
         return self._matches.read()

@@ -5,50 +5,35 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.fields import MESSAGE, is_type
 from geotrail.functions.geo import millimetres
-from geotrail.functions.times import (
-    MICROS_PER_SECOND,
-    latest_first,
-    local_time,
-    micros_between,
-    shifted,
-    time_bucket,
-    utc_week,
-)
+from geotrail.functions.times import MICROS_PER_SECOND, latest_first, local_time, time_bucket
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import known_events, positioned_messages
 from geotrail.operators.located import HOME_DAYS
 from geotrail.operators.runs import fuse_intervals
 from geotrail.plans.standing import STREAKS
-from geotrail.sources.scratch import checkpoint
-from geotrail.sources.standing_table import StandingTable, key_bucket
-from geotrail.streaming.job import StreamJob, is_new_batch, upsert
+from geotrail.sources.standing_table import StandingTable
+from geotrail.streaming.job import StreamJob, upsert
 
 SESSION_GAP_SECONDS = 30 * 60
 
 _SESSIONS = "user_id bigint, session_start timestamp, session_end timestamp, event_count bigint, message_count bigint"
 
-# Sessions are stored by the week in which they start, except for the few that last longer than this.
-_LONG_SESSION_SECONDS = 86_400
-_LONG_SESSIONS = "long"
-
 
 class CurrentCities(StreamJob):
     """Keep a table of where each user was last seen. A late, older message never replaces a newer one."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, cities_path: str):
         super().__init__(spark, root)
         self._cities = Cities.read(spark, cities_path)
         schema = "user_id bigint, message_ts timestamp, distance_mm bigint, city_id bigint"
-        self._table = StandingTable(spark, f"{root}/users", schema, key_bucket("user_id"))
+        self._table = StandingTable(spark, f"{root}/users", schema, _latest_sightings)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        placed = self._cities.place(positioned_messages(stream))
-        return _latest_sightings(placed.withColumn("distance_mm", millimetres(F.col("distance_km"))))
+        placed = self._cities.place(positioned_messages(stream).where(F.col("message_ts").isNotNull()))
+        return placed.select("user_id", "message_ts", millimetres(F.col("distance_km")).alias("distance_mm"), "city_id")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self._table, batch_id, batch.where(F.col("message_ts").isNotNull()), _latest_sightings)
+        upsert(self._table, batch_id, batch)
 
     def result(self) -> DataFrame:
         named = self._cities.attach(self._table.read(), F.col("city_name").alias("act_city"), "timezone")
@@ -68,7 +53,7 @@ class HomeStreaks(StreamJob):
         return self._cities.place(positioned_messages(stream)).select("user_id", "city_id", "date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self._table, batch_id, STREAKS.of_batch(batch), STREAKS.combine)
+        upsert(self._table, batch_id, STREAKS.of_batch(batch))
 
     def result(self) -> DataFrame:
         return (
@@ -89,32 +74,13 @@ class Sessions(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        is_long = micros_between("session_start", "session_end") > _LONG_SESSION_SECONDS * MICROS_PER_SECOND
-        part = F.when(is_long, _LONG_SESSIONS).otherwise(utc_week("session_start").cast("string"))
-        self._table = StandingTable(spark, f"{root}/sessions", _SESSIONS, part)
+        self._table = StandingTable(spark, f"{root}/sessions", _SESSIONS, _fuse_sessions)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return known_events(stream).select("user_id", "event_type", "event_ts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not is_new_batch(self._table, batch_id):
-            return
-        pieces = checkpoint(_session_pieces(batch))
-        touched = self._table.parts_of(_earliest_and_latest_neighbours(pieces)) | {_LONG_SESSIONS}
-        sessions = fuse_intervals(
-            self._table.read(touched).unionByName(pieces),
-            ["user_id"],
-            F.unix_micros("session_start"),
-            F.unix_micros("session_end"),
-            SESSION_GAP_SECONDS * MICROS_PER_SECOND,
-            [
-                F.min("session_start").alias("session_start"),
-                F.max("session_end").alias("session_end"),
-                F.sum("event_count").alias("event_count"),
-                F.sum("message_count").alias("message_count"),
-            ],
-        )
-        self._table.replace(touched, sessions, {"batch_id": batch_id})
+        upsert(self._table, batch_id, _session_pieces(batch))
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -142,9 +108,12 @@ def _session_pieces(events: DataFrame) -> DataFrame:
     )
 
 
-def _earliest_and_latest_neighbours(pieces: DataFrame) -> DataFrame:
-    """Stand-ins for the first and the last start that a short session touching each piece can have."""
-    earliest = shifted("session_start", -_LONG_SESSION_SECONDS - SESSION_GAP_SECONDS)
-    latest = shifted("session_end", SESSION_GAP_SECONDS)
-    starts = pieces.select(F.explode(F.array(earliest, latest)).alias("session_start"))
-    return starts.withColumn("session_end", F.col("session_start"))
+def _fuse_sessions(pieces: DataFrame) -> DataFrame:
+    summary = [
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("message_count").alias("message_count"),
+    ]
+    start, end = F.unix_micros("session_start"), F.unix_micros("session_end")
+    return fuse_intervals(pieces, ["user_id"], start, end, SESSION_GAP_SECONDS * MICROS_PER_SECOND, summary)

@@ -1,14 +1,15 @@
 """Live traffic per zone and hour: complete counts, and prompt alerts."""
 
-from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.fields import KNOWN_TYPES, count_by_type
-from geotrail.functions.times import month_of, time_bucket, utc_day
+from geotrail.functions.times import time_bucket
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import known_events
 from geotrail.sources.files import Folder, read_table
@@ -19,26 +20,23 @@ from geotrail.streaming.job import StreamJob, is_new_batch, upsert
 _COUNTS = [f"{event_type}_count" for event_type in KNOWN_TYPES]
 _ALERTS = "zone_id bigint, hour_start timestamp, event_count bigint, baseline double"
 _SET_ASIDE = "date date, event_type string, user_id bigint, event_ts timestamp, zone_id bigint, reason string"
-_HOURS_PER_PART = 28 * 24
 
 
 class HourlyCounts(StreamJob):
     """Keep the events of each type per zone and UTC hour. A row counts in its own hour however late it is."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, cities_path: str):
         super().__init__(spark, root)
         self._cities = Cities.read(spark, cities_path)
         schema = "zone_id bigint, hour_start timestamp, " + ", ".join(f"{name} bigint" for name in _COUNTS)
-        self._table = StandingTable(spark, f"{root}/counts", schema, month_of(utc_day("hour_start")))
+        self._table = StandingTable(spark, f"{root}/counts", schema, _add_counts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        hours = _zoned_events(stream, self._cities).groupBy("zone_id", F.window("event_ts", "1 hour"))
-        return hours.agg(*count_by_type()).select("zone_id", F.col("window.start").alias("hour_start"), *_COUNTS)
+        hour_start = F.timestamp_seconds(time_bucket("event_ts", 3600) * 3600).alias("hour_start")
+        return _zoned_events(stream, self._cities).select("zone_id", hour_start, "event_type")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self._table, batch_id, batch, _newest_counts)
+        upsert(self._table, batch_id, batch.groupBy("zone_id", "hour_start").agg(*count_by_type()))
 
     def result(self) -> DataFrame:
         return self._table.read()
@@ -55,6 +53,9 @@ class AlertRule:
     min_events: int = 8
     # Chance alone moves a count by about the square root of its mean.
     deviations: float = 4.0
+    # An hour has begun once this many senders have reached it, and at least this share of a recent day's.
+    quorum_senders: int = 5
+    quorum_share: float = 0.01
 
     def is_jump(self, count: Column, baseline: Column) -> Column:
         """Whether a count is large, a multiple of the baseline, and beyond chance."""
@@ -65,10 +66,11 @@ class AlertRule:
 class ZoneAlerts(StreamJob):
     """Raise an alert when a zone's hourly traffic jumps. Each hour is judged once, soon after it ends.
 
-    The stream's clock is the median hour of the newest day in a batch. Spark's watermark follows the
-    greatest time instead, so one device with a fast clock would close hours that have not begun, and it
-    drops late rows without a trace. Here a row for a closed hour is set aside as 'late', and one whose
-    time lies after the day it arrived on as 'future'. Hours are numbered from 1970.
+    In every batch each sender vouches once, for the latest hour that they have reached. The stream's clock is
+    the latest hour that a quorum has vouched for. Spark's watermark follows the greatest time instead, so one
+    device with a fast clock would close hours that have not begun, and it drops late rows without a trace. Here
+    a row for a closed hour is set aside as 'late', and one whose time lies after the day it arrived on as
+    'future'. Hours are numbered from 1970, and only those that a baseline still needs are kept.
     """
 
     def __init__(self, spark: SparkSession, root: str, cities_path: str, rule: AlertRule | None = None):
@@ -76,7 +78,7 @@ class ZoneAlerts(StreamJob):
         self._cities = Cities.read(spark, cities_path)
         self._rule = rule or AlertRule()
         schema = "zone_id bigint, hour bigint, event_count bigint"
-        self._counts = StandingTable(spark, f"{root}/counts", schema, F.floor(F.col("hour") / _HOURS_PER_PART))
+        self._counts = StandingTable(spark, f"{root}/counts", schema, _add_counts)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         hour = time_bucket("event_ts", 3600).alias("hour")
@@ -87,31 +89,50 @@ class ZoneAlerts(StreamJob):
             return
         progress = self._counts.progress | {"batch_id": batch_id}
         rows = checkpoint(batch.withColumn("reason", self._reason_to_set_aside(progress.get("first_open_hour"))))
-        self._write_batch(rows.where(F.col("reason").isNotNull()).drop("hour"), "set_aside", batch_id)
-
-        fresh = rows.where(F.col("reason").isNull()).select("zone_id", "hour", F.lit(1).alias("event_count"))
-        per_hour = dict(fresh.groupBy("hour").count().collect())
-        if not per_hour:
-            self._counts.replace(set(), fresh, progress)
-            return
-        first_hour = progress.setdefault("first_hour", min(per_hour))
-        opened_from = progress.get("first_open_hour", first_hour)
-        progress["first_open_hour"] = max(opened_from, _clock(per_hour) - self._rule.grace_hours)
-
-        needed_from = opened_from - 24 * self._rule.baseline_days
-        parts = {str(part) for part in range(needed_from // _HOURS_PER_PART, max(per_hour) // _HOURS_PER_PART + 1)}
-        hours = self._counts.read(parts).unionByName(fresh).groupBy("zone_id", "hour")
-        counts = checkpoint(hours.agg(F.sum("event_count").alias("event_count")))
-        closing = F.col("hour").between(opened_from, progress["first_open_hour"] - 1)
-        self._write_batch(self._jumps(counts, closing, first_hour), "alerts", batch_id)
-        self._counts.replace(parts, counts, progress)
+        self._write(rows.where(F.col("reason").isNotNull()).drop("hour"), "set_aside", batch_id)
+
+        fresh = rows.where(F.col("reason").isNull())
+        senders = fresh.groupBy("user_id").agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+        reached = senders.groupBy("last").agg(F.count("*").alias("senders"), F.min("first").alias("first")).collect()
+        if reached:
+            progress.setdefault("first_hour", min(hour.first for hour in reached))
+        votes = Counter(dict(progress.get("votes", []))) + Counter({hour.last: hour.senders for hour in reached})
+        counts = self._counts.read().unionByName(fresh.select("zone_id", "hour", F.lit(1).alias("event_count")))
+        self._close_hours(counts, progress | {"votes": list(votes.items())}, self._clock(votes))
+
+    def close(self) -> None:
+        """Judge the hours that are still open, because no more rows will come."""
+        progress = self._counts.progress
+        if votes := dict(progress.get("votes", [])):
+            clock = max(votes) + 1 + self._rule.grace_hours
+            self._close_hours(self._counts.read(), progress, clock)
 
     def result(self) -> DataFrame:
-        return self._read_batches("alerts", _ALERTS)
+        return self._read("alerts", _ALERTS, below=self._counts.progress.get("first_open_hour"))
 
     def set_aside(self) -> DataFrame:
         """The rows that counted for no hour, each with its ``reason``."""
-        return self._read_batches("set_aside", _SET_ASIDE)
+        return self._read("set_aside", _SET_ASIDE, below=self._counts.progress.get("batch_id", -1) + 1)
+
+    def _clock(self, votes: Counter[int]) -> int | None:
+        hours = sorted(votes, reverse=True)
+        per_day = votes.total() / max(len({hour // 24 for hour in hours}), 1)
+        quorum = max(self._rule.quorum_senders, self._rule.quorum_share * per_day)
+        support = accumulate(votes[hour] for hour in hours)
+        return next((hour for hour, senders in zip(hours, support, strict=True) if senders >= quorum), None)
+
+    def _close_hours(self, counts: DataFrame, progress: dict[str, Any], clock: int | None) -> None:
+        """Judge the hours whose grace has run out by the clock, and commit the counts."""
+        first = progress.get("first_open_hour", progress.get("first_hour"))
+        if clock is not None and (still_open := clock - self._rule.grace_hours) > first:
+            counts = checkpoint(_add_counts(counts))
+            closing = F.col("hour").between(first, still_open - 1)
+            self._write(self._jumps(counts, closing, progress["first_hour"]), "alerts", first)
+            needed_from = still_open - 24 * self._rule.baseline_days
+            counts = counts.where(F.col("hour") >= needed_from)
+            votes = [vote for vote in progress["votes"] if vote[0] >= needed_from]
+            progress = progress | {"first_open_hour": still_open, "votes": votes}
+        self._counts.replace(counts, progress)
 
     def _reason_to_set_aside(self, first_open_hour: int | None) -> Column:
         day_start = F.unix_date("date") * 24
@@ -129,13 +150,13 @@ class ZoneAlerts(StreamJob):
             .select("zone_id", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "event_count", "baseline")
         )
 
-    def _write_batch(self, rows: DataFrame, output: str, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.root}/{output}/batch={batch_id}")
+    def _write(self, rows: DataFrame, output: str, number: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.root}/{output}/part={number}")
 
-    def _read_batches(self, output: str, schema: str) -> DataFrame:
-        """Only batches whose counts are committed, since an uncommitted one will be written again."""
+    def _read(self, output: str, schema: str, below: int | None) -> DataFrame:
+        """Only the parts whose counts are committed, since any other will be written again."""
         folder = Folder(self.spark, f"{self.root}/{output}")
-        committed = [name for name in folder.find("batch=*") if not is_new_batch(self._counts, int(name.split("=")[1]))]
+        committed = [name for name in folder.find("part=*") if below is not None and int(name.split("=")[1]) < below]
         return read_table(self.spark, folder.path, schema, committed)
 
 
@@ -144,13 +165,6 @@ def _zoned_events(events: DataFrame, cities: Cities) -> DataFrame:
     return cities.place(usable).withColumnRenamed("city_id", "zone_id")
 
 
-def _newest_counts(counts: DataFrame) -> DataFrame:
-    """Counts only ever grow, so the greatest is the newest."""
-    return counts.groupBy("zone_id", "hour_start").agg(*(F.max(name).alias(name) for name in _COUNTS))
-
-
-def _clock(per_hour: dict[int, int]) -> int:
-    """The median hour of the rows of the newest day."""
-    newest_day = sorted(hour for hour in per_hour if hour // 24 == max(per_hour) // 24)
-    reached = list(accumulate(per_hour[hour] for hour in newest_day))
-    return newest_day[bisect_left(reached, reached[-1] / 2)]
+def _add_counts(counts: DataFrame) -> DataFrame:
+    """The first two columns are the zone and the hour, and all others are counts."""
+    return counts.groupBy(counts.columns[:2]).agg(*(F.sum(name).alias(name) for name in counts.columns[2:]))

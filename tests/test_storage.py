@@ -3,12 +3,11 @@
 import datetime as dt
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from geotrail.sources.period_table import PeriodTable, UnfinishedPeriodError
 from geotrail.sources.scratch import scratch_path, stage
-from geotrail.sources.standing_table import StandingTable
+from geotrail.sources.standing_table import MAX_SEGMENTS, StandingTable
 from tests.compare import files_in, values
 
 ONE, TWO, THREE, FOUR = (dt.date(2022, 2, day) for day in range(1, 5))
@@ -26,7 +25,7 @@ def days(spark, tmp_path):
 
 @pytest.fixture
 def open_totals(spark, tmp_path):
-    return lambda: StandingTable(spark, str(tmp_path), TOTALS, F.col("key") % 2)
+    return lambda: StandingTable(spark, str(tmp_path), TOTALS, add_up)
 
 
 def add_up(rows):
@@ -67,31 +66,42 @@ def test_a_period_is_pending_again_when_its_input_is_newer(days):
     assert days.pending([ONE, TWO], {ONE: written[ONE] - 1, TWO: written[TWO] + 1}) == [TWO]
 
 
-def test_a_merge_rewrites_only_the_parts_it_touches(spark, open_totals):
-    open_totals().merge(spark.createDataFrame([(1, 1), (2, 1)], TOTALS), add_up, {})
-    even_keys = open_totals().read({"0"}).inputFiles()
-    open_totals().merge(spark.createDataFrame([(1, 5), (3, 5)], TOTALS), add_up, {})
-    assert values(open_totals().read(), "key", "total") == [(1, 6), (2, 1), (3, 5)]
-    assert open_totals().read({"0"}).inputFiles() == even_keys
+def test_an_append_finishes_neither_a_half_written_period_nor_a_new_one(spark, days, tmp_path):
+    (tmp_path / f"date={TWO}" / "_SUCCESS").unlink()
+    written = days.finished()
+    days.append(spark.createDataFrame([(date, "a", 1) for date in (ONE, TWO, FOUR)], DAYS), [ONE, TWO, FOUR])
+    assert days.pending([ONE, TWO, THREE, FOUR]) == [TWO, FOUR] and days.finished()[ONE] > written[ONE]
+    assert days.periods() == [ONE, TWO, THREE] and days.read_so_far().count() == 9
+
+
+def test_small_merges_never_rewrite_a_large_table(spark, open_totals, tmp_path):
+    open_totals().merge(spark.range(200_000).select(F.col("id").alias("key"), F.lit(1).alias("total")), {})
+    large, merges = files_in(tmp_path), MAX_SEGMENTS + 2
+    for _ in range(merges):
+        open_totals().merge(spark.range(100).select(F.col("id").alias("key"), F.lit(1).alias("total")), {})
+    assert large.items() <= files_in(tmp_path).items()
+    assert dict(open_totals().read().groupBy("total").count().collect()) == {1: 199_900, 1 + merges: 100}
+    assert len({file.rsplit("/", 1)[0] for file in open_totals().read().inputFiles()}) <= MAX_SEGMENTS
 
 
 def test_a_failed_merge_leaves_the_last_good_table(spark, open_totals):
     changes = spark.createDataFrame([(1, 1)], TOTALS)
-    open_totals().merge(changes, add_up, {"batch": 1})
-    with pytest.raises(PySparkException, match="stopped"):
-        open_totals().merge(changes, lambda rows: failing(rows, "total"), {"batch": 2})
+    open_totals().merge(changes, {"batch": 1})
+    with pytest.raises(Exception, match="stopped"):
+        open_totals().merge(failing(changes, "total"), {"batch": 2})
     assert (values(open_totals().read(), "total"), open_totals().progress) == ([1], {"batch": 1})
 
-    open_totals().merge(changes, add_up, {"batch": 2})
+    open_totals().merge(changes, {"batch": 2})
     assert values(open_totals().read(), "total") == [2]
 
 
 def test_old_folders_are_reused_but_not_under_a_reader_of_the_last_version(spark, open_totals, tmp_path):
-    for merges in range(5):
+    one = spark.range(1, 2).select(F.col("id").alias("key"), F.col("id").alias("total"))
+    for merges in range(2 * MAX_SEGMENTS):
         reader = open_totals().read()
-        open_totals().merge(spark.createDataFrame([(1, 1)], TOTALS), add_up, {})
+        open_totals().merge(one, {})
         assert sum(values(reader, "total")) == merges
-    assert len(list(tmp_path.glob("data-*"))) == 3
+    assert len(list(tmp_path.glob("data-*"))) <= MAX_SEGMENTS + 2
 
 
 def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):

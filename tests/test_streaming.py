@@ -7,15 +7,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from geotrail.periods import date_range
+from geotrail.plans.layers import store_located
+from geotrail.plans.loaders import read_cities
 from geotrail.sources.inputs import CITIES, EVENTS, FEED_LINES
 from geotrail.streaming.job import replay
 from geotrail.streaming.layers import FeedToEvents, LocateMessages
 from geotrail.streaming.nearby import NearbySubscribers
+from geotrail.streaming.queries import stream_zone_alerts
 from geotrail.streaming.reactions import MessageReactions
 from geotrail.streaming.users import CurrentCities, HomeStreaks, Sessions
 from geotrail.streaming.zones import HourlyCounts, ZoneAlerts
-from tests.compare import assert_matches_definition, values
-from tests.rows import ALPHA, BETA, message
+from tests.compare import assert_matches_definition, files_in, values
+from tests.rows import ALPHA, BETA, DAY, east_of, message, reaction
 
 JOBS = {
     "stream_feed_to_ods": lambda spark, root, data: FeedToEvents(spark, root, f"{root}/good", f"{root}/bad"),
@@ -76,6 +79,23 @@ def test_shuffled_arrival_with_a_repeated_batch(spark, awkward_lake, tmp_path, n
     assert assert_matches_definition(new_job().result(), f"streaming.{name}", awkward_lake) > 0
 
 
+@pytest.mark.parametrize("name", ["stream_city_events", "stream_user_sessions", "stream_message_reactions"])
+def test_a_late_row_rewrites_nothing_that_is_stored(spark, tables, tmp_path, deliver, name):
+    job = JOBS[name](spark, str(tmp_path / "job"), tables())
+    deliver(job, *crowd(20, DAY, "10:00:00", message_id=1), reaction(1, "10:10:00", message_id=1))
+    before, rows = files_in(job.root), job.result().count()
+    deliver(job, message(77, "10:05:00", message_id=1))
+    assert before.items() <= files_in(job.root).items() and job.result().count() == rows + 1
+
+
+def test_only_a_closer_copy_beats_a_message_that_the_batch_job_located(spark, tables, tmp_path, deliver):
+    data, located = tables(*crowd(2, DAY, None, east_of(ALPHA, 5))), str(tmp_path / "located")
+    store_located(EVENTS.read(spark, data), read_cities(spark, data), [DAY], located)
+    job = LocateMessages(spark, str(tmp_path / "job"), CITIES.path(data), located)
+    deliver(job, message(0, None, east_of(BETA, 4)), message(1, None, east_of(BETA, 6)))
+    assert values(job.result(), "user_id", "city_name") == [(0, "Beta"), (1, "Alpha")]
+
+
 def test_a_late_event_fuses_sessions_across_the_end_of_a_week(spark, tmp_path, deliver):
     job = Sessions(spark, str(tmp_path / "job"))
     sunday, monday = "2022-02-06", "2022-02-07"
@@ -113,6 +133,22 @@ def test_an_alert_comes_once_its_hour_is_closed_and_never_changes(spark, tables,
     assert dict(job.set_aside().groupBy("reason").count().collect()) == {"future": 1, "late": 503}
 
 
+def test_a_lone_fast_clock_does_not_close_the_day(spark, tables, tmp_path, deliver):
+    job, day = ZoneAlerts(spark, str(tmp_path / "job"), CITIES.path(tables())), "2022-02-05"
+    deliver(job, *(row for date in date_range("2022-02-01", "2022-02-04") for row in crowd(2, date, "10:30:00")))
+    deliver(job, *[message(1, "23:00:00", date=day)] * 7)
+    deliver(job, *crowd(500, day, "10:05:00"))
+    deliver(job, *crowd(7, day, "12:00:00"))
+    assert job.result().collect() == [(1, dt.datetime(2022, 2, 5, 10), 500, 2.0)] and job.set_aside().isEmpty()
+
+
+def test_a_replay_finds_planted_jumps_up_to_its_last_hour(spark, tables):
+    usual = [row for date in date_range("2022-02-01", "2022-02-12") for row in crowd(6, date, "10:30:00")]
+    data = tables(*usual, *crowd(60, "2022-02-08", "10:00:00"), *crowd(30, "2022-02-12", "23:59:59", BETA))
+    alerts = values(stream_zone_alerts(spark, data), "zone_id", "hour_start", "event_count")
+    assert alerts == [(1, dt.datetime(2022, 2, 8, 10), 66), (2, dt.datetime(2022, 2, 12, 23), 30)]
+
+
 def test_a_running_stream_takes_files_in_batches_of_limited_size(spark, tables, tmp_path):
     data, inbox = tables(*crowd(6, "2022-02-01", "10:30:00")), str(tmp_path / "inbox")
     EVENTS.read(spark, data).repartition(2).write.parquet(inbox)
