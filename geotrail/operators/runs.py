@@ -17,10 +17,13 @@ def consecutive_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     The anchor is a run's first date less one day for each earlier date of its key. The only shuffle is
     that of each key's set of dates, which the calendar bounds however many rows the key has.
     """
+    return runs_in_dates(rows.groupBy(*keys).agg(F.collect_set("date").alias("dates")), keys)
+
+
+def runs_in_dates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``consecutive_runs`` from one row per key with its distinct ``dates``."""
     return (
-        rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("date")).alias("dates"))
-        .select(*keys, F.posexplode("dates").alias("earlier_dates", "date"))
+        rows.select(*keys, F.posexplode(F.sort_array("dates")).alias("earlier_dates", "date"))
         .groupBy(*keys, F.date_sub("date", "earlier_dates").alias("anchor"))
         .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
         .withColumn("days", run_days())

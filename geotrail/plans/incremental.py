@@ -1,7 +1,8 @@
 """The daily run of a lake, at a cost that does not grow with the events of its past.
 
 The user mart and the recommendations depend on the whole history. Here that history comes from the
-standing tables, which take in each day once, so only the new days of the layers are read.
+standing tables, which take in each day once, so only the new days of the layers are read. Every row of those
+tables says from which date it holds, so a day's marts never see later dates, whenever they are built.
 """
 
 import datetime as dt
@@ -9,10 +10,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from geotrail.concurrency import run_together
 from geotrail.operators.cities import Cities
-from geotrail.operators.located import earliest_homes
+from geotrail.operators.located import HOME_DAYS, home_streaks
+from geotrail.operators.ranking import first_per
 from geotrail.operators.runs import with_anchor
 from geotrail.periods import Day, by_month, date_range
 from geotrail.plans.candidates import Ties
@@ -25,6 +28,11 @@ from geotrail.plans.zone_mart import complete_zone_mart
 from geotrail.sources.layers import event_layer, located_layer, recommend_mart_table, user_mart_table
 
 
+def advance_day(spark: SparkSession, date: Day, raw_path: str, cities_path: str, lake_root: str) -> None:
+    """Take one new day into both layers, the standing tables and all three marts. A second run changes nothing."""
+    advance_lake(spark, date, date, raw_path, cities_path, lake_root)
+
+
 def advance_lake(
     spark: SparkSession, first_date: Day, last_date: Day, raw_path: str, cities_path: str, lake_root: str
 ) -> None:
@@ -40,20 +48,35 @@ def advance_lake(
     run_together(spark, marts)
 
 
+def advance_standing_tables(spark: SparkSession, last_date: dt.date, lake: Lake) -> None:
+    """Merge the stored days up to a date into the three standing tables."""
+    events, located = event_layer(spark, lake.events), located_layer(spark, lake.located)
+    merges = [
+        partial(SUBSCRIPTIONS.catch_up, events, last_date, lake.subscriptions),
+        partial(CONTACTS.catch_up, events, last_date, lake.contacts),
+        partial(STREAKS.catch_up, located, last_date, lake.streaks),
+    ]
+    run_together(spark, merges)
+
+
 def advance_user_mart(spark: SparkSession, dates: Sequence[dt.date], cities: Cities, lake: Lake) -> None:
-    """Build the unfinished ones of these days, with homes from the streaks up to the last of them."""
+    """Build the unfinished ones of these days. A streak makes a home from its 27th date on."""
     located, mart = located_layer(spark, lake.located), user_mart_table(spark, lake.user_mart)
+    streaks = STREAKS.catch_up(located, max(dates), lake.streaks)
     if pending := mart.pending(dates, located.finished()):
-        streaks = with_anchor(STREAKS.catch_up(located, max(pending), lake.streaks), ["user_id", "city_id"])
-        mart.replace(user_mart(located.read(pending), cities.attach(earliest_homes(streaks), "city_name")), pending)
+        long_enough = home_streaks(with_anchor(streaks, ["user_id", "city_id"]))
+        by_then = long_enough.withColumn("date", F.explode(F.lit(pending)))
+        by_then = by_then.where(F.date_add("first_date", HOME_DAYS - 1) <= F.col("date"))
+        homes = cities.attach(first_per(by_then, ["user_id", "date"], ["anchor", "city_id"]), "city_name")
+        mart.replace(user_mart(located.read(pending), homes, ["user_id", "date"]), pending)
 
 
 def advance_recommend_mart(spark: SparkSession, dates: Sequence[dt.date], cities: Cities, lake: Lake) -> None:
     """Build the unfinished ones of these run dates from their own messages and the standing ties."""
     events, mart = event_layer(spark, lake.events), recommend_mart_table(spark, lake.recommend_mart)
+    ties = Ties(
+        SUBSCRIPTIONS.catch_up(events, max(dates), lake.subscriptions),
+        CONTACTS.catch_up(events, max(dates), lake.contacts),
+    )
     if pending := mart.pending(dates, events.finished()):
-        ties = Ties(
-            SUBSCRIPTIONS.catch_up(events, max(pending), lake.subscriptions),
-            CONTACTS.catch_up(events, max(pending), lake.contacts),
-        )
         mart.replace(recommend_mart(events.read(pending), ties, cities, pending), pending)

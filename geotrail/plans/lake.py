@@ -1,5 +1,6 @@
 """The whole lake under one root: both layers, the three marts and the standing tables."""
 
+import datetime as dt
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -7,13 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.concurrency import run_together
+from geotrail.functions.geo import has_position
 from geotrail.operators.cities import Cities
+from geotrail.operators.events import USER_PAIR
 from geotrail.periods import by_month, dates_in
 from geotrail.plans.layers import complete_layers
 from geotrail.plans.recommend_mart import complete_recommend_mart
+from geotrail.plans.standing import CONTACTS, STREAKS, SUBSCRIPTIONS
 from geotrail.plans.user_mart import complete_user_mart
 from geotrail.plans.zone_mart import complete_zone_mart
 from geotrail.sources import layers, schemas
+from geotrail.sources.period_table import PeriodTable
+from geotrail.sources.standing_table import StandingTable
 
 
 @dataclass(frozen=True)
@@ -58,6 +64,24 @@ class Lake:
     def streaks(self) -> str:
         return f"{self.root}/standing/streaks"
 
+    def period_tables(self, spark: SparkSession) -> dict[str, PeriodTable]:
+        """Both layers and the three marts, by the names that reports give them."""
+        return {
+            "ods_events": layers.event_layer(spark, self.events),
+            "city_events": layers.located_layer(spark, self.located),
+            "user_mart": layers.user_mart_table(spark, self.user_mart),
+            "zone_mart": layers.zone_mart_table(spark, self.zone_mart),
+            "recommend_mart": layers.recommend_mart_table(spark, self.recommend_mart),
+        }
+
+    def standing_tables(self, spark: SparkSession) -> dict[str, StandingTable]:
+        """The three standing tables, likewise."""
+        return {
+            "subscriptions": SUBSCRIPTIONS.table(spark, self.subscriptions),
+            "contacts": CONTACTS.table(spark, self.contacts),
+            "city_streaks": STREAKS.table(spark, self.streaks),
+        }
+
 
 def build_lake(spark: SparkSession, raw_path: str, cities_path: str, lake_root: str) -> None:
     """Build both layers and all three marts from the raw events. A restart skips whatever is finished.
@@ -80,16 +104,32 @@ def build_lake(spark: SparkSession, raw_path: str, cities_path: str, lake_root:
 
 def lake_inventory(spark: SparkSession, lake_root: str) -> DataFrame:
     """``dataset, period, row_count`` for every stored period that holds rows."""
-    lake = Lake(lake_root)
-    datasets = {
-        "ods_events": layers.event_layer(spark, lake.events),
-        "city_events": layers.located_layer(spark, lake.located),
-        "user_mart": layers.user_mart_table(spark, lake.user_mart),
-        "zone_mart": layers.zone_mart_table(spark, lake.zone_mart),
-        "recommend_mart": layers.recommend_mart_table(spark, lake.recommend_mart),
-    }
     labelled = [
         table.read().select(F.lit(name).alias("dataset"), F.col(table.column).alias("period"))
-        for name, table in datasets.items()
+        for name, table in Lake(lake_root).period_tables(spark).items()
     ]
     return reduce(DataFrame.union, labelled).groupBy("dataset", "period").agg(F.count("*").alias("row_count"))
+
+
+def control_totals(spark: SparkSession, lake_root: str, date: dt.date) -> DataFrame:
+    """``lake_inventory`` with the standing tables, listed under a date, and a ``control_total`` of the content."""
+    controls = {
+        "ods_events": F.count_if(has_position()),
+        "city_events": F.count_distinct("user_id", "city_id"),
+        "user_mart": F.count("home_city"),
+        "zone_mart": F.sum("week_reaction"),
+        "recommend_mart": F.count_distinct(*USER_PAIR),
+        "subscriptions": F.sum("event_count"),
+        "contacts": F.sum("sent_count"),
+        "city_streaks": F.sum("days"),
+    }
+    lake = Lake(lake_root)
+    datasets = [(name, table, F.col(table.column)) for name, table in lake.period_tables(spark).items()]
+    datasets += [(name, table, F.lit(date)) for name, table in lake.standing_tables(spark).items()]
+    totals = [
+        table.read()
+        .groupBy(F.lit(name).alias("dataset"), period.alias("period"))
+        .agg(F.count("*").alias("row_count"), controls[name].alias("control_total"))
+        for name, table, period in datasets
+    ]
+    return reduce(DataFrame.union, totals)

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geotrail.operators.located import HOME_DAYS, city_streaks, earliest_homes
-from geotrail.operators.ranking import first_per
+from geotrail.operators.located import HOME_DAYS, earliest_homes
+from geotrail.operators.runs import runs_in_dates
 from geotrail.operators.sequences import Sequences
 from geotrail.periods import Day, date_range, parse_date
 from geotrail.sources.layers import located_layer, user_mart_table
@@ -32,14 +32,14 @@ def complete_user_mart(spark: SparkSession, dates: Sequence[dt.date], located_pa
         _store(spark, pending, located_path, mart_path)
 
 
-def user_mart(days: DataFrame, homes: DataFrame) -> DataFrame:
+def user_mart(days: DataFrame, homes: DataFrame, keys: Sequence[str] = ("user_id",)) -> DataFrame:
     """One row per user and date of ``days``, which are rows of the located layer.
 
-    Each day's path starts afresh. ``homes`` has at most one ``city_name`` per ``user_id``.
+    Each day's path starts afresh. ``homes`` has at most one ``city_name`` per value of the ``keys``.
     """
     return (
         day_paths(days)
-        .join(homes.select("user_id", F.col("city_name").alias("home_city")), "user_id", "left")
+        .join(homes.select(*keys, F.col("city_name").alias("home_city")), list(keys), "left")
         .withColumn("act_city", F.element_at("travel_array", -1))
         .select("user_id", "act_city", "travel_array", "travel_count", "date", "home_city")
     )
@@ -53,14 +53,10 @@ def day_paths(days: DataFrame) -> DataFrame:
 
 
 def homes_in(history: DataFrame, home_days: int = HOME_DAYS) -> DataFrame:
-    """Each user's earliest home anywhere in these rows of the located layer, with its ``city_name``."""
-    return earliest_homes(city_streaks(history), home_days).join(_latest_city_names(history), "city_id")
-
-
-def _latest_city_names(history: DataFrame) -> DataFrame:
-    """One name per city, also for a city that was renamed between the loads of two days."""
-    names = history.groupBy("city_id", "city_name").agg(F.max("date").alias("used_until"))
-    return first_per(names, ["city_id"], [F.desc("used_until")]).drop("used_until")
+    """Each user's earliest home anywhere in these rows of the located layer, with the ``city_name`` last used."""
+    keys, name = ["user_id", "city_id"], F.max_by("city_name", "date").alias("city_name")
+    presence = history.groupBy(keys).agg(F.collect_set("date").alias("dates"), name)
+    return earliest_homes(runs_in_dates(presence.where(F.size("dates") >= home_days), [*keys, "city_name"]), home_days)
 
 
 def _store(spark: SparkSession, dates: Sequence[dt.date], located_path: str, mart_path: str) -> None:

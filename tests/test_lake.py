@@ -7,7 +7,7 @@ import pytest
 
 from geotrail import cli
 from geotrail.plans import layers, recommend_mart, standing, zone_mart
-from geotrail.plans.incremental import advance_lake
+from geotrail.plans.incremental import advance_day, advance_lake
 from geotrail.plans.lake import Lake, build_lake
 from geotrail.sources import layers as stored
 from geotrail.sources.inputs import CITIES, EVENTS
@@ -94,6 +94,24 @@ def test_the_daily_run_equals_a_full_build_without_reading_earlier_days(spark, d
     assert values(homes, "date", "user_id", "home_city") == [(DAY, 1, "Alpha")]
 
 
+def test_a_range_single_days_and_a_rerun_give_the_same_marts(spark, data, tmp_path):
+    at_once, by_day = Lake(str(tmp_path / "range")), Lake(str(tmp_path / "days"))
+    sources = (EVENTS.path(data), CITIES.path(data))
+    advance_lake(spark, "2022-01-06", DAY, *sources, at_once.root)
+    advance_lake(spark, "2022-01-06", "2022-01-30", *sources, by_day.root)
+    for date in (EVE, DAY):
+        advance_day(spark, date, *sources, by_day.root)
+    before = files_in(by_day.root)
+    advance_day(spark, DAY, *sources, by_day.root)
+    assert files_in(by_day.root) == before
+
+    Path(by_day.user_mart, f"date={EVE}", "_SUCCESS").unlink()
+    advance_day(spark, EVE, *sources, by_day.root)
+    for name, table in at_once.period_tables(spark).items():
+        assert_same_rows(table.read(), by_day.period_tables(spark)[name].read())
+    assert values(stored.user_mart_table(spark, at_once.user_mart).read().dropna(), "date") == [DAY]
+
+
 def test_a_standing_table_forgets_a_replaced_day_and_leaves_later_days_out(spark, tables, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     layers.load_events_day(spark, DAY, EVENTS.path(tables(subscription(1, 9, DAY))), lake.events)
