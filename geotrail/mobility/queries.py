@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geotrail.mobility import hops, travel, whereabouts
+from geotrail.mobility import commuting, hops, travel, whereabouts
 from geotrail.operators.events import message_points
 from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities, stage_located_and_cities
-from geotrail.sources.inputs import EVENTS
-from geotrail.sources.scratch import stage
+from geotrail.sources.inputs import DISTRICTS, EVENTS
+from geotrail.sources.scratch import scratch_path, stage
 
 
 def last_message_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +72,12 @@ def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_mobility_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far and how widely each user moves."""
     return hops.mobility_profiles(message_points(EVENTS.read(spark, data_dir)), read_cities(spark, data_dir))
+
+
+def district_commuting(spark: SparkSession, data_dir: str, users_path: str | None = None) -> DataFrame:
+    """The commuting matrix between districts. Each user's home and work district are stored at ``users_path``."""
+    districts, points = DISTRICTS.read(spark, data_dir), message_points(EVENTS.read(spark, data_dir))
+    path = users_path or scratch_path(spark, "commuters")
+    users = commuting.home_and_work_districts(points, read_cities(spark, data_dir), districts)
+    users.write.mode("overwrite").parquet(path)
+    return commuting.commuting_matrix(spark.read.parquet(path), districts)

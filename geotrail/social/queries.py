@@ -16,8 +16,10 @@ from geotrail.operators.events import (
 from geotrail.operators.located import city_streaks, latest_homes
 from geotrail.plans.loaders import DEFAULT_RUN_DATE, read_located
 from geotrail.social import conversion, meetings, network, suggestions
+from geotrail.social.channel_mart import build_channel_mart
 from geotrail.sources.inputs import EVENTS
-from geotrail.sources.scratch import stage
+from geotrail.sources.layers import channel_mart_table
+from geotrail.sources.scratch import scratch_path, stage
 
 
 def channel_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,13 @@ def channel_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriptions(EVENTS.read(spark, data_dir))
 
 
+def channel_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly channel mart: audience growth, posts, reactions, and the share of subscribers who react."""
+    path = scratch_path(spark, "channels")
+    build_channel_mart(spark, EVENTS.path(data_dir), path)
+    return channel_mart_table(spark, path).read()
+
+
 def user_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who has written with whom, and since when, seen from either end. A user can be their own contact."""
     return contacts(EVENTS.read(spark, data_dir), with_self=True)

@@ -10,7 +10,7 @@ from geotrail.periods import dates_in
 from geotrail.plans.loaders import read_cities, read_located, read_located_and_cities
 from geotrail.sources.inputs import DISTRICTS, EVENTS
 from geotrail.sources.scratch import scratch_path
-from geotrail.zones import activity, audience, geography, sketches
+from geotrail.zones import activity, audience, geography, release, sketches
 
 
 def zone_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,13 @@ def message_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.heatmap(_messages(spark, data_dir))
 
 
+def location_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Message counts for sharing outside, coarsened in place and date until each group covers five users."""
+    path = scratch_path(spark, "release")
+    release.release_locations(spark, EVENTS.path(data_dir), path, scratch_path(spark, "withheld"))
+    return spark.read.parquet(path)
+
+
 def message_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busy areas of any shape, as candidates for new zones."""
     return geography.hotspots(_messages(spark, data_dir))
