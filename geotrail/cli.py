@@ -14,7 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from geotrail.catalog import all_queries
 from geotrail.periods import Day, parse_date
 from geotrail.plans import (
+    audit,
     city_changes,
+    compaction,
+    erasure,
     feed,
     incremental,
     lake,
@@ -27,11 +30,13 @@ from geotrail.plans import (
     zone_mart,
 )
 from geotrail.session import build_session
+from geotrail.social.channel_mart import build_channel_mart
 from geotrail.streaming.layers import FeedToEvents, LocateMessages
 from geotrail.streaming.nearby import NearbySubscribers
 from geotrail.streaming.reactions import MessageReactions
 from geotrail.streaming.users import CurrentCities, HomeStreaks, Sessions
 from geotrail.streaming.zones import HourlyCounts, ZoneAlerts
+from geotrail.zones.release import release_locations
 
 JOBS = (
     layers.load_events_day,
@@ -45,8 +50,14 @@ JOBS = (
     recommend_mart.catch_up_recommend_mart,
     recommend_mart.build_pair_mart_day,
     lake.build_lake,
+    incremental.advance_day,
     incremental.advance_lake,
     lake.lake_inventory,
+    lake.control_totals,
+    audit.audit_lake,
+    erasure.erase_users,
+    compaction.compact_events,
+    compaction.event_inventory,
     redelivery.apply_deliveries,
     redelivery.reconcile_deliveries,
     redelivery.restate_zone_mart,
@@ -57,6 +68,8 @@ JOBS = (
     standing.merge_subscriptions,
     standing.merge_contacts,
     standing.merge_streaks,
+    build_channel_mart,
+    release_locations,
 )
 
 STREAMS = {
@@ -120,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_command(add_parser: Callable, name: str, target: Callable, run: Callable) -> argparse.ArgumentParser:
-    """A parameter without a default becomes a required option; a date or a path with one, an optional one."""
+    """A parameter without a default is a required option. A date, path, number or flag with one is optional."""
     description = inspect.getdoc(target)
     command = add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(run=run, target=target)
@@ -130,6 +143,10 @@ def _add_command(add_parser: Callable, name: str, target: Callable, run: Callabl
             command.add_argument(option, required=True, type=parse_date if is_date else str)
         elif is_date:
             command.add_argument(option, type=parse_date, default=parameter.default, help="default: %(default)s")
+        elif parameter.annotation is bool:
+            command.add_argument(option, action="store_true")
+        elif parameter.annotation is int:
+            command.add_argument(option, type=int, default=parameter.default, help="default: %(default)s")
         elif parameter.name.endswith("_path"):
             command.add_argument(option, default=parameter.default)
     return command

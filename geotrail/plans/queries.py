@@ -16,6 +16,7 @@ from geotrail.periods import by_month, date_range, dates_in, parse_month
 from geotrail.plans import (
     candidates,
     city_changes,
+    erasure,
     feed,
     incremental,
     layers,
@@ -27,11 +28,11 @@ from geotrail.plans import (
     zone_mart,
 )
 from geotrail.plans.candidates import Ties
-from geotrail.plans.lake import Lake, build_lake, lake_inventory
+from geotrail.plans.lake import Lake, build_lake, control_totals, lake_inventory
 from geotrail.plans.loaders import DEFAULT_RUN_DATE, read_cities, read_located
 from geotrail.sources import layers as stored
 from geotrail.sources.inputs import CITIES, CITY_UPDATES, EVENTS, FEED_LINES, RESENT_EVENTS
-from geotrail.sources.scratch import scratch_path
+from geotrail.sources.scratch import scratch_path, stage
 
 _ONE_DAY = dt.timedelta(days=1)
 _CATCH_UP_STOP = dt.date(2022, 2, 28)
@@ -119,6 +120,33 @@ def lake_full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake_inventory(spark, lake.root)
 
 
+def lake_daily_advance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the newest day into a lake that holds all earlier ones, and report what is stored, with control totals."""
+    lake, raw = _new_lake(spark), EVENTS.path(data_dir)
+    *earlier, date = dates_in(EVENTS.read(spark, data_dir)) or [DEFAULT_RUN_DATE]
+    layers.complete_layers(spark, earlier, raw, lake.events, read_cities(spark, data_dir), lake.located)
+    incremental.advance_standing_tables(spark, date, lake)
+
+    incremental.advance_day(spark, date, raw, CITIES.path(data_dir), lake.root)
+    return control_totals(spark, lake.root, date)
+
+
+def lake_user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the users who were silent for the last 30 days from a whole lake, and report it before and after."""
+    lake, events, users = _new_lake(spark), EVENTS.read(spark, data_dir), scratch_path(spark, "users")
+    date = max(dates_in(events), default=DEFAULT_RUN_DATE)
+    build_lake(spark, EVENTS.path(data_dir), CITIES.path(data_dir), lake.root)
+    incremental.advance_standing_tables(spark, date, lake)
+    key = ["dataset", "period"]
+    before = stage(control_totals(spark, lake.root, date).select(*key, F.col("row_count").alias("rows_before")))
+
+    erasure.departed_users(events, date).write.parquet(users)
+    changes = erasure.erase_users(spark, lake.root, CITIES.path(data_dir), users)
+    masked = changes.select(F.lit("ods_events"), "date", "masked_rows").toDF(*key, "masked_rows")
+    report = before.join(control_totals(spark, lake.root, date), key, "full").join(masked, key, "left").fillna(0)
+    return report.select(*key, "rows_before", "row_count", "masked_rows", "control_total")
+
+
 def feed_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON feed and list every line with its status and, if it is good, the gist of its event."""
     paths = (_new_lake(spark).events, scratch_path(spark, "quarantine"))

@@ -42,7 +42,7 @@ def apply_deliveries(spark: SparkSession, resent_path: str, events_path: str) ->
     }
     for date, delivery in due.items():
         layer.folder.write_text(_STARTED.format(date=date, delivery=delivery))
-    layer.replace(_delivered_rows(resent, due), due)
+    layer.replace(delivered_rows(resent, due), due)
     for date, delivery in due.items():
         layer.folder.write_text(_APPLIED.format(date=date, delivery=delivery))
     return sorted(offered)
@@ -71,7 +71,7 @@ def reconcile_deliveries(spark: SparkSession, events_path: str, resent_path: str
     resent = read_table(spark, resent_path, schemas.RESENT_EVENTS)
     deliveries = newest_deliveries(resent)
     old = flatten_event(read_table(spark, events_path, schemas.EVENTS).where(F.col("date").isin(list(deliveries))))
-    new = flatten_event(_delivered_rows(resent, deliveries))
+    new = flatten_event(delivered_rows(resent, deliveries))
     sides = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     compared = checkpoint(
         sides.groupBy(old.columns).agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
@@ -106,7 +106,8 @@ def newest_deliveries(resent: DataFrame) -> dict[dt.date, int]:
     return dict(resent.groupBy("date").agg(F.max("delivery")).collect())
 
 
-def _delivered_rows(resent: DataFrame, deliveries: dict[dt.date, int]) -> DataFrame:
+def delivered_rows(resent: DataFrame, deliveries: dict[dt.date, int]) -> DataFrame:
+    """The events of one chosen delivery per date."""
     chosen = [
         (F.col("delivery") == number) & F.col("date").isin([date for date in deliveries if deliveries[date] == number])
         for number in set(deliveries.values())
