@@ -4,13 +4,15 @@ Ids travel through Spark as one binary value per row, of little-endian unsigned
 """
 
 import os
+import re
 import string
 from collections.abc import Iterator
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -21,10 +23,10 @@ from geotrail.llm.corpus import text_of
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
-_BATCH_BYTES = 2 << 20
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_BYTES = 32 << 20
-_WORDS_PER_CALL = 2048
+_BATCH_BYTES = 4 << 20
+_REMEMBERED_BYTES = 64 << 20
+# Latin, Greek and Cyrillic letters, which no normalisation joins with each other.
+_LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 # A tokenizer is used word by word only if that leaves its ids for this text unchanged.
 _TRIAL_TEXT = "It's of the  3.14 Éclairs,\n\nend.\n New York (e.g. we'll pay 1 000$)!  \n\tΟΔΟΣ 東京 a\xa0 b é, x ."
 
@@ -64,36 +66,28 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
 class WordEncoder:
     """Gives the ids that a tokenizer gives for whole texts, but asks it only once per distinct word.
 
-    BPE merges never cross the cuts of the pre-tokenizer. Texts are cut at two kinds of places where the usual
-    pre-tokenizers cut as well: before the blank that precedes a word, and between a letter and punctuation.
-    A tokenizer that does not cut there gets whole texts.
+    BPE merges never cross the cuts of the pre-tokenizer, so texts can be cut where the usual pre-tokenizers cut as
+    well. A word that is just a blank and letters goes straight to the tokenizer's model, spelled as the steps before
+    that would spell it. A tokenizer for which a trial shows any difference gets whole texts.
     """
 
     def __init__(self, definition: str):
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
-
-        special = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
-        # The first bytes of all UTF-8 characters, except those with which white space can begin.
-        visible = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)} - {token[0] for token in special}
-        cuts = np.zeros((256, 256), bool)
-        cuts[np.ix_(list(b" \n"), list(visible))] = True
-        self._cut_before = cuts.ravel().copy()
-        cuts[:] = False
-        cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-        for token in special:
-            cuts[list(token[:-1]), list(token[1:])] = False
-        self._cut_between = cuts.ravel()
-
-        trial = b"  ".join([_TRIAL_TEXT.encode(), *special, b"end"])
-        by_word, _ = self.encode(np.frombuffer(trial, np.uint8), np.array([0, len(trial)]))
-        if by_word.tobytes() != self._ask([trial])[0]:
+        self._model = self._tokenizer.model
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._cut_before, self._cut_between = _cuts([token.encode() for token in special])
+        self._spelling = {} if any(token.strip().isalpha() for token in special) else _spelling(self._tokenizer)
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain = re.compile(f" [{letters}]+" if letters else "(?!)").fullmatch
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+
+        trial = "  ".join([_TRIAL_TEXT, *special, "end"])
+        if self.encode(*flat(pa.array([trial])))[0].tolist() != self._whole(trial):
             self._cut_before[:] = self._cut_between[:] = False
+            self._is_plain = re.compile("(?!)").fullmatch
+            self._known_words = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts that lie in one array, and the bounds of each text's ids."""
@@ -104,21 +98,58 @@ class WordEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_bounds = flat(pa.array(encoded, pa.large_binary()).take(words.indices), ID_TYPE)
+        ids, word_bounds = flat(self._look_up(words.dictionary).take(words.indices), ID_TYPE)
         return ids, word_bounds[np.searchsorted(cuts, bounds)]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS or self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        for new in batched([word for word in words if word not in self._known], _WORDS_PER_CALL):
-            encoded = self._ask(new)
-            self._known.update(zip(new, encoded, strict=True))
-            self._known_bytes += sum(map(len, chain(new, encoded)))
-        return [self._known[word] for word in words]
-
-    def _ask(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode(errors="replace") for word in words]
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words. New ones are remembered, in a bounded number of bytes."""
+        if self._known_words.nbytes + self._known_ids.nbytes > _REMEMBERED_BYTES:
+            # The words that were met first are the commonest.
+            half = len(self._known_words) // 2
+            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
+        matches = pc.index_in(self._known_words, value_set=words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new))
+
+        lists = [self._word(word.decode(errors="replace")) for word in new.to_numpy(zero_copy_only=False)]
         ids = as_binary(np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists))))
-        return ids.to_numpy(zero_copy_only=False).tolist()
+        self._known_words = pa.concat_arrays([self._known_words, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, ids])
+        return self._known_ids.take(places)
+
+    def _word(self, word: str) -> list[int]:
+        if self._is_plain(word):
+            return [token.id for token in self._model.tokenize(word.translate(self._spelling))]
+        return self._whole(word)
+
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _cuts(special: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """By pair of bytes: whether to cut before a blank and a word, and whether between a letter and punctuation."""
+    # The first bytes of all UTF-8 characters, except those with which white space or a special token can begin.
+    visible = {*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)} - {token[0] for token in special}
+    before, between = np.zeros((2, 256, 256), bool)
+    before[np.ix_(list(b" \n"), list(visible))] = True
+    between[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    for token in special:
+        between[list(token[:-1]), list(token[1:])] = False
+    return before.ravel(), between.ravel()
+
+
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model gets to see the blank before a word, and each letter that does not cut a word in two."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    if not tokenizer.pre_tokenizer or len(around := pieces(" aa")) != 1:
+        return {}
+    blank = around[0].removesuffix("aa")
+    inside = {letter: pieces(f" a{letter}a") for letter in _LETTERS}
+    letters = {letter: found[0][len(blank) + 1 : -1] for letter, found in inside.items() if len(found) == 1}
+    return str.maketrans({" ": blank} | letters)

@@ -20,7 +20,7 @@ from geotrail.llm.tokens import WordEncoder, tokenize, tokenizer_path
 from tests.llm.documents import counted, frame, odd_texts, stored_texts, with_clashes
 
 TOKENIZERS = [queries.PACKING_TOKENIZER, queries.FILE_TOKENIZER]
-FRAGMENTS = [*"aZ9 \n\t.,'<|éΣİ東😀 \u0085̸́ 　\x1c", " ", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZ9 \n\t.,'<|~éΣİ東😀\xa0\x85\u0301\u0338\u2028\u3000\x1c", " ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 @cache
