@@ -50,7 +50,8 @@ def write_tokens(tokenized: DataFrame, path: str, shard_tokens: int = 128 << 20)
         earlier = Window.partitionBy("shard").orderBy("doc_id", "control", "data")
         in_shard = F.sum("n_tokens").over(earlier.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n_tokens")
         encoded = _encode(rows, ranks["token_id"].to_numpy()).withColumn("shard", shard)
-        placed = encoded.withColumn("start", totals_before(totals, F.col("shard")) + in_shard)
+        dealt = encoded.repartitionById(shards + 1, "shard")
+        placed = dealt.withColumn("start", totals_before(totals, F.col("shard")) + in_shard)
         ordered = placed.sortWithinPartitions("shard", "doc_id", "control", "data")
         ordered.write.partitionBy("shard").parquet(f"{path}/tokens", compression="none")
 
