@@ -1,14 +1,14 @@
 """How near given pairs of members came, exactly, without comparing all their spots with each other.
 
 A member's spots are ordered along a space-filling curve and packed into a tree of bounding boxes. For most members
-that is a single leaf, so a pair of them is one row. Larger trees are descended together, a level at a time, and two
-boxes are opened only if they straddle the distance limit or could hold a closer pair than the closest known.
+that is a single leaf. Where two members have many spots, their trees are descended together, a level at a time, and
+two boxes are opened only if they straddle the distance limit or could hold a closer pair than the closest known.
 """
 
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.geo import (
@@ -42,10 +42,12 @@ class SpotTrees:
         seats = Sequences.of(curved, ["member"], ["curve"]).numbered("seat").rows
         leaves = seats.groupBy("member", F.floor((F.col("seat") - 1) / LEAF_SITES.of(spark)).alias("node"))
         listed = F.collect_list(F.struct("point", "weight", "rank")).alias("spots")
-        self._leaves = checkpoint(leaves.agg(bounding_box(F.col("point")).alias("box"), listed))
-        count, last_leaf = self._leaves.agg(F.sum(F.size("spots")), F.max("node")).first()
+        boxed = leaves.agg(bounding_box(F.col("point")).alias("box"), listed)
+        self._leaves = checkpoint(boxed.withColumn("size", F.sum(F.size("spots")).over(Window.partitionBy("member"))))
+        count, largest, last_leaf = self._leaves.agg(F.sum(F.size("spots")), F.max("size"), F.max("node")).first()
         self._are_few = (count or 0) <= BROADCAST_ROWS.of(spark)
-        self._height = math.ceil(math.log((last_leaf or 0) + 1, _CHILDREN))
+        self._direct_limit = _CHILDREN * LEAF_SITES.of(spark) ** 2
+        self._height = math.ceil(math.log(last_leaf + 1, _CHILDREN)) if (largest or 0) ** 2 > self._direct_limit else 0
         self._limit = chord(km) ** 2
 
     def compare(self, pairs: DataFrame, only_near: bool = False) -> DataFrame:
@@ -68,14 +70,22 @@ class SpotTrees:
         return compared.where(F.col("near_weight") > 0) if only_near else compared
 
     def descend(self, pairs: DataFrame, only_near: bool) -> tuple[list[DataFrame], DataFrame]:
-        """What the boxes above the leaves have settled, and the pairs of leaves whose spots must be compared."""
+        """What the boxes have settled, and the pairs of leaves whose spots must be compared."""
         boxes = (F.col("box_left"), F.col("box_right"))
         at_least, all_near = least_squared_chord(*boxes), greatest_squared_chord(*boxes) < self._limit
         matters = at_least < self._limit if only_near else F.lit(True)
-        roots = {f"parent_{side}": F.lit(0).cast("bigint") for side in _SIDES}
-        opened, terms = pairs.select(MEMBER_PAIR).withColumns(roots | {"is_counted": F.lit(False)}), []
-        for level in range(self._height - 1, 0, -1):
-            nodes = checkpoint(self._open(opened, checkpoint(self._nodes(level))).where(matters))
+        pairs = pairs.select(*MEMBER_PAIR, F.lit(False).alias("is_counted"))
+        if not self._height:
+            return [], self._beside(pairs, self._leaves, ["member"]).where(matters)
+
+        sizes = self._leaves.where(F.col("node") == 0).select("member", "size", "node")
+        sized = checkpoint(self._beside(pairs, sizes, ["member"]))
+        is_direct = F.col("size_left") * F.col("size_right") <= self._direct_limit
+        node_pair, terms = [*MEMBER_PAIR, "node_left", "node_right"], []
+        opened = sized.where(~is_direct).select(*node_pair, "is_counted")
+        for level in reversed(range(self._height)):
+            parents = opened.withColumnsRenamed({f"node_{side}": f"parent_{side}" for side in _SIDES})
+            nodes = checkpoint(self._beside(parents, self._nodes(level), ["member", "parent"]).where(matters))
             terms.append(_term(nodes, F.col("summary_left"), F.col("summary_right"), all_near))
             closest = terms[-1].groupBy(MEMBER_PAIR).agg(F.min("distance_km").alias("closest_km"))
             could_be_closer = at_least < F.pow(2 * F.sin(F.col("closest_km") / (2 * EARTH_RADIUS_KM)), 2)
@@ -83,23 +93,24 @@ class SpotTrees:
             opened = (
                 salted_join(nodes, closest, MEMBER_PAIR)
                 .where(could_be_closer | (~is_counted & (at_least < self._limit)))
-                .select(*MEMBER_PAIR, "node_left", "node_right", is_counted)
-                .toDF(*opened.columns)
+                .select(*node_pair, is_counted.alias("is_counted"))
             )
-        return terms, self._open(opened, self._leaves).where(matters)
+        direct = sized.where(is_direct).select(pairs.columns)
+        leaves = self._beside(opened, self._leaves, ["member", "node"])
+        return terms, leaves.unionByName(self._beside(direct, self._leaves, ["member"])).where(matters)
 
     def _nodes(self, level: int) -> DataFrame:
         """The boxes so many levels above the leaves. Each has a ``summary``: one point, all weight, the least rank."""
         node = F.floor(F.col("node") / _CHILDREN**level).alias("node")
         summary = F.struct(F.min("point").alias("point"), F.sum("weight").alias("weight"), F.min("rank").alias("rank"))
         spots = self._leaves.select("member", node, F.inline("spots"))
-        return spots.groupBy("member", "node").agg(bounding_box(F.col("point")).alias("box"), summary.alias("summary"))
+        nodes = spots.groupBy("member", "node").agg(bounding_box(F.col("point")).alias("box"), summary.alias("summary"))
+        return checkpoint(nodes.withColumn("parent", F.floor(F.col("node") / _CHILDREN)))
 
-    def _open(self, pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Every child of each pair's left parent beside every child of its right one."""
-        children = nodes.withColumn("parent", F.floor(F.col("node") / _CHILDREN))
+    def _beside(self, pairs: DataFrame, nodes: DataFrame, keys: list[str]) -> DataFrame:
+        """Every node that matches a pair's left keys beside every node that matches its right ones."""
         for side in _SIDES:
-            own, on = suffixed(children, side), [f"member_{side}", f"parent_{side}"]
+            own, on = suffixed(nodes, side), [f"{key}_{side}" for key in keys]
             pairs = pairs.join(F.broadcast(own), on) if self._are_few else salted_fan_out(checkpoint(pairs), own, on)
         return pairs
 

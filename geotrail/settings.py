@@ -34,7 +34,8 @@ INLINE_CITIES = Limit("spark.geotrail.inlineCities", 256)
 # In a search for the nearest site, no task holds more sites than this; with more, space is cut into regions.
 REGION_SITES = Limit("spark.geotrail.regionSites", 50_000)
 
-# In a search for several neighbours, a cell is divided while it holds more sites than this.
+# In a search for several neighbours, a cell is divided while it holds more sites than this. It is also the
+# number of spots in a leaf of a member's tree.
 LEAF_SITES = Limit("spark.geotrail.leafSites", 24)
 
 # In a join on space and time, cells are this many times the reach across. Narrow cells copy each row more
