@@ -12,6 +12,7 @@ from geotrail.functions.times import local_time, time_bucket
 from geotrail.mobility.hops import is_impossible, with_hops
 from geotrail.operators.cities import Cities
 from geotrail.operators.events import message_points, personal_messages, sent_messages
+from geotrail.operators.skew import salted_join
 from geotrail.sources.files import read_table
 from geotrail.sources.scratch import stage
 
@@ -71,4 +72,7 @@ def flag_accounts(signals: DataFrame, model_path: str) -> DataFrame:
 
 def without_flagged(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """The raw events whose actor ``flag_accounts`` did not flag, ready for any mart."""
-    return events.join(stage(accounts.where("is_flagged").select("user_id")), actor() == F.col("user_id"), "left_anti")
+    # Inside a struct, the many rows without an actor are a hot key like any other.
+    flagged = stage(accounts.where("is_flagged").select(F.struct("user_id").alias("actor")))
+    acting = events.withColumn("actor", F.struct(actor().alias("user_id")))
+    return salted_join(acting, flagged, ["actor"], "left_anti").select(events.columns)

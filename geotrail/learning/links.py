@@ -9,6 +9,7 @@ from geotrail.learning.classifier import fit_classifier, with_score
 from geotrail.operators.columns import suffixed
 from geotrail.operators.events import USER_PAIR, both_directions
 from geotrail.operators.pairs import MEMBER_PAIR, as_memberships, common_groups, member_sizes, pairs_sharing_several
+from geotrail.operators.skew import HotKeys, salted_lookups
 from geotrail.sources.scratch import checkpoint
 
 _FEATURES = ["shared_channels", "channel_jaccard", "contact_affinity", "log_common_contacts"]
@@ -39,8 +40,8 @@ def _described_pairs(subscriptions: DataFrame, contact_pairs: DataFrame, date: d
 
     # A common contact says the less, the more people it writes with.
     mutual = (
-        common_groups(strangers, contacts)
-        .join(member_sizes(contacts).toDF("group", "degree"), "group")
+        HotKeys(contacts, ["group"])
+        .join(common_groups(strangers, contacts), member_sizes(contacts).toDF("group", "degree"))
         .groupBy(*MEMBER_PAIR)
         .agg(
             F.sqrt(F.sum(1 / F.col("degree"))).alias("contact_affinity"),
@@ -49,10 +50,9 @@ def _described_pairs(subscriptions: DataFrame, contact_pairs: DataFrame, date: d
     )
     followed = member_sizes(channels)
     return (
-        strangers.join(mutual, MEMBER_PAIR, "left")
+        salted_lookups(strangers, {f"member_{side}": suffixed(followed, side) for side in ("left", "right")})
+        .join(mutual, MEMBER_PAIR, "left")
         .fillna(0.0)
-        .join(suffixed(followed, "left"), "member_left")
-        .join(suffixed(followed, "right"), "member_right")
         .withColumn("channel_jaccard", F.col("shared") / (F.col("size_left") + F.col("size_right") - F.col("shared")))
         .withColumnsRenamed({"member_left": "user_left", "member_right": "user_right", "shared": "shared_channels"})
     )

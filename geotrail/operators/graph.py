@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.operators.ranking import first_per
-from geotrail.operators.skew import HotKeys, salted_join
+from geotrail.operators.skew import HotKeys, salted_join, salted_lookups
 from geotrail.settings import SHUFFLE_PARTITIONS
 from geotrail.sources.scratch import checkpoint, stage
 
@@ -134,7 +134,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     roots = contractions.pop()
     for merged in reversed(contractions):
         later = roots.toDF("into", "root")
-        roots = merged.join(later, "into", "left").select("vertex", F.coalesce("root", "into").alias("into"))
+        roots = salted_join(merged, later, ["into"], "left").select("vertex", F.coalesce("root", "into").alias("into"))
     roots = checkpoint(roots)
     names = roots.groupBy("into").agg(F.min("vertex").alias("component"))
     return stage(salted_join(roots, names, ["into"]).select("vertex", "component"))
@@ -142,6 +142,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The distinct edges that remain between different vertices after each has merged ``into`` another."""
-    moved = edges.join(merged.toDF("source", "a"), "source").join(merged.toDF("target", "b"), "target")
+    moved = salted_lookups(edges, {"source": merged.toDF("source", "a"), "target": merged.toDF("target", "b")})
     apart = moved.where(F.col("a") != F.col("b"))
     return apart.select(F.least("a", "b").alias("source"), F.greatest("a", "b").alias("target")).distinct()

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.operators.columns import side_name, suffixed
-from geotrail.operators.skew import PIECES_PER_PARTITION, HotKeys, join_in_all_partitions, salted_fan_out
+from geotrail.operators.skew import (
+    PIECES_PER_PARTITION,
+    HotKeys,
+    join_in_all_partitions,
+    salted_fan_out,
+    salted_lookups,
+)
 from geotrail.settings import BROADCAST_ROWS, LARGE_GROUP, SHUFFLE_PARTITIONS
 from geotrail.sources.scratch import checkpoint, stage
 
@@ -119,14 +125,13 @@ def meeting_points(memberships: DataFrame) -> DataFrame:
 def common_groups(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
     """One row per given pair and ``group`` that both are in, with ``size_left`` and ``size_right``.
 
-    Only the groups of the member with fewer are listed and looked up for the other.
+    Only the groups of the member with fewer are listed and looked up for the other. Pass stored pairs.
     """
     sizes = member_sizes(memberships)
     left_is_smaller = F.col("size_left") <= F.col("size_right")
     left, right = F.col("member_left"), F.col("member_right")
     return (
-        pairs.join(suffixed(sizes, "left"), "member_left")
-        .join(suffixed(sizes, "right"), "member_right")
+        salted_lookups(pairs, {f"member_{side}": suffixed(sizes, side) for side in ("left", "right")})
         .withColumn("member", F.when(left_is_smaller, left).otherwise(right))
         .join(memberships, "member")
         .withColumn("member", F.when(left_is_smaller, right).otherwise(left))

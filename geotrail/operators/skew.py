@@ -4,7 +4,7 @@ Adaptive execution does that too, but only by a partition's size on disk, and on
 lies between the shuffle and the join. Joins in which a hot key is to be expected are salted here instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +82,14 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return HotKeys(rows, keys).join(rows, other, how)
 
 
+def salted_lookups(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Join stored rows to several tables, each on one key, such as the two ends of edges to a table of vertices."""
+    joined = rows
+    for key, table in tables.items():
+        joined = HotKeys(rows, [key]).join(joined, table)
+    return joined
+
+
 def salted_fan_out(rows: DataFrame, other: DataFrame, keys: Sequence[str], limit: Limit = HOT_KEY_ROWS) -> DataFrame:
     """``HotKeys.fan_out`` with the hot keys of ``rows``, which are therefore read twice."""
     return HotKeys(rows, keys, limit).fan_out(rows, other)

@@ -7,7 +7,7 @@ from geotrail.operators import graph
 from geotrail.operators.columns import suffixed
 from geotrail.operators.events import USER_PAIR
 from geotrail.operators.pairs import tiled_pairs
-from geotrail.operators.skew import salted_join
+from geotrail.operators.skew import salted_join, salted_lookups
 from geotrail.sources.scratch import checkpoint, stage
 
 
@@ -22,13 +22,10 @@ def triangles(contact_pairs: DataFrame) -> DataFrame:
     degrees = stage(ends.groupBy("user_id").agg(F.count("*").alias("contact_count")))
     left_is_lower = F.col("contact_count_left") <= F.col("contact_count_right")
     left, right = F.col("user_left"), F.col("user_right")
-    upward = (
-        pairs.join(suffixed(degrees, "left"), "user_left")
-        .join(suffixed(degrees, "right"), "user_right")
-        .select(
-            F.when(left_is_lower, left).otherwise(right).alias("corner"),
-            F.when(left_is_lower, right).otherwise(left).alias("user_id"),
-        )
+    described = salted_lookups(pairs, {f"user_{side}": suffixed(degrees, side) for side in ("left", "right")})
+    upward = described.select(
+        F.when(left_is_lower, left).otherwise(right).alias("corner"),
+        F.when(left_is_lower, right).otherwise(left).alias("user_id"),
     )
     closed = tiled_pairs(checkpoint(upward), ["corner"], "user_id").join(pairs, USER_PAIR, "left_semi")
     corners = closed.select(F.explode(F.array("corner", *USER_PAIR)).alias("user_id"))

@@ -96,7 +96,7 @@ def similar_subscribers(subscriptions: DataFrame, min_jaccard: float = 0.5) -> D
     shared = F.count("*")
     either = F.max(F.col("size_left") + F.col("size_right")) - shared
     return (
-        common_groups(pairs_sharing_several(prefixes).select(MEMBER_PAIR), memberships)
+        common_groups(checkpoint(pairs_sharing_several(prefixes).select(MEMBER_PAIR)), memberships)
         .groupBy(*MEMBER_PAIR)
         .agg(shared, shared / either)
         .toDF(*USER_PAIR, "shared_channels", "jaccard")

@@ -13,6 +13,7 @@ from geotrail.operators.cities import Centres, Cities
 from geotrail.operators.graph import connected_components
 from geotrail.operators.nearest import with_nearest_site
 from geotrail.operators.proximity import within_radius
+from geotrail.operators.skew import salted_join
 from geotrail.sources.scratch import checkpoint, stage
 
 # A cell itself and half of those that touch it; the other half link to it from their side.
@@ -52,7 +53,7 @@ def hotspots(messages: DataFrame, cells_per_degree: int = 128, min_senders: int
 
     name = F.col("component")
     return (
-        senders.join(areas, "vertex")
+        salted_join(senders, areas, ["vertex"])
         .groupBy(
             (F.floor(name / row_length) - south).cast("int").alias("cell_y"),
             (name % row_length - west).cast("int").alias("cell_x"),
