@@ -18,12 +18,18 @@ from pyspark.sql import functions as F
 from geotrail.llm.batches import bounds_of, run_bounds, whole_groups
 from geotrail.llm.corpus import KEY, unboxed
 from geotrail.llm.repeats import Windows, cut_repeats
-from geotrail.llm.staging import look_up, stored, temporarily_stored
+from geotrail.llm.staging import look_up, stored
 from geotrail.settings import Limit
 
 # A prefix with more suffixes than this is lengthened by a word.
 SUBTREE_SUFFIXES = Limit("spark.geotrail.llm.subtreeSuffixes", 100_000)
 
+# Suffixes repeat each word once per word of the window. Subtrees are built in passes that each shuffle at most this
+# many copies of the segments, which bounds the disk space in use.
+_COPIES_PER_PASS = 7
+
+_LEAVES = "doc bigint, digest bigint, starts array<int>, skip int"
+
 
 class Subtrees(NamedTuple):
     """The internal nodes of path-compressed suffix trees, parents first. -1 stands for the top of a subtree."""
@@ -54,22 +60,25 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 13) -> DataFrame:
 
 
 def partition_by_prefix(suffixes: DataFrame, window: int) -> DataFrame:
-    """Add ``prefix``: the hash of the fewest first words of the ``suffix`` that not too many suffixes share.
+    """Add ``prefix``: the hash of the fewest first words of the array ``suffix`` that not too many suffixes share.
 
-    Suffixes that agree in the whole window are one node, of whose leaves only the first document's matter.
+    A suffix begins ``skip`` words after each of its ``starts``. Too many that agree in the whole window are one
+    node, of whose leaves only the first document's matter.
     """
     limit, settled = SUBTREE_SUFFIXES.of(suffixes.sparkSession), []
     for words in range(1, window + 1):
-        suffixes = suffixes.withColumn("prefix", F.xxhash64(F.substring_index("suffix", " ", words)))
+        suffixes = suffixes.withColumn("prefix", F.xxhash64(F.slice("suffix", 1, words)))
         crowded = stored(suffixes.groupBy("prefix").count().where(F.col("count") > limit))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, suffixes)
         marked = look_up(suffixes, crowded, ["prefix"])
         settled.append(marked.where(F.col("count").isNull()).drop("count"))
         suffixes = stored(marked.where(F.col("count").isNotNull()).drop("count"))
-    leaves = suffixes.groupBy("prefix", "suffix", *KEY).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = F.flatten(F.collect_list(F.transform("starts", lambda start: start + F.col("skip"))))
+    leaves = suffixes.groupBy("prefix", "suffix", *KEY).agg(starts.alias("starts"))
     firsts = leaves.groupBy("prefix", "suffix").agg(F.min(F.struct(*KEY, "starts")).alias("first"))
-    return reduce(DataFrame.unionByName, settled, firsts.select("prefix", "suffix", "first.*"))
+    settled.append(firsts.select("prefix", "suffix", "first.*", F.lit(0).alias("skip")))
+    return reduce(DataFrame.unionByName, settled)
 
 
 def build_subtrees(suffixes: np.ndarray, bounds: np.ndarray) -> Subtrees:
@@ -100,19 +109,20 @@ def build_subtrees(suffixes: np.ndarray, bounds: np.ndarray) -> Subtrees:
 def _first_occurrences(segments: DataFrame, window: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "prefix"):
-            yield batch.select([*KEY, "starts"]).filter(~_repeats_of_earlier_documents(batch, window))
+            yield batch.select([*KEY, "starts", "skip"]).filter(~_repeats_of_earlier_documents(batch, window))
 
     words = segments.select(*KEY, "starts", F.split(F.col("text").cast("string"), " ").alias("words"))
-    suffixes = words.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - window))).select(
-        *KEY,
-        F.transform("starts", lambda start: start + F.col("skip")).alias("starts"),
-        F.array_join(F.slice("words", F.col("skip") + 1, window), " ").alias("suffix"),
-    )
-    with temporarily_stored(suffixes) as stored_suffixes:
-        dealt = partition_by_prefix(stored_suffixes, window).repartition("prefix").sortWithinPartitions("prefix")
-        encoded = dealt.withColumn("suffix", F.col("suffix").cast("binary"))
-        firsts = encoded.mapInArrow(index, "doc bigint, digest bigint, starts array<int>")
-        return stored(firsts.select(*KEY, F.explode("starts").alias("start")).withColumn("stop", F.col("start") + 1))
+    skipping = words.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+    suffixes = skipping.withColumn("suffix", F.slice("words", F.col("skip") + 1, window)).drop("words")
+    grouped = partition_by_prefix(suffixes, window).withColumn("suffix", F.array_join("suffix", " ").cast("binary"))
+
+    passes, firsts = -(-window // _COPIES_PER_PASS), []
+    for number in range(passes):
+        dealt = grouped.where(F.pmod("prefix", F.lit(passes)) == number).repartition("prefix")
+        firsts.append(stored(dealt.sortWithinPartitions("prefix").mapInArrow(index, _LEAVES)))
+    each = reduce(DataFrame.union, firsts).withColumn("start", F.explode("starts"))
+    start = F.col("start") + F.col("skip")
+    return each.select(*KEY, start.alias("start"), (start + 1).alias("stop"))
 
 
 def _repeats_of_earlier_documents(batch: pa.RecordBatch, window: int) -> np.ndarray:

@@ -79,9 +79,10 @@ def test_prefixes_grow_until_their_groups_are_small(spark, configure):
     configure(SUBTREE_SUFFIXES.key, 10)
     suffixes = [f"the w{number % 20} x{number}" for number in range(100)] + ["a b c", "a d e"] + ["of of of"] * 50
     rows = frame(spark, list(enumerate(suffixes)), "doc bigint, suffix string")
-    placed = partition_by_prefix(rows.selectExpr("*", "0L AS digest", "array(0) AS starts"), 3).collect()
+    rows = rows.selectExpr("doc", "split(suffix, ' ') AS suffix", "0L AS digest", "array(0) AS starts", "0 AS skip")
+    placed = partition_by_prefix(rows, 3).collect()
     assert sorted(Counter(row.prefix for row in placed).values()) == [1, 2] + [5] * 20
-    assert [row.doc for row in placed if row.suffix == "of of of"] == [102]
+    assert [row.doc for row in placed if row.suffix == ["of"] * 3] == [102]
 
 
 @pytest.mark.parametrize(("window", "of_words"), [(100, False), (13, True)])
