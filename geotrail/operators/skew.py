@@ -4,6 +4,7 @@ Adaptive execution does that too, but only by a partition's size on disk, and on
 lies between the shuffle and the join. Joins in which a hot key is to be expected are salted here instead.
 """
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -74,7 +75,9 @@ class HotKeys:
     def _salted(self, rows: DataFrame, other: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         if not self:
             return rows, other, self._keys
-        return self.scatter(rows, _SALT, *rows.columns), self.replicate(other, _SALT), [*self._keys, _SALT]
+        # Spark refuses to hash maps and variants.
+        hashable = [name for name, kind in rows.dtypes if not re.search(r"\bmap<|\bvariant\b", kind)]
+        return self.scatter(rows, _SALT, *hashable), self.replicate(other, _SALT), [*self._keys, _SALT]
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

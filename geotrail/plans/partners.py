@@ -37,7 +37,7 @@ def first_partners(members: DataFrame, positions: DataFrame) -> DataFrame:
     else:
         settled = members.join(roamers, _USER_DAY, "left_anti")
         found = _search_channels(settled, spots).union(_search_with_roamers(roamers, members, spots))
-    return stage(found.groupBy(_SPOT).min("user_right").toDF("date", "user_left", "lat", "lon", "user_right"))
+    return found.groupBy(_SPOT).min("user_right").toDF("date", "user_left", "lat", "lon", "user_right")
 
 
 def _search_channels(members: DataFrame, spots: DataFrame) -> DataFrame:
