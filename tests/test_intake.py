@@ -78,7 +78,7 @@ def test_lines_are_stored_once_as_ordinary_events(spark, tables, tmp_path):
     feed.ingest_feed(spark, FEED_LINES.path(data), *paths)
 
     assert files_in(tmp_path) == stored
-    assert_same_rows(event_layer(spark, paths[0]).read(), EVENTS.read(spark, data))
+    assert_same_rows(event_layer(spark, paths[0]).read_so_far(), EVENTS.read(spark, data))
     assert values(spark.read.parquet(paths[1]), "line_id", "payload", "status") == [(3, "{", "malformed")]
 
 
