@@ -12,18 +12,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from geotrail.llm.batches import bounds_of, run_bounds, whole_groups
 from geotrail.llm.corpus import KEY, unboxed
 from geotrail.llm.repeats import Windows, cut_repeats
 from geotrail.llm.staging import look_up, stored
-from geotrail.settings import Limit
+from geotrail.operators.columns import with_costly_column
+from geotrail.settings import SHUFFLE_PARTITIONS, Limit
 
 # A prefix with more suffixes than this is lengthened by a word.
 SUBTREE_SUFFIXES = Limit("spark.geotrail.llm.subtreeSuffixes", 100_000)
 
+# Up to this many crowded prefixes are compiled into the plan; more are joined, one length at a time.
+INLINE_PREFIXES = Limit("spark.geotrail.llm.inlinePrefixes", 2000)
+
+# Prefixes are counted in a sample that holds about this many suffixes of one at the limit.
+_SAMPLED_AT_LIMIT = 200
+
 # Suffixes repeat each word once per word of the window. Subtrees are built in passes that each shuffle at most this
 # many copies of the segments, which bounds the disk space in use.
 _COPIES_PER_PASS = 7
@@ -59,25 +66,31 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 13) -> DataFrame:
     return unboxed(cut, results)
 
 
-def partition_by_prefix(suffixes: DataFrame, window: int) -> DataFrame:
-    """Add ``prefix``: the hash of the fewest first words of the array ``suffix`` that not too many suffixes share.
+def partition_by_prefix(segments: DataFrame, window: int) -> DataFrame:
+    """Every ``suffix`` of the segments, with the hash of its shortest ``prefix`` that not too many others share.
 
     A suffix begins ``skip`` words after each of its ``starts``. Too many that agree in the whole window are one
     node, of whose leaves only the first document's matter.
     """
-    limit, settled = SUBTREE_SUFFIXES.of(suffixes.sparkSession), []
-    for words in range(1, window + 1):
-        suffixes = suffixes.withColumn("prefix", F.xxhash64(F.slice("suffix", 1, words)))
-        crowded = stored(suffixes.groupBy("prefix").count().where(F.col("count") > limit))
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, settled, suffixes)
-        marked = look_up(suffixes, crowded, ["prefix"])
-        settled.append(marked.where(F.col("count").isNull()).drop("count"))
-        suffixes = stored(marked.where(F.col("count").isNotNull()).drop("count"))
-    starts = F.flatten(F.collect_list(F.transform("starts", lambda start: start + F.col("skip"))))
-    leaves = suffixes.groupBy("prefix", "suffix", *KEY).agg(starts.alias("starts"))
-    firsts = leaves.groupBy("prefix", "suffix").agg(F.min(F.struct(*KEY, "starts")).alias("first"))
-    settled.append(firsts.select("prefix", "suffix", "first.*", F.lit(0).alias("skip")))
+    crowded, suffixes = _crowded_prefixes(segments, window), _suffixes(segments, window)
+    count, deepest = crowded.agg(F.count("*"), F.coalesce(F.max("words"), F.lit(0))).first()
+    lengths = range(1, min(deepest + 1, window) + 1)
+    if count <= INLINE_PREFIXES.of(segments.sparkSession):
+        hashes = dict(crowded.groupBy("words").agg(F.collect_list("prefix")).collect())
+        roomy = (F.when(~_prefix(words).isin(hashes.get(words, [])), _prefix(words)) for words in lengths)
+        settled = [with_costly_column(suffixes, "prefix", F.coalesce(*roomy)).where(F.isnotnull("prefix"))]
+        suffixes = suffixes.where(_prefix(window).isin(hashes.get(window, [])))
+    else:
+        settled = []
+        for words in lengths:
+            marked = look_up(suffixes.withColumn("prefix", _prefix(words)), crowded, ["prefix"])
+            settled.append(marked.where(F.isnull("words")).drop("words"))
+            suffixes = stored(marked.where(F.isnotnull("words")).drop("words"))
+    if deepest == window:
+        starts = F.flatten(F.collect_list(F.transform("starts", lambda start: start + F.col("skip"))))
+        leaves = suffixes.groupBy("suffix", *KEY).agg(starts.alias("starts"))
+        firsts = stored(leaves.groupBy("suffix").agg(F.min(F.struct(*KEY, "starts")).alias("first")))
+        settled.append(firsts.select("suffix", "first.*", F.lit(0).alias("skip"), _prefix(window).alias("prefix")))
     return reduce(DataFrame.unionByName, settled)
 
 
@@ -106,16 +119,39 @@ def build_subtrees(suffixes: np.ndarray, bounds: np.ndarray) -> Subtrees:
         members, sizes = members[by_branch], np.diff(run_bounds(branches[by_branch]))
 
 
+def _suffixes(segments: DataFrame, window: int) -> DataFrame:
+    words = segments.select(*KEY, "starts", F.split(F.col("text").cast("string"), " ").alias("words"))
+    skipping = words.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
+    return skipping.withColumn("suffix", F.slice("words", F.col("skip") + 1, window)).drop("words")
+
+
+def _prefix(words: Column | int) -> Column:
+    return F.xxhash64(F.slice("suffix", 1, words))
+
+
+def _crowded_prefixes(segments: DataFrame, window: int) -> DataFrame:
+    """``prefix, words`` of the prefixes that have too many suffixes for a task's memory, or for its fair share.
+
+    All lengths are counted at once, in a sample. That only steers the grouping; every suffix is indexed.
+    """
+    spark = segments.sparkSession
+    fair_share = max(2 * segments.count() // SHUFFLE_PARTITIONS.of(spark), 10 * _SAMPLED_AT_LIMIT)
+    limit = min(SUBTREE_SUFFIXES.of(spark), fair_share)
+    at_limit = min(limit, _SAMPLED_AT_LIMIT)
+    # Both segments and their suffixes are thinned, so that no single periodic segment passes for a crowd.
+    share = (at_limit / limit) ** 0.5
+    sample = _suffixes(segments.sample(share, seed=1), window).sample(share, seed=1 << 20)
+    prefixes = sample.withColumn("words", F.explode(F.sequence(F.lit(1), F.lit(window))))
+    counts = prefixes.groupBy(_prefix(F.col("words")).alias("prefix"), "words").count()
+    return stored(counts.where(F.col("count") > at_limit).drop("count"))
+
+
 def _first_occurrences(segments: DataFrame, window: int) -> DataFrame:
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "prefix"):
             yield batch.select([*KEY, "starts", "skip"]).filter(~_repeats_of_earlier_documents(batch, window))
 
-    words = segments.select(*KEY, "starts", F.split(F.col("text").cast("string"), " ").alias("words"))
-    skipping = words.withColumn("skip", F.explode(F.sequence(F.lit(0), F.size("words") - window)))
-    suffixes = skipping.withColumn("suffix", F.slice("words", F.col("skip") + 1, window)).drop("words")
-    grouped = partition_by_prefix(suffixes, window).withColumn("suffix", F.array_join("suffix", " ").cast("binary"))
-
+    grouped = partition_by_prefix(segments, window).withColumn("suffix", F.array_join("suffix", " ").cast("binary"))
     passes, firsts = -(-window // _COPIES_PER_PASS), []
     for number in range(passes):
         dealt = grouped.where(F.pmod("prefix", F.lit(passes)) == number).repartition("prefix")

@@ -14,7 +14,13 @@ from geotrail.llm.batches import bounds_of
 from geotrail.llm.deep_shallow import sort_suffixes
 from geotrail.llm.staging import BROADCAST_BYTES
 from geotrail.llm.suffix_array import BUCKET_SUFFIXES, remove_repeated_bytes
-from geotrail.llm.suffix_tree import SUBTREE_SUFFIXES, build_subtrees, partition_by_prefix, remove_repeated_words
+from geotrail.llm.suffix_tree import (
+    INLINE_PREFIXES,
+    SUBTREE_SUFFIXES,
+    build_subtrees,
+    partition_by_prefix,
+    remove_repeated_words,
+)
 from tests.llm.documents import counted, frame, in_corpus_order, odd_texts, prose, stored_texts, with_clashes
 
 
@@ -79,7 +85,7 @@ def test_prefixes_grow_until_their_groups_are_small(spark, configure):
     configure(SUBTREE_SUFFIXES.key, 10)
     suffixes = [f"the w{number % 20} x{number}" for number in range(100)] + ["a b c", "a d e"] + ["of of of"] * 50
     rows = frame(spark, list(enumerate(suffixes)), "doc bigint, suffix string")
-    rows = rows.selectExpr("doc", "split(suffix, ' ') AS suffix", "0L AS digest", "array(0) AS starts", "0 AS skip")
+    rows = rows.selectExpr("doc", "suffix AS text", "0L AS digest", "array(0) AS starts")
     placed = partition_by_prefix(rows, 3).collect()
     assert sorted(Counter(row.prefix for row in placed).values()) == [1, 2] + [5] * 20
     assert [row.doc for row in placed if row.suffix == ["of"] * 3] == [102]
@@ -93,7 +99,7 @@ def test_odd_rows_equal_brute_force(spark, window, of_words):
 
 @pytest.mark.parametrize(("window", "of_words"), [(27, False), (3, True)])
 def test_crowded_buckets_and_prefixes_equal_brute_force(spark, configure, low_limits, window, of_words):
-    for limit, value in ((BUCKET_SUFFIXES, 60), (SUBTREE_SUFFIXES, 12), (BROADCAST_BYTES, 1)):
+    for limit, value in ((BUCKET_SUFFIXES, 60), (SUBTREE_SUFFIXES, 12), (INLINE_PREFIXES, 1), (BROADCAST_BYTES, 1)):
         configure(limit.key, value)
     chance, phrases = random.Random(0), ["a", "b", "the same few words", "é", "and a common line of text here"]
     rows = [(number, " ".join(chance.choices([*phrases, f"w{number}"], k=12))) for number in range(150)]
