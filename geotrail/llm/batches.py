@@ -53,6 +53,8 @@ def by_bytes(batches: Iterable[pa.RecordBatch], column: str, limit: int) -> Iter
     for batch in batches:
         for rows in portions(flat(batch[column])[1], limit):
             yield batch[rows]
+            # Arrow would keep the freed memory, also while its worker lies idle between tasks.
+            pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,11 @@ from geotrail.sources.scratch import scratch_path
 # A stored table of up to this many bytes in memory is broadcast; a larger one is shuffled.
 BROADCAST_BYTES = Limit("spark.geotrail.llm.broadcastBytes", 16 << 20)
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a table is written, shuffle files go as soon as it is done, and Python gets long texts in small batches.
+_WHILE_WRITING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(3 << 20),
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -44,17 +48,19 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
 def _write(rows: DataFrame) -> tuple[DataFrame, Folder]:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_path(spark, "corpus"))
-    with _releasing_shuffles(spark):
+    with _configured(spark, _WHILE_WRITING):
         rows.write.parquet(folder.path, compression="zstd")
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
 @contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)

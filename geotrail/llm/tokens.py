@@ -6,8 +6,8 @@ Ids travel through Spark as one binary value per row, of little-endian unsigned
 import os
 import re
 import string
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from geotrail.llm.batches import as_binary, bounds_of, by_bytes, flat
+from geotrail.llm.batches import as_binary, by_bytes, flat
 from geotrail.llm.corpus import text_of
 
 ID_TYPE = "<u4"
 ID_BYTES = 4
 
 _BATCH_BYTES = 4 << 20
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 40 << 20
 # Latin, Greek and Cyrillic letters, which no normalisation joins with each other.
 _LETTERS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
 # A tokenizer is used word by word only if that leaves its ids for this text unchanged.
@@ -113,10 +113,12 @@ class WordEncoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
 
-        lists = [self._word(word.decode(errors="replace")) for word in new.to_numpy(zero_copy_only=False)]
-        ids = as_binary(np.fromiter(chain.from_iterable(lists), ID_TYPE), bounds_of(list(map(len, lists))))
+        ids, ends = array("I"), array("q", [0])
+        for word in new.to_numpy(zero_copy_only=False):
+            ids.extend(self._word(word.decode(errors="replace")))
+            ends.append(len(ids))
         self._known_words = pa.concat_arrays([self._known_words, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, ids])
+        self._known_ids = pa.concat_arrays([self._known_ids, as_binary(np.array(ids, ID_TYPE), np.array(ends))])
         return self._known_ids.take(places)
 
     def _word(self, word: str) -> list[int]:
