@@ -46,7 +46,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return every piece of every row, repeats included, with its token ids and its place in a sequence."""
-    return pack(cut_pieces(tokenize(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID)))
+    # Stored in between, tokenising and packing do not need two Python workers, and their memory, in every task.
+    return pack(stored(cut_pieces(tokenize(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END_ID))))
 
 
 STAGES = [
