@@ -29,7 +29,10 @@ SUBTREE_SUFFIXES = Limit("spark.geotrail.llm.subtreeSuffixes", 100_000)
 INLINE_PREFIXES = Limit("spark.geotrail.llm.inlinePrefixes", 2000)
 
 # Prefixes are counted in a sample that holds about this many suffixes of one at the limit.
-_SAMPLED_AT_LIMIT = 200
+_SAMPLED_AT_LIMIT = 100
+
+# A subtree of this many suffixes is built too fast to be worth splitting for an even load.
+_SMALL_SUBTREE = 10_000
 
 # Suffixes repeat each word once per word of the window. Subtrees are built in passes that each shuffle at most this
 # many copies of the segments, which bounds the disk space in use.
@@ -135,7 +138,7 @@ def _crowded_prefixes(segments: DataFrame, window: int) -> DataFrame:
     All lengths are counted at once, in a sample. That only steers the grouping; every suffix is indexed.
     """
     spark = segments.sparkSession
-    fair_share = max(2 * segments.count() // SHUFFLE_PARTITIONS.of(spark), 10 * _SAMPLED_AT_LIMIT)
+    fair_share = max(2 * segments.count() // SHUFFLE_PARTITIONS.of(spark), _SMALL_SUBTREE)
     limit = min(SUBTREE_SUFFIXES.of(spark), fair_share)
     at_limit = min(limit, _SAMPLED_AT_LIMIT)
     # Both segments and their suffixes are thinned, so that no single periodic segment passes for a crowd.
