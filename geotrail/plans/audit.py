@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from geotrail.concurrency import run_together
 from geotrail.operators.cities import Cities
+from geotrail.operators.erased import without_erased
 from geotrail.operators.events import flatten_event
 from geotrail.operators.located import as_layer_rows, closest_messages
 from geotrail.periods import dates_in
@@ -22,18 +23,26 @@ from geotrail.sources.scratch import stage
 _LAYERS = ("ods_events", "city_events")
 
 
-def audit_lake(spark: SparkSession, raw_path: str, cities_path: str, lake_root: str, repair: bool = False) -> DataFrame:
+def audit_lake(
+    spark: SparkSession,
+    raw_path: str,
+    cities_path: str,
+    lake_root: str,
+    repair: bool = False,
+    erased_path: str | None = None,
+) -> DataFrame:
     """Compare both layers and all marts with what a full build from the raw source would give, row by row.
 
     Returns the findings per ``dataset`` and ``period``, which are also stored under ``audits`` in the lake. Repeats
     count, and a changed row is both missing and surplus. With ``repair``, exactly the differing periods are then
     replaced, layers before marts. Recommendations keep their run dates. Days that only the live feed has added to,
-    and that the source does not have yet, are left out.
+    and that the source does not have yet, are left out. The users at ``erased_path`` are not expected, so a
+    repair does not bring them back, and removes any that have returned.
     """
     schemas.require_schema(spark, raw_path, schemas.EVENTS)
     cities, tables = Cities.read(spark, cities_path), Lake(lake_root).period_tables(spark)
-    raw = read_table(spark, raw_path, schemas.EVENTS)
-    dates = dates_in(raw)
+    source = read_table(spark, raw_path, schemas.EVENTS)
+    dates, raw = dates_in(source), without_erased(source, erased_path)
     located = stage(as_layer_rows(closest_messages(raw, cities), cities))
     runs = tables["recommend_mart"].periods() or dates[-1:]
     recommended = no_rows(spark, schemas.RECOMMEND_MART)

@@ -1,28 +1,24 @@
 """Erasing users from a stored lake, so that it keeps no history of people who have left."""
 
 import datetime as dt
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.concurrency import run_together
-from geotrail.functions.fields import actor, as_id
 from geotrail.operators.cities import Cities
+from geotrail.operators.erased import ErasedUsers
 from geotrail.operators.events import known_events
 from geotrail.periods import dates_in
 from geotrail.plans.incremental import advance_standing_tables
 from geotrail.plans.lake import Lake
 from geotrail.plans.recommend_mart import store_recommend_mart
 from geotrail.plans.zone_mart import complete_zone_mart
-from geotrail.settings import BROADCAST_ROWS
 from geotrail.sources import layers
-from geotrail.sources.files import read_table
 from geotrail.sources.period_table import PeriodTable
 from geotrail.sources.scratch import stage
 
-_MEMBERS = ("message_from", "message_to", "user", "reaction_from")
-
 
 def departed_users(events: DataFrame, last_date: dt.date, silent_days: int = 30) -> DataFrame:
     """The ``user_id`` of everyone who has acted, but not within the days that end on a date."""
@@ -35,17 +31,16 @@ def erase_users(spark: SparkSession, lake_root: str, cities_path: str, users_pat
 
     Their own events go, and their ids in other events become null. Returns per date the ``removed_rows`` and
     ``masked_rows`` of this run. Each step finds its work in what is stored, so a second run finishes a stopped
-    erasure and otherwise changes nothing. The raw source is not touched: a day loaded again must be erased again.
+    erasure and otherwise changes nothing. The raw source is not touched: give later loads and audits the table of
+    all users erased so far as their ``erased_path``, or they bring those users back.
     """
     cities, lake = Cities.read(spark, cities_path), Lake(lake_root)
-    users = stage(read_table(spark, users_path, "user_id bigint").dropna().distinct())
-    if users.count() <= BROADCAST_ROWS.of(spark):
-        users = F.broadcast(users)
+    erased = ErasedUsers(spark, users_path)
 
-    report = _clean_events(layers.event_files(spark, lake.events), users)
+    report = _clean_events(layers.event_files(spark, lake.events), erased)
     # A row of these two depends on nobody but its own user.
     personal = (layers.located_files(spark, lake.located), layers.user_mart_table(spark, lake.user_mart))
-    run_together(spark, [partial(_remove_rows, table, users) for table in personal])
+    run_together(spark, [partial(_remove_rows, table, erased.users) for table in personal])
     months = layers.zone_mart_table(spark, lake.zone_mart).periods()
     rebuilds = [
         partial(complete_zone_mart, spark, months, lake.events, lake.located, lake.zone_mart),
@@ -56,32 +51,10 @@ def erase_users(spark: SparkSession, lake_root: str, cities_path: str, users_pat
     return report
 
 
-def _named_by(member: str) -> Column:
-    return as_id(F.col("event")[member].cast("string"))
-
-
-def _mark_erased(events: DataFrame, users: DataFrame) -> DataFrame:
-    """Add a column for each of the members, with the erased user that it names or null, and ``is_removed``."""
-    for member in _MEMBERS:
-        # Rows that name nobody join on a key of their own, so that they do not all meet in one task.
-        key = F.coalesce(_named_by(member), F.xxhash64("date", "lat", "event.message_ts", "event.datetime"))
-        events = events.join(users.toDF(member), (key == F.col(member)) & _named_by(member).isNotNull(), "left")
-    return events.withColumn("is_removed", F.coalesce(actor().isin(*map(F.col, _MEMBERS)), F.lit(False)))
-
-
-def _clean_events(layer: PeriodTable, users: DataFrame) -> DataFrame:
-    naming = _mark_erased(layer.read_so_far(), users).where(F.coalesce(*_MEMBERS).isNotNull())
-    counts = [F.count_if("is_removed").alias("removed_rows"), F.count_if(~F.col("is_removed")).alias("masked_rows")]
-    report = stage(naming.groupBy("date").agg(*counts))
-
-    def mask(event: Column, member: str) -> Column:
-        return event.withField(member, F.when(F.isnull(member), F.col("event")[member]))
-
+def _clean_events(layer: PeriodTable, erased: ErasedUsers) -> DataFrame:
+    report = stage(erased.changes_to(layer.read_so_far()))
     if dates := dates_in(report):
-        stored = layer.read_so_far(dates)
-        remaining = _mark_erased(stored, users).where(~F.col("is_removed"))
-        masked = remaining.withColumn("event", reduce(mask, _MEMBERS, F.col("event")))
-        layer.rewrite(masked.select(stored.columns), dates)
+        layer.rewrite(erased.clean(layer.read_so_far(dates)), dates)
     return report
 
 

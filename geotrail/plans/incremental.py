@@ -3,6 +3,8 @@
 The user mart and the recommendations depend on the whole history. Here that history comes from the
 standing tables, which take in each day once, so only the new days of the layers are read. Every row of those
 tables says from which date it holds, so a day's marts never see later dates, whenever they are built.
+
+The users at an ``erased_path`` are kept out of the new days, so that their late events do not bring them back.
 """
 
 import datetime as dt
@@ -28,18 +30,26 @@ from geotrail.plans.zone_mart import complete_zone_mart
 from geotrail.sources.layers import event_layer, located_layer, recommend_mart_table, user_mart_table
 
 
-def advance_day(spark: SparkSession, date: Day, raw_path: str, cities_path: str, lake_root: str) -> None:
+def advance_day(
+    spark: SparkSession, date: Day, raw_path: str, cities_path: str, lake_root: str, erased_path: str | None = None
+) -> None:
     """Take one new day into both layers, the standing tables and all three marts. A second run changes nothing."""
-    advance_lake(spark, date, date, raw_path, cities_path, lake_root)
+    advance_lake(spark, date, date, raw_path, cities_path, lake_root, erased_path)
 
 
 def advance_lake(
-    spark: SparkSession, first_date: Day, last_date: Day, raw_path: str, cities_path: str, lake_root: str
+    spark: SparkSession,
+    first_date: Day,
+    last_date: Day,
+    raw_path: str,
+    cities_path: str,
+    lake_root: str,
+    erased_path: str | None = None,
 ) -> None:
     """Take new days into both layers, the standing tables and all three marts. Safe to run again after a stop."""
     dates, lake = date_range(first_date, last_date), Lake(lake_root)
     cities = Cities.read(spark, cities_path)
-    complete_layers(spark, dates, raw_path, lake.events, cities, lake.located)
+    complete_layers(spark, dates, raw_path, lake.events, cities, lake.located, erased_path)
     marts = [
         partial(advance_user_mart, spark, dates, cities, lake),
         partial(complete_zone_mart, spark, by_month(dates), lake.events, lake.located, lake.zone_mart),

@@ -83,17 +83,20 @@ class Lake:
         }
 
 
-def build_lake(spark: SparkSession, raw_path: str, cities_path: str, lake_root: str) -> None:
+def build_lake(
+    spark: SparkSession, raw_path: str, cities_path: str, lake_root: str, erased_path: str | None = None
+) -> None:
     """Build both layers and all three marts from the raw events. A restart skips whatever is finished.
 
-    Each job reads what the jobs before it stored. Recommendations are made for the last date only.
+    Each job reads what the jobs before it stored. Recommendations are made for the last date only. The users
+    at ``erased_path`` are kept out.
     """
     schemas.require_schema(spark, raw_path, schemas.EVENTS)
     schemas.require_schema(spark, cities_path, schemas.CITIES)
     cities, lake = Cities.read(spark, cities_path), Lake(lake_root)
     dates = dates_in(spark.read.schema(schemas.EVENTS).parquet(raw_path))
 
-    complete_layers(spark, dates, raw_path, lake.events, cities, lake.located)
+    complete_layers(spark, dates, raw_path, lake.events, cities, lake.located, erased_path)
     marts = [
         partial(complete_user_mart, spark, dates, lake.located, lake.user_mart),
         partial(complete_zone_mart, spark, by_month(dates), lake.events, lake.located, lake.zone_mart),

@@ -1,4 +1,7 @@
-"""Loading the operational layer from raw events, and the located layer from that."""
+"""Loading the operational layer from raw events, and the located layer from that.
+
+An ``erased_path`` names a table of the users who have been erased from the lake; a load then keeps them out.
+"""
 
 import datetime as dt
 from collections.abc import Sequence
@@ -7,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geotrail.operators.cities import Cities
+from geotrail.operators.erased import without_erased
 from geotrail.operators.located import as_layer_rows, closest_messages
 from geotrail.periods import Day, date_range, parse_date
 from geotrail.settings import FILE_ROWS
@@ -15,9 +19,11 @@ from geotrail.sources.files import Folder, read_table
 from geotrail.sources.layers import event_layer, located_layer
 
 
-def load_events_day(spark: SparkSession, date: Day, raw_path: str, events_path: str) -> None:
-    """Copy one day of raw events, unchanged, into the operational layer, replacing that day."""
-    store_events(spark, [parse_date(date)], raw_path, events_path)
+def load_events_day(
+    spark: SparkSession, date: Day, raw_path: str, events_path: str, erased_path: str | None = None
+) -> None:
+    """Copy one day of raw events, unchanged but for erased users, into the operational layer, replacing that day."""
+    store_events(spark, [parse_date(date)], raw_path, events_path, erased_path)
 
 
 def locate_day(spark: SparkSession, date: Day, events_path: str, cities_path: str, located_path: str) -> None:
@@ -35,24 +41,33 @@ def catch_up_layers(
     events_path: str,
     cities_path: str,
     located_path: str,
+    erased_path: str | None = None,
 ) -> None:
     """Load and locate every day of a range that is not finished yet. Safe to run again after a stop."""
     dates = date_range(first_date, last_date)
-    complete_layers(spark, dates, raw_path, events_path, Cities.read(spark, cities_path), located_path)
+    complete_layers(spark, dates, raw_path, events_path, Cities.read(spark, cities_path), located_path, erased_path)
 
 
 def complete_layers(
-    spark: SparkSession, dates: Sequence[dt.date], raw_path: str, events_path: str, cities: Cities, located_path: str
+    spark: SparkSession,
+    dates: Sequence[dt.date],
+    raw_path: str,
+    events_path: str,
+    cities: Cities,
+    located_path: str,
+    erased_path: str | None = None,
 ) -> None:
     """Bring both layers up to date for the given dates, with one write per layer for all the new ones."""
     events = event_layer(spark, events_path)
     if to_load := events.pending(dates):
-        store_events(spark, to_load, raw_path, events_path)
+        store_events(spark, to_load, raw_path, events_path, erased_path)
     if to_locate := located_layer(spark, located_path).pending(dates, events.finished()):
         store_located(events.read(to_locate), cities, to_locate, located_path)
 
 
-def store_events(spark: SparkSession, dates: Sequence[dt.date], raw_path: str, events_path: str) -> None:
+def store_events(
+    spark: SparkSession, dates: Sequence[dt.date], raw_path: str, events_path: str, erased_path: str | None = None
+) -> None:
     """Replace these dates of the operational layer by their raw rows.
 
     Of raw data in ``date=D`` folders only the wanted ones are listed. Rows are shuffled only if copying them
@@ -61,8 +76,9 @@ def store_events(spark: SparkSession, dates: Sequence[dt.date], raw_path: str, e
     day_folders = Folder(spark, raw_path).find("date=*")
     wanted = [name for date in dates if (name := f"date={date}") in day_folders] if day_folders else None
     raw = read_table(spark, raw_path, schemas.EVENTS, wanted)
-    clustered = bool(day_folders) or len(dates) == 1 or _lies_in_long_stretches(raw, dates)
-    event_layer(spark, events_path).replace(raw, dates, clustered)
+    # Joining with many erased users shuffles the rows, however they lay.
+    clustered = erased_path is None and (bool(day_folders) or len(dates) == 1 or _lies_in_long_stretches(raw, dates))
+    event_layer(spark, events_path).replace(without_erased(raw, erased_path), dates, clustered)
 
 
 def store_located(events: DataFrame, cities: Cities, dates: Sequence[dt.date], located_path: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from geotrail.functions.geo import has_position
 from geotrail.operators.cities import Cities
+from geotrail.operators.erased import without_erased
 from geotrail.operators.events import flatten_event, nest_event
 from geotrail.periods import by_month, parse_date
 from geotrail.plans.layers import store_located
@@ -27,10 +28,13 @@ _STARTED = "_deliveries/{date}/{delivery}"
 _APPLIED = "date={date}/_delivery-{delivery}"
 
 
-def apply_deliveries(spark: SparkSession, resent_path: str, events_path: str) -> list[dt.date]:
+def apply_deliveries(
+    spark: SparkSession, resent_path: str, events_path: str, erased_path: str | None = None
+) -> list[dt.date]:
     """Replace each redelivered date of the operational layer by its newest delivery; returns those dates.
 
-    A delivery that is already in place, or older than one applied before, is skipped.
+    A delivery that is already in place, or older than one applied before, is skipped. The users at ``erased_path``
+    are kept out.
     """
     resent = read_table(spark, resent_path, schemas.RESENT_EVENTS)
     layer = event_layer(spark, events_path)
@@ -42,18 +46,24 @@ def apply_deliveries(spark: SparkSession, resent_path: str, events_path: str) ->
     }
     for date, delivery in due.items():
         layer.folder.write_text(_STARTED.format(date=date, delivery=delivery))
-    layer.replace(delivered_rows(resent, due), due)
+    layer.replace(without_erased(delivered_rows(resent, due), erased_path), due)
     for date, delivery in due.items():
         layer.folder.write_text(_APPLIED.format(date=date, delivery=delivery))
     return sorted(offered)
 
 
 def restate_zone_mart(
-    spark: SparkSession, resent_path: str, events_path: str, cities_path: str, located_path: str, mart_path: str
+    spark: SparkSession,
+    resent_path: str,
+    events_path: str,
+    cities_path: str,
+    located_path: str,
+    mart_path: str,
+    erased_path: str | None = None,
 ) -> list[dt.date]:
     """Carry redelivered days through both layers into the zone mart; returns the months that they touch."""
     cities = Cities.read(spark, cities_path)
-    dates = apply_deliveries(spark, resent_path, events_path)
+    dates = apply_deliveries(spark, resent_path, events_path, erased_path)
     events = event_layer(spark, events_path)
     if to_locate := located_layer(spark, located_path).pending(dates, events.finished()):
         store_located(events.read(to_locate), cities, to_locate, located_path)
