@@ -17,7 +17,8 @@ from geotrail.operators.pairs import (
     with_rows_of_both,
 )
 from geotrail.operators.sequences import Sequences, exact_median
-from geotrail.operators.skew import PIECES, HotKeys, salted_join
+from geotrail.operators.skew import PIECES, HotKeys, salted_join, salted_lookups
+from geotrail.sources.scratch import stage
 from tests.compare import assert_same_rows, values
 
 pytestmark = pytest.mark.usefixtures("low_limits")
@@ -123,6 +124,20 @@ def test_salted_join_equals_a_plain_one(spark, table, configure):
     assert largest_task_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("ends", [("source", "target"), ("target", "source")])
+def test_the_edges_of_a_hub_are_looked_up_in_several_tasks(spark, configure, ends):
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    spokes = spark.range(1, 400).select(F.lit(0).cast("bigint").alias("source"), F.col("id").alias("target"))
+    edges = stage(spokes.union(spokes.select("target", "source")))
+    labels = {end: spark.range(400).select(F.col("id").alias(end), F.negate("id").alias(f"of_{end}")) for end in ends}
+    plain = edges.join(labels[ends[0]], ends[0]).join(labels[ends[1]], ends[1])
+    salted, at_the_hub = salted_lookups(edges, labels), F.col(ends[1]) == 0
+    assert_same_rows(salted.select(plain.columns), plain)
+    assert largest_task_share(plain.where(at_the_hub)) == 1
+    assert largest_task_share(salted.where(at_the_hub)) < 0.4
+
+
 def test_tiles_hold_each_pair_once(memberships, groups_of):
     pairs = tiled_pairs(memberships, ["group"], "member")
     expected = [(group, a, b) for a, b in combinations(sorted(groups_of), 2) for group in groups_of[a] & groups_of[b]]
