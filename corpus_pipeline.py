@@ -17,7 +17,14 @@ from geotrail.llm.line_dedup import drop_site_boilerplate
 from geotrail.llm.mixing import cycling_weights, mix_sources, repeat_copies
 from geotrail.llm.packing import cut_pieces, pack
 from geotrail.llm.quality import assess
-from geotrail.llm.queries import MAX_EPOCHS, MIX_BUDGET, PACKING_END_ID, PACKING_TOKENIZER, SOURCE_WEIGHTS
+from geotrail.llm.queries import (
+    BOILERPLATE_RATIO,
+    MAX_EPOCHS,
+    MIX_BUDGET,
+    PACKING_END_ID,
+    PACKING_TOKENIZER,
+    SOURCE_WEIGHTS,
+)
 from geotrail.llm.simhash import SimHash
 from geotrail.llm.staging import stored
 from geotrail.llm.tokens import tokenize, tokenizer_path
@@ -29,8 +36,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a large share of a source's documents have. Every row stays and counts."""
-    return _as_documents(drop_site_boilerplate(docs, host=F.col("source")))
+    """Remove the lines that recur across a source's documents. Every row stays; copies of a text count once."""
+    return _as_documents(drop_site_boilerplate(docs, host=F.col("source"), max_ratio=BOILERPLATE_RATIO))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Line deduplication by site: a line that stands on a large share of a host's pages is that host's boilerplate.
 
-A global count would miss the footer of a small site and remove a popular quotation. Only hashes of lines are
-shuffled, and they are summed inside each task first, so neither a huge host nor a ubiquitous line is a hot key.
+A global count would miss the footer of a small site and remove a popular quotation. Only hashes are shuffled, and
+they are merged inside each task first, so no huge host, ubiquitous line or large group of copies is a hot key.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -33,8 +33,9 @@ def drop_site_boilerplate(pages: DataFrame, host: Column, max_ratio: float = 0.1
     Adds ``n_lines`` and ``n_dropped``. Lines end at ``\\n`` and are compared exactly. A line must also stand on at
     least ``min_pages`` pages, or a tiny site would lose all it has. Lines without a word always stay.
 
-    Every row stays, even if no text is left; a null text becomes empty and has no lines. Every row counts as a
-    page, repeated or not, and a line counts once per page. Pages without a host form one site.
+    Every row stays, even if no text is left; a null text becomes empty and has no lines. A host's copies of one
+    text count as one page, or they would make each other's whole text boilerplate. A line counts once per page.
+    Pages without a host form one site.
     """
     rows = boxed(pages, F.xxhash64(host).alias("site"), text_of().alias("text"))
     marked = look_up(rows, _boilerplate(rows.select("site", "text"), max_ratio, min_pages), ["site"])
@@ -64,8 +65,9 @@ def _boilerplate(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFram
     """
     worded = F.filter(_lines(F.col("text")), lambda line: line.rlike(WORD))
     hashes = F.array_distinct(F.transform(worded, lambda line: F.xxhash64(line)))
+    texts = pages.select("site", F.xxhash64("text").alias("digest"), hashes.alias("hashes")).distinct()
     # Every page also has the line null, whose count is the site's total.
-    lines = pages.select("site", F.explode(F.array_append(hashes, F.lit(None).cast("bigint"))).alias("line"))
+    lines = texts.select("site", F.explode(F.array_append("hashes", F.lit(None).cast("bigint"))).alias("line"))
     counts = stored(lines.groupBy("site", "line").count().where(F.col("count") >= min_pages))
     totals = counts.where(F.col("line").isNull()).select("site", F.col("count").alias("pages"))
     shares = look_up(counts.where(F.col("line").isNotNull()), totals, ["site"], "inner")

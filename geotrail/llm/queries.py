@@ -25,6 +25,10 @@ FILE_TOKENIZER, FILE_END_ID = "word_bpe_49k.json", 2
 # The sources take these weights in turn and share 150% of the corpus; none is seen more than twice.
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_EPOCHS = (3, 1, 2), 1.5, 2
 
+# A line is boilerplate on over this share of its host's pages. Sites rotate their footers, ads and notices, so each
+# stands on a few pages in a hundred or a thousand. Below that lie the lines that near copies share.
+BOILERPLATE_RATIO = 0.001
+
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and the smallest id among its near duplicates."""
@@ -85,10 +89,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from every web page the blocks that over a tenth of its host's pages have."""
+    """Remove from every web page the blocks that over a thousandth of its host's pages have, and at least five."""
     pages = PAGES.read(spark, data_dir)
     lined = pages.select("page_id", host_of(F.col("url")).alias("host"), block_lines(F.col("html")).alias("text"))
-    return drop_site_boilerplate(lined, F.col("host"))
+    return drop_site_boilerplate(lined, F.col("host"), BOILERPLATE_RATIO)
 
 
 def _sha256(column: str) -> Column:

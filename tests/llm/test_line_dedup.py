@@ -14,8 +14,9 @@ SCHEMA = "doc_id bigint, text string, host string"
 
 
 def brute_force(rows: list[tuple], max_ratio: float, min_pages: int) -> Counter:
-    pages = Counter(host for _, _, host in rows)
-    lines = Counter((host, line) for _, text, host in rows for line in set((text or "").split("\n")))
+    texts = {(text or "", host) for _, text, host in rows}
+    pages = Counter(host for _, host in texts)
+    lines = Counter((host, line) for text, host in texts for line in set(text.split("\n")))
     dropped = {
         (host, line)
         for (host, line), count in lines.items()
@@ -49,6 +50,23 @@ def test_a_line_is_judged_by_its_share_of_each_host(spark):
     assert counted(cleaned, "doc_id", "text") == Counter((page, f"own {page}") for page in range(50, 55))
 
 
+def test_copies_of_a_text_count_as_one_page(spark):
+    rows = [(page, f"own {page}\nfooter", "host") for page in range(4)]
+    rows += [(page, "copied\nfooter", "host") for page in range(4, 20)]
+    rows += [(page, "copied more often", "host") for page in range(20, 300)]
+    cleaned = drop_site_boilerplate(frame(spark, rows, SCHEMA), F.col("host"))
+    assert counted(cleaned, "doc_id", "text") == Counter((page, text.split("\n")[0]) for page, text, _ in rows)
+
+
+def test_rotating_footers_and_ads_go_and_the_articles_stay(spark, tmp_path):
+    # The site and its pages are made up.
+    html = "<div class='ad'>Offer {}</div><p>Article {}</p><footer>Motto {}</footer>"
+    rows = [(page, f"https://example.org/{page}", html.format(page % 60, page, page % 300)) for page in range(1500)]
+    frame(spark, rows, PAGES.schema).write.parquet(str(tmp_path / "pages.parquet"))
+    cleaned = queries.pages_without_boilerplate(spark, str(tmp_path)).collect()
+    assert Counter(row.text.strip() for row in cleaned) == Counter(f"<p>Article {page}</p>" for page in range(1500))
+
+
 def test_hosts_and_blocks_are_found(spark):
     # The user and password are made up.
     urls = {"https://me:pw@WWW.Example.org:80/a?b": "www.example.org", "http://[::1]/": "[::1]", "page.html": None}
@@ -65,4 +83,7 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_stored_pages_equal_brute_force(spark, medium_lake):
     pages = PAGES.read(spark, medium_lake).select("page_id", block_lines(F.col("html")), host_of(F.col("url")))
     cleaned = counted(queries.pages_without_boilerplate(spark, medium_lake), "page_id", "text", "n_lines", "n_dropped")
-    assert cleaned == brute_force(pages.collect(), 0.1, 5) and sum(row[3] for row in cleaned) > len(cleaned)
+    assert cleaned == brute_force(pages.collect(), 0.001, 5) and sum(row[3] for row in cleaned) > len(cleaned)
+    before, after = ("\n".join(row[1] or "" for row in rows) for rows in (pages.collect(), cleaned.elements()))
+    for block, at_least in {"<footer>": 250, '<div class="ad">': 250, "<li><a ": 1800}.items():
+        assert before.count(block) - after.count(block) >= at_least

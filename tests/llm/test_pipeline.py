@@ -3,7 +3,7 @@ from collections import Counter
 import corpus_pipeline
 from geotrail.llm.corpus import DOCUMENTS
 from geotrail.llm.staging import stored
-from tests.llm.documents import frame, odd_texts, with_clashes
+from tests.llm.documents import frame, odd_texts, prose, with_clashes
 from tests.llm.test_line_dedup import brute_force
 from tests.llm.test_packing import plain_pieces, spare_sequences
 from tests.llm.test_quality import plain_measures
@@ -21,7 +21,7 @@ def check_stages(spark, docs) -> list[list]:
         assert list(row.asDict()) == ["doc_id", "text", "lang", "source", "n_chars"] and row.n_chars == len(row.text)
 
     assert {row.doc_id for row in good} <= {row.doc_id for row in raw if not plain_measures(*row[:2])[-1]}
-    expected = brute_force([(row.doc_id, row.text, row.source) for row in good], 0.1, 5)
+    expected = brute_force([(row.doc_id, row.text, row.source) for row in good], 0.001, 5)
     assert Counter(row[:2] for row in lean) == Counter(row[:2] for row in expected.elements())
     firsts = {first for _, _, first in expected_groups([row[:2] for row in lean])}
     assert Counter(row.doc_id for row in distinct) == Counter(firsts) and set(distinct) <= set(lean)
@@ -41,6 +41,14 @@ def test_every_stage_takes_effect_on_the_stored_documents(spark, small_lake):
     assert Counter(row[:4] for row in in_one_run) == Counter(row[:4] for row in packed)
 
 
+def test_a_rare_notice_goes_and_one_of_many_copies_stays_whole(spark):
+    bodies = [prose(number, 40) for number in range(600)] + [prose(600, 40)] * 200
+    rows = [(doc, body + "\nA notice." * (doc < 5), "en", "a", None) for doc, body in enumerate(bodies)]
+    lean = corpus_pipeline.drop_boilerplate_lines(spark, frame(spark, rows, DOCUMENTS.schema), "")
+    distinct = corpus_pipeline.drop_near_duplicates(spark, stored(lean), "").collect()
+    assert sorted(row[:2] for row in distinct) == list(enumerate(bodies[:601]))
+
+
 def odd_documents(spark):
     rows = [(*row, None, [None, "a", "b"][place % 3], None) for place, row in enumerate(odd_texts())]
     return frame(spark, rows, DOCUMENTS.schema)
