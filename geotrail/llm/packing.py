@@ -1,7 +1,8 @@
 """Packing tokenised documents into as few fixed-length training sequences as possible.
 
-Each task packs its own pieces, a bounded window at a time, so most tokens are never shuffled. Only the pieces of
-underfull sequences are pooled and packed again, until what is left fits one window.
+Only keys and lengths are packed. A hash deals them into bounded windows, so the order of the input does not matter.
+The pieces of all underfull sequences are dealt and packed again for as long as that saves a sequence. The tokens are
+shuffled at most once, to meet their places.
 """
 
 from collections.abc import Iterable, Iterator
@@ -10,10 +11,8 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from geotrail.llm.batches import bounds_of, run_bounds
 from geotrail.llm.bins import Packing, best_fit_decreasing, improve
@@ -23,10 +22,7 @@ from geotrail.llm.tokens import ID_BYTES, token_count
 
 SEQUENCE_TOKENS = 2048
 
-# At most one piece in this many of a full window is packed again, so the pool shrinks by that factor per pass.
-_SHRINK = 4
-# A sequence id is made of the pass, the partition and a running number.
-_PASS_SHIFT, _PARTITION_SHIFT = 57, 32
+_MIN_WINDOW = 8
 
 
 def cut_pieces(tokenized: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -53,22 +49,28 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, window: int = 8192)
     The pieces of a sequence lie gapless from 0 and do not exceed the capacity. Every row is placed once, repeated
     or not, and a null length counts as 0. A piece longer than the capacity is an error; see ``cut_pieces``.
     """
-    if window < 2 * _SHRINK:
-        raise ValueError(f"a window must hold at least {2 * _SHRINK} pieces")
+    if window < _MIN_WINDOW:
+        raise ValueError(f"a window must hold at least {_MIN_WINDOW} pieces")
     length = F.coalesce(F.col("length").cast("bigint"), F.lit(0))
-    pool, is_last, finished = boxed(pieces, length.alias("length")), False, []
+    rows = stored(boxed(pieces, F.monotonically_increasing_id().alias("key"), length.alias("length")))
+    # A sequence goes by the key of its first piece. To begin with, each piece has a sequence of its own.
+    is_first = F.col("key") == F.col("sequence_id")
+    pool, finished = rows.select("key", "length", F.col("key").alias("sequence_id")), []
+    waiting = sequences = pool.count()
     for number in count():
-        packed = stored(_pack_pass(pool, number, capacity, window, is_last))
-        finished.append(packed.where(~F.col("again")))
-        pool = packed.where("again").select("row", "length", "sequence_id")
-        waiting = pool.count()
-        if not waiting:
+        n_windows, before = max(1, -(-waiting // window)), sequences
+        # Sequences stay together, so that a pass can go on from them, but meet other ones in every pass.
+        lot = F.xxhash64("sequence_id", F.lit(number))
+        dealt = pool.repartition(n_windows, lot) if n_windows > 1 else pool.repartition(1)
+        packed = stored(_pack_pass(dealt.sortWithinPartitions("sequence_id", "key"), capacity, window))
+        finished.append(packed.where("is_full"))
+        pool = packed.where(~F.col("is_full"))
+        waiting, sequences, tokens = pool.agg(F.count("*"), F.count_if(is_first), F.sum("length")).first()
+        saved = before - packed.where(is_first).count()
+        if n_windows == 1 or not saved or sequences <= -(-(tokens or 0) // capacity):
             break
-        # Sequences stay together, so that the next pass can go on from them.
-        dealt = pool.repartition(-(-waiting // window), "sequence_id") if waiting > window else pool.repartition(1)
-        pool = dealt.sortWithinPartitions("sequence_id", "length")
-        is_last = waiting <= window or (number > 0 and 2 * waiting > packed.count())
-    return unboxed(reduce(DataFrame.union, finished), {name: F.col(name) for name in ("sequence_id", "offset")})
+    places = reduce(DataFrame.union, finished, pool).select("key", "sequence_id", "offset")
+    return unboxed(rows.join(places, "key"), {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
 def assemble(packed: DataFrame) -> DataFrame:
@@ -80,32 +82,27 @@ def assemble(packed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), *layout)
 
 
-def _pack_pass(pool: DataFrame, number: int, capacity: int, window: int, is_last: bool) -> DataFrame:
-    """Place every piece, and mark those of the emptiest sequences to be packed ``again``."""
+def _pack_pass(pool: DataFrame, capacity: int, window: int) -> DataFrame:
+    """Place every piece, and say whether its sequence ``is_full``."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_id = number << _PASS_SHIFT | TaskContext.get().partitionId() << _PARTITION_SHIFT
         for rows in _windows(batches, window):
-            lengths = rows["length"].to_numpy()
+            keys, lengths = rows["key"].to_numpy(), rows["length"].to_numpy()
             bins = _pack_window(rows, capacity)
             order = np.fromiter(chain.from_iterable(bins), np.int64)
             counts = np.array([len(items) for items in bins])
             before, edges = bounds_of(lengths[order]), bounds_of(counts)
             fills = np.diff(before[edges])
 
-            emptiest = np.argsort(fills, kind="stable")
-            again = np.empty(len(bins), bool)
-            again[emptiest] = np.cumsum(counts[emptiest]) <= (0 if is_last else window // _SHRINK)
-            again &= fills < capacity
             sequence, offset = np.empty_like(order), np.empty_like(order)
             sequence[order] = np.repeat(np.arange(len(bins)), counts)
             offset[order] = before[:-1] - np.repeat(before[edges[:-1]], counts)
-            placed = {"sequence_id": next_id + sequence, "offset": offset, "again": again[sequence]}
-            yield from pa.table({"row": rows["row"], "length": lengths} | placed).to_batches()
-            next_id += len(bins)
+            ids, is_full = keys[order[edges[:-1]]], fills == capacity
+            placed = {"sequence_id": ids[sequence], "offset": offset, "is_full": is_full[sequence]}
+            yield from pa.table({"key": keys, "length": lengths} | placed).to_batches()
 
-    placement = StructType.fromDDL("length bigint, sequence_id bigint, offset bigint, again boolean")
-    return pool.mapInArrow(place, StructType([pool.schema["row"], *placement]))
+    placement = "key bigint, length bigint, sequence_id bigint, offset bigint, is_full boolean"
+    return pool.select("key", "length", "sequence_id").mapInArrow(place, placement)
 
 
 def _pack_window(rows: pa.Table, capacity: int) -> Packing:
@@ -113,19 +110,19 @@ def _pack_window(rows: pa.Table, capacity: int) -> Packing:
     sizes = rows["length"].to_pylist()
     if not 0 <= min(sizes) <= max(sizes) <= capacity:
         raise ValueError(f"the lengths of pieces must lie between 0 and {capacity}")
-    start = best_fit_decreasing(sizes, capacity)
-    if "sequence_id" in rows.column_names:
-        edges = run_bounds(rows["sequence_id"].to_numpy()).tolist()
-        start = min(start, [list(range(*edge)) for edge in zip(edges, edges[1:], strict=False)], key=len)
-    return improve(start, sizes, capacity)
+    edges = run_bounds(rows["sequence_id"].to_numpy()).tolist()
+    previous = [list(range(*edge)) for edge in zip(edges, edges[1:], strict=False)]
+    return improve(min(best_fit_decreasing(sizes, capacity), previous, key=len), sizes, capacity)
 
 
 def _windows(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """At most ``size`` rows at a time, without cutting a sequence. None is larger, since a window has made it."""
     held = None
     for batch in batches:
         held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        while len(held) >= size:
-            yield held[:size]
-            held = held[size:]
+        while len(held) > size:
+            stop = int(run_bounds(held["sequence_id"][: size + 1].to_numpy())[-2])
+            yield held[:stop]
+            held = held[stop:]
     if held:
         yield held

@@ -70,6 +70,20 @@ def test_small_windows_pool_their_leftovers(spark):
     assert Counter(row.length for row in rows) == Counter(lengths) and spare_sequences(rows, 100) <= 25
 
 
+@pytest.mark.parametrize("short", [45, 20])
+def test_pieces_that_come_clustered_by_length_still_meet(spark, short):
+    # Each long piece has room for a short one. On their own, the short ones leave sequences underfull or fill them.
+    pieces = spark.range(0, 2048, 1, 2).selectExpr("id", f"if(id < 1024, 54, {short}) as length")
+    rows = pack(pieces, capacity=100, window=256).collect()
+    assert Counter(row[:2] for row in rows) == Counter(map(tuple, pieces.collect()))
+    assert spare_sequences(rows, 100) >= 0 and len({row.sequence_id for row in rows}) <= 1.02 * 1024
+
+
+def test_every_underfull_sequence_is_packed_again(spark):
+    pieces = spark.range(0, 2048, 1, 2).selectExpr("if(id < 1024, 55, 45) as length")
+    assert spare_sequences(pack(pieces, capacity=100, window=64).collect(), 100) == 0
+
+
 def test_pieces_that_never_fill_a_sequence_still_end_the_passes(spark):
     rows = pack(frame(spark, [(60,)] * 100, "length bigint"), capacity=100, window=8).collect()
     assert len({row.sequence_id for row in rows}) == len(rows) == 100
