@@ -1,12 +1,15 @@
 """The Spark session and the data folders that the tests share."""
 
+import io
 import os
+import threading
 import time
 from collections.abc import Callable, Iterator
+from contextlib import redirect_stdout
 from itertools import count
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from geotrail.session import build_session
 from tests.awkward import awkward_tables
@@ -73,6 +76,22 @@ def low_limits(configure) -> None:
         configure(key, value)
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """Fills with the physical plan of every table that is written during the test."""
+    plans, frame, printing = [], type(spark.range(0)), threading.Lock()
+    writer_of = frame.write.fget
+
+    def explain_and_write(rows: DataFrame) -> DataFrameWriter:
+        with printing, redirect_stdout(io.StringIO()) as plan:
+            rows.explain()
+        plans.append(plan.getvalue())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame, "write", property(explain_and_write))
+    return plans
+
+
 def _data_folder(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)

@@ -50,6 +50,14 @@ def test_nearest_site(spark, configure, low_limits, region_sites):
     assert_same_rows(found.select("row", "site", "distance_km"), expected)
 
 
+def test_regions_are_cut_without_sorting_the_sites_of_every_part(spark, configure, written_plans):
+    configure(settings.REGION_SITES.key, 120)
+    rows, sites = scattered(1, 300), scattered(2, 250)
+    found = with_nearest_site(as_points(spark, rows, "row").drop("point"), as_points(spark, sites, "site"))
+    assert written_plans and not any("Sort" in plan for plan in written_plans)
+    assert_same_rows(found.select("row", "site"), [(row, nearest(at, sites)) for row, at in rows.items()])
+
+
 def test_rows_stay_when_there_is_no_site(spark):
     found = with_nearest_site(as_points(spark, {1: ALPHA}, "row").drop("point"), as_points(spark, {}, "site"))
     assert values(found, "row", "site", "distance_km") == [(1, None, None)]
