@@ -1,11 +1,15 @@
 """Compacting the many small files that the live feed leaves in the operational layer."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geotrail.functions.fields import actor
 from geotrail.functions.geo import has_position
 from geotrail.periods import dates_in
+from geotrail.session import COPY_AS_THEY_LIE, with_settings
+from geotrail.settings import FILE_ROWS
 from geotrail.sources.layers import event_files, with_full_type
 from geotrail.sources.period_table import FILE_NUMBER
 from geotrail.sources.scratch import stage
@@ -29,14 +33,16 @@ def compact_events(spark: SparkSession, events_path: str, rows_per_file: int = 1
     crowded = stage(
         files.withColumn("rows_before", F.sum(rows).over(folder.orderBy("file")) - rows)
         .withColumn("excess", F.count("*").over(folder) - F.ceil(F.sum(rows).over(folder) / rows_per_file))
+        .withColumn("is_large", F.least(F.sum(rows).over(folder), F.lit(rows_per_file)) >= FILE_ROWS.of(spark))
         .where(F.col("excess") > 0)
     )
     if dates := dates_in(crowded):
-        stored = layer.read_so_far(dates)
         origin = [F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row")]
-        number = F.floor((F.col("rows_before") + F.col("row")) / rows_per_file).alias(FILE_NUMBER)
-        numbered = stored.select("*", *origin).join(crowded, [*_FOLDER, "file"]).select(*stored.columns, number)
-        layer.refile(numbered, crowded.agg(F.sum(rows)).first()[0], rows_per_file)
+        copying = event_files(with_settings(spark, COPY_AS_THEY_LIE), events_path)
+        stored = copying.read_so_far(dates).select("*", *origin)
+        small = _numbered_rows(stored, crowded.where(~F.col("is_large")), rows_per_file)
+        large = _rows_by_new_file(stored, crowded.where("is_large"), rows_per_file)
+        layer.refile(small, large, crowded.agg(F.sum(rows)).first()[0], rows_per_file)
 
 
 def event_inventory(spark: SparkSession, events_path: str) -> DataFrame:
@@ -52,3 +58,29 @@ def event_inventory(spark: SparkSession, events_path: str) -> DataFrame:
             F.count_distinct("file").alias("files"),
         )
     )
+
+
+def _numbered_rows(stored: DataFrame, files: DataFrame, rows_per_file: int) -> DataFrame:
+    """The rows of these old files, each with the number of its new file. Other folders are not opened."""
+    folder = F.concat_ws("/", *_FOLDER)
+    wanted = stored.where(folder.isin(files.agg(F.collect_set(folder)).first()[0]))
+    number = F.floor((F.col("rows_before") + F.col("row")) / rows_per_file).alias(FILE_NUMBER)
+    return wanted.join(F.broadcast(files), [*_FOLDER, "file"]).select(*stored.columns, number).drop("file", "row")
+
+
+def _rows_by_new_file(stored: DataFrame, files: DataFrame, rows_per_file: int) -> Iterator[DataFrame]:
+    """``_numbered_rows`` as one table per new file, which opens only the old files that it has rows of."""
+    before = F.col("rows_before")
+    numbers = F.sequence(F.floor(before / rows_per_file), F.floor((before + F.col("count") - 1) / rows_per_file))
+    first_row = F.col(FILE_NUMBER) * rows_per_file - before
+    new_files = (
+        files.withColumn(FILE_NUMBER, F.explode(numbers))
+        .groupBy(*_FOLDER, FILE_NUMBER)
+        .agg(F.sort_array(F.collect_list("file")), F.max(first_row), F.min(first_row) + rows_per_file - 1)
+    )
+    for date, event_type, number, names, start, end in new_files.collect():
+        in_files = (F.col("date") == date) & (F.col("event_type") == event_type) & F.col("file").isin(names)
+        ends = ((names[0], start), (names[-1], end))
+        bounds = [F.struct(F.lit(name).alias("file"), F.lit(row).cast("bigint").alias("row")) for name, row in ends]
+        share = stored.where(in_files & F.struct("file", "row").between(*bounds))
+        yield share.drop("file", "row").withColumn(FILE_NUMBER, F.lit(number))

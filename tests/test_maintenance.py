@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from geotrail import settings
 from geotrail.plans import feed, layers
 from geotrail.plans.audit import audit_lake
 from geotrail.plans.compaction import compact_events, event_inventory
@@ -157,3 +158,20 @@ def test_a_stopped_compaction_loses_and_doubles_nothing(spark, tables, tmp_path,
     ]
     feed.ingest_feed(spark, feeds[0], path, quarantine)
     assert_same_rows(event_files(spark, path).read_so_far(), rows)
+
+
+def test_large_folders_are_compacted_without_a_shuffle(spark, tables, tmp_path, configure, written_plans):
+    configure(settings.FILE_ROWS.key, 5)
+    path, odd_type = str(tmp_path / "events"), "a {b}, *c%"
+    for first in range(0, 12, 3):
+        batch = [event(kind, message_id=first + step) for step in range(3) for kind in ("message", odd_type)]
+        event_layer(spark, path).append(EVENTS.read(spark, tables(*batch)), [DAY])
+    rows = event_files(spark, path).read_so_far().collect()
+    written_plans.clear()
+
+    compact_events(spark, path, rows_per_file=5)
+    copies = [plan for plan in written_plans if "event:struct" in plan]
+    assert copies and not any("Exchange" in plan for plan in copies)
+    sizes = [pq.read_metadata(Path(path, name)).num_rows for name in files_in(path) if name.startswith("date=")]
+    assert sorted(sizes) == [2, 2, 5, 5, 5, 5]
+    assert_same_rows(event_files(spark, path).read_so_far(), rows)
