@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
@@ -58,6 +59,16 @@ def test_regions_are_cut_without_sorting_the_sites_of_every_part(spark, configur
     assert_same_rows(found.select("row", "site"), [(row, nearest(at, sites)) for row, at in rows.items()])
 
 
+def test_more_rows_get_more_search_tasks_not_larger_ones(spark, configure):
+    configure(settings.REGION_SITES.key, 120)
+    configure(settings.HOT_KEY_ROWS.key, 5)
+    rows, sites = scattered(1, 600), scattered(2, 250)
+    found = with_nearest_site(as_points(spark, rows, "row").drop("point"), as_points(spark, sites, "site"))
+    searched = found.select("row", "site", F.spark_partition_id()).collect()
+    assert max(Counter(task for _, _, task in searched).values()) < len(rows) / 8
+    assert_same_rows([row[:2] for row in searched], [(row, nearest(at, sites)) for row, at in rows.items()])
+
+
 def test_rows_stay_when_there_is_no_site(spark):
     found = with_nearest_site(as_points(spark, {1: ALPHA}, "row").drop("point"), as_points(spark, {}, "site"))
     assert values(found, "row", "site", "distance_km") == [(1, None, None)]
