@@ -1,5 +1,6 @@
 """Auditing a stored lake against the raw source, and rebuilding the periods that are lost or stale."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,19 +10,23 @@ from geotrail.concurrency import run_together
 from geotrail.operators.cities import Cities
 from geotrail.operators.erased import without_erased
 from geotrail.operators.events import flatten_event
-from geotrail.operators.located import as_layer_rows, closest_messages
+from geotrail.operators.located import as_layer_rows, located_messages
 from geotrail.periods import dates_in
 from geotrail.plans.candidates import Ties
 from geotrail.plans.lake import Lake
 from geotrail.plans.recommend_mart import recommend_mart
-from geotrail.plans.user_mart import homes_in, user_mart
+from geotrail.plans.user_mart import COLLECT_IN_ORDER, stored_homes, user_mart
 from geotrail.plans.zone_mart import zone_mart
+from geotrail.session import with_settings
 from geotrail.sources import schemas
 from geotrail.sources.files import Folder, no_rows, read_table
 from geotrail.sources.scratch import stage
 
 _LAYERS = ("ods_events", "city_events")
 
+# A hash is summed in parts of this many bits, whose sums fit a plain integer.
+_PART_BITS = 22
+
 
 def audit_lake(
     spark: SparkSession,
@@ -41,25 +46,34 @@ def audit_lake(
     """
     schemas.require_schema(spark, raw_path, schemas.EVENTS)
     cities, tables = Cities.read(spark, cities_path), Lake(lake_root).period_tables(spark)
-    source = read_table(spark, raw_path, schemas.EVENTS)
+    source = read_table(with_settings(spark, COLLECT_IN_ORDER), raw_path, schemas.EVENTS)
     dates, raw = dates_in(source), without_erased(source, erased_path)
-    located = stage(as_layer_rows(closest_messages(raw, cities), cities))
     runs = tables["recommend_mart"].periods() or dates[-1:]
-    recommended = no_rows(spark, schemas.RECOMMEND_MART)
-    expected = {
-        "ods_events": raw,
-        "city_events": located,
-        "user_mart": stage(user_mart(located, homes_in(located))),
-        "zone_mart": stage(zone_mart(raw, located)),
-        "recommend_mart": stage(recommend_mart(raw, Ties.of(raw, max(runs)), cities, runs)) if runs else recommended,
-    }
-
-    def compare(name: str) -> DataFrame:
+    expected, counted = {}, {}
+
+    def recommended() -> DataFrame:
+        if not runs:
+            return no_rows(spark, schemas.RECOMMEND_MART)
+        return stage(recommend_mart(raw, Ties.of(raw, max(runs)), cities, runs))
+
+    def compare(name: str, build: Callable[[], DataFrame]) -> None:
+        expected[name] = build()
         stored = tables[name].read_so_far([*tables[name].periods(), *dates])
-        return _differences(stored, expected[name], tables[name].column).select(F.lit(name).alias("dataset"), "*")
+        counted[name] = _differences(stored, expected[name], tables[name].column)
+
+    def compare_located() -> None:
+        located = as_layer_rows(stage(located_messages(raw, cities)), cities)
+        builds = {
+            "user_mart": lambda: stage(user_mart(located, stored_homes(located))),
+            "zone_mart": lambda: stage(zone_mart(raw, located)),
+            "city_events": lambda: located,
+        }
+        run_together(spark, [partial(compare, name, build) for name, build in builds.items()])
 
+    from_raw = [partial(compare, "recommend_mart", recommended), partial(compare, "ods_events", lambda: raw)]
+    run_together(spark, [compare_located, *from_raw])
     differs = (F.col("missing_rows") > 0) | (F.col("surplus_rows") > 0)
-    compared = reduce(DataFrame.union, run_together(spark, [partial(compare, name) for name in tables]))
+    compared = reduce(DataFrame.union, (counted[name].select(F.lit(name).alias("dataset"), "*") for name in tables))
     findings = _store_findings(compared.withColumn("repaired", differs & F.lit(repair)), lake_root)
 
     def rebuild(name: str) -> None:
@@ -79,12 +93,13 @@ def _differences(stored: DataFrame, expected: DataFrame, period: str) -> DataFra
     sides = flatten_event(sides) if "event" in sides.columns else sides
     columns = [name for name in sides.columns if name != "sign"]
     # A hash passes over nulls, so which columns are null is hashed as well.
-    checksum = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)") * F.col("sign")
+    hashed = sides.select(period, "sign", F.xxhash64(*columns, *map(F.isnull, columns)).alias("hash"))
+    parts = [F.shiftrightunsigned("hash", low).bitwiseAND(2**_PART_BITS - 1) for low in range(0, 64, _PART_BITS)]
     totals = stage(
-        sides.groupBy(period).agg(
+        hashed.groupBy(period).agg(
             F.count_if(F.col("sign") > 0).alias("stored_rows"),
             F.count_if(F.col("sign") < 0).alias("expected_rows"),
-            (F.sum(checksum) != 0).alias("is_suspect"),
+            F.greatest(*(F.sum(part * F.col("sign")) != 0 for part in parts)).alias("is_suspect"),
         )
     )
     suspects = sides.where(F.col(period).isin(dates_in(totals.where("is_suspect"), period)))
