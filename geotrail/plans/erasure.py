@@ -1,6 +1,7 @@
 """Erasing users from a stored lake, so that it keeps no history of people who have left."""
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from geotrail.periods import dates_in
 from geotrail.plans.incremental import advance_standing_tables
 from geotrail.plans.lake import Lake
 from geotrail.plans.recommend_mart import store_recommend_mart
+from geotrail.plans.standing import CONTACTS, STREAKS, SUBSCRIPTIONS
 from geotrail.plans.zone_mart import complete_zone_mart
+from geotrail.session import COPY_AS_THEY_LIE, with_settings
 from geotrail.sources import layers
 from geotrail.sources.period_table import PeriodTable
 from geotrail.sources.scratch import stage
@@ -35,32 +38,50 @@ def erase_users(spark: SparkSession, lake_root: str, cities_path: str, users_pat
     all users erased so far as their ``erased_path``, or they bring those users back.
     """
     cities, lake = Cities.read(spark, cities_path), Lake(lake_root)
-    erased = ErasedUsers(spark, users_path)
+    erased, copying = ErasedUsers(spark, users_path), with_settings(spark, COPY_AS_THEY_LIE)
+    removals = _standing_removals(spark, lake, erased)
 
-    report = _clean_events(layers.event_files(spark, lake.events), erased)
+    report = stage(erased.changes_to(layers.event_files(spark, lake.events).read_so_far()))
+    _clean_events(layers.event_files(copying, lake.events), dates_in(report), erased)
     # A row of these two depends on nobody but its own user.
-    personal = (layers.located_files(spark, lake.located), layers.user_mart_table(spark, lake.user_mart))
-    run_together(spark, [partial(_remove_rows, table, erased.users) for table in personal])
+    personal = (layers.located_files(copying, lake.located), layers.user_mart_table(copying, lake.user_mart))
+    run_together(spark, [partial(_remove_rows, table, erased) for table in personal])
     months = layers.zone_mart_table(spark, lake.zone_mart).periods()
     rebuilds = [
         partial(complete_zone_mart, spark, months, lake.events, lake.located, lake.zone_mart),
         partial(_rebuild_recommendations, spark, cities, lake),
-        partial(_rebuild_standing_tables, spark, lake),
+        partial(_rebuild_standing_tables, spark, lake, removals),
     ]
     run_together(spark, rebuilds)
     return report
 
 
-def _clean_events(layer: PeriodTable, erased: ErasedUsers) -> DataFrame:
-    report = stage(erased.changes_to(layer.read_so_far()))
-    if dates := dates_in(report):
-        layer.rewrite(erased.clean(layer.read_so_far(dates)), dates)
-    return report
+def _clean_events(layer: PeriodTable, dates: Sequence[dt.date], erased: ErasedUsers) -> None:
+    if dates:
+        layer.rewrite(erased.clean(layer.read_so_far(dates)), dates, clustered=erased.are_few)
+
 
+def _remove_rows(table: PeriodTable, erased: ErasedUsers) -> None:
+    if dates := dates_in(table.read_so_far().join(erased.users, "user_id", "left_semi")):
+        remaining = table.read_so_far(dates).join(erased.users, "user_id", "left_anti")
+        table.rewrite(remaining, dates, clustered=erased.are_few)
 
-def _remove_rows(table: PeriodTable, users: DataFrame) -> None:
-    if dates := dates_in(table.read_so_far().join(users, "user_id", "left_semi")):
-        table.rewrite(table.read_so_far(dates).join(users, "user_id", "left_anti"), dates)
+
+def _standing_removals(spark: SparkSession, lake: Lake, erased: ErasedUsers) -> list[Callable[[], None]]:
+    """For each standing table that agrees with its layer before the erasure, the step that makes it agree after."""
+    events, located = layers.event_files(spark, lake.events), layers.located_files(spark, lake.located)
+    for layer in (events, located):
+        layer.finish_rewrite()
+    tables = (
+        (SUBSCRIPTIONS, events, lake.subscriptions),
+        (CONTACTS, events, lake.contacts),
+        (STREAKS, located, lake.streaks),
+    )
+    return [
+        partial(summary.remove_users, layer, path, erased.users)
+        for summary, layer, path in tables
+        if summary.is_current(layer, path)
+    ]
 
 
 def _rebuild_recommendations(spark: SparkSession, cities: Cities, lake: Lake) -> None:
@@ -72,8 +93,9 @@ def _rebuild_recommendations(spark: SparkSession, cities: Cities, lake: Lake) ->
         store_recommend_mart(spark, stale, lake.events, cities, lake.recommend_mart)
 
 
-def _rebuild_standing_tables(spark: SparkSession, lake: Lake) -> None:
-    """Each table notices that days it has merged were rewritten. None takes in a further day."""
+def _rebuild_standing_tables(spark: SparkSession, lake: Lake, removals: Sequence[Callable[[], None]]) -> None:
+    """A table without a removal notices that days it has merged were rewritten. None takes in a further day."""
+    run_together(spark, removals)
     advance_standing_tables(spark, dt.date.min, lake)
     for table in lake.standing_tables(spark).values():
         table.forget_old_versions()

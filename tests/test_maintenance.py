@@ -78,6 +78,24 @@ def test_a_stopped_erasure_ends_like_a_lake_that_never_knew_the_user(spark, tabl
     assert erase_users(spark, lake.root, CITIES.path(data), users).isEmpty() and files_in(lake.root) == erased
 
 
+def test_an_erasure_neither_shuffles_events_nor_merges_them_again(spark, tables, tmp_path, written_plans):
+    others = [*stay(1, ALPHA, EVE, 2), letter(1, 2), subscription(1, 7)]
+    theirs = [message(GONE), subscription(GONE, 7), letter(GONE, 2), letter(1, GONE)]
+    data, users, lake = tables(*others, *theirs), str(tmp_path / "users"), Lake(str(tmp_path / "lake"))
+    layers.catch_up_layers(spark, "2022-01-15", DAY, EVENTS.path(data), lake.events, CITIES.path(data), lake.located)
+    advance_standing_tables(spark, DAY, lake)
+    spark.createDataFrame([(GONE,)], "user_id bigint").write.parquet(users)
+    written_plans.clear()
+
+    erase_users(spark, lake.root, CITIES.path(data), users)
+    of_events = [plan for plan in written_plans if "event:struct" in plan]
+    assert of_events and not any("REBALANCE" in plan or "first_date" in plan for plan in of_events)
+    standing = {name: table.read() for name, table in lake.standing_tables(spark).items()}
+    assert values(standing["subscriptions"], "channel_id", "user_id", "event_count") == [(7, 1, 1)]
+    assert values(standing["contacts"], "user_id", "contact_id", "sent_count") == [(1, 2, 1), (2, 1, 0)]
+    assert values(standing["city_streaks"], "user_id", "first_date", "days") == [(1, EVE, 2)]
+
+
 def test_erasing_departed_users_equals_a_build_from_cleaned_events(spark, tmp_path, low_limits):
     tables = awkward_tables()
     for user in range(GONE, GONE + 40):
